@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_KEY_TYPES = {int: "long", str: "string", date: "date"}
+
 
 def quoted(name: str) -> str:
     """The SQL identifier for a column name that may hold dots, spaces or backticks."""
@@ -23,12 +27,17 @@ def as_category(name: str | Column) -> Column:
     return column(name).cast("string")
 
 
+def constant_array(items: Iterable[object], item_type: str) -> Column:
+    """A literal array. Unlike ``lit(list)``, building it takes one call to the JVM however long it is."""
+    return F.from_json(F.lit(json.dumps(list(items), default=str)), f"array<{item_type}>")
+
+
 def constant_per(group: str | None, values: Mapping[object, object], data_type: str) -> Column:
     """The constant that ``values`` holds for each row's ``group``, or null for a group without one.
 
-    Without a group column, ``values`` has the single key ``None`` and the result is a plain literal.
+    Groups are whole numbers, texts or dates. Without a group column, the only key is ``None``.
     """
     if group is None or not values:
         return F.lit(values.get(None)).cast(data_type)
-    entries = F.create_map(*(F.lit(item) for entry in values.items() for item in entry))
-    return F.try_element_at(entries, column(group)).cast(data_type)
+    keys = constant_array(values, _KEY_TYPES[type(next(iter(values)))])
+    return F.try_element_at(F.map_from_arrays(keys, constant_array(values.values(), data_type)), column(group))

@@ -5,9 +5,13 @@ Commas separate fields. A field in double quotes may hold commas and doubled quo
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pricewright.functions.columns import constant_array
+
 # The texts that stand for a missing value in any column: the defaults of pandas' CSV reader.
 MISSING_MARKERS = (
     "", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",
@@ -52,13 +56,13 @@ def field_named(fields: Column, header: Column, name: str) -> Column:
 
 def is_missing(field: Column) -> Column:
     """Whether the field is absent or one of the missing-value markers."""
-    return field.isNull() | field.isin(*MISSING_MARKERS)
+    return F.coalesce(F.array_contains(constant_array(MISSING_MARKERS, "string"), field), F.lit(True))
 
 
 def parse_number(field: Column) -> Column:
     """The field as a finite double, or null. A plain cast would also accept ``1d``, ``0x1p3`` and ``Infinity``."""
-    number = field.try_cast("double")
-    return F.when(field.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
+    number = F.when(field.rlike(_NUMBER), field.try_cast("double"))
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_field(field: Column, data_type: str) -> Column:
@@ -76,11 +80,12 @@ def parse_field(field: Column, data_type: str) -> Column:
 
 def field_kind(field: Column) -> Column:
     """The bit of the narrowest kind that the field belongs to."""
+    # Numbers start with a character that sorts before the letters, so most text meets no regular expression.
     return (
         F.when(is_missing(field), MISSING)
+        .when(field >= "A", F.when((F.octet_length(field) <= 5) & field.rlike(_BOOLEAN), BOOLEAN).otherwise(TEXT))
         .when(parse_field(field, "long").isNotNull(), INTEGER)
-        .when(parse_number(field).isNotNull(), FRACTION)
-        .when(field.rlike(_BOOLEAN), BOOLEAN)
+        .when(field.rlike(_NUMBER) & (F.abs(field.try_cast("double")) < math.inf), FRACTION)
         .otherwise(TEXT)
     )
 

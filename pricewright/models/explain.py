@@ -18,7 +18,7 @@ from pricewright.models.base import Model
 from pricewright.models.trees import TreeModel, part_location
 from pricewright.operators.evaluation import score
 from pricewright.operators.lookup import Lookup
-from pricewright.operators.reshape import literal_table
+from pricewright.operators.reshape import literal_table, spread_if_small
 from pricewright.operators.split import SEED, ticket
 from pricewright.spec import FeatureSpec
 from pricewright.storage.location import scratch
@@ -82,7 +82,7 @@ def contributions(forest: TreeModel, prepared: DataFrame, keys: list[str]) -> Da
     A tree's price starts as the mean at its root, and each split on a row's path moves it; the move is credited to
     the split's feature. The sums are worked out once per leaf, and each row averages those of the leaves it reaches.
     """
-    rows = forest.bins.with_vector(prepared)
+    rows = forest.bins.with_vector(spread_if_small(prepared))
     for number, part in enumerate(forest.parts):
         rows = part.transform(rows, {part.leafCol: f"_leaves_{number}"})
     reached = F.concat(*(vector_to_array(f"_leaves_{number}") for number in range(len(forest.parts))))

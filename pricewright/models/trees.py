@@ -27,6 +27,7 @@ from pricewright.functions.numeric import as_number
 from pricewright.models.base import Model
 from pricewright.operators.preparation import feature_vector
 from pricewright.operators.quantiles import cut_points
+from pricewright.operators.reshape import spread_if_small
 from pricewright.operators.split import SEED
 from pricewright.session import cached, in_parallel
 from pricewright.storage.location import Location
@@ -91,7 +92,7 @@ class TreeModel(Model):
         return [part.getNumTrees for part in self.parts]
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        rows = self.bins.with_vector(rows)
+        rows = self.bins.with_vector(spread_if_small(rows))
         for part in self.parts:
             rows = part.transform(rows)
         outputs, counts = [part.getPredictionCol() for part in self.parts], self.tree_counts

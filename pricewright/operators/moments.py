@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.errors import DataError
+from pricewright.functions.columns import constant_array, constant_per
 from pricewright.functions.numeric import as_number
 from pricewright.operators.reshape import literal_table
 
 
 @dataclass(frozen=True)
 class Moments:
-    """The row count, means and population covariance of some columns. ``with_gaps`` names those that had any."""
+    """The row count, means and population covariance of some columns."""
 
     columns: tuple[str, ...]
     n: int
     means: np.ndarray
     covariance: np.ndarray
-    with_gaps: tuple[str, ...]
+
+    @property
+    def with_gaps(self) -> list[str]:
+        """The columns that had a missing value. Their figures are NaN."""
+        return [name for name, mean in zip(self.columns, self.means) if np.isnan(mean)]
 
     def select(self, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The means and the covariance of some of the columns, in the given order."""
@@ -33,7 +37,7 @@ class Moments:
 
 
 def measure_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
-    """The moments of all rows, in one scan. Raises ``DataError`` without rows or if a value is missing."""
+    """The moments of all rows. Raises ``DataError`` without rows or if a value is missing."""
     moments = measure_moments_by(rows, columns, None).get(None)
     if moments is None:
         raise DataError("there are no rows to train on")
@@ -43,66 +47,94 @@ def measure_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
 
 
 def measure_moments_by(rows: DataFrame, columns: Sequence[str], by: str | None) -> dict[object, Moments]:
-    """The moments for each of the few values of ``by``, in one scan.
+    """The moments for each of the few values of ``by``.
 
-    Each row of the covariance matrix is a group of its own. That keeps the aggregate narrow enough to be compiled,
-    which one with a column per matrix entry would not be.
+    Plain sums of products cost a fraction of Spark's running covariances, but lose digits on a column that lies far
+    from zero for its spread. If there is one, a second scan sums around the means that the first has found.
     """
     numbers = _as_numbered_doubles(rows, columns, by)
-    terms = numbers.columns[1:]
-    matrix_rows = (
-        numbers.select("*", F.posexplode(F.array(*terms)).alias("term", "value"))
-        .groupBy("group", "term")
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("count(value) AS n_present"),
-            F.expr("avg(value) AS mean"),
-            F.expr("min(value) < max(value) AS varies"),
-            F.array(*(F.covar_pop("value", term) for term in terms)).alias("covariances"),
-        )
-    )
-    by_group = defaultdict(list)
-    for row in sorted(matrix_rows.collect(), key=lambda row: row.term):
-        by_group[row.group].append(row)
-    measured = {}
-    for group, found in by_group.items():
-        # Merging partial results can leave a constant column a variance of about 1e-30. Its extremes cannot err.
-        varies = np.array([bool(row.varies) for row in found])
-        covariance = np.array([row.covariances for row in found], dtype=float) * np.outer(varies, varies)
-        means = np.array([row.mean for row in found], dtype=float)
-        with_gaps = tuple(name for name, row in zip(columns, found) if row.n_present < row.n)
-        measured[group] = Moments(tuple(columns), found[0].n, means, (covariance + covariance.T) / 2, with_gaps)
-    return measured
+    found = _sum_products(numbers, columns, {})
+    if not any(_is_swamped(moments).any() for moments in found.values()):
+        return found
+    centers = {group: np.nan_to_num(moments.means) for group, moments in found.items()}
+    recentered = {}
+    for group, moments in _sum_products(numbers, columns, centers).items():
+        # What the mere rounding error of its mean still swamps is constant.
+        varies = ~_is_swamped(moments)
+        covariance = moments.covariance * np.outer(varies, varies)
+        recentered[group] = replace(moments, means=moments.means + centers[group], covariance=covariance)
+    return recentered
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_a, column_b, n, correlation)`` for every two columns, over the rows where both have a value.
 
-    The Pearson coefficient is null where either column is constant on those rows.
+    The Pearson coefficient is null where either column is constant on those rows. Rows are summed by which of their
+    values are missing, and only those few sums are then dealt out to the column pairs that they serve.
     """
     names = sorted(columns)
+    numbers = _as_numbered_doubles(rows, names, None).drop("group")
+    terms = numbers.columns
+    centers = numbers.agg(*map(F.avg, terms)).first()
+    centered = numbers.select(*((F.col(term) - (center or 0.0)).alias(term) for term, center in zip(terms, centers)))
+    by_gaps = centered.groupBy(F.xxhash64(*map(F.isnull, terms))).agg(
+        *_product_sums(terms), _each("min({})", terms).alias("lows"), _each("max({})", terms).alias("highs")
+    )
+
     pairs = list(combinations(range(len(names)), 2))
-    stacked = ", ".join(f"{number}, x{a}, x{b}" for number, (a, b) in enumerate(pairs))
-    coefficient = "greatest(least(try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b)), 1), -1)"
+    pair = F.inline(constant_array(({"a": a, "b": b} for a, b in pairs), "struct<a: int, b: int>"))
+
+    def comoment(x: str, y: str) -> str:
+        return f"(sum(products[{x} * {len(terms)} + {y}]) - sum(sums[{x}]) * sum(sums[{y}]) / sum(n))"
+
+    both_vary = "min(lows[a]) < max(highs[a]) AND min(lows[b]) < max(highs[b])"
+    pearson = f"try_divide({comoment('a', 'b')}, sqrt({comoment('a', 'a')}) * sqrt({comoment('b', 'b')}))"
     measured = (
-        _as_numbered_doubles(rows, names, None)
-        .selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, a, b)")
-        .where("a IS NOT NULL AND b IS NOT NULL")
-        .groupBy("pair")
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr(f"IF(min(a) < max(a) AND min(b) < max(b), {coefficient}, NULL) AS correlation"),
-        )
+        by_gaps.select("*", pair)
+        .where("sums[a] IS NOT NULL AND sums[b] IS NOT NULL")
+        .groupBy("a", "b")
+        .agg(F.expr(f"IF({both_vary}, greatest(least({pearson}, 1), -1), NULL) AS correlation"), F.expr("sum(n) AS n"))
     )
     labels = literal_table(
-        rows.sparkSession,
-        [(number, names[a], names[b]) for number, (a, b) in enumerate(pairs)],
-        "pair int, column_a string, column_b string",
+        rows.sparkSession, [(a, b, names[a], names[b]) for a, b in pairs], "a int, b int, column_a string, column_b string"
     )
-    return labels.join(measured, "pair", "left").fillna({"n": 0}).drop("pair")
+    return labels.join(measured, ["a", "b"], "left").fillna({"n": 0}).select("column_a", "column_b", "n", "correlation")
 
 
 def _as_numbered_doubles(rows: DataFrame, columns: Sequence[str], by: str | None) -> DataFrame:
     """``(group, x0, x1, ...)``, so that no name of the caller's can clash with a working column."""
     group = F.col(by) if by else F.lit(None).cast("int")
     return rows.select(group.alias("group"), *(as_number(name).alias(f"x{i}") for i, name in enumerate(columns)))
+
+
+def _sum_products(
+    numbers: DataFrame, columns: Sequence[str], centers: Mapping[object, np.ndarray]
+) -> dict[object, Moments]:
+    """Each group's moments after subtracting its centre. A gap enters as NaN, and so shows in its column's mean."""
+    terms = numbers.columns[1:]
+    shifted = {term: F.expr(f"coalesce({term}, double('NaN'))") for term in terms}
+    for position, term in enumerate(terms if centers else []):
+        by_group = {group: float(center[position]) for group, center in centers.items()}
+        shifted[term] -= constant_per(None if None in centers else "group", by_group, "double")
+    measured = {}
+    for group, n, sums, products in numbers.withColumns(shifted).groupBy("group").agg(*_product_sums(terms)).collect():
+        means = np.array(sums) / n
+        covariance = np.reshape(products, (len(terms), -1)) / n - np.outer(means, means)
+        measured[group] = Moments(tuple(columns), n, means, covariance)
+    return measured
+
+
+def _product_sums(terms: Sequence[str]) -> list[Column]:
+    """``n``, the ``sums`` of the terms, and the sums of their ``products`` as a flattened matrix."""
+    # Sorting the factors makes mirrored entries the same aggregate, which Spark then computes once.
+    products = [" * ".join(sorted((a, b))) for a in terms for b in terms]
+    return [F.count("*").alias("n"), _each("sum({})", terms).alias("sums"), _each("sum({})", products).alias("products")]
+
+
+def _each(template: str, items: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(map(template.format, items))})")
+
+
+def _is_swamped(moments: Moments) -> np.ndarray:
+    """For each column, whether its mean is so large for its spread that over four digits of variance were lost."""
+    return moments.means**2 > 1e4 * np.diag(moments.covariance)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.functions.columns import column
+from pricewright.functions.columns import column, constant_array
 from pricewright.functions.numeric import as_number, round_half_even
 from pricewright.operators.quantiles import QUARTILES, sample_std, summarize
 from pricewright.operators.ranking import top_per_group
@@ -35,8 +35,8 @@ def null_counts(rows: DataFrame) -> DataFrame:
     """``(column_name, n_rows, n_missing, missing_share)`` for every column. NaN is missing; empty text is not."""
     counts = F.array(*(F.count(column(name)) for name in rows.columns))
     totals = nan_to_null(rows).agg(F.count("*").alias("n_rows"), counts.alias("present"))
-    by_name = F.explode(F.map_from_arrays(F.lit(rows.columns), "present")).alias("column_name", "n_present")
-    return totals.select("n_rows", by_name).selectExpr(
+    by_name = F.map_from_arrays(constant_array(rows.columns, "string"), "present")
+    return totals.select("n_rows", F.explode(by_name).alias("column_name", "n_present")).selectExpr(
         "column_name",
         "n_rows",
         "n_rows - n_present AS n_missing",

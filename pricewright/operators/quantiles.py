@@ -25,7 +25,17 @@ MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 _RESOLUTION = 4096
-_CELL_AGGREGATES = ("sum(weight) AS size", "min(value) AS low", "max(value) AS high")
+# A value's first cell is the value rounded to 12 significant bits (Veltkamp's splitting), which suits any magnitude
+# without knowing it beforehand. Values so large that this would overflow share one cell per sign.
+_SPLITTER = f"{2.0 ** (53 - 12) + 1!r}D"
+_FIRST_CELL = f"IF(abs(value) < 1e290, value * {_SPLITTER} - (value * {_SPLITTER} - value), signum(value) * 1e291)"
+_MOMENTS = ("sum(value) AS total", "var_pop(value) * count(*) AS spread")
+# Spark has no weighted variance. Squares around the cell's own value keep the digits that plain squares would lose.
+_GAP = f"(value - {_FIRST_CELL})"
+_WEIGHTED_MOMENTS = (
+    "sum(weight * value) AS total",
+    f"sum(weight * {_GAP} * {_GAP}) - try_divide(pow(sum(weight * {_GAP}), 2), sum(weight)) AS spread",
+)
 
 
 def summarize(
@@ -39,7 +49,7 @@ def summarize(
     """
     ranks = [f"{side}({_position(p)})" for p in quantiles.values() for side in ("floor", "ceil")]
     search = _CellSearch(
-        values.select(*keys, "value", (F.col(weight) if weight else F.lit(1)).alias("weight")),
+        values.select(*keys, "value", *([F.col(weight).alias("weight")] if weight else [])),
         keys,
         wanted=" OR ".join(f"({rank} >= below AND {rank} < below + size)" for rank in ranks),
         too_coarse=" OR ".join(f"({rank} > c.below AND {rank} < c.below + c.size - 1)" for rank in ranks),
@@ -67,7 +77,7 @@ def cut_points(rows: DataFrame, bins: Mapping[str, int]) -> dict[str, list[float
 
     values = F.posexplode(F.array(*map(as_number, names))).alias("position", "value")
     search = _CellSearch(
-        rows.select(values, F.lit(1).alias("weight")),
+        rows.select(values),
         ["position"],
         wanted=f"{level('below')} < {level('below + size')}",
         too_coarse=f"c.size * {count} > n",
@@ -97,6 +107,15 @@ class _CellSearch:
             groups = Lookup.of(self._divide_open_cells(groups))
         return groups.rows
 
+    @property
+    def _is_weighted(self) -> bool:
+        return "weight" in self.values.columns
+
+    @property
+    def _extent(self) -> list[Column]:
+        size = "sum(weight)" if self._is_weighted else "count(*)"
+        return [F.expr(f"{size} AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high")]
+
     @property
     def _is_open(self) -> str:
         return f"(c.low < c.high AND ({self.too_coarse}))"
@@ -107,14 +126,9 @@ class _CellSearch:
         return f"collect_list(CASE WHEN low IS NULL THEN NULL WHEN {self.wanted} THEN {cell} END) AS cells"
 
     def _first_scan(self) -> DataFrame:
-        # Cells of equal relative width suit values of any magnitude, so nothing needs to be known beforehand.
-        # Squares are taken around the cell's edge, so that large values with a small spread keep their digits.
-        spread = "sum(weight * gap * gap) - try_divide(pow(sum(weight * gap), 2), sum(weight)) AS spread"
-        cells = (
-            self.values.selectExpr("*", f"floor(signum(value) * log1p(abs(value)) * {_RESOLUTION}) AS cell")
-            .selectExpr("*", f"value - signum(cell) * expm1(abs(cell / {_RESOLUTION})) AS gap")
-            .groupBy(*self.keys, "cell")
-            .agg(*map(F.expr, (*_CELL_AGGREGATES, "sum(weight * value) AS total", spread)))
+        aggregates = _WEIGHTED_MOMENTS if self._is_weighted else _MOMENTS
+        cells = self.values.groupBy(*self.keys, F.expr(f"{_FIRST_CELL} AS cell")).agg(
+            *self._extent, *map(F.expr, aggregates)
         )
         in_order = Window.partitionBy(*self.keys).orderBy("cell")
         whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -147,7 +161,7 @@ class _CellSearch:
         parts = (
             inside.where("value >= parent.low AND value <= parent.high")
             .groupBy(*keys, "n", F.expr("parent.below AS before_parent"), part)
-            .agg(*map(F.expr, _CELL_AGGREGATES))
+            .agg(*self._extent)
         )
         so_far = F.sum("size").over(Window.partitionBy(*keys, "before_parent").orderBy("cell"))
         finer = (

@@ -1,8 +1,9 @@
-"""Moving between one column per feature and one row per feature, and small literal tables."""
+"""Changing the layout of rows without changing what they say."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,10 @@ from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from pricewright.functions.columns import as_category, column
 from pricewright.functions.numeric import as_number
+from pricewright.storage.location import Location
+
+# By default Spark does not cut files into splits smaller than this.
+_MIN_SPLIT = 4 * 1024 * 1024
 
 
 def melt_numbers(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -36,6 +41,18 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     )
 
 
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a small input out to all cores, ahead of work that costs much per row.
+
+    A file of a few megabytes is read by one task while the other cores idle. A larger input is left as it is.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = rows.inputFiles()
+    sizes = (Location(spark, unquote(file)).size() for file in files)
+    return rows.repartition(cores) if 0 < len(files) < cores and sum(sizes) < cores * _MIN_SPLIT else rows
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """A few rows, such as coefficients, as a DataFrame.
 

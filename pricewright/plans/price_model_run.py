@@ -37,13 +37,13 @@ def run_price_models(
     rules: DatasetRules = DatasetRules(),
     regressors: Mapping[str, Regressor] = STANDARD_REGRESSORS,
     multi_line: bool = False,
-    keep_models: bool = False,
+    keep_winner: bool = False,
 ) -> RunResult:
     """Load the first valid file, profile it, choose and prepare features, split, train, and rank the models.
 
     Publishes, as one version of ``results_dir``: ``candidates.json``, the typed ``table``, the ``profile`` folder,
-    the test ``predictions``, the ``comparison``, ``importances`` if a tree model wins, and ``models`` if asked to
-    keep them. Raises ``DataError`` if no file is valid, the target is not numeric or features are too few.
+    the test ``predictions``, the ``comparison``, ``importances`` if a tree model wins, and, with ``keep_winner``,
+    ``models``. Raises ``DataError`` if no file is valid, the target is not numeric or features are too few.
     """
     typed, attempts = first_valid_csv(spark, paths, rules, multi_line)
     if typed is None:
@@ -57,7 +57,7 @@ def run_price_models(
         comparison, n_priced, _ = in_parallel(
             spark,
             [
-                lambda: _write_model_results(table, spec, regressors, results, keep_models),
+                lambda: _write_model_results(table, spec, regressors, results, keep_winner),
                 priced(stored, spec.target).count,
                 lambda: write_profile(table, spec, results / "profile", n_columns=len(typed.header)),
             ],
@@ -75,16 +75,17 @@ def run_price_models(
 
 
 def _write_model_results(
-    table: DataFrame, spec: FeatureSpec, regressors: Mapping[str, Regressor], results: Location, keep_models: bool
+    table: DataFrame, spec: FeatureSpec, regressors: Mapping[str, Regressor], results: Location, keep_winner: bool
 ) -> DataFrame:
     """The comparison, with ``top_feature`` on the row of a winning tree model."""
     holdout = Holdout.at_random(table, spec)
     fitted = holdout.fit(regressors)
     comparison = write_evaluation(holdout, fitted, results)
-    if keep_models:
-        fitted.save(results / "models")
     wins = F.col("place") == 1
-    winner = fitted.models[comparison.where(wins).first().model]
+    winner_name = comparison.where(wins).first().model
+    if keep_winner:
+        fitted.only(winner_name).save(results / "models")
+    winner = fitted.models[winner_name]
     top_feature = None
     if isinstance(winner, TreeModel):
         importances = top_importances(table.sparkSession, winner.importances())

@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.functions.columns import column
 from pricewright.functions.numeric import round_half_even
 from pricewright.models import STANDARD_REGRESSORS, PriceModels, RandomForest, Regressor
 from pricewright.operators.evaluation import goodness_of_fit, rank_by_rmsle, score
@@ -91,10 +92,8 @@ def tune_forest_depth(
     return comparison.select(max_depth, "n_train", "n_test", "rmsle", F.expr("place = 1 AS is_chosen"))
 
 
-def score_and_store(
-    rows: DataFrame, keys: Sequence[str], models: VersionedFolder, output: VersionedFolder, name: str | None = None
-) -> DataFrame:
-    """Price raw rows with a saved model, and publish ``(*keys, prediction, was_clamped, has_unseen)``."""
-    prices = published_models(models).price(rows, name).select(*keys, "prediction", "was_clamped", "has_unseen")
+def score_and_store(rows: DataFrame, keys: Sequence[str], fitted: PriceModels, output: VersionedFolder) -> DataFrame:
+    """Price raw rows and publish ``predictions``: ``(*keys, prediction, was_clamped, has_unseen)``."""
+    prices = fitted.price(rows).select(*map(column, keys), "prediction", "was_clamped", "has_unseen")
     with output.publish() as version:
         return (version / "predictions").write_table(prices)

@@ -6,3 +6,22 @@ in ``pricewright.plans`` or ``pricewright.streaming`` that the query is built on
 Beside each module, ``<module>_sql`` restates its queries in DuckDB's SQL wherever SQL can. Those statements share no
 code with the queries, and the tests hold the two against each other.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pricewright.queries import ensembles, features, ingest, linear, profiling, streams, upkeep, valuers
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query by name: the public functions of the modules in this package."""
+    return {
+        name: member
+        for module in (ingest, profiling, features, linear, ensembles, valuers, upkeep, streams)
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

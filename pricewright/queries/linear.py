@@ -12,7 +12,7 @@ from pricewright.models import LINEAR_ONLY, LeastSquares, OnLogPrices, PriceMode
 from pricewright.operators import evaluation
 from pricewright.operators.preparation import priced
 from pricewright.plans import linear_studies, resampling
-from pricewright.plans.training import publish_models, score_and_store
+from pricewright.plans.training import publish_models, published_models, score_and_store
 from pricewright.queries.warehouse import (
     CATEGORIES,
     LISTING_FEATURES,
@@ -87,7 +87,7 @@ def score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = new_folder(spark, "models")
     publish_models(PriceModels.fit(houses(spark, data_dir), STANDARD_FEATURES, LINEAR_ONLY), saved)
     listings = listings_on_offer(spark, data_dir)
-    return score_and_store(listings, ["listing_id", "event_id"], saved, new_folder(spark, "prices"))
+    return score_and_store(listings, ["listing_id", "event_id"], published_models(saved), new_folder(spark, "prices"))
 
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:

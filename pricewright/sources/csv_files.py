@@ -7,7 +7,7 @@ numeric column into text and change its role.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pricewright.errors import DataError
-from pricewright.functions.columns import column
+from pricewright.functions.columns import column, constant_array
 from pricewright.functions.csv_fields import count_fields, is_blank, parse_field, split_fields
 from pricewright.operators.ranking import number_runs
 from pricewright.operators.reshape import literal_table
@@ -56,12 +56,14 @@ class CsvFile:
             multiLine=multi_line,
             columnNameOfCorruptRecord=_MALFORMED,
         )
-        # The reader hands over the raw text of a line with too few or too many fields, and of no other.
-        is_surplus = F.coalesce(count_fields(F.col(_MALFORMED)) > len(header), F.lit(False))
+        # The reader hands over the raw text of a line with too few or too many fields, and of no other. It refuses
+        # a query that needs nothing else, so the width is taken from the fields in a way that is not folded away.
+        fields, malformed = F.array(*map(column, names)), F.col(_MALFORMED)
+        is_surplus = malformed.isNotNull() & (count_fields(malformed) > F.size(F.reverse(fields)))
         place = (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
         records = text.select(
-            F.lit(list(header)).alias("header"),
-            F.array(*map(column, names)).alias("fields"),
+            constant_array(header, "string").alias("header"),
+            fields.alias("fields"),
             is_surplus.alias("is_surplus"),
             *(value.alias(name) for name, value in zip(FILE_ORDER, place)),
         )
@@ -81,6 +83,16 @@ class CsvFile:
         n_rows = columns[0].n_rows if columns else 0
         return TypedCsv(self.records.select(*typed, *FILE_ORDER), self.header, n_rows, tuple(repeats))
 
+    def with_types(self, types: Mapping[str, str]) -> DataFrame:
+        """The named columns with the given types. A line with surplus fields fails the job that meets it."""
+        absent = [name for name in types if name not in self.header]
+        if absent:
+            raise DataError(f"the header lacks {', '.join(absent)}")
+        is_sound = F.assert_true(~F.col("is_surplus"), "a line has more fields than the header").isNull()
+        return self.records.where(is_sound).select(
+            [parse_field(F.col("fields")[self.header.index(name)], types[name]).alias(name) for name in types]
+        )
+
 
 class TypedCsv(NamedTuple):
     """A file's typed rows, followed by ``FILE_ORDER``. ``repeats`` are the columns whose header name came before."""
@@ -100,9 +112,16 @@ class Attempt(NamedTuple):
     n_columns: int | None = None
 
 
-def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """A CSV file as a table of long, double, boolean and text columns, with missing-value markers as null."""
-    return CsvFile.open(spark, path, multi_line=multi_line).infer().rows.drop(*FILE_ORDER)
+def read_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multi_line: bool = False
+) -> DataFrame:
+    """A CSV file as a table of ``long``, ``double``, ``boolean`` and ``string`` columns, with missing values as null.
+
+    Types are inferred from every field, which costs a scan. ``types`` instead names the columns to read and their
+    types. Either way, a line with more fields than the header fails the read.
+    """
+    file = CsvFile.open(spark, path, multi_line=multi_line)
+    return file.infer().rows.drop(*FILE_ORDER) if types is None else file.with_types(types)
 
 
 def first_valid_csv(

@@ -24,6 +24,7 @@ from pricewright.functions.csv_fields import (
 from pricewright.operators.lookup import Lookup
 from pricewright.operators.profile import PREVIEW_ROWS
 from pricewright.operators.ranking import top_per_group
+from pricewright.operators.reshape import spread_if_small
 from pricewright.operators.selection import column_role
 from pricewright.operators.validation import rule_results
 from pricewright.sources.csv_records import infer_types
@@ -34,6 +35,8 @@ from pricewright.storage.location import Location
 _BROADCAST_HEADERS = 10_000
 # ``monotonically_increasing_id`` numbers the rows of a partition in its low 33 bits.
 _IDS_PER_PARTITION = 2**33
+# Such a line is data, but Spark's CSV reader takes it for blank unless it is quoted.
+_ONLY_CONTROL_CHARACTERS = r"\A[ \t]*+[\x00-\x20]++\z"
 
 
 @dataclass(frozen=True)
@@ -65,10 +68,11 @@ class CsvFeed:
 
     def infer_schema(self, lines: DataFrame) -> DataFrame:
         """``(source_id, column_no, column_name, data_type, n_missing, column_role)`` for every header field."""
+        types = infer_types(self.records(spread_if_small(lines)), ["source_id"])
         names = self.headers.rows.select("source_id", F.posexplode("header").alias("position", "column_name"))
         return (
             names.withColumn("column_no", F.col("position") + 1)
-            .join(infer_types(self.records(lines), ["source_id"]), ["source_id", "column_no"], "left")
+            .join(types, ["source_id", "column_no"], "left")
             .fillna({"data_type": "string", "n_missing": 0})
             .select("source_id", "column_no", "column_name", "data_type", "n_missing")
             .withColumn("column_role", column_role(self.rules))
@@ -125,7 +129,9 @@ class CsvFeed:
             .sortWithinPartitions("source_id", "line_id")
         )
         opens_part = (F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0) | F.col("line_id").isNull()
-        text = F.concat_ws("\n", F.when(opens_part, header_line), "raw_line")
+        line = F.col("raw_line")
+        kept_line = F.when(line.rlike(_ONLY_CONTROL_CHARACTERS), quote(line)).otherwise(line)
+        text = F.concat_ws("\n", F.when(opens_part, header_line), kept_line)
         writer = in_order.select("source_id", text).write.option("maxRecordsPerFile", 0)
         writer.partitionBy("source_id").text(folder.path)
 
