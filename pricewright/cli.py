@@ -66,7 +66,9 @@ def _parser() -> argparse.ArgumentParser:
 def _run(options: argparse.Namespace) -> None:
     spark = get_session()
     rules = DatasetRules(options.target, options.id_column)
-    run = run_price_models(spark, options.paths, options.results, rules, multi_line=options.multi_line, keep_winner=True)
+    run = run_price_models(
+        spark, options.paths, options.results, rules, multi_line=options.multi_line, keep_winner=True
+    )
     results = VersionedFolder(spark, options.results).current()
     print(f"Profile of {run.path}")
     (results / "profile" / "report").read_table().show(_SHOWN_ROWS, truncate=False)

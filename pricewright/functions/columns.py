@@ -1,4 +1,4 @@
-"""References to columns by their exact names, and constants that differ by group."""
+"""Columns by their exact names, and constants that differ by group."""
 
 from __future__ import annotations
 

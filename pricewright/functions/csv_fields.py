@@ -6,12 +6,11 @@ Commas separate fields. A field in double quotes may hold commas and doubled quo
 from __future__ import annotations
 
 import math
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricewright.functions.columns import constant_array
-
 # The texts that stand for a missing value in any column: the defaults of pandas' CSV reader.
 MISSING_MARKERS = (
     "", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",
@@ -56,7 +55,7 @@ def field_named(fields: Column, header: Column, name: str) -> Column:
 
 def is_missing(field: Column) -> Column:
     """Whether the field is absent or one of the missing-value markers."""
-    return F.coalesce(F.array_contains(constant_array(MISSING_MARKERS, "string"), field), F.lit(True))
+    return field.isNull() | field.isin(_marker_literals())
 
 
 def parse_number(field: Column) -> Column:
@@ -100,6 +99,12 @@ def column_type(kinds: Column) -> Column:
     )
 
 
+@cache
+def _marker_literals() -> list[Column]:
+    """Built once, since every literal takes several calls to the JVM and every column needs them all."""
+    return [F.lit(marker) for marker in MISSING_MARKERS]
+
+
 def _raw_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
 

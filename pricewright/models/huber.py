@@ -71,6 +71,7 @@ class HuberRegression:
             entries = (f"sum({weight} * {' * '.join(sorted((a, b)))})" for a in terms for b in terms)
             return f"array({', '.join(entries)})"
 
+        total_loss = "sum(_pull * (_residual - _pull / 2))"
         pulls = ", ".join(f"sum(_pull * {term})" for term in terms)
         n_rows, loss, descent, near, far = (
             rows.withColumn("_residual", column(target) - model.expression())
@@ -80,9 +81,7 @@ class HuberRegression:
                 f"IF(abs(_residual) <= {limit}, 1D, 0D) AS _near",
                 f"IF(abs(_residual) <= {limit}, 0D, {limit} / abs(_residual)) AS _far",
             )
-            .selectExpr(
-                "count(*)", "sum(_pull * (_residual - _pull / 2))", f"array({pulls})", *map(curvature, ("_near", "_far"))
-            )
+            .selectExpr("count(*)", total_loss, f"array({pulls})", curvature("_near"), curvature("_far"))
             .first()
         )
         near, far = (np.reshape(entries, (len(terms), -1)) / n_rows for entries in (near, far))

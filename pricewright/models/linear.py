@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.functions.columns import quoted
+from pricewright.functions.columns import column, constant_per, quoted
 from pricewright.models.base import Model
 from pricewright.operators.moments import Moments, measure_moments
 from pricewright.storage.location import Location
@@ -55,6 +55,15 @@ class LinearModel(Model):
         return cls(**(location / "linear.json").read_json())
 
 
+def prediction_per(group: str, models: Mapping[object, LinearModel]) -> Column:
+    """The prediction of the model of each row's ``group``, or null for a group without one."""
+    prediction = constant_per(group, {key: model.intercept for key, model in models.items()}, "double")
+    for name in dict.fromkeys(name for model in models.values() for name in model.coefficients):
+        slopes = {key: model.coefficients.get(name, 0.0) for key, model in models.items()}
+        prediction += constant_per(group, slopes, "double") * column(name)
+    return prediction
+
+
 class LeastSquares:
     """Ordinary least squares with an intercept."""
 

@@ -136,27 +136,36 @@ class RandomForest:
     trees: int = 100
     max_depth: int = 10
     min_leaf_share: float = 0.002
-    number_bins: int = 32
-    code_bins: int = 192
+    number_bins: int = 24
+    code_bins: int = 160
     seed: int = SEED
 
     def fit(self, rows: DataFrame, features: Sequence[str], target: str) -> TreeModel:
+        return self.fit_depths(rows, features, target, [self.max_depth])[0]
+
+    def fit_depths(
+        self, rows: DataFrame, features: Sequence[str], target: str, depths: Sequence[int]
+    ) -> list[TreeModel]:
+        """One forest per depth limit. The rows are read, binned and pooled only once."""
         bins = Bins.fit(rows, features, self.number_bins, self.code_bins)
+        with _pooled(rows, bins, target) as pools:
+            return in_parallel(rows.sparkSession, [partial(self._grow, pools, bins, depth) for depth in depths])
+
+    def _grow(self, pools: DataFrame, bins: Bins, depth: int) -> TreeModel:
         # Between levels MLlib works in a single thread. Growing the forest in parts lets one use the others' pauses.
         sizes = [min(_TREES_PER_PART, self.trees - done) for done in range(0, self.trees, _TREES_PER_PART)]
         seeds = np.random.SeedSequence(self.seed).generate_state(len(sizes)).tolist()
         estimators = [
             RandomForestRegressor(
                 numTrees=size,
-                maxDepth=self.max_depth,
+                maxDepth=depth,
                 minWeightFractionPerNode=self.min_leaf_share,
                 seed=seed,
                 **_shared_settings(bins, number),
             )
             for number, (size, seed) in enumerate(zip(sizes, seeds))
         ]
-        with _pooled(rows, bins, target) as pools:
-            return TreeModel(bins, in_parallel(rows.sparkSession, [partial(each.fit, pools) for each in estimators]))
+        return TreeModel(bins, in_parallel(pools.sparkSession, [partial(each.fit, pools) for each in estimators]))
 
 
 @dataclass(frozen=True)
@@ -167,8 +176,8 @@ class BoostedTrees:
     max_depth: int = 8
     step_size: float = 0.4
     min_leaf_share: float = 0.002
-    number_bins: int = 32
-    code_bins: int = 192
+    number_bins: int = 24
+    code_bins: int = 160
     seed: int = SEED
 
     def fit(self, rows: DataFrame, features: Sequence[str], target: str) -> TreeModel:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import as_category, column, constant_per
-from pricewright.operators.lookup import Lookup, broadcast_rows, small_copy
+from pricewright.operators.lookup import Lookup, literal_copy
 from pricewright.operators.profile import UNKNOWN_CATEGORY, modes, value_counts
 from pricewright.operators.ranking import with_sorted_position
 from pricewright.operators.reshape import literal_table
@@ -57,7 +57,7 @@ class Encoder:
         keys = [by, "feature"] if by else ["feature"]
         dictionary = _number_categories(value_counts(rows, columns, keys[:-1]), keys)
         mode = F.min_by(F.struct("category", "code"), F.struct(-F.col("n"), "code"))
-        entries = dictionary.rows.coalesce(1) if dictionary.is_small else dictionary.rows
+        entries = dictionary.rows.coalesce(1) if dictionary.rows.isLocal() else dictionary.rows
         classes: dict[str, dict[object, Classes]] = {name: {} for name in columns}
         for row in entries.groupBy(*keys).agg(F.count("*").alias("n_classes"), mode.alias("mode")).collect():
             classes[row.feature][row[by] if by else None] = Classes(row.n_classes, *row.mode)
@@ -105,11 +105,11 @@ class Encoder:
     @classmethod
     def load(cls, location: Location) -> Encoder:
         saved = (location / "encoder.json").read_json()
-        stored = Lookup((location / "dictionary").read_table(saved["dictionary"]), is_small=False)
+        dictionary = Lookup.measured((location / "dictionary").read_table(saved["dictionary"]))
         classes = {
             name: {group: Classes(**fields) for group, fields in groups} for name, groups in saved["columns"].items()
         }
-        return cls(stored.narrow(F.lit(True), "*"), classes, saved["by"])
+        return cls(dictionary, classes, saved["by"])
 
     @property
     def _groups(self) -> list[str]:
@@ -127,10 +127,9 @@ class Encoder:
 
 
 def _number_categories(counts: DataFrame, keys: Sequence[str]) -> Lookup:
-    """Number the categories in one task if they prove few enough to broadcast, and by a full sort otherwise."""
-    bounded = counts.limit(broadcast_rows(counts.sparkSession) + 1)
+    """Number the categories in one task if they prove few, and by a sort over many tasks otherwise."""
     code = F.row_number().over(Window.partitionBy(*keys).orderBy("category")).cast("long") - 1
-    whole = small_copy(bounded.withColumn("code", code))
-    if whole is not None:
-        return Lookup(whole, is_small=True)
-    return Lookup(with_sorted_position(counts, keys, ["category"], "code"), is_small=False)
+    few = literal_copy(counts, finish=lambda rows: rows.withColumn("code", code))
+    if few is not None:
+        return Lookup(few, is_small=True)
+    return Lookup.measured(with_sorted_position(counts, keys, ["category"], "code"))

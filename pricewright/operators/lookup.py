@@ -6,7 +6,7 @@ many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,54 +20,60 @@ from pricewright.storage.location import materialize
 BROADCAST_ROWS_SETTING = "spark.pricewright.broadcastRows"
 HOT_KEY_ROWS_SETTING = "spark.pricewright.hotKeyRows"
 
-_DEFAULT_BROADCAST_ROWS = 200_000
+_DEFAULT_BROADCAST_ROWS = 1_000_000
 _DEFAULT_HOT_KEY_ROWS = 500_000
-_BROADCAST_TEXT_BYTES = 128 * 1024 * 1024
+_TEXT_BYTES = 64 * 1024 * 1024
+# Rows held in a plan need no job to be read again, but beyond this many they slow the planner down.
+_LITERAL_ROWS = 50_000
 # Every key beyond this many busier ones holds under 0.01% of the rows, and is joined without a salt.
 _SALTED_KEYS = 10_000
 
 
-def broadcast_rows(spark: SparkSession) -> int:
-    """The most rows that a table may have to be broadcast."""
-    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-
-
-def small_copy(table: DataFrame, max_rows: int | None = None) -> DataFrame | None:
-    """The table as literal rows, or ``None`` if it has too many rows or too much text to be broadcast.
+def literal_copy(table: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
+    """The whole table as literal rows, or ``None`` if it has too many rows or too much text for that.
 
     The check itself is bounded: it fetches one row more than is allowed, and no text from a row that exceeds its
-    share of the budget. Columns other than text must have a bounded width.
+    share of the budget. ``finish`` is a last step that keeps the row count and is only fit for a small table.
     """
-    spark = table.sparkSession
-    limit = broadcast_rows(spark) if max_rows is None else min(max_rows, broadcast_rows(spark))
-    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
-    text_bytes = F.octet_length(F.concat_ws("", F.lit(""), *map(column, texts)))
-    fits = text_bytes <= _BROADCAST_TEXT_BYTES // (limit + 1)
-    guarded = table.withColumns({"_fits": fits} | {name: F.when(fits, column(name)) for name in texts})
-    fetched = guarded.limit(limit + 1).toArrow()
+    limit = min(_LITERAL_ROWS, _broadcast_rows(table.sparkSession))
+    bounded = table.limit(limit + 1)
+    bounded = finish(bounded) if finish else bounded
+    fits = _text_bytes(bounded) <= _TEXT_BYTES // (limit + 1)
+    guarded = {name: F.when(fits, column(name)) for name in _text_columns(bounded)}
+    fetched = bounded.withColumns({"_fits": fits} | guarded).toArrow()
     if fetched.num_rows > limit or not fetched["_fits"].to_numpy().all():
         return None
-    return spark.createDataFrame(fetched.drop_columns("_fits"), table.schema)
+    return table.sparkSession.createDataFrame(fetched.drop_columns("_fits"), bounded.schema)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table that is cheap to read. Its columns other than text must have a bounded width."""
+    n_rows, n_bytes = table.agg(F.count("*"), F.sum(_text_bytes(table))).first()
+    return n_rows <= _broadcast_rows(table.sparkSession) and (n_bytes or 0) <= _TEXT_BYTES
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A computed table, together with the outcome of its size check."""
+    """A computed table, and whether it has proved small enough to broadcast."""
 
     rows: DataFrame
     is_small: bool
 
     @classmethod
-    def of(cls, table: DataFrame, max_rows: int | None = None) -> Lookup:
+    def of(cls, table: DataFrame) -> Lookup:
         """Compute the table now, so that later joins neither repeat its plan nor guess its size."""
-        copy = small_copy(table, max_rows)
-        return cls(materialize(table), False) if copy is None else cls(copy, True)
+        copy = literal_copy(table)
+        return cls.measured(materialize(table)) if copy is None else cls(copy, True)
+
+    @classmethod
+    def measured(cls, stored: DataFrame) -> Lookup:
+        """Use a table that is already stored."""
+        return cls(stored, fits_broadcast(stored))
 
     def narrow(self, condition: Column, *columns: str | Column) -> Lookup:
-        """Some rows and columns of the table. A part of a large table is checked again, as it may be small."""
+        """Some rows and columns of the table. A part of a large table is measured again, as it may be small."""
         part = self.rows.where(condition).select(*columns)
-        copy = part if self.is_small else small_copy(part)
-        return Lookup(part, False) if copy is None else Lookup(copy, True)
+        return Lookup(part, True) if self.is_small else Lookup.measured(part)
 
     def join(self, facts: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
         """``facts`` with the table's other columns added by a left or inner join. Null keys match each other."""
@@ -108,6 +114,18 @@ def salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str
     return _join_null_safe(spread, repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def _broadcast_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+
+
+def _text_columns(table: DataFrame) -> list[str]:
+    return [field.name for field in table.schema if isinstance(field.dataType, StringType)]
+
+
+def _text_bytes(table: DataFrame) -> Column:
+    return F.octet_length(F.concat_ws("", F.lit(""), *map(column, _text_columns(table))))
+
+
 def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     aliases = {name: f"_right_key_{position}" for position, name in enumerate(on)}
     matches = [column(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pricewright.errors import DataError
 from pricewright.functions.columns import constant_array, constant_per
 from pricewright.functions.numeric import as_number
+from pricewright.operators.lookup import Lookup
 from pricewright.operators.reshape import literal_table
 
 
@@ -75,11 +76,14 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = sorted(columns)
     numbers = _as_numbered_doubles(rows, names, None).drop("group")
     terms = numbers.columns
-    centers = numbers.agg(*map(F.avg, terms)).first()
+    gaps = F.xxhash64(*map(F.isnull, terms)).alias("gaps")
+    extents = [_each(f"{name}({{}})", terms).alias(f"{name}s") for name in ("min", "max", "avg")]
+    ranges = Lookup.of(numbers.groupBy(gaps).agg(F.count("*").alias("size"), *extents)).rows
+    # Sums are taken around a typical value, so that they keep their digits: the mean in the commonest kind of row.
+    typical = (F.expr(f"max_by(avgs[{i}], IF(avgs[{i}] IS NULL, NULL, size))") for i in range(len(terms)))
+    centers = ranges.agg(*typical).first()
     centered = numbers.select(*((F.col(term) - (center or 0.0)).alias(term) for term, center in zip(terms, centers)))
-    by_gaps = centered.groupBy(F.xxhash64(*map(F.isnull, terms))).agg(
-        *_product_sums(terms), _each("min({})", terms).alias("lows"), _each("max({})", terms).alias("highs")
-    )
+    by_gaps = centered.groupBy(gaps).agg(*_product_sums(terms)).join(ranges, "gaps")
 
     pairs = list(combinations(range(len(names)), 2))
     pair = F.inline(constant_array(({"a": a, "b": b} for a, b in pairs), "struct<a: int, b: int>"))
@@ -87,7 +91,7 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     def comoment(x: str, y: str) -> str:
         return f"(sum(products[{x} * {len(terms)} + {y}]) - sum(sums[{x}]) * sum(sums[{y}]) / sum(n))"
 
-    both_vary = "min(lows[a]) < max(highs[a]) AND min(lows[b]) < max(highs[b])"
+    both_vary = "min(mins[a]) < max(maxs[a]) AND min(mins[b]) < max(maxs[b])"
     pearson = f"try_divide({comoment('a', 'b')}, sqrt({comoment('a', 'a')}) * sqrt({comoment('b', 'b')}))"
     measured = (
         by_gaps.select("*", pair)
@@ -96,7 +100,9 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(F.expr(f"IF({both_vary}, greatest(least({pearson}, 1), -1), NULL) AS correlation"), F.expr("sum(n) AS n"))
     )
     labels = literal_table(
-        rows.sparkSession, [(a, b, names[a], names[b]) for a, b in pairs], "a int, b int, column_a string, column_b string"
+        rows.sparkSession,
+        [(a, b, names[a], names[b]) for a, b in pairs],
+        "a int, b int, column_a string, column_b string",
     )
     return labels.join(measured, ["a", "b"], "left").fillna({"n": 0}).select("column_a", "column_b", "n", "correlation")
 
@@ -127,8 +133,8 @@ def _sum_products(
 def _product_sums(terms: Sequence[str]) -> list[Column]:
     """``n``, the ``sums`` of the terms, and the sums of their ``products`` as a flattened matrix."""
     # Sorting the factors makes mirrored entries the same aggregate, which Spark then computes once.
-    products = [" * ".join(sorted((a, b))) for a in terms for b in terms]
-    return [F.count("*").alias("n"), _each("sum({})", terms).alias("sums"), _each("sum({})", products).alias("products")]
+    products = _each("sum({})", [" * ".join(sorted((a, b))) for a in terms for b in terms])
+    return [F.count("*").alias("n"), _each("sum({})", terms).alias("sums"), products.alias("products")]
 
 
 def _each(template: str, items: Sequence[str]) -> Column:

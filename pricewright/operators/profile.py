@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import column, constant_array
-from pricewright.functions.numeric import as_number, round_half_even
+from pricewright.functions.numeric import round_half_even
 from pricewright.operators.quantiles import QUARTILES, sample_std, summarize
 from pricewright.operators.ranking import top_per_group
-from pricewright.operators.reshape import literal_table, melt_categories, melt_numbers, nan_to_null
+from pricewright.operators.reshape import literal_table, melt_categories, nan_to_null
 
 # What stands in for the most frequent category of a column that has none.
 UNKNOWN_CATEGORY = "Unknown"
@@ -49,9 +49,11 @@ def describe(rows: DataFrame, columns: Sequence[str], decimals: int | None = 2)
 
     Figures are rounded half to even, unless ``decimals`` is ``None``. A column without values has ``n`` 0 and nulls.
     """
-    # One missing value per column keeps its row in the result when the table is empty.
-    every_column = literal_table(rows.sparkSession, [(name, None) for name in columns], "feature string, value double")
-    summary = summarize(melt_numbers(rows, columns).unionByName(every_column), ["feature"], QUARTILES)
+    summary = summarize(rows, columns, quantiles=QUARTILES)
+    if summary.isEmpty():
+        # A table without rows is described as one whose only row is all gaps.
+        gaps = rows.sparkSession.range(1).select(*(F.lit(None).alias(name) for name in columns))
+        summary = summarize(gaps, columns, quantiles=QUARTILES)
     figures = ("mean", "std", "min_value", *QUARTILES, "max_value")
     return summary.withColumn("std", sample_std()).select(
         F.col("feature").alias("column_name"),
@@ -95,10 +97,10 @@ def modes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def price_summary_by(rows: DataFrame, segment: str, target: str) -> DataFrame:
     """The count, range, mean, exact median and sample deviation of the price in each segment, null included."""
-    summary = summarize(rows.select(column(segment).alias("segment"), as_number(target).alias("value")), ["segment"])
+    summary = summarize(rows, [target], by=[segment])
     price_type = rows.schema[target].dataType
     return summary.select(
-        F.col("segment").alias(segment),
+        column(segment),
         (F.col("n") + F.col("n_missing")).alias("n_houses"),
         F.col("n").alias("n_priced"),
         F.col("min_value").cast(price_type).alias("min_price"),

@@ -2,9 +2,9 @@
 
 Spark's exact ``percentile`` gathers every distinct value of a group in one task. Here the values are instead
 counted in ordered *cells*, which every task can do on its own share. Running totals over the cells show which of
-them hold the wanted ranks. A cell that holds a single distinct value answers at once, so whole numbers up to a few
-thousand take one scan. Any other stays *open* and is divided by a further scan, each of which narrows the search
-about 4,000-fold. The number of cells per group has a fixed bound, however many rows there are.
+them hold the wanted ranks. A cell that holds a single distinct value answers at once, so whole numbers up to 4,096
+take one scan. Any other stays *open* and is divided by a further scan of its column alone, each of which narrows the
+search 65,536-fold. The number of cells per group has a fixed bound, however many rows there are.
 
 A cell is ``(below, size, low, high)``: how many values precede it, how many it holds, and its extremes.
 """
@@ -18,17 +18,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewright.functions.columns import column, constant_array
 from pricewright.functions.numeric import as_number
 from pricewright.operators.lookup import Lookup
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-_RESOLUTION = 4096
 # A value's first cell is the value rounded to 12 significant bits (Veltkamp's splitting), which suits any magnitude
 # without knowing it beforehand. Values so large that this would overflow share one cell per sign.
 _SPLITTER = f"{2.0 ** (53 - 12) + 1!r}D"
 _FIRST_CELL = f"IF(abs(value) < 1e290, value * {_SPLITTER} - (value * {_SPLITTER} - value), signum(value) * 1e291)"
+_FINER_CELL = "IF(value = parent.high, 65536, floor((value - parent.low) / (parent.high - parent.low) * 65536))"
+
 _MOMENTS = ("sum(value) AS total", "var_pop(value) * count(*) AS spread")
 # Spark has no weighted variance. Squares around the cell's own value keep the digits that plain squares would lose.
 _GAP = f"(value - {_FIRST_CELL})"
@@ -39,23 +41,33 @@ _WEIGHTED_MOMENTS = (
 
 
 def summarize(
-    values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float] = MEDIAN, weight: str | None = None
+    rows: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    quantiles: Mapping[str, float] = MEDIAN,
+    weight: str | None = None,
 ) -> DataFrame:
-    """Describe the double column ``value`` in each group. The scans run now, and the result is cheap to reuse.
+    """Describe each numeric column in each group. The scans run now, and the result is cheap to reuse.
 
-    Returns ``keys``, ``n``, ``n_missing``, ``mean``, ``squares`` (the sum of squared deviations from the mean),
-    ``min_value``, ``max_value`` and one column per entry of ``quantiles``. Quantile ``p`` is interpolated linearly
-    at position ``p * (n - 1)`` of the sorted values. A row stands for ``weight`` equal rows, if that is given.
+    Returns ``by``, ``feature``, ``n``, ``n_missing``, ``mean``, ``squares`` (the sum of squared deviations from the
+    mean), ``min_value``, ``max_value`` and one column per entry of ``quantiles``. Quantile ``p`` is interpolated
+    linearly at position ``p * (n - 1)`` of the sorted values. A row stands for ``weight`` equal rows, if that is given.
     """
     ranks = [f"{side}({_position(p)})" for p in quantiles.values() for side in ("floor", "ceil")]
     search = _CellSearch(
-        values.select(*keys, "value", *([F.col(weight).alias("weight")] if weight else [])),
-        keys,
+        rows,
+        columns,
         wanted=" OR ".join(f"({rank} >= below AND {rank} < below + size)" for rank in ranks),
         too_coarse=" OR ".join(f"({rank} > c.below AND {rank} < c.below + c.size - 1)" for rank in ranks),
+        by=by,
+        weight=weight,
+    )
+    return search.run().select(
+        *(F.col(key).alias(name) for key, name in zip(search.keys, by)),
+        F.get(constant_array(columns, "string"), "column_no").alias("feature"),
+        *("n", "n_missing", "mean", "squares", "min_value", "max_value"),
+        *(F.expr(_interpolate(_position(p))).alias(name) for name, p in quantiles.items()),
     )
-    answers = {name: F.expr(_interpolate(_position(p))) for name, p in quantiles.items()}
-    return search.run().withColumns(answers).drop("cells")
 
 
 def sample_std() -> Column:
@@ -70,50 +82,47 @@ def cut_points(rows: DataFrame, bins: Mapping[str, int]) -> dict[str, list[float
     own. A value equal to a cut belongs above it. Unlike a sketch, the cuts never depend on the order of the rows.
     """
     names = list(bins)
-    count = f"array({', '.join(str(int(bins[name])) for name in names)})[position]"
+    count = f"array({', '.join(str(int(bins[name])) for name in names)})[column_no]"
 
     def level(rank: str) -> str:
         return f"floor({count} * acos(1 - 2 * ({rank}) / n) / pi())"
 
-    values = F.posexplode(F.array(*map(as_number, names))).alias("position", "value")
-    search = _CellSearch(
-        rows.select(values),
-        ["position"],
-        wanted=f"{level('below')} < {level('below + size')}",
-        too_coarse=f"c.size * {count} > n",
-    )
+    search = _CellSearch(rows, names, f"{level('below')} < {level('below + size')}", f"c.size * {count} > n")
     cuts = {}
-    for group in search.run().where("n > 0").select("position", "n", "cells").collect():
-        name = names[group.position]
-        after = {math.nextafter(cell.high, math.inf) for cell in group.cells}
-        before = {cell.low for cell in group.cells if cell.size * bins[name] > group.n}
+    for column_no, n, cells in sorted(search.run().where("n > 0").select("column_no", "n", "cells").collect()):
+        name = names[column_no]
+        after = {math.nextafter(cell.high, math.inf) for cell in cells}
+        before = {cell.low for cell in cells if cell.size * bins[name] > n}
         cuts[name] = sorted(after | before)
-    return {name: cuts[name] for name in names if name in cuts}
+    return cuts
 
 
 @dataclass(frozen=True)
 class _CellSearch:
     """Keep the cells that satisfy ``wanted``, dividing each cell ``c`` that is still ``too_coarse``. Both are SQL."""
 
-    values: DataFrame
-    keys: Sequence[str]
+    rows: DataFrame
+    columns: Sequence[str]
     wanted: str
     too_coarse: str
+    by: Sequence[str] = ()
+    weight: str | None = None
+
+    @property
+    def keys(self) -> list[str]:
+        """Working names for ``by``, which could clash with other working columns, and then ``column_no``."""
+        return [*(f"key_{number}" for number in range(len(self.by))), "column_no"]
 
     def run(self) -> DataFrame:
-        """One row per group: its moments and its wanted ``cells``."""
+        """One row per group and column: its moments and its wanted ``cells``."""
         groups = Lookup.of(self._first_scan())
-        while groups.rows.where(f"exists(cells, c -> {self._is_open})").select(F.lit(1)).take(1):
-            groups = Lookup.of(self._divide_open_cells(groups))
+        while open_columns := self._open_columns(groups):
+            groups = Lookup.of(self._divide_open_cells(groups, open_columns))
         return groups.rows
 
-    @property
-    def _is_weighted(self) -> bool:
-        return "weight" in self.values.columns
-
     @property
     def _extent(self) -> list[Column]:
-        size = "sum(weight)" if self._is_weighted else "count(*)"
+        size = "sum(weight)" if self.weight else "count(*)"
         return [F.expr(f"{size} AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high")]
 
     @property
@@ -125,20 +134,28 @@ class _CellSearch:
         cell = "struct(below, size, low, high)"
         return f"collect_list(CASE WHEN low IS NULL THEN NULL WHEN {self.wanted} THEN {cell} END) AS cells"
 
+    def _values(self, column_nos: Sequence[int]) -> DataFrame:
+        """``(*keys, value)``, and ``weight`` if there is one, for some of the columns."""
+        kept = [column(name).alias(key) for name, key in zip(self.by, self.keys)]
+        if self.weight:
+            kept.append(column(self.weight).alias("weight"))
+        values = F.posexplode(F.array(*(as_number(self.columns[number]) for number in column_nos)))
+        column_no = f"array({', '.join(map(str, column_nos))})[position] AS column_no"
+        return self.rows.select(*kept, values.alias("position", "value")).selectExpr("*", column_no)
+
     def _first_scan(self) -> DataFrame:
-        aggregates = _WEIGHTED_MOMENTS if self._is_weighted else _MOMENTS
-        cells = self.values.groupBy(*self.keys, F.expr(f"{_FIRST_CELL} AS cell")).agg(
-            *self._extent, *map(F.expr, aggregates)
+        cells = (
+            self._values(range(len(self.columns)))
+            .groupBy(*self.keys, F.expr(f"{_FIRST_CELL} AS cell"))
+            .agg(*self._extent, *map(F.expr, _WEIGHTED_MOMENTS if self.weight else _MOMENTS))
         )
-        in_order = Window.partitionBy(*self.keys).orderBy("cell")
-        whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        present = F.expr("IF(cell IS NULL, 0, size)")
-        placed = cells.withColumns(
-            {
-                "below": F.sum(present).over(in_order) - present,
-                "n": F.sum(present).over(whole_group),
-                "group_total": F.sum("total").over(whole_group),
-            }
+        in_order = f"PARTITION BY {', '.join(self.keys)} ORDER BY cell ROWS BETWEEN UNBOUNDED PRECEDING AND"
+        present = "IF(cell IS NULL, 0, size)"
+        placed = cells.selectExpr(
+            "*",
+            f"sum({present}) OVER ({in_order} CURRENT ROW) - {present} AS below",
+            f"sum({present}) OVER ({in_order} UNBOUNDED FOLLOWING) AS n",
+            f"sum(total) OVER ({in_order} UNBOUNDED FOLLOWING) AS group_total",
         )
         squares = "IF(low = high, 0, greatest(spread, 0)) + size * pow(total / size - group_total / n, 2)"
         figures = (
@@ -152,15 +169,19 @@ class _CellSearch:
         )
         return placed.groupBy(*self.keys).agg(*map(F.expr, figures))
 
-    def _divide_open_cells(self, groups: Lookup) -> DataFrame:
+    def _open_columns(self, groups: Lookup) -> list[int]:
+        found = groups.rows.where(f"exists(cells, c -> {self._is_open})").select("column_no")
+        # Literal rows are filtered and fetched without a job, which ``distinct`` would need.
+        return sorted({column_no for (column_no,) in (found if groups.is_small else found.distinct()).collect()})
+
+    def _divide_open_cells(self, groups: Lookup, column_nos: Sequence[int]) -> DataFrame:
         keys = self.keys
         open_cells = groups.rows.selectExpr(*keys, "n", f"explode(filter(cells, c -> {self._is_open})) AS parent")
         # A group has only a few wanted cells, so the size check of the groups covers these rows too.
-        inside = Lookup(open_cells, groups.is_small).join(self.values, keys, "inner")
-        part = F.expr(f"floor((value - parent.low) / (parent.high - parent.low) * {_RESOLUTION}) AS cell")
+        inside = Lookup(open_cells, groups.is_small).join(self._values(column_nos), keys, "inner")
         parts = (
             inside.where("value >= parent.low AND value <= parent.high")
-            .groupBy(*keys, "n", F.expr("parent.below AS before_parent"), part)
+            .groupBy(*keys, "n", F.expr("parent.below AS before_parent"), F.expr(f"{_FINER_CELL} AS cell"))
             .agg(*self._extent)
         )
         so_far = F.sum("size").over(Window.partitionBy(*keys, "before_parent").orderBy("cell"))

@@ -48,7 +48,7 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
+    files = [] if rows.isStreaming else rows.inputFiles()
     sizes = (Location(spark, unquote(file)).size() for file in files)
     return rows.repartition(cores) if 0 < len(files) < cores and sum(sizes) < cores * _MIN_SPLIT else rows
 

@@ -9,26 +9,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.errors import DataError
-from pricewright.functions.columns import constant_per
+from pricewright.functions.columns import constant_per, quoted
 from pricewright.functions.numeric import as_number
 from pricewright.operators.quantiles import summarize
-from pricewright.operators.reshape import literal_table, melt_numbers
+from pricewright.operators.reshape import literal_table
 from pricewright.spec import scaled_name
 from pricewright.storage.location import Location
 
 
-def scale_statistics(values: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
-    """``(*keys, n_rows, n_filled, median, mean, scale)`` of ``value`` once its gaps take the median.
+def scale_statistics(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
+    """``(*by, feature, n_rows, n_filled, median, mean, scale)`` of each column once its gaps take the median.
 
     ``scale`` is the population standard deviation, or 1 for a constant. All gaps take the same value, so the filled
     figures follow from the raw ones and need no further scan. A group without values has nulls.
     """
-    summary = summarize(values, keys, weight=weight).selectExpr(
+    summary = summarize(rows, columns, by, weight=weight).selectExpr(
         "*", "n + n_missing AS n_rows", "try_divide(n_missing, n + n_missing) AS gap_share"
     )
     variance = "try_divide(squares + n * gap_share * pow(median - mean, 2), n_rows)"
     return summary.selectExpr(
-        *keys,
+        *map(quoted, by),
+        "feature",
         "n_rows",
         "n_missing AS n_filled",
         "median",
@@ -62,8 +65,7 @@ class Scaler:
         """
         scales: dict[str, dict[object, ColumnScale]] = {name: {} for name in columns}
         if columns:
-            groups = [by] if by else []
-            for row in scale_statistics(melt_numbers(rows, columns, groups), [*groups, "feature"]).collect():
+            for row in scale_statistics(rows, columns, [by] if by else []).collect():
                 if row.median is not None:
                     fitted = ColumnScale(row.n_filled, row.median, row.mean, row.scale)
                     scales[row.feature][row[by] if by else None] = fitted

@@ -2,27 +2,41 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.errors import DataError
 from pricewright.spec import DatasetRules
 
+Count = int | Column
+
+
+class RuleResult(NamedTuple):
+    rule_name: str
+    observed: Count
+    passed: bool | Column
+
+
+def check_rules(has_target: Count, n_rows: Count, n_columns: Count, rules: DatasetRules) -> list[RuleResult]:
+    """Apply the rules to a dataset's measures, which are all numbers or all columns. ``has_target`` is 0 or 1."""
+    return [
+        RuleResult("has_target", has_target, has_target > 0),
+        RuleResult("enough_rows", n_rows, n_rows > rules.rows_above),
+        RuleResult("enough_columns", n_columns, n_columns > rules.columns_above),
+    ]
+
 
 def rule_results(names: Column, n_rows: Column, rules: DatasetRules) -> Column:
     """An array of ``(rule_name, observed, passed)`` for a dataset with these column names and this many rows."""
-    must_exceed = [
-        ("has_target", F.array_contains(names, rules.target), 0),
-        ("enough_rows", n_rows, rules.rows_above),
-        ("enough_columns", F.size(names), rules.columns_above),
-    ]
-    results = []
-    for rule_name, measure, bound in must_exceed:
-        observed = measure.cast("long")
-        results.append(
-            F.struct(F.lit(rule_name).alias("rule_name"), observed.alias("observed"), (observed > bound).alias("passed"))
+    measures = (measure.cast("long") for measure in (F.array_contains(names, rules.target), n_rows, F.size(names)))
+    return F.array(
+        *(
+            F.struct(F.lit(rule_name).alias("rule_name"), observed.alias("observed"), passed.alias("passed"))
+            for rule_name, observed, passed in check_rules(*measures, rules)
         )
-    return F.array(*results)
+    )
 
 
 def validate(rows: DataFrame, rules: DatasetRules = DatasetRules()) -> DataFrame:

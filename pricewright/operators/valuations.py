@@ -1,4 +1,4 @@
-"""Judging outside pricing models, or *valuers*, by comparing their estimates with closing prices."""
+"""Scoring outside pricing models, or *valuers*, by comparing their estimates with closing prices."""
 
 from __future__ import annotations
 
@@ -53,9 +53,11 @@ def score_valuers(estimates: DataFrame, closings: DataFrame, valuers: DataFrame)
 
 
 def leaderboard(estimates: DataFrame, closings: DataFrame, valuers: DataFrame) -> DataFrame:
-    """``(valuer_id, valuer_name, n_pairs, rmsle, place)``, judging each valuer's last estimate before each sale."""
-    # Which estimate is the last depends on the closing time, so they cannot be reduced before this join.
-    pairs = salted_join(feeds.usable_estimates(estimates), feeds.priced_closings(closings), ["listing_id"], "inner")
+    """``(valuer_id, valuer_name, n_pairs, rmsle, place)``, scoring each valuer's last estimate before each sale."""
+    # Which estimate is the last depends on the closing time, so they cannot be reduced before this join. Taking the
+    # last also removes repeats, which therefore need no shuffle of their own.
+    quotes = estimates.dropna(subset=["listing_id", "amount"])
+    pairs = salted_join(quotes, feeds.priced_closings(closings), ["listing_id"], "inner")
     in_time = pairs.where(F.col("estimated_at") < F.col("closed_at")).select(
         "listing_id", "valuer_id", "estimated_at", "estimate_id", log_error("amount", "saleprice").alias("error")
     )
@@ -113,6 +115,11 @@ def bootstrap_scores(
     )
 
 
+def mean_squared_error(mean: str, variance: str, price: str) -> Column:
+    """The mean squared log error, against one price, of estimates whose logarithms have this mean and variance."""
+    return F.col(variance) + F.pow(F.col(mean) - log_price(price), 2)
+
+
 def _pooled_rmsle() -> Column:
     """Aggregate: the RMSLE of rows that each total ``n_pairs`` pairs with a ``squared_error``."""
     return F.sqrt(F.try_divide(F.sum("squared_error"), F.sum("n_pairs")))
@@ -121,8 +128,8 @@ def _pooled_rmsle() -> Column:
 def _errors_per_listing(estimates: DataFrame, closings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(listing_id, valuer_id, *by, n_pairs, n_skipped, squared_error)`` for closed listings.
 
-    Squared errors against one price follow from the count, mean and variance of the log estimates. So the estimates
-    are reduced before the join, and a listing that draws a third of them weighs no more there than any other.
+    The estimates are reduced to moments before the join, so a listing that draws a third of them weighs no more
+    there than any other.
     """
     keys = ["listing_id", "valuer_id", *by]
     quotes = (
@@ -137,10 +144,9 @@ def _errors_per_listing(estimates: DataFrame, closings: DataFrame, by: Sequence[
         )
     )
     n_pairs = F.when(F.col("saleprice").isNotNull(), F.col("n_amounts")).otherwise(0)
-    mean_square = F.col("variance") + F.pow(F.col("mean") - log_price("saleprice"), 2)
     return quotes.join(closings, "listing_id").select(
         *keys,
         n_pairs.alias("n_pairs"),
         (F.col("n_estimates") - n_pairs).alias("n_skipped"),
-        (n_pairs * mean_square).alias("squared_error"),
+        (n_pairs * mean_squared_error("mean", "variance", "saleprice")).alias("squared_error"),
     )

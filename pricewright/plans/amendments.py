@@ -65,13 +65,14 @@ def monthly_scale_statistics(houses: DataFrame, amendments: DataFrame, columns:
     every_month = literal_table(
         houses.sparkSession,
         [(number, name, None, 0) for number in range(len(months)) for name in columns],
-        "month int, feature string, value double, count long",
+        "month int, name string, value double, count long",
     )
     with cached(counts):
-        by_month = counts.selectExpr("explode(sequence(since, until - 1)) AS month", "feature", "value", "count")
-        statistics = scale_statistics(by_month.union(every_month), ["month", "feature"], weight="count")
+        by_month = counts.selectExpr("explode(sequence(since, until - 1))", "feature", "value", "count")
+        statistics = scale_statistics(every_month.union(by_month), ["value"], ["month", "name"], weight="count")
     first_day = constant_per("month", dict(enumerate(months)), "date")
-    return statistics.withColumn("month", first_day).withColumnRenamed("month", "month_start")
+    figures = ("n_rows", "n_filled", "median", "mean", "scale")
+    return statistics.select(first_day.alias("month_start"), F.col("name").alias("feature"), *figures)
 
 
 def _spans(houses: DataFrame, changes: DataFrame, columns: Sequence[str], n_months: int) -> DataFrame:

@@ -54,10 +54,8 @@ def _margins(holdout: Holdout, coverage: float, forest: RandomForest) -> tuple[f
         trial = trial_forest.fit(holdout.train.where(~kept_back), spec.prepared, spec.target)
     except DataError:
         return 0.0, 0.0
-    surprises = trial.predict(holdout.train.where(kept_back), "prediction").select(
-        F.lit(True).alias("all_rows"), (-log_error("prediction", spec.target)).alias("value")
-    )
+    calibration = trial.predict(holdout.train.where(kept_back), "prediction")
     tail = (1 - coverage) / 2
-    with cached(surprises):
-        found = summarize(surprises, ["all_rows"], {"lower": tail, "upper": 1 - tail}).first()
+    with cached(calibration.select((-log_error("prediction", spec.target)).alias("surprise"))) as surprises:
+        found = summarize(surprises, ["surprise"], quantiles={"lower": tail, "upper": 1 - tail}).first()
     return (found.lower, found.upper) if found else (0.0, 0.0)

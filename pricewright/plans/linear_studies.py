@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pricewright.functions.columns import column
 from pricewright.functions.numeric import log_error, log_price, root_mean_square
 from pricewright.models import HuberRegression
-from pricewright.models.linear import LinearProblem, forward_selection
+from pricewright.models.linear import LinearProblem, forward_selection, prediction_per
 from pricewright.models.planes import plane_moments, solve_planes
 from pricewright.operators.evaluation import rank_by_rmsle
 from pricewright.operators.lookup import Lookup
@@ -71,11 +71,11 @@ def search_feature_sets(holdout: Holdout, per_role: int = 2) -> DataFrame:
     ]
     moments = measure_moments(holdout.train, [*spec.prepared, spec.target])
     models = [LinearProblem.of(moments, choice.prepared, spec.target).least_squares() for choice in choices]
-    prices = F.array(*(model.expression() for model in models))
+    error = log_price(prediction_per("choice", dict(enumerate(models)))) - F.col("log_actual")
     scores = (
         holdout.test.withColumn("log_actual", log_price(spec.target))
-        .select("log_actual", F.posexplode(prices).alias("choice", "prediction"))
-        .select("choice", (log_price("prediction") - F.col("log_actual")).alias("error"))
+        .withColumn("choice", F.explode(F.sequence(F.lit(0), F.lit(len(choices) - 1))))
+        .select("choice", error.alias("error"))
         .groupBy("choice")
         .agg(F.count("*").alias("n_test"), root_mean_square("error").alias("rmsle"))
     )

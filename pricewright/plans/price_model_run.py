@@ -48,7 +48,7 @@ def run_price_models(
     typed, attempts = first_valid_csv(spark, paths, rules, multi_line)
     if typed is None:
         raise DataError("no valid training file: " + "; ".join(f"{each.path}: {each.outcome}" for each in attempts))
-    spec = select_features(typed.rows.drop(*FILE_ORDER, *typed.repeats), rules, key=ROW_NUMBER)
+    spec = select_features(typed.rows.drop(*FILE_ORDER, *typed.file.repeats), rules, key=ROW_NUMBER)
 
     with VersionedFolder(spark, results_dir).publish() as results:
         (results / "candidates.json").write_json([attempt._asdict() for attempt in attempts])
@@ -59,7 +59,7 @@ def run_price_models(
             [
                 lambda: _write_model_results(table, spec, regressors, results, keep_winner),
                 priced(stored, spec.target).count,
-                lambda: write_profile(table, spec, results / "profile", n_columns=len(typed.header)),
+                lambda: write_profile(table, spec, results / "profile", n_columns=len(typed.types)),
             ],
         )
     summary = comparison.select(

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.models import LINEAR_ONLY, PriceModels, Regressor
+from pricewright.models import LeastSquares, PriceModels, Regressor
 from pricewright.operators.evaluation import rank_by_rmsle, score
 from pricewright.operators.reshape import literal_table
 from pricewright.session import in_parallel
@@ -45,13 +45,18 @@ class ModelRegistry:
         return version.path.rpartition("/")[2]
 
     def activate(self, version_id: str) -> None:
-        with self._pointer.publish() as pointer:
-            (pointer / "version.json").write_json(version_id)
+        """Put a registered version in service. Naming an earlier one rolls back to it."""
+        if not (self._versions.root / version_id / "trial.json").exists():
+            raise FileNotFoundError(f"there is no complete version {version_id}")
+        if version_id != self.active_id():
+            with self._pointer.publish() as pointer:
+                (pointer / "version.json").write_json(version_id)
 
-    def has_active(self) -> bool:
-        return self._pointer.last_number() >= 0
+    def active_id(self) -> str | None:
+        return (self._pointer.current() / "version.json").read_json() if self._pointer.exists() else None
 
     def active(self) -> tuple[PriceModels, Trial]:
+        """The version in service, with the score that it was registered with."""
         version = self._versions.root / (self._pointer.current() / "version.json").read_json()
         return PriceModels.load(version / "models"), Trial(**(version / "trial.json").read_json())
 
@@ -61,32 +66,38 @@ def promote_best(
     training_sets: Mapping[str, DataFrame],
     test: DataFrame,
     spec: FeatureSpec,
-    regressor: Mapping[str, Regressor] = LINEAR_ONLY,
+    regressor: Regressor = LeastSquares(),
 ) -> DataFrame:
-    """Train a version on each set of priced rows, score all on ``test``, register them and activate the best.
+    """Train and register a version on each set of priced rows, and put the one that scores best on ``test`` in service.
 
-    The incumbent comes first in ``training_sets``: a later version must beat its rounded score to take its place.
-    Returns ``(model, n_train, n_test, rmsle, is_active)``.
+    The version already in service competes too, and comes first. A later version must beat the rounded score of all
+    earlier ones to win. Returns ``(model, n_train, n_test, rmsle, is_active)``.
     """
     spark = test.sparkSession
 
-    def train(name: str, rows: DataFrame) -> tuple[PriceModels, Trial]:
-        fitted = PriceModels.fit(rows, spec, regressor)
+    def trial_of(name: str, fitted: PriceModels, n_train: int) -> Trial:
         predictions = fitted.predictions(fitted.preparation.transform(test))
-        return fitted, Trial(name, rows.count(), *score(predictions).select("n", "rmsle").first())
-
-    trained = in_parallel(spark, [partial(train, name, rows) for name, rows in training_sets.items()])
-    version_ids = {}
-    for fitted, trial in trained:
-        version_ids[trial.model] = registry.register(fitted, trial)
-        if not registry.has_active():
-            registry.activate(version_ids[trial.model])
+        return Trial(name, n_train, *score(predictions).select("n", "rmsle").first())
 
-    trials = literal_table(
+    def train(name: str, rows: DataFrame) -> tuple[PriceModels, Trial]:
+        fitted = PriceModels.fit(rows, spec, {name: regressor})
+        return fitted, trial_of(name, fitted, rows.count())
+
+    trials: dict[str, Trial] = {}
+    if incumbent := registry.active_id():
+        fitted, earlier = registry.active()
+        trials[incumbent] = trial_of(earlier.model, fitted, earlier.n_train)
+    for fitted, trial in in_parallel(spark, [partial(train, name, rows) for name, rows in training_sets.items()]):
+        version_id = registry.register(fitted, trial)
+        if not trials:
+            registry.activate(version_id)
+        trials[version_id] = trial
+
+    table = literal_table(
         spark,
-        [(*trial, seniority) for seniority, (_, trial) in enumerate(trained)],
-        "model string, n_train long, n_test long, rmsle double, seniority int",
+        [(*trial, version_id, seniority) for seniority, (version_id, trial) in enumerate(trials.items())],
+        "model string, n_train long, n_test long, rmsle double, version_id string, seniority int",
     )
-    report = rank_by_rmsle(trials.coalesce(1), "seniority").select(*Trial._fields, F.expr("place = 1 AS is_active"))
-    registry.activate(version_ids[report.where("is_active").first().model])
-    return report
+    ranked = rank_by_rmsle(table.coalesce(1), "seniority").withColumn("is_active", F.col("place") == 1)
+    registry.activate(ranked.where("is_active").first().version_id)
+    return ranked.select(*Trial._fields, "is_active")

@@ -6,14 +6,12 @@ dictionaries and moments are grouped by that tag. The number of jobs does not gr
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import column, constant_per
 from pricewright.functions.numeric import log_error, root_mean_square
-from pricewright.models.linear import LinearModel, LinearProblem
+from pricewright.models.linear import LinearProblem, prediction_per
 from pricewright.operators.moments import measure_moments_by
 from pricewright.operators.preparation import Preparation, priced
 from pricewright.spec import FeatureSpec
@@ -52,7 +50,7 @@ def _refit_and_score(rows: DataFrame, spec: FeatureSpec, tests: Column, trains:
     models = {fit: problem.least_squares() for fit, problem in problems.items() if problem.has_unique_fit}
 
     testing = preparation.transform(rows.withColumn(_FIT, tests).where(F.col(_FIT).isNotNull()))
-    errors = testing.select(_FIT, log_error(_prediction_per_fit(models, spec), spec.target).alias("error"))
+    errors = testing.select(_FIT, log_error(prediction_per(_FIT, models), spec.target).alias("error"))
     n_train = constant_per(_FIT, {fit: found.n for fit, found in moments.items()}, "long")
     return errors.groupBy(_FIT).agg(
         F.coalesce(n_train, F.lit(0)).alias("n_train"),
@@ -60,11 +58,3 @@ def _refit_and_score(rows: DataFrame, spec: FeatureSpec, tests: Column, trains:
         root_mean_square("error").alias("rmsle"),
         F.avg("error").alias("bias"),
     )
-
-
-def _prediction_per_fit(models: Mapping[object, LinearModel], spec: FeatureSpec) -> Column:
-    prediction = constant_per(_FIT, {fit: model.intercept for fit, model in models.items()}, "double")
-    for name in spec.prepared:
-        slopes = {fit: model.coefficients[name] for fit, model in models.items()}
-        prediction += constant_per(_FIT, slopes, "double") * column(name)
-    return prediction

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import column
 from pricewright.functions.numeric import round_half_even
-from pricewright.models import STANDARD_REGRESSORS, PriceModels, RandomForest, Regressor
+from pricewright.models import FOREST, STANDARD_REGRESSORS, PriceModels, RandomForest, Regressor
 from pricewright.operators.evaluation import goodness_of_fit, rank_by_rmsle, score
 from pricewright.operators.lookup import Lookup
 from pricewright.plans.holdout import Holdout
@@ -86,7 +85,9 @@ def tune_forest_depth(
 ) -> DataFrame:
     """Fit a forest per depth limit and publish the one with the best test score, the shallowest on a tie."""
     in_order = sorted(set(depths))
-    fitted = holdout.fit({f"Random Forest, depth {depth}": replace(forest, max_depth=depth) for depth in in_order})
+    forests = forest.fit_depths(holdout.train, holdout.spec.prepared, holdout.spec.target, in_order)
+    names = [f"{FOREST}, depth {depth}" for depth in in_order]
+    fitted = PriceModels(holdout.preparation, dict(zip(names, forests)))
     max_depth = F.element_at(F.lit(in_order), F.col("model_order")).alias("max_depth")
     comparison = keep_best(holdout, fitted, output)
     return comparison.select(max_depth, "n_train", "n_test", "rmsle", F.expr("place = 1 AS is_chosen"))

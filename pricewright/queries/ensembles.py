@@ -16,8 +16,8 @@ from pricewright.queries.warehouse import (
     dated_holdout,
     houses,
     listings_on_offer,
-    new_folder,
     random_holdout,
+    results_folder,
 )
 
 TRIED_DEPTHS = (4, 7, 10)
@@ -25,13 +25,13 @@ TRIED_DEPTHS = (4, 7, 10)
 
 def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the linear model and the forest on the same rows, save both, and report their fit to those rows."""
-    return training.train_and_save(random_holdout(spark, data_dir), new_folder(spark, "models"))
+    return training.train_and_save(random_holdout(spark, data_dir), results_folder(spark, data_dir, "train_models"))
 
 
 def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score both models on the same held-out houses, summarise their prices and mark the better one."""
     holdout = random_holdout(spark, data_dir)
-    comparison = training.evaluate(holdout, holdout.fit(), new_folder(spark, "evaluation"))
+    comparison = training.evaluate(holdout, holdout.fit(), results_folder(spark, data_dir, "evaluate_models"))
     return comparison.selectExpr(
         "model", "n_test", "rmsle", "min_prediction", "max_prediction", "mean_prediction", "place = 1 AS is_best"
     )
@@ -40,14 +40,14 @@ def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save whichever model scores better on the held-out houses, and name it."""
     holdout = random_holdout(spark, data_dir)
-    comparison = training.keep_best(holdout, holdout.fit(), new_folder(spark, "models"))
+    comparison = training.keep_best(holdout, holdout.fit(), results_folder(spark, data_dir, "best_model"))
     return comparison.where("place = 1").select("model", "n_test", round_half_even("rmsle").alias("rmsle"))
 
 
 def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' prices beside the actual ones, with what the scatter chart needs for its caption and line."""
     holdout = random_holdout(spark, data_dir)
-    pairs = training.pair_with_actuals(holdout, holdout.fit(), new_folder(spark, "evaluation"))
+    pairs = training.pair_with_actuals(holdout, holdout.fit(), results_folder(spark, data_dir, "predicted_vs_actual"))
     return pairs.select("model", "id", "actual", "is_test", "prediction", "rmsle", "min_actual", "max_actual")
 
 
@@ -86,7 +86,8 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the forest's depth limit by its error on the latest sales, and save the chosen forest."""
-    return training.tune_forest_depth(dated_holdout(spark, data_dir), TRIED_DEPTHS, new_folder(spark, "models"))
+    output = results_folder(spark, data_dir, "forest_tuning")
+    return training.tune_forest_depth(dated_holdout(spark, data_dir), TRIED_DEPTHS, output)
 
 
 def forest_price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,4 +104,5 @@ def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_models_by_zoning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models prepared, trained and compared separately in every zoning market that is large enough."""
-    return compare_by_market(houses(spark, data_dir), STANDARD_FEATURES, "zoning", new_folder(spark, "markets"))
+    output = results_folder(spark, data_dir, "price_models_by_zoning")
+    return compare_by_market(houses(spark, data_dir), STANDARD_FEATURES, "zoning", output)

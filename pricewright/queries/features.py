@@ -28,7 +28,7 @@ from pricewright.queries.warehouse import (
     TARGET,
     TEXT_FEATURES,
     houses,
-    new_folder,
+    results_folder,
 )
 from pricewright.sources.tables import read_table
 from pricewright.spec import encoded_name, scaled_name
@@ -37,7 +37,8 @@ from pricewright.storage.location import scratch
 
 def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the filled, scaled and encoded features of every house, with the state fitted to make them."""
-    return store_feature_table(houses(spark, data_dir), STANDARD_FEATURES, new_folder(spark, "features"))
+    output = results_folder(spark, data_dir, "preprocess_features")
+    return store_feature_table(houses(spark, data_dir), STANDARD_FEATURES, output)
 
 
 def project_features_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,7 @@ def round_half_even(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the priced houses as a training set and a test set of exactly 80 and 20 percent."""
-    sets = store_split(houses(spark, data_dir), STANDARD_FEATURES, new_folder(spark, "split"))
+    sets = store_split(houses(spark, data_dir), STANDARD_FEATURES, results_folder(spark, data_dir, "train_test_split"))
     return sets.select("id", TARGET, "is_test")
 
 

@@ -12,7 +12,7 @@ from pricewright.operators.reshape import literal_table
 from pricewright.operators.selection import choose_features
 from pricewright.plans import loading
 from pricewright.plans.price_model_run import run_price_models
-from pricewright.queries.warehouse import new_folder
+from pricewright.queries.warehouse import results_folder
 from pricewright.session import in_parallel
 from pricewright.sources.csv_files import CsvFile
 from pricewright.sources.csv_lines import CsvFeed, exported_path
@@ -31,7 +31,7 @@ class _Candidate(NamedTuple):
 def price_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job on the first valid file, and return each model's sizes, score and place."""
     source_ids = {candidate.path: candidate.source_id for candidate in _lay_out_files(spark, data_dir)}
-    result = run_price_models(spark, list(source_ids), scratch(spark, "results").path)
+    result = run_price_models(spark, list(source_ids), results_folder(spark, data_dir, "price_model_run").root.path)
     source_id = F.lit(source_ids[result.path]).cast("long").alias("source_id")
     return result.summary.select("model", source_id, *result.summary.columns[1:])
 
@@ -39,7 +39,8 @@ def price_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_first_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first file that exists, parses and passes validation, and say what became of every candidate."""
     candidates = _lay_out_files(spark, data_dir)
-    attempts = loading.load_first_valid(spark, [each.path for each in candidates], new_folder(spark, "sales"))
+    output = results_folder(spark, data_dir, "load_first_valid")
+    attempts = loading.load_first_valid(spark, [each.path for each in candidates], output)
     return literal_table(
         spark,
         [
@@ -63,7 +64,7 @@ def read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type and modelling role of every column of every file, judged from all its fields."""
+    """The type and modelling role of every column of every file, inferred from all its fields."""
     feed, lines = _feed(spark, data_dir)
     return feed.infer_schema(lines)
 
@@ -71,7 +72,7 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines that would break a load or a fit, each with its reason."""
     feed, lines = _feed(spark, data_dir)
-    with new_folder(spark, "bad-lines").publish() as version:
+    with results_folder(spark, data_dir, "csv_bad_lines").publish() as version:
         return (version / "quarantine").write_table(feed.bad_lines(lines))
 
 

@@ -25,7 +25,7 @@ from pricewright.queries.warehouse import (
     dated_holdout,
     houses,
     listings_on_offer,
-    new_folder,
+    results_folder,
 )
 from pricewright.spec import FeatureSpec
 
@@ -84,10 +84,11 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the linear model, load it again, and store its price for every listing."""
-    saved = new_folder(spark, "models")
+    saved = results_folder(spark, data_dir, "score_listings_model")
     publish_models(PriceModels.fit(houses(spark, data_dir), STANDARD_FEATURES, LINEAR_ONLY), saved)
     listings = listings_on_offer(spark, data_dir)
-    return score_and_store(listings, ["listing_id", "event_id"], published_models(saved), new_folder(spark, "prices"))
+    output = results_folder(spark, data_dir, "score_listings")
+    return score_and_store(listings, ["listing_id", "event_id"], published_models(saved), output)
 
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pricewright.operators import histograms, profile, selection, sketches
 from pricewright.operators.moments import correlations
 from pricewright.operators.preparation import priced
 from pricewright.operators.quantiles import summarize
-from pricewright.operators.reshape import melt_numbers, nan_to_null
+from pricewright.operators.reshape import nan_to_null
 from pricewright.operators.split import mark_test_rows
 from pricewright.plans.profile_report import write_profile
 from pricewright.queries.warehouse import (
@@ -22,7 +22,7 @@ from pricewright.queries.warehouse import (
     TARGET,
     TEXT_FEATURES,
     houses,
-    new_folder,
+    results_folder,
 )
 
 _PRICE_GRAINS = {
@@ -35,7 +35,7 @@ _PRICE_GRAINS = {
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the report read before modelling, with the data for its charts, and return the report."""
-    with new_folder(spark, "profile").publish() as version:
+    with results_folder(spark, data_dir, "dataset_profile").publish() as version:
         return write_profile(houses(spark, data_dir), STANDARD_FEATURES, version)
 
 
@@ -83,7 +83,7 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median of every numeric column."""
-    summary = summarize(melt_numbers(houses(spark, data_dir), NUMERIC_COLUMNS), ["feature"])
+    summary = summarize(houses(spark, data_dir), NUMERIC_COLUMNS)
     return summary.select(F.col("feature").alias("column_name"), "n", "median")
 
 
@@ -141,6 +141,6 @@ def approx_price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a price summary per neighborhood and year, and answer all wider groups from those summaries."""
     sales = houses(spark, data_dir).withColumn("sale_year", F.year(SOLD_ON))
     summaries = sketches.price_summaries(sales, _PRICE_GRAINS["neighborhood_year"], TARGET)
-    with new_folder(spark, "price-summaries").publish() as version:
+    with results_folder(spark, data_dir, "approx_price_rollup").publish() as version:
         stored = (version / "summaries").write_table(summaries)
     return sketches.roll_up_prices(stored, _PRICE_GRAINS)

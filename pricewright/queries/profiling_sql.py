@@ -69,7 +69,8 @@ VALUE_COUNTS = f"SELECT feature, value AS category, count(*) AS n FROM {_TEXTS}
 
 COLUMN_MODE = f"""
     WITH leaders AS (SELECT * FROM ({VALUE_COUNTS}) QUALIFY n = max(n) OVER (PARTITION BY feature))
-    SELECT feature, coalesce(min(category), 'Unknown') AS mode_value, coalesce(max(n), 0) AS n, count(category) AS n_tied
+    SELECT feature, coalesce(min(category), 'Unknown') AS mode_value, coalesce(max(n), 0) AS n,
+           count(category) AS n_tied
     FROM (SELECT unnest({list(TEXT_FEATURES)}) AS feature) LEFT JOIN leaders USING (feature) GROUP BY feature
 """
 
@@ -81,7 +82,8 @@ TOP_CATEGORIES = f"""
 
 DATASET_PROFILE = f"""
     WITH figures AS (
-        SELECT column_name AS subject, unnest(['count', 'mean', 'std', 'min', 'q1', 'median', 'q3', 'max']) AS statistic,
+        SELECT column_name AS subject,
+               unnest(['count', 'mean', 'std', 'min', 'q1', 'median', 'q3', 'max']) AS statistic,
                NULL::VARCHAR AS category, unnest([n, mean, std, min_value, q1, median, q3, max_value]) AS figure
         FROM ({DESCRIBE_NUMERIC})
     )

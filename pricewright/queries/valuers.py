@@ -1,4 +1,4 @@
-"""Queries that judge outside pricing models by the prices that their listings closed at."""
+"""Queries that score outside pricing models by the prices that their listings closed at."""
 
 from __future__ import annotations
 

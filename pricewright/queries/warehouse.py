@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pricewright.operators.feeds import current_listings
 from pricewright.plans.holdout import Holdout
 from pricewright.sources.tables import read_table
 from pricewright.spec import DatasetRules, FeatureSpec
-from pricewright.storage.location import scratch
+from pricewright.storage.location import scratch, shared_folder
 from pricewright.storage.versions import VersionedFolder
 
 TARGET = "saleprice"
@@ -54,6 +55,12 @@ def dated_holdout(spark: SparkSession, data_dir: str, spec: FeatureSpec = STANDA
     return Holdout.by_date(houses(spark, data_dir), spec, SOLD_ON, FIRST_TEST_DAY)
 
 
+def results_folder(spark: SparkSession, data_dir: str, query: str) -> VersionedFolder:
+    """Where a batch query publishes its outputs for this warehouse. A rerun replaces them."""
+    warehouse_id = hashlib.sha256(str(data_dir).rstrip("/").encode()).hexdigest()[:12]
+    return VersionedFolder(spark, (shared_folder(spark) / "results" / warehouse_id / query).path)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> VersionedFolder:
-    """An empty output folder in the cluster's shared folder."""
+    """An empty output folder, for a query that would otherwise resume where its last run ended."""
     return VersionedFolder(spark, scratch(spark, purpose).path)

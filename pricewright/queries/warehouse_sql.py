@@ -51,7 +51,8 @@ def each(template: Callable[[str], str], names: Iterable[str], separator: str =
 
 def melted(table: str, names: Sequence[str], value: Callable[[str], str], keep: str = "") -> str:
     """A subquery with ``(keep, feature, value)`` for each row and named column."""
-    selects = (f"SELECT {keep and keep + ','} '{name}' AS feature, {value(name)} AS value FROM {table}" for name in names)
+    kept = f"{keep}, " if keep else ""
+    selects = (f"SELECT {kept}'{name}' AS feature, {value(name)} AS value FROM {table}" for name in names)
     return f"({' UNION ALL '.join(selects)})"
 
 
@@ -64,7 +65,8 @@ def scale_statistics(values: str, keys: str) -> str:
     return f"""(
         SELECT {keys}, count(*) AS n_rows, count(*) - count(value) AS n_filled, any_value(middle) AS median,
                avg(coalesce(value, middle)) AS mean, {scale("coalesce(value, middle)")} AS scale
-        FROM {values} JOIN (SELECT {keys}, quantile_cont(value, 0.5) AS middle FROM {values} GROUP BY ALL) USING ({keys})
+        FROM {values}
+        JOIN (SELECT {keys}, quantile_cont(value, 0.5) AS middle FROM {values} GROUP BY ALL) USING ({keys})
         GROUP BY {keys}
     )"""
 
@@ -86,7 +88,7 @@ def histogram_bins(values: str) -> str:
 def preparation(
     fitted: str = "SELECT 0 AS fit, * FROM houses", applied: str | None = None, spec: FeatureSpec = STANDARD_FEATURES
 ) -> str:
-    """Common tables that end in ``prepared``: the ``applied`` rows with the state of the ``fitted`` rows of their fit."""
+    """Common tables that end in ``prepared``: ``applied`` rows prepared from the ``fitted`` rows of their fit."""
 
     def filled(name: str) -> str:
         return f"coalesce({number(name)}, {name}_median)"
@@ -153,7 +155,7 @@ def least_squares(
     for p in range(size):
         pivot = f"(CASE WHEN m_{p}_{p} > 1e-10 * variance_{p} THEN m_{p}_{p} END)"
         swept = (
-            f"m_{p}_{j} / {pivot} AS m_{i}_{j}" if i == p else f"m_{i}_{j} - m_{i}_{p} * m_{p}_{j} / {pivot} AS m_{i}_{j}"
+            ("" if i == p else f"m_{i}_{j} - m_{i}_{p} * ") + f"m_{p}_{j} / {pivot} AS m_{i}_{j}"
             for i, j in entries
         )
         steps.append(f"step_{p + 1} AS MATERIALIZED (SELECT * REPLACE ({', '.join(swept)}) FROM step_{p})")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -20,8 +21,7 @@ from pricewright.errors import DataError
 from pricewright.functions.columns import column, constant_array
 from pricewright.functions.csv_fields import count_fields, is_blank, parse_field, split_fields
 from pricewright.operators.ranking import number_runs
-from pricewright.operators.reshape import literal_table
-from pricewright.operators.validation import rule_results
+from pricewright.operators.validation import check_rules
 from pricewright.sources.csv_records import infer_types
 from pricewright.spec import DatasetRules
 
@@ -30,7 +30,7 @@ FILE_ORDER = ("_part", "_split", "_serial")
 ROW_NUMBER = "_row_no"
 
 _MALFORMED = "_malformed_line"
-_OUTCOME_OF_FAILED_RULE = {"has_target": "no_target", "enough_rows": "too_few_rows", "enough_columns": "too_few_columns"}
+_OUTCOME_BY_RULE = {"has_target": "no_target", "enough_rows": "too_few_rows", "enough_columns": "too_few_columns"}
 
 
 @dataclass(frozen=True)
@@ -69,19 +69,22 @@ class CsvFile:
         )
         return cls(header, names, records)
 
+    @property
+    def repeats(self) -> list[str]:
+        """The columns whose exact header name has come before."""
+        return [name for position, name in enumerate(self.names) if self.header[position] in self.header[:position]]
+
+    def count_rows(self) -> int:
+        """The number of data lines. Raises ``DataError`` if one has more fields than the header."""
+        return _sound_rows(*self.records.agg(F.count("*"), F.count_if("is_surplus")).first())
+
     def infer(self) -> TypedCsv:
-        """Type every column from all its fields. Raises ``DataError`` if a line has more fields than the header."""
+        """Type every column from all its fields, in a scan that also does the work of ``count_rows``."""
         columns = sorted(infer_types(self.records).collect())
-        if columns and columns[0].n_surplus:
-            raise DataError(f"{columns[0].n_surplus} lines have more fields than the header")
-        types = [found.data_type for found in columns] or ["string"] * len(self.names)
-        typed = [
-            parse_field(F.col("fields")[position], data_type).alias(name)
-            for position, (name, data_type) in enumerate(zip(self.names, types))
-        ]
-        repeats = [name for position, name in enumerate(self.names) if self.header[position] in self.header[:position]]
-        n_rows = columns[0].n_rows if columns else 0
-        return TypedCsv(self.records.select(*typed, *FILE_ORDER), self.header, n_rows, tuple(repeats))
+        if not columns:
+            return TypedCsv(self, ("string",) * len(self.names), 0)
+        n_rows = _sound_rows(columns[0].n_rows, columns[0].n_surplus)
+        return TypedCsv(self, tuple(found.data_type for found in columns), n_rows)
 
     def with_types(self, types: Mapping[str, str]) -> DataFrame:
         """The named columns with the given types. A line with surplus fields fails the job that meets it."""
@@ -94,13 +97,22 @@ class CsvFile:
         )
 
 
-class TypedCsv(NamedTuple):
-    """A file's typed rows, followed by ``FILE_ORDER``. ``repeats`` are the columns whose header name came before."""
+@dataclass(frozen=True)
+class TypedCsv:
+    """A file whose every field is known to fit the type of its column."""
 
-    rows: DataFrame
-    header: tuple[str, ...]
+    file: CsvFile
+    types: tuple[str, ...]
     n_rows: int
-    repeats: tuple[str, ...]
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The typed columns, followed by ``FILE_ORDER``."""
+        columns = [
+            parse_field(F.col("fields")[position], "string").cast(data_type).alias(name)
+            for position, (name, data_type) in enumerate(zip(self.file.names, self.types))
+        ]
+        return self.file.records.select(*columns, *FILE_ORDER)
 
 
 class Attempt(NamedTuple):
@@ -134,16 +146,10 @@ def first_valid_csv(
     """
     attempts = []
     for position, path in enumerate(paths):
-        try:
-            typed = CsvFile.open(spark, path, rules, multi_line).infer()
-        except FileNotFoundError:
-            attempts.append(Attempt(path, "absent"))
-        except DataError:
-            attempts.append(Attempt(path, "unparsable"))
-        else:
-            attempts.append(Attempt(path, _validation_outcome(spark, typed, rules), typed.n_rows, len(typed.header)))
-            if attempts[-1].outcome == "loaded":
-                return typed, attempts + [Attempt(later, "not_tried") for later in paths[position + 1 :]]
+        typed, attempt = _try_candidate(spark, path, rules, multi_line)
+        attempts.append(attempt)
+        if typed is not None:
+            return typed, attempts + [Attempt(later, "not_tried") for later in paths[position + 1 :]]
     return None, attempts
 
 
@@ -186,7 +192,28 @@ def _distinct_names(header: Sequence[str], rules: DatasetRules) -> tuple[str, ..
     return tuple(names[position] for position in range(len(header)))
 
 
-def _validation_outcome(spark: SparkSession, typed: TypedCsv, rules: DatasetRules) -> str:
-    shape = literal_table(spark, [(typed.header, typed.n_rows)], "names array<string>, n_rows long")
-    results = shape.select(rule_results(F.col("names"), F.col("n_rows"), rules)).first()[0]
-    return next((_OUTCOME_OF_FAILED_RULE[rule.rule_name] for rule in results if not rule.passed), "loaded")
+def _sound_rows(n_rows: int, n_surplus: int) -> int:
+    if n_surplus:
+        raise DataError(f"{n_surplus} of {n_rows} lines have more fields than the header")
+    return n_rows
+
+
+def _try_candidate(
+    spark: SparkSession, path: str, rules: DatasetRules, multi_line: bool
+) -> tuple[TypedCsv | None, Attempt]:
+    try:
+        file = CsvFile.open(spark, path, rules, multi_line)
+        # Types are worth inferring only if the header leaves the file a chance.
+        typed = file.infer() if _outcome(file.header, rules.rows_above + 1, rules) == "loaded" else None
+        n_rows = typed.n_rows if typed else file.count_rows()
+    except FileNotFoundError:
+        return None, Attempt(path, "absent")
+    except DataError:
+        return None, Attempt(path, "unparsable")
+    outcome = _outcome(file.header, n_rows, rules)
+    return typed if outcome == "loaded" else None, Attempt(path, outcome, n_rows, len(file.header))
+
+
+def _outcome(header: Sequence[str], n_rows: int, rules: DatasetRules) -> str:
+    results = check_rules(int(rules.target in header), n_rows, len(header), rules)
+    return next((_OUTCOME_BY_RULE[rule.rule_name] for rule in results if not rule.passed), "loaded")

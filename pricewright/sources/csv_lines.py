@@ -31,8 +31,6 @@ from pricewright.sources.csv_records import infer_types
 from pricewright.spec import DatasetRules
 from pricewright.storage.location import Location
 
-# Fewer rows than other broadcast tables, which leaves each header room for about 13 KB.
-_BROADCAST_HEADERS = 10_000
 # ``monotonically_increasing_id`` numbers the rows of a partition in its low 33 bits.
 _IDS_PER_PARTITION = 2**33
 # Such a line is data, but Spark's CSV reader takes it for blank unless it is quoted.
@@ -49,7 +47,7 @@ class CsvFeed:
     @classmethod
     def of(cls, sources: DataFrame, rules: DatasetRules = DatasetRules()) -> CsvFeed:
         present = sources.where(F.col("header_line").isNotNull()).select("source_id", "header_line")
-        files = Lookup.of(present, _BROADCAST_HEADERS)
+        files = Lookup.of(present)
         headers = files.rows.select("source_id", split_fields(F.col("header_line")).alias("header"))
         return cls(Lookup(headers, files.is_small), rules)
 
@@ -95,8 +93,8 @@ class CsvFeed:
             .when(parse_number(F.col("target")).isNull(), "text_target")
         )
         # A filter would be pushed below the split and repeat it for each test; a generator is not.
-        found = F.explode(F.array_compact(F.array(reason))).alias("reason")
-        records = self.records(lines).withColumn("target", target)
+        found = F.expr("explode(IF(fault IS NULL, NULL, array(fault))) AS reason")
+        records = self.records(lines).withColumn("target", target).withColumn("fault", reason)
         return records.select("line_id", "source_id", found, "n_fields", "raw_line")
 
     def preview(self, lines: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:

@@ -25,7 +25,7 @@ SCHEMAS = {
     "estimates": "estimate_id bigint, listing_id bigint, valuer_id bigint, estimated_at timestamp_ntz, amount double",
 }
 
-DEFAULT_BATCH_BYTES = 16 * 1024**3
+DEFAULT_BATCH_BYTES = 4 * 1024**3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -6,7 +6,10 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pricewright.operators.lookup import fits_broadcast
+from pricewright.session import cached
 from pricewright.storage.location import Location
 from pricewright.storage.versions import VersionedFolder
 
@@ -34,7 +37,7 @@ class KeyedTable:
         self._max_changes = max_changes
 
     def exists(self) -> bool:
-        return self.folder.last_number() >= 0
+        return self.folder.exists()
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make ``rows``, which have distinct keys, the whole content of the table."""
@@ -50,7 +53,8 @@ class KeyedTable:
         if not parts:
             self.replace(changes, number)
         elif len(parts) > self._max_changes:
-            self.replace(self._resolve(*self._read_parts(parts), changes), number)
+            with cached(changes):
+                self.replace(self._resolve(*self._read_parts(parts), changes), number)
         else:
             with self.folder.publish(number) as version:
                 (version / "changes").write_table(changes)
@@ -77,11 +81,13 @@ class KeyedTable:
         return [base, *(part.read_table(base.schema) for part in parts[1:])]
 
     def _resolve(self, base: DataFrame, *changes: DataFrame) -> DataFrame:
-        """Combine the changed keys only; the bulk of the base passes through a join on its key."""
+        """If the changed keys can be broadcast, only their rows are shuffled and the rest of the base just passes."""
         if not changes:
             return base
         changed = reduce(DataFrame.unionByName, changes)
         changed_keys = changed.select(self._keys)
-        touched = base.join(changed_keys, self._keys, "left_semi")
-        untouched = base.join(changed_keys, self._keys, "left_anti")
+        if not fits_broadcast(changed_keys):
+            return self._combine(base.unionByName(changed)).select(base.columns)
+        touched = base.join(F.broadcast(changed_keys), self._keys, "left_semi")
+        untouched = base.join(F.broadcast(changed_keys), self._keys, "left_anti")
         return untouched.unionByName(self._combine(touched.unionByName(changed))).select(base.columns)

@@ -73,9 +73,17 @@ class Location:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+def shared_folder(spark: SparkSession) -> Location:
+    """The folder that ``spark.checkpoint.dir`` names. Only a session on a single machine may leave it unset."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    return Location(spark, folder or _single_machine_folder())
+
+
 def scratch(spark: SparkSession, purpose: str) -> Location:
-    """A new location in the shared folder that ``spark.checkpoint.dir`` names."""
-    return Location(spark, _shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    """A new location in the shared folder."""
+    return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -83,15 +91,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return scratch(rows.sparkSession, "stage").write_table(rows)
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    return _single_machine_folder()
-
-
 @cache
 def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="pricewright-")

@@ -29,6 +29,10 @@ class VersionedFolder:
         """The published versions, oldest first."""
         return [self.root / name for name in self._markers.names()]
 
+    def exists(self) -> bool:
+        """Whether any version has been published."""
+        return bool(self._markers.names())
+
     def last_number(self) -> int:
         """The number of the newest version, or -1 if there is none."""
         names = self._markers.names()

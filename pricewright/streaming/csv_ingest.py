@@ -55,6 +55,10 @@ class CsvIngest:
         )
 
     def _write_batch(self, lines: DataFrame, version: Location) -> None:
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        if lines.rdd.getNumPartitions() < cores:
+            # A small batch comes in few splits, and parsing a line costs far more than moving it.
+            lines = lines.repartition(cores, "line_id")
         with cached(lines):
             records = self.feed.records(lines)
             rejected = records.where("is_surplus").select("line_id", "source_id", "n_fields", "raw_line")
@@ -80,7 +84,7 @@ class CsvIngest:
             quarantine.selectExpr("source_id", "1 AS n_rejected"),
             blanks.selectExpr("source_id", "1 AS n_blank"),
         ]
-        if self.output.last_number() >= 0:
+        if self.output.exists():
             parts.append(self.output.read("tallies"))
         entries = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
         return entries.groupBy("source_id").agg(*(F.sum(name).alias(name) for name in (*_COUNTS, "price_total")))

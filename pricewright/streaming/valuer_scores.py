@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricewright.functions.numeric import log_error
+from pricewright.functions.numeric import log_price
 from pricewright.functions.periods import week_start
 from pricewright.operators.feeds import priced_closings, usable_estimates
+from pricewright.operators.valuations import mean_squared_error
 from pricewright.storage.keyed_table import KeyedTable
 from pricewright.streaming.sinks import merge_batches
 
@@ -18,31 +22,22 @@ _KEYS = ("valuer_id", "week_start")
 class WeeklyValuerScores:
     """Scores every estimate against the closing of its listing, whichever arrives first, by the week of the closing.
 
-    A stream cannot know beforehand which listing will draw most estimates. So every listing's estimates are spread
-    over ``salts`` partitions of the join's state, and its one closing is sent to each. ``salts`` must stay the same
-    for the life of a folder.
+    The join's state is partitioned by listing, and one listing may draw a third of all estimates. So each task first
+    reduces its estimates to one row per listing and valuer, from which the squared errors follow for any price.
     """
 
-    def __init__(self, spark: SparkSession, path: str, salts: int = 8) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = KeyedTable(spark, path, _KEYS, self._combine)
-        self._salts = salts
 
     def start(self, estimates: DataFrame, closings: DataFrame, every: str | None = None) -> StreamingQuery:
-        quotes = usable_estimates(estimates).select(
-            "listing_id", "valuer_id", "amount", F.pmod(F.hash("estimate_id"), F.lit(self._salts)).alias("salt")
-        )
-        sales = priced_closings(closings).select(
-            "listing_id",
-            "saleprice",
+        pairs = _reduce_within_tasks(usable_estimates(estimates)).join(priced_closings(closings), "listing_id")
+        totals = pairs.select(
+            "valuer_id",
             week_start("closed_at").alias("week_start"),
-            F.explode(F.lit(list(range(self._salts)))).alias("salt"),
+            "n_pairs",
+            (F.col("n_pairs") * mean_squared_error("mean", "variance", "saleprice")).alias("squared_error"),
         )
-        pairs = quotes.join(sales, ["listing_id", "salt"]).select(
-            *_KEYS,
-            F.lit(1).cast("long").alias("n_pairs"),
-            F.pow(log_error("amount", "saleprice"), 2).alias("squared_error"),
-        )
-        return merge_batches(pairs, self._table, every)
+        return merge_batches(totals, self._table, every)
 
     def read(self) -> DataFrame:
         """``(valuer_id, week_start, n_pairs, rmsle)``."""
@@ -51,3 +46,16 @@ class WeeklyValuerScores:
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*_KEYS).agg(*(F.sum(name).alias(name) for name in ("n_pairs", "squared_error")))
+
+
+def _reduce_within_tasks(estimates: DataFrame) -> DataFrame:
+    """The moments of the log amounts in each batch of rows. Spark allows no true aggregate ahead of the join."""
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(["listing_id", "valuer_id"], use_threads=False)
+            moments = groups.aggregate([("log", "count"), ("log", "mean"), ("log", "variance")])
+            yield from moments.select(["listing_id", "valuer_id", "log_count", "log_mean", "log_variance"]).to_batches()
+
+    logs = estimates.select("listing_id", "valuer_id", log_price("amount").alias("log"))
+    return logs.mapInArrow(reduce, "listing_id long, valuer_id long, n_pairs long, mean double, variance double")

@@ -133,10 +133,10 @@ def _listing_id(draw):
 
 
 def _listings(draw):
+    news = [{"neighborhood": "HOT"}, {"housestyle": ""}, {"grlivarea": -9999}, {"roofstyle": "new", "bldgtype": "new"}]
     rows = []
     for event_id in range(500):
         event = _features(draw) | {"event_id": event_id, "listing_id": _listing_id(draw), "event_time": _moment(draw)}
-        news = [{"neighborhood": "HOT"}, {"housestyle": ""}, {"grlivarea": -9999}, {"roofstyle": "new", "bldgtype": "new"}]
         rows.append(event | _sometimes(draw, {}, *news))
     return rows
 
@@ -184,10 +184,11 @@ def _csv_feed(draw):
         ]
         return ",".join(fields[:-2] if number % 200 == 0 else fields)
 
-    small_lines = ["1,100", "2,cheap", "3,", "4", "Id,SalePrice", "5,1,", ",", "\x0c", "6,0x10", "7,Infinity", "8,5\u2028"]
+    small_lines = ["1,100", "2,cheap", "3,", "4", "Id,SalePrice", "5,1,", ",", "\x0c"]
+    almost_numbers = ["6,0x10", "7,Infinity", "8,5\u2028"]
     files = {
         -1: (None, ["belongs,to,no,file"]),
-        2: ("Id,SalePrice", [*small_lines, '9,1,"' + "long, " * 5000 + '"']),
+        2: ("Id,SalePrice", [*small_lines, *almost_numbers, '9,1,"' + "long, " * 5000 + '"']),
         3: ("Id, SalePrice", ["1,2", "Id, SalePrice", "\x0b"]),
         4: ("SalePrice,Id", []),
         5: ("", ["alone", "alone"]),
@@ -196,7 +197,7 @@ def _csv_feed(draw):
         8: (_WIDE_HEADER, ["", *(wide_line(number) for number in range(1001)), "\t"]),
         9: ("A,B", ["1,2,3"]),
     }
-    sources = [{"source_id": key, "file_path": "train.csv", "header_line": header} for key, (header, _) in files.items()]
+    sources = [{"source_id": key, "file_path": "train.csv", "header_line": files[key][0]} for key in files]
     texts = [(key, line) for key, (_, lines) in files.items() for line in lines] + [(99, "unlisted,source")]
     lines = [{"line_id": 3 * place - 20, "source_id": key, "raw_line": line} for place, (key, line) in enumerate(texts)]
     return sources, lines

@@ -62,7 +62,8 @@ def test_train_models(spark, medium_dir, pairs):
     for order, model in enumerate((LINEAR, FOREST), start=1):
         train = pairs[model][~pairs[model].is_test]
         r2 = 1 - np.mean((train.prediction - train.actual) ** 2) / train.actual.var(ddof=0)
-        assert report[model][1:] == pytest.approx((order, len(train), 4, train.actual.mean(), train.prediction.mean(), r2))
+        expected = (order, len(train), 4, train.actual.mean(), train.prediction.mean(), r2)
+        assert report[model][1:] == pytest.approx(expected)
     assert report[FOREST].mean_prediction == pytest.approx(report[FOREST].mean_actual, rel=0.01)
     assert report[FOREST].r2 > report[LINEAR].r2 + 0.15
 

@@ -68,7 +68,7 @@ def test_bootstrap_with_many_pairs_per_block_and_with_a_single_pair(spark):
 
 
 def sales_at(spark, per_sqft):
-    return spark.range(1, 41).selectExpr("id * 50 AS area", "string(id % 3) AS style", f"id * 50 * {per_sqft}D AS price")
+    return spark.range(1, 41).selectExpr("id * 50 AS area", "string(id % 3) AS style", f"area * {per_sqft}D AS price")
 
 
 @pytest.mark.parametrize(("old_rate", "winner"), [(80, "new"), (99.9, "old")])
@@ -81,6 +81,16 @@ def test_only_a_visibly_better_model_is_promoted(spark, tmp_path, old_rate, winn
     assert active.price(test).first().prediction == pytest.approx(50 * (100 if winner == "new" else old_rate))
 
 
+def test_the_version_in_service_defends_its_place_in_later_runs(spark, tmp_path):
+    registry = ModelRegistry(spark, str(tmp_path))
+    test = sales_at(spark, 100)
+    promote_best(registry, {"first": sales_at(spark, 90)}, test, SPEC)
+    for name, rate, winner in (("worse", 70, "first"), ("better", 99, "better")):
+        report = promote_best(registry, {name: sales_at(spark, rate)}, test, SPEC)
+        assert values(report, "model") == ["first", name]
+        assert registry.active()[1].model == winner
+
+
 def test_without_test_rows_the_incumbent_stays(spark, tmp_path):
     sets = {"old": sales_at(spark, 80), "new": sales_at(spark, 100)}
     report = promote_best(ModelRegistry(spark, str(tmp_path)), sets, sets["new"].limit(0), SPEC)

@@ -69,7 +69,10 @@ FIELD_TEXTS = st.text(alphabet='ab ,"\\\t#é🏡', max_size=6)
 
 
 def csv_line(fields):
-    return ",".join('"' + text.replace('"', '""') + '"' if quoted or set(text) & set(',"') else text for text, quoted in fields)
+    def written(text, always_quoted):
+        return '"' + text.replace('"', '""') + '"' if always_quoted or set(text) & set(',"') else text
+
+    return ",".join(written(*field) for field in fields)
 
 
 @settings(max_examples=15, deadline=None, derandomize=True, database=None)

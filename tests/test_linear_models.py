@@ -72,7 +72,8 @@ def test_training_refuses_empty_or_incomplete_rows(spark, rows):
 
 def test_any_mllib_regressor_can_stand_beside_the_others_and_all_survive_saving(spark, small_dir, tmp_path):
     sales = houses(spark, small_dir)
-    regressors = {"own": LeastSquares(), "mllib": MllibRegressor(LinearRegression()), "log": OnLogPrices(LeastSquares())}
+    own = LeastSquares()
+    regressors = {"own": own, "mllib": MllibRegressor(LinearRegression()), "log": OnLogPrices(own)}
     fitted = PriceModels.fit(sales, STANDARD_FEATURES, regressors)
     fitted.save(Location(spark, str(tmp_path / "models")))
     loaded = PriceModels.load(Location(spark, str(tmp_path / "models")))

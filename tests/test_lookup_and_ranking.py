@@ -3,16 +3,20 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pricewright.operators.lookup import BROADCAST_ROWS_SETTING, Lookup, salted_join, small_copy
+from pricewright.operators.lookup import BROADCAST_ROWS_SETTING, Lookup, salted_join
 from pricewright.operators.ranking import latest_per_key, top_per_group, with_sorted_position
 from tests.support import assert_same_rows, plan_of, settings, table, tuples
 
 
 def test_a_table_is_small_up_to_the_row_limit(spark):
     with settings(spark, {BROADCAST_ROWS_SETTING: 10}):
-        assert small_copy(spark.range(0)).count() == 0
-        assert small_copy(spark.range(10)).count() == 10
-        assert small_copy(spark.range(11)) is None
+        lookups = [Lookup.of(spark.range(n_rows)) for n_rows in (0, 10, 11)]
+    assert [(each.rows.count(), each.is_small) for each in lookups] == [(0, True), (10, True), (11, False)]
+
+
+def test_a_middling_table_is_stored_whole_and_still_broadcast(spark):
+    lookup = Lookup.of(spark.range(200_000))
+    assert (lookup.rows.count(), lookup.rows.isLocal(), lookup.is_small) == (200_000, False, True)
 
 
 def test_too_much_text_makes_a_table_large_but_loses_none_of_it(spark):

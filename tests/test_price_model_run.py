@@ -33,7 +33,7 @@ def write_sales(path, price_of, header=HEADER):
     return str(path)
 
 
-def middle_district_costs_more(area, district):
+def dear_middle_district(area, district):
     return area * (300 if district == 1 else 100)
 
 
@@ -41,7 +41,8 @@ def middle_district_costs_more(area, district):
 def test_the_query_models_the_first_valid_source(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     loaded = f"({READ_CSV}) JOIN ({LOAD_FIRST_VALID}) USING (source_id) WHERE outcome = 'loaded' GROUP BY ALL"
-    ((source_id, n_rows, n_priced),) = sql(data_dir, f"SELECT source_id, count(*), count(saleprice) FROM {loaded}").fetchall()
+    sizes = sql(data_dir, f"SELECT source_id, count(*), count(saleprice) FROM {loaded}")
+    ((source_id, n_rows, n_priced),) = sizes.fetchall()
     n_test = math.ceil(n_priced / 5)
     first, second = price_model_run(spark, data_dir).orderBy("place").collect()
     assert first[1:5] == second[1:5] == (source_id, n_priced - n_test, n_test, n_rows - n_priced)
@@ -54,7 +55,7 @@ def test_the_query_models_the_first_valid_source(spark, request, folder):
 def test_reruns_replace_every_output_even_after_a_stop(spark, tmp_path):
     results_dir = str(tmp_path / "results")
     results = VersionedFolder(spark, results_dir)
-    path = write_sales(tmp_path / "train.csv", middle_district_costs_more)
+    path = write_sales(tmp_path / "train.csv", dear_middle_district)
     run = run_price_models(spark, [str(tmp_path / "absent.csv"), path], results_dir, regressors=QUICK_MODELS)
     assert run.path == path
     assert tuples(run.summary.drop("rmsle").orderBy("place")) == [
@@ -81,9 +82,9 @@ def test_reruns_replace_every_output_even_after_a_stop(spark, tmp_path):
 
 def test_unusable_input_fails_the_job_with_its_reason(spark, tmp_path):
     failures = {
-        "no_target": write_sales(tmp_path / "a.csv", middle_district_costs_more, HEADER.lower()),
+        "no_target": write_sales(tmp_path / "a.csv", dear_middle_district, HEADER.lower()),
         "must be a numeric column": write_sales(tmp_path / "b.csv", lambda area, district: f"${area}"),
-        "features are needed": write_sales(tmp_path / "c.csv", middle_district_costs_more, HEADER.replace("Style", "Id")),
+        "features are needed": write_sales(tmp_path / "c.csv", dear_middle_district, HEADER.replace("Style", "Id")),
     }
     for reason, path in failures.items():
         with pytest.raises(DataError, match=reason):
@@ -93,7 +94,7 @@ def test_unusable_input_fails_the_job_with_its_reason(spark, tmp_path):
 
 def test_the_command_line_runs_the_job_and_prices_new_rows_with_its_winner(spark, tmp_path, capsys):
     results, output = str(tmp_path / "results"), str(tmp_path / "prices")
-    assert main(["run", write_sales(tmp_path / "train.csv", middle_district_costs_more), "--results", results]) == 0
+    assert main(["run", write_sales(tmp_path / "train.csv", dear_middle_district), "--results", results]) == 0
     assert FOREST in capsys.readouterr().out
 
     (tmp_path / "new.csv").write_text('Neighborhood,Style,GrLivArea,"Lot, sq.ft",Id\nn1,s0,1500,,A\nn2,odd,1500,3,B\n')

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from pricewright.operators.quantiles import QUARTILES, cut_points, summarize
 from tests.support import table
@@ -28,7 +27,7 @@ PROBABILITIES = {"least": 0.0, **QUARTILES, "p99": 0.99, "most": 1.0}
 def test_every_shape_of_group_matches_numpy(spark):
     rows = [(name, float(value)) for name, sample in SHAPES.items() for value in sample]
     frame = table(spark, "shape string, value double", [*rows, ("normal", None), ("empty", None)]).repartition(5)
-    found = {row["shape"]: row for row in summarize(frame, ["shape"], PROBABILITIES).collect()}
+    found = {row["shape"]: row for row in summarize(frame, ["value"], ["shape"], PROBABILITIES).collect()}
 
     for name, sample in SHAPES.items():
         row = found[name]
@@ -43,21 +42,21 @@ def test_every_shape_of_group_matches_numpy(spark):
 
 def test_values_near_the_largest_double_keep_their_order(spark):
     sample = np.concatenate([DRAW.uniform(1e300, 1e308, size=200), [-1e305, 3.0]])
-    frame = table(spark, "value double", sample.tolist()).withColumn("key", F.lit(1))
-    assert summarize(frame, ["key"]).first()["median"] == pytest.approx(np.median(sample), rel=1e-15)
+    frame = table(spark, "value double", sample.tolist())
+    assert summarize(frame, ["value"]).first()["median"] == pytest.approx(np.median(sample), rel=1e-15)
 
 
 def test_a_weight_counts_as_that_many_rows(spark):
     sample, weights = 50_000 + DRAW.normal(size=400), DRAW.integers(1, 9, size=400)
-    frame = table(spark, "key int, value double, copies long", [(1, *pair) for pair in zip(sample, weights)])
-    row = summarize(frame, ["key"], QUARTILES, weight="copies").first()
+    frame = table(spark, "value double, copies long", list(zip(sample, weights)))
+    row = summarize(frame, ["value"], quantiles=QUARTILES, weight="copies").first()
     repeated = np.repeat(sample, weights)
     assert [row.q1, row["median"], row.q3] == pytest.approx(np.quantile(repeated, [0.25, 0.5, 0.75]), rel=1e-15)
     assert (row.n, row.squares / row.n) == (len(repeated), pytest.approx(repeated.var()))
 
 
 def test_no_rows_give_no_groups(spark):
-    assert summarize(table(spark, "key int, value double", []), ["key"]).collect() == []
+    assert summarize(table(spark, "key int, value double", []), ["value"], ["key"]).collect() == []
 
 
 def test_cuts_resolve_values_that_an_outlier_has_squeezed_together(spark):

@@ -64,7 +64,7 @@ def test_a_reloaded_forest_predicts_the_same(spark, forest, steps, tmp_path):
 
 
 def test_pooled_rows_weigh_exactly_what_their_members_do(spark):
-    rows = spark.range(200_003).selectExpr("id", "least(id % 1000, 3) AS code", "IF(id % 1000 = 0, 900, id % 7) AS price")
+    rows = spark.range(200_003).selectExpr("least(id % 1000, 3) AS code", "IF(code = 0, 900, id % 7) AS price")
     stump = BoostedTrees(trees=1, max_depth=1, min_leaf_share=0).fit(rows, ["code"], "price")
     leaves = stump.predict(rows, "prediction").groupBy("prediction").agg(F.avg("price")).collect()
     assert len(leaves) == 2
