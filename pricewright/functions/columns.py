@@ -39,5 +39,8 @@ def constant_per(group: str | None, values: Mapping[object, object], data_type:
     """
     if group is None or not values:
         return F.lit(values.get(None)).cast(data_type)
+    if list(values) == list(range(len(values))):
+        # Spark searches a map entry by entry, but reaches into an array at once.
+        return F.get(constant_array(values.values(), data_type), column(group))
     keys = constant_array(values, _KEY_TYPES[type(next(iter(values)))])
     return F.try_element_at(F.map_from_arrays(keys, constant_array(values.values(), data_type)), column(group))

@@ -30,7 +30,7 @@ from pricewright.operators.quantiles import cut_points
 from pricewright.operators.reshape import spread_if_small
 from pricewright.operators.split import SEED
 from pricewright.session import cached, in_parallel
-from pricewright.storage.location import Location
+from pricewright.storage.location import Location, staged
 
 VECTOR = "_bins"
 
@@ -210,12 +210,12 @@ def _shared_settings(bins: Bins, part: int) -> dict[str, object]:
 def _pooled(rows: DataFrame, bins: Bins, target: str) -> Iterator[DataFrame]:
     """``(VECTOR, label, weight)``, cached, in an order and a partitioning that depend on nothing but the data."""
     price = as_number(target)
-    pools = (
+    grouped = (
         bins.with_numbers(rows)
         .groupBy(*bins.columns)
         .agg(F.count("*").alias("size"), F.count(price).alias("n_priced"), F.avg(price).alias("label"))
     )
-    with cached(pools):
+    with staged(grouped) as pools:
         has_gap = " OR ".join(["n_priced < size", *(f"{name} IS NULL" for name in bins.columns)])
         n_pools, n_rows, has_gaps = pools.selectExpr("count(*)", "sum(size)", f"bool_or({has_gap})").first()
         if has_gaps:

@@ -110,6 +110,7 @@ def bootstrap_scores(
         _errors_per_listing(dealt, feeds.priced_closings(closings), by=["block"])
         .groupBy("valuer_id", "block")
         .agg(F.sum("n_pairs").alias("n_pairs"), F.sum("squared_error").alias("squared_error"))
+        .repartition(estimates.sparkSession.sparkContext.defaultParallelism, "valuer_id")
         .groupBy("valuer_id")
         .applyInPandas(interval, "valuer_id long, n_pairs long, rmsle double, rmsle_low double, rmsle_high double")
     )

@@ -15,8 +15,8 @@ from pricewright.functions.periods import month_start
 from pricewright.operators.ranking import latest_per_key
 from pricewright.operators.reshape import literal_table, melt_numbers, nan_to_null
 from pricewright.operators.scaling import scale_statistics
-from pricewright.session import cached
 from pricewright.storage.keyed_table import KeyedTable
+from pricewright.storage.location import staged
 
 CHANGE_ORDER = ("changed_at", "change_id")
 
@@ -67,8 +67,8 @@ def monthly_scale_statistics(houses: DataFrame, amendments: DataFrame, columns:
         [(number, name, None, 0) for number in range(len(months)) for name in columns],
         "month int, name string, value double, count long",
     )
-    with cached(counts):
-        by_month = counts.selectExpr("explode(sequence(since, until - 1))", "feature", "value", "count")
+    with staged(counts) as stored:
+        by_month = stored.selectExpr("explode(sequence(since, until - 1))", "feature", "value", "count")
         statistics = scale_statistics(every_month.union(by_month), ["value"], ["month", "name"], weight="count")
     first_day = constant_per("month", dict(enumerate(months)), "date")
     figures = ("n_rows", "n_filled", "median", "mean", "scale")

@@ -12,20 +12,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# None of these changes a result, and every job also runs in a session without them.
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Recording the Python line of every expression about doubles the time that a plan takes to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job repeats the same few hundred generated classes, and the sums of a wide model exceed 100 fields.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.maxFields": "200",
+}
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("pricewright").config(
-        map={"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("pricewright").config(map={**_SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """The results of independent actions, in order. Their Spark jobs overlap and stay in the caller's job group."""
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+        return list(pool.map(lambda action: action(), inheriting))
 
 
 @contextmanager

@@ -30,6 +30,8 @@ FILE_ORDER = ("_part", "_split", "_serial")
 ROW_NUMBER = "_row_no"
 
 _MALFORMED = "_malformed_line"
+# Spark fails the whole read at a line with more fields than this, where it would otherwise flag that one line.
+_MAX_FIELDS = 1_000_000
 _OUTCOME_BY_RULE = {"has_target": "no_target", "enough_rows": "too_few_rows", "enough_columns": "too_few_columns"}
 
 
@@ -53,7 +55,9 @@ class CsvFile:
             schema=StructType([StructField(name, StringType()) for name in (*names, _MALFORMED)]),
             header=True,
             escape='"',
+            charToEscapeQuoteEscaping='"',
             multiLine=multi_line,
+            maxColumns=_MAX_FIELDS,
             columnNameOfCorruptRecord=_MALFORMED,
         )
         # The reader hands over the raw text of a line with too few or too many fields, and of no other. It refuses

@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
 from typing import Any
@@ -13,6 +14,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pricewright.session import is_single_machine
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -76,7 +79,7 @@ class Location:
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that ``spark.checkpoint.dir`` names. Only a session on a single machine may leave it unset."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not folder and spark.sparkContext.master.partition("[")[0] != "local":
+    if not folder and not is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     return Location(spark, folder or _single_machine_folder())
 
@@ -91,6 +94,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return scratch(rows.sparkSession, "stage").write_table(rows)
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for the length of a block. The new folder that this makes is then removed."""
+    own_folder = scratch(rows.sparkSession, "stage")
+    try:
+        yield own_folder.write_table(rows)
+    finally:
+        file_system, path = own_folder.hadoop_handles()
+        file_system.delete(path, True)
+
+
 @cache
 def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="pricewright-")

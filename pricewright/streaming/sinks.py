@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pricewright.session import is_single_machine
 from pricewright.storage.keyed_table import KeyedTable
 from pricewright.storage.location import Location
 from pricewright.storage.versions import VersionedFolder
@@ -83,17 +84,21 @@ def _start(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(apply_once)
     )
-    with _state_on_disk(stream.sparkSession):
+    with _state_defaults(stream.sparkSession):
         return writer.start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the user has not chosen, just while a query starts and takes its copy."""
+    defaults = dict(_STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Partitions of state are never merged, and each of Spark's usual 200 would open a database of its own.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
-        supplied = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        supplied = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in supplied:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, defaults[name])
         try:
             yield
         finally:

@@ -1,6 +1,7 @@
 """Reading CSV files, falling back between candidates, and exporting a feed. All file contents are made up."""
 
 import gzip
+from itertools import product
 from pathlib import Path
 
 import pandas as pd
@@ -38,6 +39,14 @@ def test_types_and_values_are_those_of_pandas(spark, tmp_path):
     assert tuples(frame) == [tuple(None if pd.isna(value) else value for value in row) for row in expected.values]
 
 
+def test_every_short_mix_of_troublesome_characters_is_read_back_unchanged(spark, tmp_path):
+    texts = ["".join(characters) for size in (1, 2, 3) for characters in product('a \t,"\\#\0\ufeff', repeat=size)]
+    fields = {'"' + text.replace('"', '""') + '"': text for text in texts}
+    fields |= {text: text for text in texts if not set(text) & set(',"')}
+    path = write(tmp_path, "mixes.csv", "first,last", *(f"{field},{field}" for field in fields))
+    assert tuples(read_csv(spark, path)) == [(text, text) for text in fields.values()]
+
+
 def test_short_lines_are_padded_and_surplus_fields_fail(spark, tmp_path):
     assert tuples(read_csv(spark, write(tmp_path, "short.csv", "a,b", "1,2", "3"))) == [(1, 2.0), (3, None)]
     surplus = write(tmp_path, "surplus.csv", "a,b", "1,2", "3,4,")
@@ -80,6 +89,7 @@ def test_candidates_are_tried_in_order_until_one_is_valid(spark, tmp_path):
         str(tmp_path / "nowhere.csv"): ("absent", None, None),
         write(tmp_path, "empty.csv"): ("unparsable", None, None),
         write(tmp_path, "ragged.csv", "Price", "1,2"): ("unparsable", None, None),
+        write(tmp_path, "commas.csv", "a,SalePrice", "," * 30_000): ("unparsable", None, None),
         write(tmp_path, "misspelt.csv", "a,saleprice", "1,2"): ("no_target", 1, 2),
         write(tmp_path, "brief.csv", "a,SalePrice", "1,2", "1,2"): ("too_few_rows", 2, 2),
         write(tmp_path, "narrow.csv", "SalePrice", 1, 2, 3): ("too_few_columns", 3, 1),
