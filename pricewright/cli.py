@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -25,6 +26,8 @@ _SHOWN_ROWS = 50
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("pricewright").setLevel(logging.INFO)
     try:
         options.command(options)
     except (DataError, FileNotFoundError) as error:

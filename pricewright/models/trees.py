@@ -203,6 +203,7 @@ def _shared_settings(bins: Bins, part: int) -> dict[str, object]:
         "featureSubsetStrategy": "all",
         "maxBins": bins.most,
         "cacheNodeIds": True,
+        "checkpointInterval": 16,
     }
 
 

@@ -12,6 +12,7 @@ from pricewright.operators.lookup import Lookup
 from pricewright.operators.reshape import melt_categories
 from pricewright.session import in_parallel
 from pricewright.spec import FeatureSpec
+from pricewright.storage.location import materialize
 
 # Where training had no values, any new value is in a bucket that training lacks, so which bins are used is moot.
 _ARBITRARY_BINS = EqualBins(0.0, 1.0)
@@ -24,14 +25,7 @@ def drift_by_period(training: DataFrame, events: DataFrame, spec: FeatureSpec, p
     ``distance`` is the total variation between the two sets of shares: 0 if they are equal, 1 if they are disjoint.
     That equals the sum of the events' excess shares, so buckets without events never have to be listed per period.
     """
-    bins, n_training, period_sizes = in_parallel(
-        training.sparkSession,
-        [
-            lambda: fit_bins(training, spec.continuous),
-            training.count,
-            lambda: Lookup.of(events.groupBy(period).agg(F.count("*").alias("n_events"))),
-        ],
-    )
+    bins, n_training = in_parallel(training.sparkSession, [lambda: fit_bins(training, spec.continuous), training.count])
     binned = {name: bins.get(name, _ARBITRARY_BINS).index(as_number(name)) for name in spec.continuous}
 
     def bucket_counts(rows: DataFrame, by: list[str], name: str) -> DataFrame:
@@ -39,9 +33,10 @@ def drift_by_period(training: DataFrame, events: DataFrame, spec: FeatureSpec, p
         # Inside a struct, the missing bucket matches itself in a join.
         return counts.select(*by, "feature", F.struct("category").alias("bucket"), F.col("count").alias(name))
 
-    both = bucket_counts(events, [period], "n_new").join(
-        bucket_counts(training, [], "n_known"), ["feature", "bucket"], "left"
-    )
+    new = materialize(bucket_counts(events, [period], "n_new"))
+    one_feature = new.where(F.col("feature") == spec.raw[0])
+    period_sizes = Lookup.of(one_feature.groupBy(period).agg(F.sum("n_new").alias("n_events")))
+    both = new.join(bucket_counts(training, [], "n_known"), ["feature", "bucket"], "left")
     share = F.col("n_new") / F.col("n_events")
     excess = share - F.try_divide(F.coalesce("n_known", F.lit(0)), F.lit(n_training))
     distance = F.least(F.sum(F.greatest(excess, F.lit(0.0))), F.lit(1.0)) if n_training else F.lit(None).cast("double")

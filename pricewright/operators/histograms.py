@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.binning import DEFAULT_BINS, EqualBins
@@ -30,13 +30,18 @@ def histogram(rows: DataFrame, columns: Sequence[str], count: int = DEFAULT_BINS
 
 def log_histogram(rows: DataFrame, name: str, count: int = DEFAULT_BINS) -> DataFrame:
     """``(bin_no, lo, hi, n, n_rejected)`` over ``ln(1 + value)``. Negative values are counted as rejected."""
-    value = as_number(name)
-    logs = rows.select(F.when(value >= 0, F.log1p(value)).alias("log"), (value < 0).alias("rejected"))
+    logs = rows.select(log_unless_negative(name).alias("log"), (as_number(name) < 0).alias("rejected"))
     smallest, largest, n_rejected = logs.agg(F.min("log"), F.max("log"), F.count_if("rejected")).first()
     bins = {} if smallest is None else {"log": EqualBins.spanning(smallest, largest, count)}
     return _count_in_bins(logs, bins).drop("column_name").withColumn("n_rejected", F.lit(n_rejected).cast("long"))
 
 
+def log_unless_negative(name: str) -> Column:
+    """``ln(1 + value)``, or null for a negative value, which a chart should leave out rather than draw at 0."""
+    value = as_number(name)
+    return F.when(value >= 0, F.log1p(value))
+
+
 def _count_in_bins(rows: DataFrame, bins: Mapping[str, EqualBins]) -> DataFrame:
     all_bins = literal_table(
         rows.sparkSession,

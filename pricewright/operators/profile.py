@@ -27,8 +27,15 @@ def table_shape(rows: DataFrame) -> DataFrame:
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int = PREVIEW_ROWS) -> DataFrame:
-    """The first rows in the given order. Each task keeps its own few, so nothing is sorted."""
-    return rows.orderBy(*map(column, order)).limit(count)
+    """The first rows by the ``order`` columns, which are never null.
+
+    They are found from those columns alone. The others are then read only where the filter cannot rule them out.
+    """
+    keys = list(map(column, order))
+    first = rows.select(keys).orderBy(keys).take(count)
+    for position, key in enumerate(keys):
+        rows = rows.where(key.isin([found[position] for found in first]))
+    return rows.orderBy(keys).limit(count)
 
 
 def null_counts(rows: DataFrame) -> DataFrame:

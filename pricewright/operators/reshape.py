@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +12,10 @@ from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from pricewright.functions.columns import as_category, column
 from pricewright.functions.numeric import as_number
-from pricewright.storage.location import Location
 
-# By default Spark does not cut files into splits smaller than this.
+# By default Spark does not cut files into splits smaller than the first. Less than the second is not worth a task.
 _MIN_SPLIT = 4 * 1024 * 1024
+_MIN_SHARE = 64 * 1024
 
 
 def melt_numbers(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -44,13 +43,16 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal the rows of a small input out to all cores, ahead of work that costs much per row.
 
-    A file of a few megabytes is read by one task while the other cores idle. A larger input is left as it is.
+    A file of a few megabytes is read by one task while the other cores idle. An input that is larger, or whose size
+    Spark does not know, is left as it is.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = [] if rows.isStreaming else rows.inputFiles()
-    sizes = (Location(spark, unquote(file)).size() for file in files)
-    return rows.repartition(cores) if 0 < len(files) < cores and sum(sizes) < cores * _MIN_SPLIT else rows
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
+    tasks = min(cores, n_bytes // _MIN_SHARE)
+    return rows.repartition(tasks) if tasks > 1 and n_bytes < cores * _MIN_SPLIT else rows
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:

@@ -53,13 +53,12 @@ def run_price_models(
     with VersionedFolder(spark, results_dir).publish() as results:
         (results / "candidates.json").write_json([attempt._asdict() for attempt in attempts])
         stored = (results / "table").write_table(typed.rows)
-        table = with_row_numbers(stored)
         comparison, n_priced, _ = in_parallel(
             spark,
             [
-                lambda: _write_model_results(table, spec, regressors, results, keep_winner),
+                lambda: _write_model_results(with_row_numbers(stored), spec, regressors, results, keep_winner),
                 priced(stored, spec.target).count,
-                lambda: write_profile(table, spec, results / "profile", n_columns=len(typed.types)),
+                lambda: write_profile(stored, spec, results / "profile", FILE_ORDER),
             ],
         )
     summary = comparison.select(

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.operators.histograms import histogram, log_histogram
+from pricewright.operators.histograms import histogram, log_unless_negative
 from pricewright.operators.profile import describe, first_rows, top_categories
 from pricewright.operators.reshape import literal_table
 from pricewright.session import in_parallel
@@ -19,29 +19,30 @@ _TARGET_STATISTICS = {"min": "min_value", "max": "max_value", "mean": "mean", "m
 _FEATURE_STATISTICS = {"count": "n", "q1": "q1", "q3": "q3", **_TARGET_STATISTICS}
 
 
-def write_profile(rows: DataFrame, spec: FeatureSpec, folder: Location, n_columns: int | None = None) -> DataFrame:
-    """Write ``report``, ``head``, ``histograms``, ``log_histogram`` and ``top_categories``, and return the report.
+def write_profile(rows: DataFrame, spec: FeatureSpec, folder: Location, file_order: Sequence[str] = ()) -> DataFrame:
+    """Write ``report``, ``head``, ``histograms`` and ``top_categories``, and return the report.
 
     The report has ``(subject, statistic, category, figure)``: the table's shape, the statistics of the target and
-    the continuous features, and the leading categories. ``n_columns`` overrides the width of a table that carries
-    bookkeeping columns.
+    the continuous features, and the leading categories. The histograms also cover the logarithm of the target.
+    ``file_order`` names bookkeeping columns that order the rows in place of the key and are not part of the data.
     """
     spark = rows.sparkSession
     numeric = [*spec.continuous, spec.target]
+    log_target = f"log(1 + {spec.target})"
+    with_log = rows.withColumn(log_target, log_unless_negative(spec.target))
     n_rows, described, leaders, *_ = in_parallel(
         spark,
         [
             rows.count,
             lambda: describe(rows, numeric),
             lambda: (folder / "top_categories").write_table(top_categories(rows, spec.categorical)),
-            lambda: (folder / "histograms").write_table(histogram(rows, numeric).coalesce(1)),
-            lambda: (folder / "log_histogram").write_table(log_histogram(rows, spec.target).coalesce(1)),
-            lambda: (folder / "head").write_table(first_rows(rows, [spec.key])),
+            lambda: (folder / "histograms").write_table(histogram(with_log, [*numeric, log_target]).coalesce(1)),
+            lambda: (folder / "head").write_table(first_rows(rows, file_order or [spec.key]).drop(*file_order)),
         ],
     )
     shape = literal_table(
         spark,
-        [("table", "rows", None, float(n_rows)), ("table", "columns", None, float(n_columns or len(rows.columns)))],
+        [("table", "rows", None, n_rows), ("table", "columns", None, len(rows.columns) - len(file_order))],
         "subject string, statistic string, category string, figure double",
     )
     report = (

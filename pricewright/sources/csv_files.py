@@ -7,6 +7,7 @@ numeric column into text and change its role.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -29,6 +30,8 @@ from pricewright.spec import DatasetRules
 FILE_ORDER = ("_part", "_split", "_serial")
 ROW_NUMBER = "_row_no"
 
+_log = logging.getLogger(__name__)
+
 _MALFORMED = "_malformed_line"
 # Spark fails the whole read at a line with more fields than this, where it would otherwise flag that one line.
 _MAX_FIELDS = 1_000_000
@@ -152,6 +155,7 @@ def first_valid_csv(
     for position, path in enumerate(paths):
         typed, attempt = _try_candidate(spark, path, rules, multi_line)
         attempts.append(attempt)
+        _log.info("%s: %s", path, attempt.outcome)
         if typed is not None:
             return typed, attempts + [Attempt(later, "not_tried") for later in paths[position + 1 :]]
     return None, attempts

@@ -58,11 +58,6 @@ class Location:
         file_system, path = self.hadoop_handles()
         return file_system.exists(path)
 
-    def size(self) -> int:
-        """The length of this file in bytes."""
-        file_system, path = self.hadoop_handles()
-        return file_system.getFileStatus(path).getLen()
-
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         file_system, path = self.hadoop_handles()

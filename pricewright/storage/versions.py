@@ -7,6 +7,7 @@ them, including those that it no longer produces.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from pricewright.storage.location import Location
 
+_log = logging.getLogger(__name__)
+
 
 class VersionedFolder:
     """A folder of numbered versions, with one writer at a time and any number of readers."""
@@ -58,6 +61,7 @@ class VersionedFolder:
         yield self.root / name
         (self._markers / name).write_json({"version": number})
         self._published_here.append(name)
+        _log.info("published %s", (self.root / name).path)
 
     def retire(self, keep: int) -> None:
         """Remove the versions that this object published, except its last ``keep``.

@@ -6,9 +6,8 @@ from pathlib import Path
 import pytest
 
 from pricewright import get_session
-from pricewright.operators.lookup import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from tests import odd_warehouse
-from tests.support import settings
+from tests.support import AS_IF_HUGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -46,9 +45,7 @@ def odd_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small tables take the paths of huge ones: next to nothing is broadcast, and common keys are salted."""
-    chosen = {BROADCAST_ROWS_SETTING: 3, HOT_KEY_ROWS_SETTING: 40, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with settings(spark, chosen):
+    with settings(spark, AS_IF_HUGE):
         yield
 
 

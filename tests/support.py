@@ -7,10 +7,13 @@ from pathlib import Path
 import duckdb
 import numpy as np
 
+from pricewright.operators.lookup import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from pricewright.operators.reshape import literal_table
 from pricewright.sources.tables import SCHEMAS
 
 NAN = float("nan")
+# Makes small tables take the paths of huge ones: next to nothing is broadcast, and common keys are salted.
+AS_IF_HUGE = {BROADCAST_ROWS_SETTING: 3, HOT_KEY_ROWS_SETTING: 40, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def table(spark, schema, rows):

@@ -87,7 +87,7 @@ def test_the_version_in_service_defends_its_place_in_later_runs(spark, tmp_path)
     promote_best(registry, {"first": sales_at(spark, 90)}, test, SPEC)
     for name, rate, winner in (("worse", 70, "first"), ("better", 99, "better")):
         report = promote_best(registry, {name: sales_at(spark, rate)}, test, SPEC)
-        assert values(report, "model") == ["first", name]
+        assert dict(tuples(report.select("model", "is_active"))) == {"first": winner == "first", name: winner == name}
         assert registry.active()[1].model == winner
 
 

@@ -88,6 +88,6 @@ def test_a_second_profile_replaces_the_first_with_all_its_chart_data(spark, odd_
     n_rows = sales.count()
     assert results.read("report").where("statistic = 'rows'").first().figure == pytest.approx(n_rows)
     assert values(results.read("head"), "id") == sorted(values(sales, "id"))[:5]
-    assert results.read("histograms").count() == 3 * 30
-    assert sum(values(results.read("log_histogram"), "n")) == n_rows
+    assert results.read("histograms").count() == 4 * 30
+    assert sum(values(results.read("histograms").where("column_name = 'log(1 + saleprice)'"), "n")) == n_rows
     assert results.read("top_categories").where("feature = 'neighborhood'").count() == 8

@@ -1,27 +1,26 @@
 """Every query that SQL can state returns what its DuckDB statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from pricewright.queries import catalog
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_HUGE, assert_same_rows, settings, sql, tuples
 
-
-def _cases():
-    for name, query in catalog().items():
-        module = f"{query.__module__}_sql"
-        statement = getattr(import_module(module), name.upper(), None) if find_spec(module) else None
-        if statement:
-            yield pytest.param(query, statement, id=name)
-
-
-CASES = list(_cases())
+QUERIES = catalog()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if find_spec(module := f"{query.__module__}_sql")
+    if (statement := getattr(import_module(module), name.upper(), None))
+}
 # Between them, these reach every join and numbering whose method depends on the size of a table.
-SIZE_DEPENDENT = {
+SIZE_DEPENDENT = (
     "csv_bad_lines",
     "neighborhood_price_summary",
+    "numeric_correlations",
     "category_dictionary",
     "label_encode",
     "transform_listings",
@@ -33,20 +32,54 @@ SIZE_DEPENDENT = {
     "refresh_scaler_stats",
     "stream_score_listings",
     "stream_unseen_categories",
-}
+)
+
+
+def run_selected(request, spark, data_dir):
+    """Finished futures of the queries whose tests use this fixture. Small tables leave room for several at once."""
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, tuples(result)
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def ordinary_results(request, spark, small_dir):
+    return run_selected(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir):
+    return run_selected(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def shuffled_results(request, spark, odd_dir):
+    with settings(spark, AS_IF_HUGE):
+        return run_selected(request, spark, odd_dir)
+
+
+def assert_matches_statement(results, name, data_dir):
+    columns, rows = results[name].result()
+    expected = sql(data_dir, STATEMENTS[name])
+    assert columns == expected.columns
+    assert_same_rows(rows, expected.fetchall())
 
 
-@pytest.mark.parametrize(("query", "statement"), CASES)
-def test_on_ordinary_tables(spark, small_dir, query, statement):
-    assert_matches_sql(query(spark, small_dir), small_dir, statement)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_ordinary_tables(ordinary_results, small_dir, name):
+    assert_matches_statement(ordinary_results, name, small_dir)
 
 
-@pytest.mark.parametrize(("query", "statement"), CASES)
-def test_on_odd_tables(spark, odd_dir, query, statement):
-    assert_matches_sql(query(spark, odd_dir), odd_dir, statement)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_odd_tables(odd_results, odd_dir, name):
+    assert_matches_statement(odd_results, name, odd_dir)
 
 
-@pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize(("query", "statement"), [case for case in CASES if case.id in SIZE_DEPENDENT])
-def test_when_tables_are_too_large_to_broadcast(spark, odd_dir, query, statement):
-    assert_matches_sql(query(spark, odd_dir), odd_dir, statement)
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_when_tables_are_too_large_to_broadcast(shuffled_results, odd_dir, name):
+    assert_matches_statement(shuffled_results, name, odd_dir)

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from pricewright.operators.reshape import spread_if_small
 from pricewright.queries import catalog
+from pricewright.queries.warehouse import houses
 from tests.support import plan_of
 
 
@@ -29,3 +31,11 @@ def test_filters_and_the_choice_of_columns_reach_the_scan(spark, small_dir):
 @pytest.mark.parametrize("name", ["head_preview", "top_categories", "largest_errors"])
 def test_a_window_over_a_large_group_is_limited_before_its_shuffle(spark, small_dir, name):
     assert re.search(r"Exchange[^\n]*\n[^\n]*WindowGroupLimit[^\n]*Partial", plan(spark, small_dir, name))
+
+
+def test_only_a_small_input_is_dealt_out_to_more_tasks(spark, medium_dir):
+    sales = houses(spark, medium_dir)
+    assert spread_if_small(sales).rdd.getNumPartitions() >= min(2, spark.sparkContext.defaultParallelism)
+    for large_or_unknown in (spark.range(10**12), spark.createDataFrame([(1,)], "id long")):
+        joined = large_or_unknown.join(sales, "id", "left")
+        assert spread_if_small(joined) is joined

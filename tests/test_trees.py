@@ -111,7 +111,7 @@ def test_tuning_saves_the_shallowest_of_the_best_forests(spark, steps, tmp_path)
     assert sorted(tuples(tried.select("max_depth", "is_chosen"))) == [(1, False), (3, True), (5, False)]
     saved = published_models(output)
     assert list(saved.models) == ["Random Forest, depth 3"]
-    assert values(saved.price(steps), "prediction") == pytest.approx(values(steps, "price"))
+    assert values(saved.price(steps).orderBy("id"), "prediction") == pytest.approx(values(steps, "price"))
 
 
 def test_test_prices_influence_neither_prices_nor_ranges(steps):
