@@ -22,7 +22,7 @@ from pricewright.storage.location import Location
 # Directions in which standardised features vary less than this are rounding noise, not information.
 _COLLINEAR = 1e-11
 _LASSO_TOLERANCE = 1e-9
-_LASSO_SWEEPS = 200_000
+_LASSO_SWEEPS = 50_000
 
 
 @dataclass(frozen=True)
@@ -104,21 +104,34 @@ class LinearProblem:
     def lasso(self, penalty: float) -> tuple[LinearModel, float]:
         """The model that minimises half the mean squared error plus ``penalty`` times its absolute slopes.
 
-        Returns it with that minimum. Coordinate descent runs until the duality gap proves the minimum reached.
+        Returns it with that minimum. Coordinate descent runs until the duality gap closes or no progress is left.
         """
         if penalty <= 0:
             raise ValueError("the penalty must be positive; without one, use least_squares")
-        slopes = np.zeros(len(self.features))
+        slopes, previous = np.zeros(len(self.features)), np.inf
         variances = np.diag(self.gram)
         for _ in range(_LASSO_SWEEPS):
             for j in np.flatnonzero(variances):
                 pull = self.cross[j] - self.gram[j] @ slopes + variances[j] * slopes[j]
                 slopes[j] = (pull - np.clip(pull, -penalty, penalty)) / variances[j]
             objective, lower_bound = self._lasso_bounds(slopes, penalty)
-            if objective - lower_bound <= _LASSO_TOLERANCE * objective:
+            if objective - lower_bound <= _LASSO_TOLERANCE * objective or objective >= previous:
                 return self._model(slopes), objective
+            moved, previous = self._move_together(slopes, penalty), objective
+            if self._lasso_bounds(moved, penalty)[0] < objective:
+                slopes = moved
         raise RuntimeError(f"the lasso did not converge at penalty {penalty}")
 
+    def _move_together(self, slopes: np.ndarray, penalty: float) -> np.ndarray:
+        """Head for the best slopes with these signs, until one reaches 0. Singly, similar features would crawl."""
+        kept = np.flatnonzero(slopes)
+        start = slopes[kept]
+        goal = solve_symmetric(self.gram[np.ix_(kept, kept)], self.cross[kept] - penalty * np.sign(start))
+        turning = goal * start < 0
+        moved = slopes.copy()
+        moved[kept] += (goal - start) * np.min(start[turning] / (start - goal)[turning], initial=1.0)
+        return moved
+
     def _lasso_bounds(self, slopes: np.ndarray, penalty: float) -> tuple[float, float]:
         """The objective at ``slopes``, and the dual value of the residuals shrunk until they are feasible."""
         unexplained = self.target_variance - slopes @ self.cross

@@ -47,6 +47,16 @@ def accumulate_moments(moments: DataFrame, period: str) -> DataFrame:
     )
 
 
+def pool_within_groups(moments: DataFrame) -> DataFrame:
+    """One row of moments in which each row is measured from its own group's means, for slopes that all groups share."""
+    weighted = [*(f"mean_{x}" for x in "aby"), *(f"cov_{pair}" for pair in _COVARIANCES)]
+    return moments.selectExpr(
+        "sum(n) AS n",
+        *(f"sum(n * {name}) / sum(n) AS {name}" for name in weighted),
+        *(extent for x in "ab" for extent in (f"0D AS min_{x}", f"max(max_{x} - min_{x}) AS max_{x}")),
+    )
+
+
 def solve_planes(moments: DataFrame, keys: Sequence[str], slopes: tuple[str, str], min_rows: int = 0) -> DataFrame:
     """``(*keys, n, intercept, *slopes)``; nulls below ``min_rows`` or where a feature is constant or redundant."""
     solvable = (

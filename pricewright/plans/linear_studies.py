@@ -13,7 +13,7 @@ from pricewright.functions.columns import column
 from pricewright.functions.numeric import log_error, log_price, root_mean_square
 from pricewright.models import HuberRegression
 from pricewright.models.linear import LinearProblem, forward_selection, prediction_per
-from pricewright.models.planes import plane_moments, solve_planes
+from pricewright.models.planes import plane_moments, pool_within_groups, solve_planes
 from pricewright.operators.evaluation import rank_by_rmsle
 from pricewright.operators.lookup import Lookup
 from pricewright.operators.moments import Moments, measure_moments
@@ -110,6 +110,22 @@ def segment_models(
     )
 
 
+def price_levels(rows: DataFrame, segment: str, sizes: tuple[str, str], target: str) -> DataFrame:
+    """``(segment, n, raw_level, adjusted_level)``: each segment's typical price as a multiple of the overall one.
+
+    A segment may look dear only because its houses are large. The adjusted level compares houses of equal size: it
+    comes from least squares on log prices with two shared slopes and one intercept per segment. Those intercepts
+    follow from the segments' means, so one scan fits any number of them. Only complete rows with a positive price
+    are used. The adjusted level is null if the two ``sizes`` cannot be told apart within segments.
+    """
+    sales = rows.where(column(segment).isNotNull() & (column(target) > 0)).withColumn(target, F.log(column(target)))
+    moments = Lookup.of(plane_moments(sales, [segment], sizes, target)).rows
+    overall = solve_planes(pool_within_groups(moments), ["mean_a", "mean_b", "mean_y"], ("slope_a", "slope_b")).first()
+    a, b, log_level = (F.col(name) - overall[name] for name in ("mean_a", "mean_b", "mean_y"))
+    adjusted = log_level - a * overall.slope_a - b * overall.slope_b
+    return moments.select(segment, "n", F.exp(log_level).alias("raw_level"), F.exp(adjusted).alias("adjusted_level"))
+
+
 def _prepared_and_priced(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     return Preparation.fit(rows, spec).transform(priced(rows, spec.target))
 

@@ -65,6 +65,17 @@ def neighborhood_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_studies.segment_models(houses(spark, data_dir), "neighborhood", PRICES_PER_SQFT, TARGET)
 
 
+def neighborhood_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How dear each neighborhood is, as its prices stand and for houses of equal size."""
+    return linear_studies.price_levels(houses(spark, data_dir), "neighborhood", STANDARD_FEATURES.continuous, TARGET)
+
+
+def quarterly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How prices have moved by quarter, for houses of equal size: the trend that the models have no feature for."""
+    sales = houses(spark, data_dir).withColumn("quarter_start", F.trunc(SOLD_ON, "quarter"))
+    return linear_studies.price_levels(sales, "quarter_start", STANDARD_FEATURES.continuous, TARGET)
+
+
 def log_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model on raw prices against the same model on logarithmic prices, tested on the latest sales."""
     holdout = dated_holdout(spark, data_dir)

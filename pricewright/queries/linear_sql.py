@@ -10,6 +10,7 @@ from pricewright.queries.warehouse_sql import (
     least_squares,
     log_error,
     melted,
+    number,
     preparation,
     rmsle,
     rounded,
@@ -57,6 +58,24 @@ def _refitted(tagged: str) -> str:
     )"""
 
 
+def _price_levels(segment: str, name: str) -> str:
+    return f"""
+        WITH sales AS (
+            SELECT {segment} AS segment, grlivarea AS a, {number("totalbsmtsf")} AS b, ln(saleprice) AS y
+            FROM houses WHERE saleprice > 0 AND segment IS NOT NULL AND a + b IS NOT NULL
+        ),
+        centered AS (
+            SELECT 0 AS fit, segment, a - avg(a) OVER () AS a, b - avg(b) OVER () AS b, y - avg(y) OVER () AS y,
+                   a - avg(a) OVER own AS own_a, b - avg(b) OVER own AS own_b, y - avg(y) OVER own AS own_y
+            FROM sales WINDOW own AS (PARTITION BY segment)
+        ),
+        {least_squares("centered", "true", ("own_a", "own_b"), "own_y")}
+        SELECT segment AS {name}, count(*) AS n, exp(avg(y)) AS raw_level,
+               exp(avg(y - slope_0 * a - slope_1 * b)) AS adjusted_level
+        FROM predicted GROUP BY segment
+    """
+
+
 _FOLDS = """
     SELECT *, fit = (id % 5 + 5) % 5 AS is_test
     FROM (SELECT *, unnest(range(5)) AS fit FROM houses WHERE saleprice IS NOT NULL)
@@ -99,6 +118,10 @@ NEIGHBORHOOD_MODELS = f"""
     FROM predicted GROUP BY ALL
 """
 
+NEIGHBORHOOD_PRICE_LEVELS = _price_levels("neighborhood", "neighborhood")
+
+QUARTERLY_PRICE_INDEX = _price_levels("date_trunc('quarter', saledate)::DATE", "quarter_start")
+
 LOG_PRICE_REGRESSION = f"""
     WITH {preparation()},
     both_scales AS (

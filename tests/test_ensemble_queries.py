@@ -1,13 +1,14 @@
 """The tree queries, held to their accuracy on unseen sales and to what can be recomputed exactly."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from pricewright.models import FOREST, LINEAR
-from pricewright.queries import ensembles
+from pricewright.queries import catalog, ensembles
 from pricewright.queries.features_sql import PREPROCESS_FEATURES
 from pricewright.queries.warehouse import STANDARD_FEATURES
 from pricewright.queries.warehouse_sql import CLOSINGS, LATEST_EVENTS
@@ -22,21 +23,29 @@ def fetch(data_dir, statement):
     return pd.DataFrame(relation.fetchall(), columns=relation.columns)
 
 
+@pytest.fixture(scope="module")
+def results(spark, medium_dir):
+    """A finished future for each tree query. They are trained side by side."""
+    queries = {name: query for name, query in catalog().items() if query.__module__ == ensembles.__name__}
+    with ThreadPoolExecutor(3) as pool:
+        return {name: pool.submit(query, spark, medium_dir) for name, query in queries.items()}
+
+
 @pytest.fixture(scope="module")
 def sales(medium_dir):
     return fetch(medium_dir, f"{PREPROCESS_FEATURES} WHERE saleprice IS NOT NULL").set_index("id").sort_index()
 
 
 @pytest.fixture(scope="module")
-def pairs(spark, medium_dir):
+def pairs(results):
     """Each model's rows of ``predicted_vs_actual``. Other queries train afresh, and must agree with these."""
-    rows = ensembles.predicted_vs_actual(spark, medium_dir).toPandas()
+    rows = results["predicted_vs_actual"].result().toPandas()
     return {model: own.set_index("id").sort_index() for model, own in rows.groupby("model")}
 
 
 @pytest.fixture(scope="module")
-def listing_prices(spark, medium_dir):
-    return ensembles.random_forest(spark, medium_dir).toPandas().set_index("listing_id").sort_index()
+def listing_prices(results):
+    return results["random_forest"].result().toPandas().set_index("listing_id").sort_index()
 
 
 def test_pairs_cover_every_priced_house_and_describe_the_test_rows(pairs, sales):
@@ -57,8 +66,8 @@ def test_both_models_are_fitted_to_the_training_rows_alone(pairs, sales):
     assert pairs[FOREST].rmsle.max() <= 0.25 < pairs[LINEAR].rmsle.min()
 
 
-def test_train_models(spark, medium_dir, pairs):
-    report = {row.model: row for row in ensembles.train_models(spark, medium_dir).collect()}
+def test_train_models(results, pairs):
+    report = {row.model: row for row in results["train_models"].result().collect()}
     for order, model in enumerate((LINEAR, FOREST), start=1):
         train = pairs[model][~pairs[model].is_test]
         r2 = 1 - np.mean((train.prediction - train.actual) ** 2) / train.actual.var(ddof=0)
@@ -68,13 +77,13 @@ def test_train_models(spark, medium_dir, pairs):
     assert report[FOREST].r2 > report[LINEAR].r2 + 0.15
 
 
-def test_evaluate_models_and_best_model(spark, medium_dir, pairs):
-    report = {row.model: row for row in ensembles.evaluate_models(spark, medium_dir).collect()}
+def test_evaluate_models_and_best_model(results, pairs):
+    report = {row.model: row for row in results["evaluate_models"].result().collect()}
     for model, rows in pairs.items():
         prices = rows.prediction[rows.is_test]
         expected = (len(prices), rows.rmsle.iloc[0], prices.min(), prices.max(), prices.mean())
         assert report[model][1:] == (*map(pytest.approx, expected), model == FOREST)
-    assert [tuple(row) for row in ensembles.best_model(spark, medium_dir).collect()] == [report[FOREST][:3]]
+    assert [tuple(row) for row in results["best_model"].result().collect()] == [report[FOREST][:3]]
 
 
 def test_listing_prices_foretell_closing_prices(medium_dir, listing_prices):
@@ -84,45 +93,45 @@ def test_listing_prices_foretell_closing_prices(medium_dir, listing_prices):
     assert rmsle_of(closed.prediction, closed.saleprice) < 0.27
 
 
-def test_explanations_add_up_to_the_listing_prices(spark, medium_dir, listing_prices, sales):
-    explained = ensembles.explain_forest_prices(spark, medium_dir).toPandas().set_index("listing_id").sort_index()
+def test_explanations_add_up_to_the_listing_prices(results, listing_prices, sales):
+    explained = results["explain_forest_prices"].result().toPandas().set_index("listing_id").sort_index()
     parts = explained[[f"{name}_contribution" for name in STANDARD_FEATURES.raw]]
     assert np.allclose(explained.base_price + parts.sum(axis=1), listing_prices.prediction, rtol=1e-9)
     assert np.allclose(explained.prediction, listing_prices.prediction, rtol=1e-9)
     assert np.allclose(explained.base_price, sales.saleprice.mean(), rtol=0.01)
 
 
-def test_feature_importance(spark, medium_dir):
-    shares = ensembles.feature_importance(spark, medium_dir).toPandas().set_index("feature").importance
+def test_feature_importance(results):
+    shares = results["feature_importance"].result().toPandas().set_index("feature").importance
     assert shares.sum() == pytest.approx(1)
     assert shares[STRONG].min() > 0.3
     assert shares[WEAK].between(0, 0.1).all()
 
 
-def test_top_importances(spark, medium_dir):
-    top = ensembles.top_importances(spark, medium_dir).toPandas()
+def test_top_importances(results):
+    top = results["top_importances"].result().toPandas()
     assert (top.place.tolist(), top.feature.nunique()) == (list(range(1, 11)), 10)
     assert top.feature[:2].tolist() == STRONG
     assert top.importance.is_monotonic_decreasing
 
 
-def test_permutation_importance(spark, medium_dir, pairs):
+def test_permutation_importance(results, pairs):
     test = pairs[FOREST][pairs[FOREST].is_test]
-    found = ensembles.permutation_importance(spark, medium_dir).toPandas().set_index("feature")
+    found = results["permutation_importance"].result().toPandas().set_index("feature")
     assert set(found.n_test) == {len(test)}
     assert np.allclose(found.base_rmsle, rmsle_of(test.prediction, test.actual), rtol=1e-9)
     assert found.increase[STRONG].min() > 0.15
     assert found.increase[WEAK].abs().max() < 0.04
 
 
-def test_forest_tuning(spark, medium_dir):
-    tried = ensembles.forest_tuning(spark, medium_dir).toPandas().set_index("max_depth").sort_index()
+def test_forest_tuning(results):
+    tried = results["forest_tuning"].result().toPandas().set_index("max_depth").sort_index()
     assert tried.is_chosen.to_dict() == {4: False, 7: False, 10: True}
     assert 0.4 > tried.rmsle[4] > 0.3 > tried.rmsle[7] > tried.rmsle[10] > 0.17
 
 
-def test_price_ranges_hold_four_unseen_prices_in_five(spark, medium_dir, pairs):
-    ranges = ensembles.forest_price_intervals(spark, medium_dir).toPandas().set_index("id").sort_index()
+def test_price_ranges_hold_four_unseen_prices_in_five(results, pairs):
+    ranges = results["forest_price_intervals"].result().toPandas().set_index("id").sort_index()
     test = ranges[ranges.is_test]
     assert ranges.prediction.equals(pairs[FOREST].prediction)
     assert (ranges.price_low >= 0).all()
@@ -131,17 +140,17 @@ def test_price_ranges_hold_four_unseen_prices_in_five(spark, medium_dir, pairs):
     assert ((test.price_high - test.price_low) / test.prediction).median() < 0.6
 
 
-def test_boosted_trees_price_the_latest_sales(spark, medium_dir):
+def test_boosted_trees_price_the_latest_sales(results, medium_dir):
     latest = fetch(medium_dir, "FROM houses WHERE saleprice IS NOT NULL AND year(saledate) >= 2024")
-    found = ensembles.boosted_trees(spark, medium_dir).toPandas()
+    found = results["boosted_trees"].result().toPandas()
     assert dict(zip(found.id, found.actual)) == dict(zip(latest.id, latest.saleprice))
     assert rmsle_of(found.prediction, found.actual) < 0.27
 
 
-def test_price_models_by_zoning(spark, medium_dir):
+def test_price_models_by_zoning(results, medium_dir):
     statement = "SELECT zoning, count(saleprice) AS n FROM houses WHERE zoning IS NOT NULL GROUP BY ALL HAVING n > 1000"
     sizes = dict(sql(medium_dir, statement).fetchall())
-    found = ensembles.price_models_by_zoning(spark, medium_dir).collect()
+    found = results["price_models_by_zoning"].result().collect()
     assert sorted(row[:2] for row in found) == sorted((zone, model) for zone in sizes for model in (LINEAR, FOREST))
     for row in found:
         assert (row.n_train + row.n_test, row.n_test) == (sizes[row.zoning], math.ceil(sizes[row.zoning] / 5))

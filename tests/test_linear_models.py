@@ -108,6 +108,12 @@ def test_the_lasso_path_meets_the_conditions_for_a_minimum(spark, data_dir):
     assert (path.coefficient == 0).any()
 
 
+def test_the_lasso_tells_nearly_identical_features_apart(spark):
+    frame = spark.range(200).selectExpr("id / 50 + sin(id) / 5000 AS blurred", "id / 50 AS exact", "1000 * id AS y")
+    model, _ = LinearProblem.of(measure_moments(frame, frame.columns), ["blurred", "exact"], "y").lasso(1)
+    assert model.coefficients == {"blurred": 0.0, "exact": pytest.approx(50_000 - 1 / (np.arange(200) / 50).var())}
+
+
 def test_the_robust_fit_reaches_the_least_loss(spark, data_dir):
     sales = prepared_sales(data_dir)
     design, prices = with_intercept(sales[list(STANDARD_FEATURES.prepared)]), sales.saleprice.to_numpy()
