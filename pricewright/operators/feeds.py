@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +15,29 @@ from pricewright.operators.ranking import latest_per_key
 EVENT_ORDER = ("event_time", "event_id")
 
 
+def drop_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One of each set of rows that share ``keys`` and are therefore copies. A stream keeps only the keys as state.
+
+    Every task drops its own repeats before the shuffle, so a row that was sent very often swamps no task. In batch
+    Spark does that by itself; on a stream it does not, so each Arrow batch is thinned first.
+    """
+    keys = list(keys)
+    if not rows.isStreaming:
+        # Keeping the text of one copy would need a sort, which grouping by all columns avoids.
+        return rows.distinct() if "string" in dict(rows.dtypes).values() else rows.dropDuplicates(keys)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_at", [np.arange(batch.num_rows)])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_at", "min")])
+            yield batch.take(firsts["_at_min"].to_numpy())
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates(keys)
+
+
 def distinct_events(listings: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(event_id, *columns)`` of each listing event, once. On a stream, only the ids are kept as state."""
-    events = listings.select("event_id", *columns)
-    # Copies agree in every column. In batch, grouping by them all avoids the sort that keeping one's text would need.
-    return events.dropDuplicates(["event_id"]) if events.isStreaming else events.distinct()
+    """``(event_id, *columns)`` of each listing event, once."""
+    return drop_repeats(listings.select("event_id", *columns), ["event_id"])
 
 
 def current_listings(listings: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -27,7 +47,7 @@ def current_listings(listings: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def distinct_estimates(estimates: DataFrame) -> DataFrame:
     """Each estimate once, with a NaN amount as null."""
-    return estimates.withColumn("amount", as_number("amount")).dropDuplicates(["estimate_id"])
+    return drop_repeats(estimates.withColumn("amount", as_number("amount")), ["estimate_id"])
 
 
 def usable_estimates(estimates: DataFrame) -> DataFrame:
@@ -37,7 +57,7 @@ def usable_estimates(estimates: DataFrame) -> DataFrame:
 
 def distinct_closings(closings: DataFrame) -> DataFrame:
     """Each closing once."""
-    return closings.dropDuplicates(["listing_id"])
+    return drop_repeats(closings, ["listing_id"])
 
 
 def priced_closings(closings: DataFrame) -> DataFrame:

@@ -4,79 +4,63 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.functions.columns import as_category, column
+from pricewright.functions.columns import column
 from pricewright.operators.lookup import Lookup
 from pricewright.operators.quantiles import QUARTILES
 from pricewright.operators.reshape import literal_table, melt_categories, melt_numbers
 
 # 2**15 registers give a standard error of 0.6%.
 _DISTINCT_PRECISION = 15
-# The size of a KLL sketch sets its error in rank, at 99% confidence: about 0.02% for the first, 0.3% for the second.
+# Tracking this many categories overstates no count by more than about 0.02% of the values, in any order of rows.
+_TRACKED_CATEGORIES = 10_000
+# The size of a KLL sketch sets its error in rank, at 99% confidence: about 0.02% for the first, 0.5% for the second.
 _COLUMN_SKETCH_SIZE = 16_384
-_GROUP_SKETCH_SIZE = 1_024
-# Sketches of whole columns are merged in two steps, the first of which combines this many tasks' worth.
+_GROUP_SKETCH_SIZE = 512
 _MERGE_FAN_IN = 512
 
 
 def approx_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(column_name, n, min_value, q1, median, q3, max_value)`` in one scan. Only the quartiles are estimates."""
-    shares = (
-        melt_numbers(rows, columns)
-        .where("value IS NOT NULL")
-        .withColumn("share", F.expr(f"spark_partition_id() DIV {_MERGE_FAN_IN}"))
-        .groupBy("feature", "share")
-        .agg(
-            F.count("*").alias("n"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-            F.kll_sketch_agg_double("value", _COLUMN_SKETCH_SIZE).alias("sketch"),
-        )
-    )
-    sketch = F.kll_merge_agg_double("sketch", _COLUMN_SKETCH_SIZE)
-    estimates = shares.groupBy(F.col("feature").alias("column_name")).agg(
-        F.sum("n").alias("n"),
-        F.min("low").alias("min_value"),
-        *(F.kll_sketch_get_quantile_double(sketch, F.lit(p)).alias(name) for name, p in QUARTILES.items()),
-        F.max("high").alias("max_value"),
+    """``(column_name, n, min_value, q1, median, q3, max_value)``. Only the quartiles are estimates."""
+    size = _COLUMN_SKETCH_SIZE
+    sketches = _per_feature(
+        melt_numbers(rows, columns),
+        {
+            "min_value": ("min(value)", "min(min_value)"),
+            "max_value": ("max(value)", "max(max_value)"),
+            "sketch": (f"kll_sketch_agg_double(value, {size})", f"kll_merge_agg_double(sketch, {size})"),
+        },
     )
-    names = literal_table(rows.sparkSession, [(name,) for name in columns], "column_name string")
-    return names.join(estimates, "column_name", "left").fillna({"n": 0})
+    quartiles = (f"kll_sketch_get_quantile_double(sketch, {p}D) AS {name}" for name, p in QUARTILES.items())
+    return _for_every_column(sketches.selectExpr("feature", "n", "min_value", *quartiles, "max_value"), columns, ["n"])
 
 
 def approx_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, n_values, n_classes)``: the exact count of values and an estimate of the distinct ones."""
-
-    def figures(name: str) -> Column:
-        # The sketch would pass over empty text, so it is given a hash of each whole value instead.
-        fingerprint = F.when(column(name).isNotNull(), F.xxhash64(column(name)))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, _DISTINCT_PRECISION))
-        n_values = F.count(column(name))
-        return F.struct(
-            F.lit(name).alias("column_name"), n_values.alias("n_values"), F.least(estimate, n_values).alias("n_classes")
-        )
-
-    return rows.agg(F.array(*map(figures, columns)).alias("columns")).select(F.inline("columns"))
+    # The sketch would pass over empty text, so it is given a hash of each whole value instead.
+    steps = (f"hll_sketch_agg(xxhash64(category), {_DISTINCT_PRECISION})", "hll_union_agg(sketch)")
+    estimates = _per_feature(melt_categories(rows, columns), {"sketch": steps}).selectExpr(
+        "feature", "n AS n_values", "least(hll_sketch_estimate(sketch), n) AS n_classes"
+    )
+    return _for_every_column(estimates, columns, ["n_values", "n_classes"])
 
 
 def frequent_categories(rows: DataFrame, columns: Sequence[str], one_in: int = 200) -> DataFrame:
     """``(feature, category, n_estimate, n_values)`` for the categories that hold at least one value in ``one_in``.
 
-    A first scan keeps a fixed number of candidates per column, which cannot miss a category that common. A second
+    A first scan finds the candidates with a sketch, which never understates a count and so misses none. A second
     counts the candidates and lumps the rest together, so the counts are exact and no rare category is shuffled.
     """
-    texts = rows.select(*(as_category(name).alias(f"x{i}") for i, name in enumerate(columns)))
-    survivors = texts.freqItems(texts.columns, support=0.5 / one_in).toDF(*columns)
-    candidates = Lookup.of(
-        survivors.unpivot([], None, "feature", "categories").select(
-            "feature", F.explode("categories").alias("category"), F.lit(True).alias("is_candidate")
-        )
-    )
-    values = melt_categories(rows, columns).where("category IS NOT NULL")
+    values = melt_categories(rows, columns).dropna()
+    size = _TRACKED_CATEGORIES
+    steps = (f"approx_top_k_accumulate(category, {size})", f"approx_top_k_combine(sketch, {size})")
+    leaders = f"explode(approx_top_k_estimate(sketch, {2 * one_in}).item) AS category"
+    candidates = _per_feature(values, {"sketch": steps}).selectExpr("feature", leaders, "true AS is_candidate")
     counts = (
-        candidates.join(values, ["feature", "category"])
+        Lookup.of(candidates)
+        .join(values, ["feature", "category"])
         .groupBy("feature", F.expr("IF(is_candidate, category, NULL) AS category"))
         .agg(F.count("*").alias("n_estimate"))
     )
@@ -120,3 +104,25 @@ def roll_up_prices(summaries: DataFrame, grains: Mapping[str, Sequence[str]]) ->
             median.cast("double").alias("median_price"),
         )
     )
+
+
+def _per_feature(values: DataFrame, aggregates: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """``(feature, n, *aggregates)`` over the non-null values. Each aggregate is SQL to build it and SQL to merge it.
+
+    Merging takes two steps, so that no task receives a sketch from every task of a very large scan.
+    """
+    steps = {"n": ("count(*)", "sum(n)"), **aggregates}
+    return (
+        values.dropna()
+        .withColumn("share", F.expr(f"spark_partition_id() DIV {_MERGE_FAN_IN}"))
+        .groupBy("feature", "share")
+        .agg(*(F.expr(build).alias(name) for name, (build, _) in steps.items()))
+        .groupBy("feature")
+        .agg(*(F.expr(merge).alias(name) for name, (_, merge) in steps.items()))
+    )
+
+
+def _for_every_column(estimates: DataFrame, columns: Sequence[str], counts: list[str]) -> DataFrame:
+    """Give a column without values its row too, with ``counts`` of 0."""
+    names = literal_table(estimates.sparkSession, [(name,) for name in columns], "feature string")
+    return names.join(estimates, "feature", "left").fillna(0, counts).withColumnRenamed("feature", "column_name")

@@ -13,7 +13,7 @@ from pricewright.functions.columns import constant_per
 from pricewright.functions.periods import week_start
 from pricewright.models import PriceModels
 from pricewright.operators.encoding import Encoder
-from pricewright.operators.feeds import EVENT_ORDER, distinct_events
+from pricewright.operators.feeds import EVENT_ORDER, distinct_events, drop_repeats
 from pricewright.operators.reshape import melt_categories, melt_numbers, nan_to_null
 from pricewright.operators.scaling import Scaler
 from pricewright.session import cached
@@ -119,7 +119,7 @@ class UnseenCategories:
         if dictionary.is_small:
             # Known categories go before the removal of repeats, whose state then holds only the rare unknown ones.
             sightings = sightings.join(F.broadcast(known), keys, "left_anti")
-        entries = sightings.dropDuplicates(["event_id", "feature"]).selectExpr(
+        entries = drop_repeats(sightings, ["event_id", "feature"]).selectExpr(
             *keys, "1L AS n_events", "event_time AS first_seen", "event_time AS last_seen"
         )
 

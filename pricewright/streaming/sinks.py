@@ -71,8 +71,10 @@ def merge_batches(
 def _start(
     stream: DataFrame, mode: str, output: VersionedFolder, apply: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
+    last_published = output.last_number()
+
     def apply_once(batch: DataFrame, number: int) -> None:
-        if number > output.last_number():
+        if number > last_published:
             apply(batch, number)
         else:
             # The output has this batch, but Spark's state does not until the batch has been read to its end.

@@ -66,6 +66,15 @@ def test_a_barely_frequent_category_survives_a_flood_of_rare_ones(spark):
     assert tuples(sketches.frequent_categories(frame, ["c"])) == [("c", "early", 300, 60_000)]
 
 
+def test_sketches_of_many_tasks_are_merged_in_two_steps(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_MERGE_FAN_IN", 3)
+    category = "CASE WHEN id % 200 = 0 THEN '' WHEN id % 260 = 1 THEN 'too rare' ELSE string(id) END AS c"
+    frame = spark.range(0, 520_000, numPartitions=12).selectExpr("id", category)
+    assert tuples(sketches.frequent_categories(frame, ["c"])) == [("c", "", pytest.approx(2600, abs=120), 520_000)]
+    assert sketches.approx_distinct(frame, ["c"]).first().n_classes == pytest.approx(515_402, rel=0.03)
+    assert sketches.approx_quartiles(frame, ["id"]).first()["median"] == pytest.approx(260_000, abs=520)
+
+
 def test_price_rollup(spark, data_dir):
     groups = sql(
         data_dir,

@@ -104,6 +104,15 @@ def test_running_linear_fit(spark, odd_dir, output_dir, run_with_stops):
     assert_matches_sql(run_with_stops(make_job, "houses").read(), odd_dir, streams_sql.STREAM_LINEAR_REFIT)
 
 
+def test_a_row_sent_very_often_is_thinned_out_before_the_shuffle(spark, tmp_path, output_dir):
+    odd_warehouse.write_part(tmp_path, "listings", ROWS["listings"][:1] * 50_000)
+    job = CurrentListings(spark, output_dir, AREAS)
+    query = job.start(stream_table(spark, str(tmp_path), "listings"))
+    query.awaitTermination()
+    assert [row.n_events for row in job.read().collect()] == [1]
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_running_job_is_current_after_every_arrival_and_keeps_its_state_on_disk(spark, tmp_path, output_dir):
     job = CurrentListings(spark, output_dir, AREAS + CATEGORIES)
     odd_warehouse.write_part(tmp_path, "listings", [])
