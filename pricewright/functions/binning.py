@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The number of bins in a distribution chart.
 DEFAULT_BINS = 30
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.columns import column
 
+# Scores are reported, and models compared, to this many decimals.
 SCORE_DECIMALS = 2
 
 

@@ -30,12 +30,12 @@ from pricewright.operators.quantiles import cut_points
 from pricewright.operators.reshape import spread_if_small
 from pricewright.operators.split import SEED
 from pricewright.session import cached, in_parallel
-from pricewright.storage.location import Location, staged
+from pricewright.storage.location import Location, checkpointed, staged
 
 VECTOR = "_bins"
 
 # A bootstrap draws pooled rows whole, so large pools are divided until none outweighs this share of the data.
-# Up to 20,000 rows, each row is drawn on its own.
+# Below 40,000 rows, each row is drawn on its own.
 _MAX_POOL_SHARE = 1 / 20_000
 _POOLS_PER_TASK = 50_000
 _TREES_PER_PART = 25
@@ -230,5 +230,7 @@ def _pooled(rows: DataFrame, bins: Bins, target: str) -> Iterator[DataFrame]:
             .sortWithinPartitions(*order)
             .select(feature_vector(bins.columns).alias(VECTOR), "label", F.expr("(size + piece) DIV pieces AS weight"))
         )
-        with cached(pieces):
-            yield pieces
+        # MLlib samples its input, and Spark cannot replay a sample of freshly shuffled rows after losing an executor.
+        fixed = checkpointed(pieces)
+    with cached(fixed):
+        yield fixed

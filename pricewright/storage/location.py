@@ -73,10 +73,12 @@ class Location:
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that ``spark.checkpoint.dir`` names. Only a session on a single machine may leave it unset."""
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not folder and not is_single_machine(spark):
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if not folder:
+        folder = _single_machine_folder() if is_single_machine(spark) else spark.sparkContext.getCheckpointDir()
+    if not folder:
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    return Location(spark, folder or _single_machine_folder())
+    return Location(spark, folder)
 
 
 def scratch(spark: SparkSession, purpose: str) -> Location:
@@ -89,6 +91,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return scratch(rows.sparkSession, "stage").write_table(rows)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but the rows also keep their partitions and their order."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession).path)
+    return rows.checkpoint()
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for the length of a block. The new folder that this makes is then removed."""

@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # The tests of executor loss strike far more often than a cluster would.
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # No result may depend on the session's time zone, so the tests run in an awkward one.
             "spark.sql.session.timeZone": "America/St_Johns",

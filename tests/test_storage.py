@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricewright import VersionedFolder
 from pricewright.plans.amendments import SalesTable
 from pricewright.storage.keyed_table import KeyedTable
-from pricewright.storage.location import materialize, scratch
+from pricewright.storage.location import materialize, scratch, staged
 from tests.support import table, tuples
 
 CHANGES = "change_id long, changed_at timestamp_ntz, is_delete boolean, id long, price long"
@@ -30,6 +30,15 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_a_staged_table_is_removed_after_its_block_and_nothing_else_is(spark):
+    kept = materialize(spark.range(3))
+    before = set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
+    with staged(kept) as copy:
+        assert copy.count() == 3
+    assert set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir()) == before
+    assert kept.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
