@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import constant_per
@@ -17,6 +17,7 @@ from pricewright.operators.reshape import literal_table, melt_numbers, nan_to_nu
 from pricewright.operators.scaling import scale_statistics
 from pricewright.storage.keyed_table import KeyedTable
 from pricewright.storage.location import staged
+from pricewright.storage.versions import VersionedFolder
 
 CHANGE_ORDER = ("changed_at", "change_id")
 
@@ -28,8 +29,8 @@ class SalesTable:
     changes twice does nothing, and an old change that arrives late neither overwrites nor revives a house.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, ["id"], lambda rows: latest_per_key(rows, ["id"], CHANGE_ORDER))
+    def __init__(self, folder: VersionedFolder) -> None:
+        self._table = KeyedTable(folder, ["id"], lambda rows: latest_per_key(rows, ["id"], CHANGE_ORDER))
 
     def create_if_absent(self, houses: DataFrame) -> None:
         """Store the starting state. Its rows have no stamp, which orders them before every change."""

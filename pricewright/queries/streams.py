@@ -21,7 +21,6 @@ from pricewright.queries.warehouse import (
 )
 from pricewright.sources.csv_lines import CsvFeed
 from pricewright.sources.tables import read_table, stream_table
-from pricewright.storage.location import scratch
 from pricewright.streaming.csv_ingest import CsvIngest
 from pricewright.streaming.listings import CurrentListings, EventPricer, FeatureMonitor, UnseenCategories
 from pricewright.streaming.refit import RunningLinearFit
@@ -46,7 +45,7 @@ def stream_score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each listing's current features by upserting its revisions."""
-    job = CurrentListings(spark, scratch(spark, "current-listings").path, LISTING_FEATURES.raw)
+    job = CurrentListings(LISTING_FEATURES.raw, new_folder(spark, "current-listings"))
     job.start(stream_table(spark, data_dir, "listings")).awaitTermination()
     return job.read()
 
@@ -60,20 +59,20 @@ def stream_feature_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the categories of arriving listings that no house has."""
-    job = UnseenCategories(Encoder.fit(houses(spark, data_dir), CATEGORIES), scratch(spark, "unseen-categories").path)
+    job = UnseenCategories(Encoder.fit(houses(spark, data_dir), CATEGORIES), new_folder(spark, "unseen-categories"))
     job.start(stream_table(spark, data_dir, "listings")).awaitTermination()
     return job.read()
 
 
 def stream_weekly_rmsle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each valuer's weekly error current as estimates and closings arrive."""
-    job = WeeklyValuerScores(spark, scratch(spark, "valuer-scores").path)
+    job = WeeklyValuerScores(new_folder(spark, "valuer-scores"))
     job.start(stream_table(spark, data_dir, "estimates"), stream_table(spark, data_dir, "closings")).awaitTermination()
     return job.read()
 
 
 def stream_linear_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep prices per square foot current as sales arrive, and show how they move by year."""
-    job = RunningLinearFit(new_folder(spark, "running-fit"), PRICES_PER_SQFT, TARGET, SOLD_ON)
+    job = RunningLinearFit(PRICES_PER_SQFT, TARGET, SOLD_ON, new_folder(spark, "running-fit"))
     job.start(stream_table(spark, data_dir, "houses")).awaitTermination()
     return job.read()

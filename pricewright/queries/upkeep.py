@@ -11,7 +11,15 @@ from pricewright.operators.feeds import priced_closings
 from pricewright.operators.preparation import priced
 from pricewright.plans.amendments import SalesTable, monthly_scale_statistics
 from pricewright.plans.promotion import ModelRegistry, promote_best
-from pricewright.queries.warehouse import AREAS, SOLD_ON, STANDARD_FEATURES, TARGET, houses, listings_on_offer
+from pricewright.queries.warehouse import (
+    AREAS,
+    SOLD_ON,
+    STANDARD_FEATURES,
+    TARGET,
+    houses,
+    listings_on_offer,
+    new_folder,
+)
 from pricewright.sources.tables import read_table
 from pricewright.storage.location import materialize, scratch
 
@@ -22,7 +30,7 @@ RETRAINING_CUTOFF = date(2025, 6, 1)
 
 def merge_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the houses as a table, merge the corrections, late sales and deletions into it, and return it."""
-    table = SalesTable(spark, scratch(spark, "sales").path)
+    table = SalesTable(new_folder(spark, "sales"))
     table.create_if_absent(houses(spark, data_dir))
     table.merge(read_table(spark, data_dir, "amendments"))
     return table.read()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.operators.lookup import fits_broadcast
@@ -25,13 +25,12 @@ class KeyedTable:
 
     def __init__(
         self,
-        spark: SparkSession,
-        path: str,
+        folder: VersionedFolder,
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         max_changes: int = 16,
     ) -> None:
-        self.folder = VersionedFolder(spark, path)
+        self.folder = folder
         self._keys = list(keys)
         self._combine = combine
         self._max_changes = max_changes

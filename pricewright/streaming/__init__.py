@@ -1,4 +1,6 @@
-"""Structured Streaming jobs. Each returns its running query and keeps its checkpoint inside its output folder.
+"""Structured Streaming jobs. Each is given an output folder, which also holds its checkpoint.
+
+``start`` returns the running query, and resumes where the last one on that folder ended.
 
 The feeds put no bound on lateness and may repeat a row at any time, so no job sets a watermark: it would drop rows.
 """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,9 +49,9 @@ class EventPricer:
 class CurrentListings:
     """Upserts revisions into a table with one row per listing, taken whole from its latest event."""
 
-    def __init__(self, spark: SparkSession, path: str, features: Sequence[str]) -> None:
+    def __init__(self, features: Sequence[str], output: VersionedFolder) -> None:
         self._features = features
-        self._table = KeyedTable(spark, path, ["listing_id"], self._combine)
+        self._table = KeyedTable(output, ["listing_id"], self._combine)
 
     def start(self, listings: DataFrame, every: str | None = None) -> StreamingQuery:
         events = nan_to_null(distinct_events(listings, ["listing_id", "event_time", *self._features]))
@@ -107,9 +107,9 @@ class FeatureMonitor:
 class UnseenCategories:
     """Keeps a report of the categories in arriving events that a fitted encoder does not know."""
 
-    def __init__(self, encoder: Encoder, path: str) -> None:
+    def __init__(self, encoder: Encoder, output: VersionedFolder) -> None:
         self._encoder = encoder
-        self._table = KeyedTable(encoder.dictionary.rows.sparkSession, path, ["feature", "category"], self._combine)
+        self._table = KeyedTable(output, ["feature", "category"], self._combine)
 
     def start(self, listings: DataFrame, every: str | None = None) -> StreamingQuery:
         dictionary = self._encoder.dictionary

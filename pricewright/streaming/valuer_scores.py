@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +14,7 @@ from pricewright.functions.periods import week_start
 from pricewright.operators.feeds import priced_closings, usable_estimates
 from pricewright.operators.valuations import mean_squared_error
 from pricewright.storage.keyed_table import KeyedTable
+from pricewright.storage.versions import VersionedFolder
 from pricewright.streaming.sinks import merge_batches
 
 _KEYS = ("valuer_id", "week_start")
@@ -26,8 +27,8 @@ class WeeklyValuerScores:
     reduces its estimates to one row per listing and valuer, from which the squared errors follow for any price.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, _KEYS, self._combine)
+    def __init__(self, output: VersionedFolder) -> None:
+        self._table = KeyedTable(output, _KEYS, self._combine)
 
     def start(self, estimates: DataFrame, closings: DataFrame, every: str | None = None) -> StreamingQuery:
         pairs = _reduce_within_tasks(usable_estimates(estimates)).join(priced_closings(closings), "listing_id")

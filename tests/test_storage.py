@@ -76,7 +76,10 @@ def test_only_versions_of_the_same_run_are_ever_removed(spark, tmp_path):
 
 
 def test_a_keyed_table_gives_the_same_totals_before_and_after_each_new_base(spark, tmp_path):
-    totals = KeyedTable(spark, str(tmp_path), ["key"], lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), 1)
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    totals = KeyedTable(VersionedFolder(spark, str(tmp_path)), ["key"], add_up, max_changes=1)
     for merges in range(1, 6):
         totals.merge(table(spark, "key int, n long", [(0, 1), (0, 1), (merges, 7)]))
         assert dict(tuples(totals.read())) == {0: 2 * merges} | dict.fromkeys(range(1, merges + 1), 7)
@@ -84,7 +87,7 @@ def test_a_keyed_table_gives_the_same_totals_before_and_after_each_new_base(spar
 
 
 def test_late_and_repeated_changes_neither_overwrite_nor_revive(spark, tmp_path):
-    sales = SalesTable(spark, str(tmp_path))
+    sales = SalesTable(VersionedFolder(spark, str(tmp_path)))
     sales.create_if_absent(table(spark, "id long, price long", [(1, 10), (2, 20), (3, 30), (4, 40)]))
     newer = [change(1, 9, 1, 11), change(2, 9, 2), change(3, 9, 5, 55), change(4, 9, 4, 44)]
     older = [change(5, 2, 1, 12), change(6, 2, 2, 22), change(7, 2, 4), change(8, 2, 6)]
@@ -96,13 +99,13 @@ def test_late_and_repeated_changes_neither_overwrite_nor_revive(spark, tmp_path)
 def test_a_stopped_merge_leaves_a_readable_table_and_a_rerun_completes_it(spark, tmp_path):
     houses = table(spark, "id long, price long", [(1, 10), (2, 20)])
     changes = table(spark, CHANGES, [change(1, 1, 1, 11), change(2, 1, 2)])
-    sales = SalesTable(spark, str(tmp_path))
+    sales = SalesTable(VersionedFolder(spark, str(tmp_path)))
     sales.create_if_absent(houses)
     with pytest.raises(Exception, match="power cut"):
         sales.merge(changes.repartition(2).withColumn("price", F.coalesce("price", F.raise_error("power cut"))))
     assert dict(tuples(sales.read())) == {1: 10, 2: 20}
 
-    rerun = SalesTable(spark, str(tmp_path))
+    rerun = SalesTable(VersionedFolder(spark, str(tmp_path)))
     rerun.create_if_absent(houses)
     rerun.merge(changes)
     assert dict(tuples(rerun.read())) == {1: 11}

@@ -15,15 +15,16 @@ from pricewright.streaming.listings import CurrentListings, EventPricer, Feature
 from pricewright.streaming.refit import RunningLinearFit
 from pricewright.streaming.valuer_scores import WeeklyValuerScores
 from tests import odd_warehouse
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, settings
 
 ROWS = odd_warehouse.tables()
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 @pytest.fixture
-def output_dir(tmp_path):
-    return str(tmp_path / "output")
+def output(spark, tmp_path):
+    """Opens the same output folder anew on each call, as a restarted process would."""
+    return lambda: VersionedFolder(spark, str(tmp_path / "output"))
 
 
 @pytest.fixture
@@ -60,61 +61,69 @@ def run_with_stops(spark, tmp_path, monkeypatch):
     return run
 
 
-def test_csv_ingest(spark, odd_dir, output_dir, run_with_stops):
+def test_csv_ingest(spark, odd_dir, output, run_with_stops):
     feed = CsvFeed.of(read_table(spark, odd_dir, "csv_sources"))
-    job = run_with_stops(lambda: CsvIngest(feed, VersionedFolder(spark, output_dir)), "csv_lines")
+    job = run_with_stops(lambda: CsvIngest(feed, output()), "csv_lines")
     rejected = f"SELECT * EXCLUDE (reason) FROM ({ingest_sql.CSV_BAD_LINES}) WHERE reason = 'surplus_fields'"
     assert_matches_sql(job.status(), odd_dir, streams_sql.STREAM_LOAD_CSV)
     assert_matches_sql(job.rows(), odd_dir, ingest_sql.READ_CSV)
     assert_matches_sql(job.quarantine(), odd_dir, rejected)
 
 
-def test_event_prices(spark, odd_dir, output_dir, run_with_stops):
+def test_event_prices(spark, odd_dir, output, run_with_stops):
     fitted = PriceModels.fit(houses(spark, odd_dir), STANDARD_FEATURES, LINEAR_ONLY)
-    job = run_with_stops(lambda: EventPricer(fitted, VersionedFolder(spark, output_dir)), "listings")
+    job = run_with_stops(lambda: EventPricer(fitted, output()), "listings")
     assert_matches_sql(job.read(), odd_dir, streams_sql.STREAM_SCORE_LISTINGS)
 
 
-def test_current_listings(spark, odd_dir, output_dir, run_with_stops):
-    job = run_with_stops(lambda: CurrentListings(spark, output_dir, AREAS + CATEGORIES), "listings")
+def test_current_listings(odd_dir, output, run_with_stops):
+    job = run_with_stops(lambda: CurrentListings(AREAS + CATEGORIES, output()), "listings")
     assert_matches_sql(job.read(), odd_dir, streams_sql.STREAM_CURRENT_LISTINGS)
 
 
-def test_feature_monitor(spark, odd_dir, output_dir, run_with_stops):
+def test_feature_monitor(spark, odd_dir, output, run_with_stops):
     scaler = Scaler.fit(houses(spark, odd_dir), AREAS)
-    job = run_with_stops(lambda: FeatureMonitor(scaler, VersionedFolder(spark, output_dir)), "listings")
+    job = run_with_stops(lambda: FeatureMonitor(scaler, output()), "listings")
     assert_matches_sql(job.read(), odd_dir, streams_sql.STREAM_FEATURE_MONITOR)
 
 
-def test_unseen_categories(spark, odd_dir, output_dir, run_with_stops):
+def test_unseen_categories(spark, odd_dir, output, run_with_stops):
     encoder = Encoder.fit(houses(spark, odd_dir), CATEGORIES)
-    job = run_with_stops(lambda: UnseenCategories(encoder, output_dir), "listings")
+    job = run_with_stops(lambda: UnseenCategories(encoder, output()), "listings")
     assert_matches_sql(job.read(), odd_dir, streams_sql.STREAM_UNSEEN_CATEGORIES)
 
 
-def test_weekly_valuer_scores(spark, odd_dir, output_dir, run_with_stops):
-    job = run_with_stops(lambda: WeeklyValuerScores(spark, output_dir), "estimates", "closings")
+def test_weekly_valuer_scores(odd_dir, output, run_with_stops):
+    job = run_with_stops(lambda: WeeklyValuerScores(output()), "estimates", "closings")
     assert_matches_sql(job.read(), odd_dir, streams_sql.STREAM_WEEKLY_RMSLE)
 
 
-def test_running_linear_fit(spark, odd_dir, output_dir, run_with_stops):
-    def make_job():
-        return RunningLinearFit(VersionedFolder(spark, output_dir), PRICES_PER_SQFT, "saleprice", "saledate")
+def test_running_linear_fit(odd_dir, output, run_with_stops):
+    job = run_with_stops(lambda: RunningLinearFit(PRICES_PER_SQFT, "saleprice", "saledate", output()), "houses")
+    assert_matches_sql(job.read(), odd_dir, streams_sql.STREAM_LINEAR_REFIT)
 
-    assert_matches_sql(run_with_stops(make_job, "houses").read(), odd_dir, streams_sql.STREAM_LINEAR_REFIT)
+
+def test_many_small_batches_are_folded_into_a_new_base(spark, odd_dir, tmp_path, output):
+    for part in range(19):
+        odd_warehouse.write_part(tmp_path, "listings", ROWS["listings"][part::19], part)
+    job = CurrentListings(AREAS + CATEGORIES, output())
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        job.start(stream_table(spark, str(tmp_path), "listings", batch_bytes=1)).awaitTermination()
+    assert [version.names() for version in output().versions()[-2:]] == [["base"], ["changes"]]
+    assert_matches_sql(job.read(), odd_dir, streams_sql.STREAM_CURRENT_LISTINGS)
 
 
-def test_a_row_sent_very_often_is_thinned_out_before_the_shuffle(spark, tmp_path, output_dir):
+def test_a_row_sent_very_often_is_thinned_out_before_the_shuffle(spark, tmp_path, output):
     odd_warehouse.write_part(tmp_path, "listings", ROWS["listings"][:1] * 50_000)
-    job = CurrentListings(spark, output_dir, AREAS)
+    job = CurrentListings(AREAS, output())
     query = job.start(stream_table(spark, str(tmp_path), "listings"))
     query.awaitTermination()
     assert [row.n_events for row in job.read().collect()] == [1]
     assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
 
 
-def test_a_running_job_is_current_after_every_arrival_and_keeps_its_state_on_disk(spark, tmp_path, output_dir):
-    job = CurrentListings(spark, output_dir, AREAS + CATEGORIES)
+def test_a_running_job_is_current_after_every_arrival_and_keeps_its_state_on_disk(spark, tmp_path, output):
+    job = CurrentListings(AREAS + CATEGORIES, output())
     odd_warehouse.write_part(tmp_path, "listings", [])
     query = job.start(stream_table(spark, str(tmp_path), "listings"), every="100 milliseconds")
     try:
