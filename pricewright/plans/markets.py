@@ -34,7 +34,7 @@ def compare_by_market(
 
     Publishes that ``comparison``, and ``markets``, which gives every market's size and whether it was ``skipped``
     for having no more than ``rows_above`` priced rows. Each market is a distributed job of its own, since one may
-    hold most of the table. The table is laid out by market once, so that each job reads only its share.
+    hold most of the table. The table is laid out by market once, without a shuffle, and each job reads its share.
     """
     spark = rows.sparkSession
     sales = priced(rows, spec.target).where(column(market).isNotNull())
@@ -45,7 +45,7 @@ def compare_by_market(
         report = (version / "markets").write_table(sizes.withColumn("skipped", F.col("n") <= rows_above))
         # A hash names each market's folder, since a name may be empty or unfit for a path.
         accepted = Lookup.of(report.where("NOT skipped").select(market, "n", F.xxhash64(market).alias("market_hash")))
-        members = accepted.join(sales, [market], "inner").drop("n").hint("rebalance", "market_hash")
+        members = accepted.join(sales, [market], "inner").drop("n")
         laid_out = scratch(spark, "markets").write_table(members, partition_by=["market_hash"])
 
         def compare(found: Row) -> list[tuple[object, ...]]:
