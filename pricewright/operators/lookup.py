@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from pricewright.functions.columns import column
 from pricewright.operators.reshape import literal_table
@@ -22,7 +22,7 @@ HOT_KEY_ROWS_SETTING = "spark.pricewright.hotKeyRows"
 
 _DEFAULT_BROADCAST_ROWS = 1_000_000
 _DEFAULT_HOT_KEY_ROWS = 500_000
-_TEXT_BYTES = 64 * 1024 * 1024
+_VARYING_BYTES = 64 * 1024 * 1024
 # Rows held in a plan need no job to be read again, but beyond this many they slow the planner down.
 _LITERAL_ROWS = 50_000
 # Every key beyond this many busier ones holds under 0.01% of the rows, and is joined without a salt.
@@ -38,8 +38,8 @@ def literal_copy(table: DataFrame, finish: Callable[[DataFrame], DataFrame] | No
     limit = min(_LITERAL_ROWS, _broadcast_rows(table.sparkSession))
     bounded = table.limit(limit + 1)
     bounded = finish(bounded) if finish else bounded
-    fits = _text_bytes(bounded) <= _TEXT_BYTES // (limit + 1)
-    guarded = {name: F.when(fits, column(name)) for name in _text_columns(bounded)}
+    fits = _varying_bytes(bounded) <= _VARYING_BYTES // (limit + 1)
+    guarded = {name: F.when(fits, column(name)) for name in _widths(bounded)}
     fetched = bounded.withColumns({"_fits": fits} | guarded).toArrow()
     if fetched.num_rows > limit or not fetched["_fits"].to_numpy().all():
         return None
@@ -47,9 +47,9 @@ def literal_copy(table: DataFrame, finish: Callable[[DataFrame], DataFrame] | No
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table that is cheap to read. Its columns other than text must have a bounded width."""
-    n_rows, n_bytes = table.agg(F.count("*"), F.sum(_text_bytes(table))).first()
-    return n_rows <= _broadcast_rows(table.sparkSession) and (n_bytes or 0) <= _TEXT_BYTES
+    """Measure a table that is cheap to read. Only texts, bytes and arrays of numbers may vary in width."""
+    n_rows, n_bytes = table.agg(F.count("*"), F.sum(_varying_bytes(table))).first()
+    return n_rows <= _broadcast_rows(table.sparkSession) and (n_bytes or 0) <= _VARYING_BYTES
 
 
 @dataclass(frozen=True)
@@ -118,12 +118,18 @@ def _broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
 
 
-def _text_columns(table: DataFrame) -> list[str]:
-    return [field.name for field in table.schema if isinstance(field.dataType, StringType)]
+def _widths(table: DataFrame) -> dict[str, Column]:
+    """The bytes that a row holds in each column of varying width."""
+    measures = {StringType: F.octet_length, BinaryType: F.octet_length, ArrayType: lambda items: F.array_size(items) * 8}
+    return {
+        field.name: F.coalesce(measures[type(field.dataType)](column(field.name)), F.lit(0))
+        for field in table.schema
+        if type(field.dataType) in measures
+    }
 
 
-def _text_bytes(table: DataFrame) -> Column:
-    return F.octet_length(F.concat_ws("", F.lit(""), *map(column, _text_columns(table))))
+def _varying_bytes(table: DataFrame) -> Column:
+    return sum(_widths(table).values(), F.lit(0).cast("long"))
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
