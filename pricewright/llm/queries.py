@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 
 from pricewright.llm.corpus import DOCUMENT_KEY, ascii_lower, fold_of, keyed_texts
 from pricewright.llm.exact_dedup import exact_duplicates
+from pricewright.llm.language_model import fit_language_model, score_texts
 from pricewright.llm.licenses import scan_licenses
 from pricewright.llm.line_dedup import dedup_lines
 from pricewright.llm.near_dedup import near_duplicates
 from pricewright.llm.packing import pack
+from pricewright.llm.sentence_piece import encode_pieces
+from pricewright.llm.site_templates import extract_main_text
 from pricewright.llm.token_pieces import token_pieces
+from pricewright.llm.top_k import quantised, top_inner_products
 from pricewright.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from pricewright.operators.lookup import salted_join
 
@@ -28,8 +32,10 @@ SEQUENCE_TOKENS = 1024
 END_ID = 2
 TOXIC_FROM = 0.5
 BYTE_PAIR_TOKENIZER = "byte_bpe_50k.json"
+SENTENCE_PIECE_MODEL = "piece_bpe_32k.model"
 
 _TOXICITY_TEST_FOLD = 0
+_LANGUAGE_MODEL_TEST_FOLD = 1
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,6 +61,12 @@ def checksummed_pieces(docs: DataFrame) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text, and its number of characters."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence that each document states, if any, and how closely its wording matches."""
     return scan_licenses(read_corpus_table(spark, data_dir, "documents"))
@@ -67,6 +79,23 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document under a model of four fifths of them, and under word frequencies alone."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = fold_of(F.col("doc_id")) == _LANGUAGE_MODEL_TEST_FOLD
+    model = fit_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the latest one with the same text but for the case of A to Z, and that text's SHA-256."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -81,6 +110,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(pieces.drop("ids"), capacity=SEQUENCE_TOKENS)
 
 
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, their number, and the text that they decode to."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    encoded = encode_pieces(docs, tokenizer_file(SENTENCE_PIECE_MODEL), with_decoded=True)
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), "decoded")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and verdict, and whether its label was held out of training."""
     scored = score_toxicity(read_corpus_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
@@ -92,6 +128,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is a multiple of 50, the five others with the greatest quantised inner product."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantised(F.col("embedding"), 256).alias("vector"))
+    return top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of three or more lines that occurred earlier in the corpus."""
     return dedup_lines(read_corpus_table(spark, data_dir, "documents"), window=3)
