@@ -1,6 +1,7 @@
 """Helpers for building inputs and comparing results."""
 
 import math
+import threading
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -44,6 +45,30 @@ def settings(spark, chosen):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def losing_the_executor(spark, every_seconds, times=40):
+    """Have Spark forget what its one local executor holds, which forces the same retries as losing it."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    blocks = environment.blockManager()
+    finished = threading.Event()
+
+    def keep_losing():
+        for _ in range(times):
+            if finished.wait(every_seconds):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for rdd_id in list(spark._jsc.getPersistentRDDs()):
+                blocks.removeRdd(rdd_id)
+
+    saboteur = threading.Thread(target=keep_losing)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()
+
+
 def sql(data_dir, statement):
     """A DuckDB relation over the tables that a warehouse folder holds."""
     connection = duckdb.connect()

@@ -1,39 +1,12 @@
 """Jobs give the same results when the shuffle output and cached blocks that an executor holds keep vanishing."""
 
-import threading
-from contextlib import contextmanager
-
 import pytest
 
 from pricewright import Holdout
 from pricewright.models import LeastSquares, RandomForest
 from pricewright.queries import features, ingest, valuers
 from pricewright.queries.warehouse import STANDARD_FEATURES, houses
-from tests.support import assert_same_rows, tuples
-
-
-@contextmanager
-def losing_the_executor(spark, every_seconds, times=40):
-    """Have Spark forget what its one local executor holds, which forces the same retries as losing it."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    blocks = environment.blockManager()
-    finished = threading.Event()
-
-    def keep_losing():
-        for _ in range(times):
-            if finished.wait(every_seconds):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for rdd_id in list(spark._jsc.getPersistentRDDs()):
-                blocks.removeRdd(rdd_id)
-
-    saboteur = threading.Thread(target=keep_losing)
-    saboteur.start()
-    try:
-        yield
-    finally:
-        finished.set()
-        saboteur.join()
+from tests.support import assert_same_rows, losing_the_executor, tuples
 
 
 def held_out_prices(spark, data_dir):
