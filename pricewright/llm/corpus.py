@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.errors import DataError
 from pricewright.operators.lookup import Lookup
 from pricewright.storage.location import materialize
 
+T = TypeVar("T")
+
 # Ids may be null or repeated, so a document is told apart by its id together with a hash of its text.
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 
@@ -77,3 +80,15 @@ def shard_count(rows: DataFrame, n_rows: int, most_rows: int, fewest_rows: int)
     """Enough shards for about ``most_rows`` each, and one per shuffle partition while each still has ``fewest_rows``."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(1, -(-n_rows // most_rows), min(partitions, n_rows // fewest_rows))
+
+
+def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """A function for tasks that builds a value once in each Python worker, which keeps a broadcast between tasks."""
+    slot = spark.sparkContext.broadcast([])
+
+    def value() -> T:
+        if not slot.value:
+            slot.value.append(build())
+        return slot.value[0]
+
+    return value

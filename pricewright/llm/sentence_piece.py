@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import ahocorasick
@@ -23,7 +24,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from pricewright.llm.batches import WordwiseEncoder, bounds_of, slices
-from pricewright.llm.corpus import by_position, texts
+from pricewright.llm.corpus import by_position, per_worker, texts
 from pricewright.operators.reshape import spread_if_small
 
 _SPACE_MARK = "▁"
@@ -142,14 +143,12 @@ def encode_pieces(
     whole. Of equally good paths, the one with the longer last piece wins. Rows are encoded on their own, whether or not
     their ids are null or repeated. Other columns are ignored, and an empty table gives no rows.
     """
-    model_file = Path(model_path).read_bytes()
+    model = per_worker(docs.sparkSession, partial(PieceModel, Path(model_path).read_bytes()))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = None
         for batch in slices(batches, "text", 4 * 1024 * 1024):
-            model = model or PieceModel(model_file)
-            encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": model.encode(batch["text"])})
-            yield encoded.append_column("decoded", model.decode(encoded["ids"])) if with_decoded else encoded
+            encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": model().encode(batch["text"])})
+            yield encoded.append_column("decoded", model().decode(encoded["ids"])) if with_decoded else encoded
 
     schema = "doc_id long, ids array<int>" + ", decoded string" * with_decoded
     return spread_if_small(texts(docs, id_col, text_col)).mapInArrow(encode, schema)
@@ -161,14 +160,13 @@ def decode_pieces(rows: DataFrame, model_path: str, *, id_col: str = "doc_id", i
     Null or no ids give an empty text. Control ids give nothing, an id that is null or outside the vocabulary reads as
     the unknown piece, and bytes that are not UTF-8 become replacement characters.
     """
-    model_file = Path(model_path).read_bytes()
+    model = per_worker(rows.sparkSession, partial(PieceModel, Path(model_path).read_bytes()))
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(model_file)
         for batch in batches:
             for start in range(0, batch.num_rows, _DECODED_ROWS_AT_ONCE):
                 part = batch.slice(start, _DECODED_ROWS_AT_ONCE)
-                yield pa.record_batch({"doc_id": part["doc_id"], "text": model.decode(part["ids"])})
+                yield pa.record_batch({"doc_id": part["doc_id"], "text": model().decode(part["ids"])})
 
     renamed, (doc_id, ids) = by_position(rows, id_col, ids_col)
     selected = renamed.select(doc_id.cast("long").alias("doc_id"), ids.cast("array<int>").alias("ids"))
