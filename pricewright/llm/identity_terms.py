@@ -23,11 +23,14 @@ _SENTENCE_END = re.compile(r"[.!?\n]")
 
 
 class IdentitySwapper:
-    """Replaces each identity term, a single word, by another from its own line of terms."""
+    """Replaces each identity term, a single word, by another from its own line of terms, or by nothing.
+
+    Without that last choice, a classifier could treat all groups alike by flagging every one of them.
+    """
 
     def __init__(self, term_lines: Sequence[Sequence[str]]) -> None:
         lines = [[term.lower() for term in line] for line in term_lines if len(line) > 1]
-        self._others = {term: [other for other in line if other != term] for line in lines for term in line}
+        self._others = {term: [other for other in (*line, "") if other != term] for line in lines for term in line}
         self.terms = list(self._others)
         self._term = re.compile(rf"\b(?:{'|'.join(map(re.escape, self.terms)) or '(?!)'})\b")
 

@@ -2,10 +2,9 @@
 
 Labelled data names some groups of people mostly in abuse, so a plain classifier learns to flag their very mention.
 Here the labelled sentences that name a group are paired with the same sentences about another group, and training pays
-for the squared difference between the two scores.
+for the squared difference between the two logits.
 
-The model is a noisy OR. Each feature that a text has adds a weight of at least 0 to its evidence ``e``, and the text is
-toxic with probability ``1 - exp(-e)``. So one insult is enough, and no amount of harmless text can dilute it.
+The model is a logistic regression without negative weights, so no amount of harmless text can dilute an insult.
 """
 
 from __future__ import annotations
@@ -29,32 +28,32 @@ from pricewright.storage.location import Location, staged
 
 _LOG = logging.getLogger(__name__)
 
-# The G statistic that chance exceeds about once in a million features.
-_LEAST_ASSOCIATION = 24.0
-_LEAST_EVIDENCE = 1e-6
-_STEPS = 400
+# The G statistic that chance exceeds for about one feature in 30,000.
+_LEAST_ASSOCIATION = 16.0
+_NEVER_TOXIC = -14.0
+_STEPS = 500
 _EXAMPLES = "toxic boolean, features array<smallint>, mentions array<smallint>, swapped array<smallint>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The keys of the features that count, their weights, and the evidence that any text starts with."""
+    """The keys of the features that count, their weights, and the logit of a text that has none of them."""
 
     keys: np.ndarray
     weights: np.ndarray
     base: float
 
     def score(self, text: Column) -> Column:
-        """The probability that a text is toxic. A null or empty one has only the base evidence."""
+        """The probability that a text is toxic. A null or empty one has the base logit."""
         keys, weights, base = self.keys, self.weights, self.base
 
-        def evidence(part: pa.Array) -> np.ndarray:
+        def logits(part: pa.Array) -> np.ndarray:
             text, feature = Words(part).features_among(keys)
             return base + np.bincount(text, weights[feature], len(part))
 
         @F.arrow_udf("double")
         def toxicity(batch: pa.Array) -> pa.Array:
-            return pa.array(-np.expm1(-np.concatenate([evidence(batch[part]) for part in text_ranges(batch)])))
+            return pa.array(_sigmoid(np.concatenate([logits(batch[part]) for part in text_ranges(batch)])))
 
         return toxicity(or_empty(text))
 
@@ -73,7 +72,7 @@ def fit_toxicity(
     *,
     counterfactual_weight: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
-    sparsity: float = 0.5,
+    sparsity: float = 2.0,
     max_rows: int = 50_000,
     max_features: int = 2_048,
     id_col: str = "doc_id",
@@ -84,8 +83,9 @@ def fit_toxicity(
 
     At most ``max_rows`` labelled documents are used, chosen by a hash of their ids, and each is read whole. Spark counts
     all their features and keeps the ``max_features`` that most clearly point to toxicity. The weights are then fitted
-    on one machine, to a matrix that these two parameters bound. ``sparsity`` is the cost of a unit of weight, and
-    ``counterfactual_weight`` that of a squared unit of evidence between a text's sentences and their counterfactual.
+    on one machine, to a matrix that these two parameters bound. ``counterfactual_weight`` is the cost of a squared unit
+    of logit between a text's sentences and their counterfactual. ``sparsity`` is that of a unit of weight on a barely
+    significant feature; one with more evidence behind it is cheaper in proportion.
 
     Labels without an id, a value or a document are ignored. Of conflicting labels the toxic one holds, and rows with
     the same id all take its label. Without any toxic example, the model flags nothing and a warning is logged.
@@ -103,12 +103,12 @@ def fit_toxicity(
     chosen = chosen.join(rows.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id")).limit(max_rows)
     with staged(chosen) as sample:
         examples = Lookup.measured(sample).join(spread_if_small(rows), ["doc_id"], "inner").select("text", "toxic")
-        keys = _telling_features(examples, max_features)
+        keys, associations = _telling_features(examples, max_features)
         patterns = _patterns(examples, keys, IdentitySwapper(identity_terms)).limit(max_rows).toArrow()
     if not any(patterns["toxic"].to_pylist()):
         _LOG.warning("no labelled document is toxic, so the classifier will flag nothing")
-        return ToxicityModel(keys[:0], np.zeros(0), _LEAST_EVIDENCE)
-    weights, base = _fit_weights(patterns, len(keys), sparsity, counterfactual_weight)
+        return ToxicityModel(keys[:0], np.zeros(0), _NEVER_TOXIC)
+    weights, base = _fit_weights(patterns, sparsity * _LEAST_ASSOCIATION / associations, counterfactual_weight)
     return ToxicityModel(keys[weights > 0], weights[weights > 0], base)
 
 
@@ -129,10 +129,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, *, threshold: float = 0.5,
     return rows.where(model.score(text) < threshold).toDF(*docs.columns)
 
 
-def _telling_features(examples: DataFrame, max_features: int) -> np.ndarray:
-    """The keys that are significantly more common in toxic texts, by the G-test, the strongest first."""
-    sizes = dict(examples.groupBy("toxic").count().collect())
-    n_toxic, n_clean = sizes.get(True, 0), sizes.get(False, 0)
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))
+
+
+def _telling_features(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that are significantly more common in toxic texts, and their G statistics, the strongest first."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1024 * 1024):
@@ -145,17 +147,18 @@ def _telling_features(examples: DataFrame, max_features: int) -> np.ndarray:
         return sum(F.when(part > 0, part * F.log(part / (a + b))).otherwise(0.0) for part in (a, b))
 
     toxic, clean = F.col("toxic"), F.col("clean")
-    apart = log_likelihood(toxic, clean) + log_likelihood(n_toxic - toxic, n_clean - clean)
-    association = 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_clean)))
-    strongest = (
-        examples.mapInArrow(count, "key long, toxic long, clean long")
-        .groupBy("key")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((toxic * n_clean > clean * n_toxic) & (association >= _LEAST_ASSOCIATION))
-        .orderBy(association.desc(), "key")
-        .take(max_features)
-    )
-    return np.array([row.key for row in strongest], np.int64)
+    totals = [F.coalesce(F.sum(name), F.lit(0)).cast("double").alias(name) for name in ("toxic", "clean")]
+    with staged(examples.mapInArrow(count, "key long, toxic long, clean long").groupBy("key").agg(*totals)) as counts:
+        n_toxic, n_clean = counts.agg(*totals).first()
+        apart = log_likelihood(toxic, clean) + log_likelihood(n_toxic - toxic, n_clean - clean)
+        association = 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_clean)))
+        strongest = (
+            counts.where((toxic * n_clean > clean * n_toxic) & (association >= _LEAST_ASSOCIATION))
+            .select("key", association.alias("association"))
+            .orderBy(F.desc("association"), "key")
+            .take(max_features)
+        )
+    return np.array([row.key for row in strongest], np.int64), np.array([row.association for row in strongest])
 
 
 def _patterns(examples: DataFrame, keys: np.ndarray, swapper: IdentitySwapper) -> DataFrame:
@@ -179,8 +182,8 @@ def _patterns(examples: DataFrame, keys: np.ndarray, swapper: IdentitySwapper) -
     return described.groupBy(*described.columns).count().orderBy(F.xxhash64(*described.columns))
 
 
-class _FeatureSets:
-    """A sparse matrix of zeros and ones, from a column that lists the features of each row."""
+class _FeatureCounts:
+    """A sparse matrix of counts, from a column that lists the features of each row."""
 
     def __init__(self, lists: pa.ChunkedArray, n_features: int) -> None:
         whole = lists.combine_chunks()
@@ -194,28 +197,24 @@ class _FeatureSets:
         return np.bincount(self._feature, per_row[self._row], self._shape[1])
 
 
-def _fit_weights(
-    patterns: pa.Table, n_features: int, sparsity: float, counterfactual_weight: float
-) -> tuple[np.ndarray, float]:
-    """Minimise the negative log-likelihood and both penalties, which is a convex problem.
-
-    Adam steps on the logarithms of the weights, which keeps them positive and suits sizes from 1e-6 to 10.
-    """
-    features, mentions, swapped = (_FeatureSets(patterns[name], n_features) for name in ("features", "mentions", "swapped"))
+def _fit_weights(patterns: pa.Table, costs: np.ndarray, counterfactual_weight: float) -> tuple[np.ndarray, float]:
+    """The weights and the base that minimise the log loss and both penalties, by projected Adam. This is convex."""
+    features, mentions, swapped = (
+        _FeatureCounts(patterns[name], len(costs)) for name in ("features", "mentions", "swapped")
+    )
     is_toxic, count = patterns["toxic"].to_numpy(), patterns["count"].to_numpy()
 
     def gradient(weights: np.ndarray, base: float) -> np.ndarray:
-        evidence = np.minimum(base + features.times(weights), 50)
-        slope = count * np.where(is_toxic, -1 / np.expm1(evidence), 1.0)
+        error = count * (_sigmoid(base + features.times(weights)) - is_toxic)
         gap = 2 * counterfactual_weight * count * (mentions.times(weights) - swapped.times(weights))
         unfairness = mentions.transposed_times(gap) - swapped.transposed_times(gap)
-        return np.append(features.transposed_times(slope) + unfairness + sparsity, slope.sum())
+        return np.append(features.transposed_times(error) + unfairness + costs, error.sum())
 
-    values = np.full(n_features + 1, 0.01)
-    mean, square = np.zeros_like(values), np.zeros_like(values)
+    values, mean, square = np.zeros((3, len(costs) + 1))
     for step in range(1, _STEPS + 1):
-        slope = values * gradient(values[:-1], values[-1])
+        slope = gradient(values[:-1], values[-1])
         mean, square = 0.8 * mean + 0.2 * slope, 0.9 * square + 0.1 * slope**2
         direction = mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.9**step)) + 1e-12)
-        values = np.maximum(values * np.exp(-0.3 * (1 - step / _STEPS) * direction), _LEAST_EVIDENCE)
-    return np.where(values[:-1] > 100 * _LEAST_EVIDENCE, values[:-1], 0.0), float(values[-1])
+        values -= 0.1 * (1 - step / _STEPS) * direction
+        values[:-1] = np.maximum(values[:-1], 0)
+    return values[:-1], float(values[-1])

@@ -1,7 +1,7 @@
-"""The features by which texts are classified: which words they hold, and which runs of bytes those words hold.
+"""The features by which texts are classified: their words, and how those words begin and end.
 
-Runs inside words carry over to inflections and spellings that training never saw. A feature is a 64-bit key. A run is
-its own bytes, so it is positive, and a word is a hash with the sign bit set.
+Stems and endings carry over to inflections and compounds that training never saw. A text has a feature once for each
+different word that bears it. A feature is a 64-bit key: the hash of a word, or the bytes of an affix beside its kind.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ import xxhash
 
 from pricewright.llm.batches import bounds_of, bytes_of, owners, split_words
 
-_RUN_BYTES = (4, 6)
-_SIGN_BIT = np.uint64(1 << 63)
+_PREFIX_BYTES = (3, 4, 5, 6, 7)
+_SUFFIX_BYTES = (5, 7)
+_IS_WORD, _IS_SUFFIX = np.uint64(1 << 63), np.uint64(1 << 62)
 
 
 class Words:
@@ -35,29 +36,32 @@ class Words:
         return np.unique(self._text[np.isin(self._token, self._token_of_word[is_wanted])])
 
     def all_features(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct keys, and ``(text, number of a key)`` once for each feature that a text has."""
+        """The distinct keys, and ``(text, number of a key)`` for each time that a text has a feature."""
         word, key = self._keys()
         numbered = pa.array(key).dictionary_encode()
         return numbered.dictionary.to_numpy(), *self._per_text(word, numbered.indices.to_numpy())
 
     def features_among(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``(text, place in keys)`` once for each of these features that a text has, in ascending order."""
+        """``(text, place in keys)`` for each time that a text has one of these features, in order of the texts."""
         word, key = self._keys()
         place = pc.index_in(key, value_set=pa.array(keys, pa.int64())).fill_null(-1).to_numpy()
         return self._per_text(word[place >= 0], place[place >= 0])
 
     def _keys(self) -> tuple[np.ndarray, np.ndarray]:
-        """``(word, key)`` for every feature of every word. Spaces around a word let runs mark its start and end."""
+        """``(word, key)`` for every feature of every word."""
         encoded = self._words.cast(pa.binary()).to_numpy(zero_copy_only=False)
         words = [np.arange(len(encoded))]
-        keys = [np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded)) | _SIGN_BIT]
-        data, bounds = bytes_of(pc.binary_join_element_wise("", self._words, "", " "))
-        word = owners(bounds)
-        room = bounds[1:][word] - np.arange(len(data))
+        keys = [np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded)) | _IS_WORD]
+        data, bounds = bytes_of(self._words)
         eight_bytes_from = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
-        for n_bytes in _RUN_BYTES:
-            words.append(word[room >= n_bytes])
-            keys.append(eight_bytes_from[room >= n_bytes] & np.uint64(256**n_bytes - 1))
+        for n_bytes in sorted({*_PREFIX_BYTES, *_SUFFIX_BYTES}):
+            word, mask = np.flatnonzero(np.diff(bounds) >= n_bytes), np.uint64(256**n_bytes - 1)
+            if n_bytes in _PREFIX_BYTES:
+                words.append(word)
+                keys.append(eight_bytes_from[bounds[word]] & mask)
+            if n_bytes in _SUFFIX_BYTES:
+                words.append(word)
+                keys.append(eight_bytes_from[bounds[word + 1] - n_bytes] & mask | _IS_SUFFIX)
         return np.concatenate(words), np.concatenate(keys).view(np.int64)
 
     def _per_text(self, word: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,11 +69,6 @@ class Words:
         counts = np.bincount(token, minlength=self._n_tokens)
         of_token = pa.LargeListArray.from_arrays(bounds_of(counts), feature[np.argsort(token, kind="stable")])
         matters = counts[self._token] > 0
-        text, token = _distinct_pairs(self._text[matters], self._token[matters])
-        return _distinct_pairs(np.repeat(text, counts[token]), of_token.take(token).flatten().to_numpy())
-
-
-def _distinct_pairs(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(high << 32 | low)
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+        pairs = np.sort(self._text[matters] << 32 | self._token[matters])
+        text, token = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], 1 << 32)
+        return np.repeat(text, counts[token]), of_token.take(token).flatten().to_numpy()
