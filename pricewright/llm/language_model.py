@@ -136,12 +136,14 @@ def score_texts(docs: DataFrame, model: LanguageModel, *, id_col: str = "doc_id"
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + PSEUDO_COUNT)).alias("rare_weight"))
     )
-    weight = F.col("listed_weight") + F.coalesce("rare_weight", F.lit(0.0))
+    n_known = F.col("n_listed") + F.coalesce("n_rare", F.lit(0))
+    unknown_weight = (F.col("n_tokens") - n_known) * math.log10(PSEUDO_COUNT)
+    weight = F.col("listed_weight") + F.coalesce("rare_weight", F.lit(0.0)) + unknown_weight
     total_weight = model.n_tokens + PSEUDO_COUNT * (model.n_distinct + 1)
     return parts.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_listed") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        n_known.alias("n_known"),
         (weight - F.col("n_tokens") * math.log10(total_weight)).alias("base_score"),
         (weight + F.col("fit")).alias("score"),
         F.pow(10, -(weight + F.col("fit")) / F.col("n_tokens")).alias("perplexity"),
