@@ -19,6 +19,7 @@ from pricewright.operators.lookup import Lookup, literal_copy
 from pricewright.operators.profile import UNKNOWN_CATEGORY, modes, value_counts
 from pricewright.operators.ranking import with_sorted_position
 from pricewright.operators.reshape import literal_table
+from pricewright.session import with_shuffles_done
 from pricewright.spec import encoded_name
 from pricewright.storage.location import Location
 
@@ -54,8 +55,13 @@ class Encoder:
         """Fit on all rows, or separately for each of the few values of ``by``, such as folds or years."""
         if not columns:
             return cls(Lookup(literal_table(rows.sparkSession, [], _DICTIONARY_COLUMNS), True), {}, by)
+        return cls.of_counts(value_counts(rows, columns, [by] if by else []), columns, by)
+
+    @classmethod
+    def of_counts(cls, counts: DataFrame, columns: Sequence[str], by: str | None = None) -> Encoder:
+        """Fit on a table like that of ``value_counts``."""
         keys = [by, "feature"] if by else ["feature"]
-        dictionary = _number_categories(value_counts(rows, columns, keys[:-1]), keys)
+        dictionary = _number_categories(counts, keys)
         mode = F.min_by(F.struct("category", "code"), F.struct(-F.col("n"), "code"))
         entries = dictionary.rows.coalesce(1) if dictionary.rows.isLocal() else dictionary.rows
         classes: dict[str, dict[object, Classes]] = {name: {} for name in columns}
@@ -129,6 +135,7 @@ class Encoder:
 def _number_categories(counts: DataFrame, keys: Sequence[str]) -> Lookup:
     """Number the categories in one task if they prove few, and by a sort over many tasks otherwise."""
     code = F.row_number().over(Window.partitionBy(*keys).orderBy("category")).cast("long") - 1
+    counts = with_shuffles_done(counts)
     few = literal_copy(counts, finish=lambda rows: rows.withColumn("code", code))
     if few is not None:
         return Lookup(few, is_small=True)

@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from pricewright.functions.columns import column
 from pricewright.operators.reshape import literal_table
+from pricewright.session import with_shuffles_done
 from pricewright.storage.location import materialize
 
 BROADCAST_ROWS_SETTING = "spark.pricewright.broadcastRows"
@@ -62,6 +63,7 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame) -> Lookup:
         """Compute the table now, so that later joins neither repeat its plan nor guess its size."""
+        table = with_shuffles_done(table)
         copy = literal_copy(table)
         return cls.measured(materialize(table)) if copy is None else cls(copy, True)
 
@@ -120,7 +122,7 @@ def _broadcast_rows(spark: SparkSession) -> int:
 
 def _widths(table: DataFrame) -> dict[str, Column]:
     """The bytes that a row holds in each column of varying width."""
-    measures = {StringType: F.octet_length, BinaryType: F.octet_length, ArrayType: lambda items: F.array_size(items) * 8}
+    measures = {StringType: F.octet_length, BinaryType: F.octet_length, ArrayType: lambda each: F.array_size(each) * 8}
     return {
         field.name: F.coalesce(measures[type(field.dataType)](column(field.name)), F.lit(0))
         for field in table.schema

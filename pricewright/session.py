@@ -41,6 +41,14 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once
         return list(pool.map(lambda action: action(), inheriting))
 
 
+def with_shuffles_done(rows: DataFrame) -> DataFrame:
+    """Run the shuffles of a plan now. Each action on the result repeats only the last stage, and nothing is cached."""
+    if rows.isLocal():
+        return rows
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached for the length of a block. Their lineage is kept, so a lost executor costs only time."""

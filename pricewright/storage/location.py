@@ -65,6 +65,14 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each file directly in this folder, by name, without those that Spark takes for hidden."""
+        file_system, path = self.hadoop_handles()
+        if not file_system.exists(path):
+            raise FileNotFoundError(self.path)
+        sizes = {each.getPath().getName(): each.getLen() for each in file_system.listStatus(path) if each.isFile()}
+        return {name: sizes[name] for name in sorted(sizes) if not name.startswith(("_", "."))}
+
     def hadoop_handles(self) -> tuple[Any, Any]:
         """Hadoop's ``FileSystem`` and ``Path`` objects for this location."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -91,23 +99,40 @@ def materialize(rows: DataFrame) -> DataFrame:
     return scratch(rows.sparkSession, "stage").write_table(rows)
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but the rows also keep their partitions and their order."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession).path)
-    return rows.checkpoint()
+@contextmanager
+def temporary(spark: SparkSession, purpose: str) -> Iterator[Location]:
+    """Like ``scratch``, for the length of a block. The new folder is then removed."""
+    own_folder = scratch(spark, purpose)
+    try:
+        yield own_folder
+    finally:
+        _remove(own_folder)
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, for the length of a block. The new folder that this makes is then removed."""
-    own_folder = scratch(rows.sparkSession, "stage")
+    """Like ``materialize``, for the length of a block."""
+    with temporary(rows.sparkSession, "stage") as folder:
+        yield folder.write_table(rows)
+
+
+@contextmanager
+def checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``staged``, but the rows also keep their partitions and their order."""
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark).path)
+    saved = rows.checkpoint()
+    own_folder = Location(spark, saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
     try:
-        yield own_folder.write_table(rows)
+        yield saved
     finally:
-        file_system, path = own_folder.hadoop_handles()
-        file_system.delete(path, True)
+        _remove(own_folder)
+
+
+def _remove(own_folder: Location) -> None:
+    file_system, path = own_folder.hadoop_handles()
+    file_system.delete(path, True)
 
 
 @cache

@@ -8,8 +8,9 @@ them, including those that it no longer produces.
 from __future__ import annotations
 
 import logging
+import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ from pricewright.storage.location import Location
 
 _log = logging.getLogger(__name__)
 
+_FOLD_EVERY = 8
+_FOLDED = "folded"
+
 
 class VersionedFolder:
     """A folder of numbered versions, with one writer at a time and any number of readers."""
@@ -39,7 +43,7 @@ class VersionedFolder:
     def last_number(self) -> int:
         """The number of the newest version, or -1 if there is none."""
         names = self._markers.names()
-        return int(names[-1].partition("-")[0]) if names else -1
+        return _number_of(names[-1]) if names else -1
 
     def current(self) -> Location:
         """The newest version."""
@@ -50,8 +54,31 @@ class VersionedFolder:
         return (self.current() / table).read_table(schema)
 
     def read_appended(self, table: str) -> DataFrame:
-        """A table to which every version has added its own rows."""
-        return self.root.spark.read.parquet(*((version / table).path for version in self._require_versions()))
+        """A table to which every version has added its own rows, by ``append``."""
+        self._require_versions()
+        return self._read_parts(self._appended_parts().values(), table)
+
+    @contextmanager
+    def append(self, number: int, tables: Sequence[str]) -> Iterator[Location]:
+        """Like ``publish``, for a version that adds its rows to ``tables``.
+
+        Every 8th version also folds the last 8 into one folder, every 64th the last 64, and so on. So a read opens
+        at most 7 folders, and a row is rewritten once, for each power of 8 in the number of versions.
+        """
+        earlier = self._appended_parts()
+        span = 1
+        while (number + 1) % (span * _FOLD_EVERY) == 0:
+            span *= _FOLD_EVERY
+        with self.publish(number) as version:
+            yield version
+            if span > 1:
+                parts = [version, *(part for name, part in earlier.items() if _number_of(name) > number - span)]
+                for table in tables:
+                    (version / _FOLDED / table).write_table(self._read_parts(parts, table))
+                (version / _FOLDED / "span.json").write_json(span)
+        if span > 1:
+            # What was folded just now stays until the next fold, for readers that have already opened it.
+            self._remove_own([name for name in self._published_here[:-1] if name not in earlier])
 
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[Location]:
@@ -68,14 +95,35 @@ class VersionedFolder:
 
         This stops a long-running stream from piling up snapshots. Versions of earlier runs are never removed.
         """
-        while len(self._published_here) > max(keep, 1):
-            name = self._published_here.pop(0)
+        self._remove_own(self._published_here[: -max(keep, 1)])
+
+    def _remove_own(self, names: Sequence[str]) -> None:
+        for name in names:
+            self._published_here.remove(name)
             for own in (self._markers / name, self.root / name):
                 file_system, path = own.hadoop_handles()
                 file_system.delete(path, True)
 
+    def _appended_parts(self) -> dict[str, Location]:
+        """The folders that between them hold every appended row once, by the names of their versions."""
+        parts, covered_above = {}, math.inf
+        for name in reversed(self._markers.names()):
+            if _number_of(name) <= covered_above:
+                span = self.root / name / _FOLDED / "span.json"
+                is_folded = span.exists()
+                parts[name] = self.root / name / _FOLDED if is_folded else self.root / name
+                covered_above = _number_of(name) - (span.read_json() if is_folded else 1)
+        return parts
+
+    def _read_parts(self, parts: Iterable[Location], table: str) -> DataFrame:
+        return self.root.spark.read.parquet(*((part / table).path for part in parts))
+
     def _require_versions(self) -> list[Location]:
         versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"nothing has been published in {self.root.path}")
         return versions
+
+
+def _number_of(version_name: str) -> int:
+    return int(version_name.partition("-")[0])

@@ -33,7 +33,7 @@ class CsvIngest:
     columns: Mapping[str, str] = field(default_factory=lambda: SALE_COLUMNS)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        return append_batches(lines, self.output, self._write_batch, every)
+        return append_batches(lines, self.output, ["rows", "quarantine"], self._write_batch, every)
 
     def rows(self) -> DataFrame:
         """The typed rows loaded so far."""

@@ -32,7 +32,7 @@ class EventPricer:
 
     def start(self, listings: DataFrame, every: str | None = None) -> StreamingQuery:
         events = distinct_events(listings, ["listing_id", "event_time", *self.models.preparation.spec.raw])
-        return append_batches(events, self.output, self._write_batch, every)
+        return append_batches(events, self.output, ["predictions"], self._write_batch, every)
 
     def read(self) -> DataFrame:
         """``(event_id, listing_id, event_time, prediction, has_unseen)`` for every event so far."""

@@ -7,7 +7,7 @@ a batch that is already there is recognised and not applied again.
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,14 +31,16 @@ _STARTING = threading.Lock()
 BatchWriter = Callable[[DataFrame, Location], object]
 
 
-def append_batches(stream: DataFrame, output: VersionedFolder, write: BatchWriter, every: str | None) -> StreamingQuery:
-    """Let ``write`` fill one version per batch; all versions together make up the output.
+def append_batches(
+    stream: DataFrame, output: VersionedFolder, tables: Sequence[str], write: BatchWriter, every: str | None
+) -> StreamingQuery:
+    """Let ``write`` fill one version per batch; all versions together make up the ``tables``.
 
     ``every`` is the trigger interval, such as ``"1 minute"``. With ``None`` the query stops once it has caught up.
     """
 
     def publish(batch: DataFrame, number: int) -> None:
-        with output.publish(number) as version:
+        with output.append(number, tables) as version:
             write(batch, version)
 
     return _start(stream, "append", output, publish, every)

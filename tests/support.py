@@ -7,10 +7,12 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from pricewright.operators.lookup import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from pricewright.operators.reshape import literal_table
-from pricewright.sources.tables import SCHEMAS
 
 NAN = float("nan")
 # Makes small tables take the paths of huge ones: next to nothing is broadcast, and common keys are salted.
@@ -22,6 +24,12 @@ def table(spark, schema, rows):
     return literal_table(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
 
 
+def write_rows(path, schema, records):
+    """One Parquet file from dictionaries, in which a column that is left out is null."""
+    path.parent.mkdir(exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), path)
+
+
 def values(frame, name):
     return [row[name] for row in frame.collect()]
 
@@ -72,10 +80,8 @@ def losing_the_executor(spark, every_seconds, times=40):
 def sql(data_dir, statement):
     """A DuckDB relation over the tables that a warehouse folder holds."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            connection.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection.sql(statement)
 
 

@@ -4,6 +4,7 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +110,17 @@ def test_a_stopped_merge_leaves_a_readable_table_and_a_rerun_completes_it(spark,
     rerun.create_if_absent(houses)
     rerun.merge(changes)
     assert dict(tuples(rerun.read())) == {1: 11}
+
+
+def test_many_appended_batches_are_read_from_few_folders(spark, tmp_path):
+    for restart in (range(5), range(5, 100)):
+        folder = VersionedFolder(spark, str(tmp_path))
+        for number in restart:
+            with folder.append(number, ["rows"]) as version:
+                (Path(version.path) / "rows").mkdir(parents=True)
+                pd.DataFrame({"batch": [number]}).to_parquet(Path(version.path) / "rows" / "part.parquet")
+    rows = folder.read_appended("rows")
+    assert sorted(row.batch for row in rows.collect()) == list(range(100))
+    # One folder of 64 batches, four of 8, and four single ones.
+    assert len({Path(name).parent for name in rows.inputFiles()}) == 9
+    assert len(folder.versions()) < 25
