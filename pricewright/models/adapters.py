@@ -22,7 +22,7 @@ class MllibRegressor:
 
     estimator: Estimator
 
-    def fit(self, rows: DataFrame, features: Sequence[str], target: str) -> MllibModel:
+    def fit(self, rows: DataFrame, features: Sequence[str], target: str, key: str | None = None) -> MllibModel:
         has_gap = F.exists(F.array(*map(as_number, (*features, target))), lambda value: value.isNull())
         n_rows, n_incomplete = rows.agg(F.count("*"), F.count_if(has_gap)).first()
         if n_incomplete or not n_rows:
@@ -58,8 +58,8 @@ class OnLogPrices:
 
     regressor: Regressor
 
-    def fit(self, rows: DataFrame, features: Sequence[str], target: str) -> LogPriceModel:
-        return LogPriceModel(self.regressor.fit(rows.withColumn(target, log_price(target)), features, target))
+    def fit(self, rows: DataFrame, features: Sequence[str], target: str, key: str | None = None) -> LogPriceModel:
+        return LogPriceModel(self.regressor.fit(rows.withColumn(target, log_price(target)), features, target, key))
 
 
 @dataclass(frozen=True)

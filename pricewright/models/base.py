@@ -34,8 +34,11 @@ class Model(ABC):
 
 
 class Regressor(Protocol):
-    def fit(self, rows: DataFrame, features: Sequence[str], target: str) -> Model:
-        """Fit on prepared rows. Raises ``DataError`` if there are none or if a value is missing."""
+    def fit(self, rows: DataFrame, features: Sequence[str], target: str, key: str | None = None) -> Model:
+        """Fit on prepared rows. Raises ``DataError`` if there are none or if a value is missing.
+
+        ``key`` names a column of unique values, if there is one. It lets a regressor spread equal rows over its tasks.
+        """
 
 
 def save_model(model: Model, location: Location) -> None:

@@ -46,7 +46,8 @@ class PriceModels:
     def train(cls, preparation: Preparation, prepared: DataFrame, regressors: Mapping[str, Regressor]) -> PriceModels:
         """Fit every regressor, side by side, on the same prepared rows."""
         spec = preparation.spec
-        fits = [partial(regressor.fit, prepared, spec.prepared, spec.target) for regressor in regressors.values()]
+        key = spec.key if spec.key in prepared.columns else None
+        fits = [partial(regressor.fit, prepared, spec.prepared, spec.target, key) for regressor in regressors.values()]
         return cls(preparation, dict(zip(regressors, in_parallel(prepared.sparkSession, fits))))
 
     def only(self, name: str) -> PriceModels:

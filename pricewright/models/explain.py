@@ -1,9 +1,9 @@
-"""What a model relies on: overall by importances, and for each single price by contributions."""
+"""What a model relies on: overall by importances and partial dependence, and for each single price by contributions."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 import numpy as np
@@ -12,8 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricewright.functions.columns import column
-from pricewright.functions.numeric import round_half_even
+from pricewright.functions.columns import column, constant_array
+from pricewright.functions.numeric import clamp_nonnegative, round_half_even
 from pricewright.models.base import Model
 from pricewright.models.trees import TreeModel, part_location
 from pricewright.operators.evaluation import score
@@ -21,7 +21,7 @@ from pricewright.operators.lookup import Lookup
 from pricewright.operators.reshape import literal_table, spread_if_small
 from pricewright.operators.split import SEED, ticket
 from pricewright.spec import FeatureSpec
-from pricewright.storage.location import scratch
+from pricewright.storage.location import Location, temporary
 
 # An importance chart shows this many features, to this many decimals.
 CHARTED_FEATURES = 10
@@ -88,15 +88,39 @@ def contributions(forest: TreeModel, prepared: DataFrame, keys: list[str]) -> Da
     reached = F.concat(*(vector_to_array(f"_leaves_{number}") for number in range(len(forest.parts))))
     visits = rows.select(*keys, F.posexplode(reached.cast("array<int>")).alias("tree", "leaf"))
     moves = [F.avg(F.col("moves")[i]).alias(f"{name}_contribution") for i, name in enumerate(forest.features)]
+    with temporary(prepared.sparkSession, "forest") as saved:
+        forest.save(saved)
+        leaves = Lookup.of(_leaf_moves(saved, forest))
     return (
-        Lookup.of(_leaf_moves(prepared.sparkSession, forest))
-        .join(visits, ["tree", "leaf"])
+        leaves.join(visits, ["tree", "leaf"])
         .groupBy(*keys)
         .agg(F.avg("leaf_price").alias("prediction"), F.avg("root_price").alias("base_price"), *moves)
     )
 
 
-def _leaf_moves(spark: SparkSession, forest: TreeModel) -> DataFrame:
+def partial_dependence(forest: TreeModel, prepared: DataFrame, grids: Mapping[str, Sequence[float]]) -> DataFrame:
+    """``(feature, step, n, mean_prediction)``: the mean price if every row had that step of a feature's grid, from 0.
+
+    Trees see only bins, so rows that share their bins in all other features are counted and then priced once.
+    """
+    binned = forest.bins.with_numbers(prepared)
+
+    def varied(feature: str) -> DataFrame:
+        others = {name: number for name, number in zip(forest.features, forest.bins.columns) if name != feature}
+        alike = binned.groupBy(*others.values()).agg(
+            F.count("*").alias("_rows"), *(F.min(column(name)).alias(name) for name in others)
+        )
+        steps = F.posexplode(constant_array(grids[feature], "double")).alias("_step", feature)
+        return alike.select(F.lit(feature).alias("_feature"), "_rows", *map(column, others), steps)
+
+    prices = forest.predict(reduce(DataFrame.unionByName, map(varied, grids)), "_price")
+    return prices.groupBy(F.col("_feature").alias("feature"), F.col("_step").alias("step")).agg(
+        F.sum("_rows").alias("n"),
+        (F.sum(F.col("_rows") * clamp_nonnegative("_price")) / F.sum("_rows")).alias("mean_prediction"),
+    )
+
+
+def _leaf_moves(saved: Location, forest: TreeModel) -> DataFrame:
     """``(tree, leaf, root_price, leaf_price, moves)``. MLlib shows its nodes to Python only in its saved form."""
     width = len(forest.features)
 
@@ -119,8 +143,6 @@ def _leaf_moves(spark: SparkSession, forest: TreeModel) -> DataFrame:
             }
         )
 
-    saved = scratch(spark, "forest")
-    forest.save(saved)
     counts = forest.tree_counts
     nodes = [
         (part_location(saved, number) / "data")

@@ -38,7 +38,7 @@ class HuberRegression:
     tolerance: float = 1e-9
     max_scans: int = 300
 
-    def fit(self, rows: DataFrame, features: Sequence[str], target: str) -> LinearModel:
+    def fit(self, rows: DataFrame, features: Sequence[str], target: str, key: str | None = None) -> LinearModel:
         return self.minimize(rows, features, target).model
 
     def minimize(self, rows: DataFrame, features: Sequence[str], target: str) -> HuberFit:

@@ -67,7 +67,7 @@ def prediction_per(group: str, models: Mapping[object, LinearModel]) -> Column:
 class LeastSquares:
     """Ordinary least squares with an intercept."""
 
-    def fit(self, rows: DataFrame, features: Sequence[str], target: str) -> LinearModel:
+    def fit(self, rows: DataFrame, features: Sequence[str], target: str, key: str | None = None) -> LinearModel:
         return LinearProblem.of(measure_moments(rows, [*features, target]), features, target).least_squares()
 
 

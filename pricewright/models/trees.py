@@ -1,9 +1,7 @@
-"""Random forests and boosted trees, grown by MLlib on rows that Spark has binned and pooled.
+"""Random forests and boosted trees, grown by MLlib on one row per house with that house's own price.
 
-MLlib walks every row through every tree once per level, and it only ever splits between bins. Rows that share
-a bin in every feature therefore travel together, and a squared-error split depends only on their count and their
-mean target. So one aggregate pools them into a single weighted row before any tree is grown. Every row counts, but
-the cost of growing is bounded by the number of bin combinations instead of the size of the table.
+MLlib only ever splits between bins, which it would find from a sample. Here the bins come from exact quantiles instead,
+and the rows are put in an order of their own, so that the same data gives the same trees however it is stored.
 """
 
 from __future__ import annotations
@@ -23,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from pricewright.errors import DataError
+from pricewright.functions.columns import column
 from pricewright.functions.numeric import as_number
 from pricewright.models.base import Model
 from pricewright.operators.preparation import feature_vector
@@ -30,14 +29,14 @@ from pricewright.operators.quantiles import cut_points
 from pricewright.operators.reshape import spread_if_small
 from pricewright.operators.split import SEED
 from pricewright.session import cached, in_parallel
-from pricewright.storage.location import Location, checkpointed, staged
+from pricewright.storage.location import Location, checkpointed
 
 VECTOR = "_bins"
 
-# A bootstrap draws pooled rows whole, so large pools are divided until none outweighs this share of the data.
-# Below 40,000 rows, each row is drawn on its own.
-_MAX_POOL_SHARE = 1 / 20_000
-_POOLS_PER_TASK = 50_000
+_ROWS_PER_TASK = 250_000
+# MLlib looks for the occupied bins in a sample of the square of this many rows.
+_FEWEST_MLLIB_BINS = 1024
+_VALIDATE_ONE_IN = 5
 _TREES_PER_PART = 25
 
 
@@ -50,8 +49,8 @@ class Bins:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], for_numbers: int, for_codes: int) -> Bins:
         """Whole-number features are taken for category codes, whose neighbours are unrelated and need finer bins."""
-        is_code = {field.name: isinstance(field.dataType, IntegralType) for field in rows.schema}
-        cuts = cut_points(rows, {name: for_codes if is_code[name] else for_numbers for name in features})
+        codes = {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
+        cuts = cut_points(rows, {name: for_codes if name in codes else for_numbers for name in features}, codes)
         if len(cuts) < len(features):
             raise DataError("there are no complete rows to train on")
         return cls(cuts)
@@ -129,29 +128,27 @@ def part_location(model: Location, number: int) -> Location:
 class RandomForest:
     """Bootstrapped squared-error trees with every feature eligible at each split.
 
-    MLlib's cost grows with the number of nodes, which ``max_depth`` and ``min_leaf_share`` bound. The same rows give
-    the same forest however they are ordered or partitioned.
+    MLlib's cost grows with the number of nodes times the number of bins.
     """
 
     trees: int = 100
     max_depth: int = 10
-    min_leaf_share: float = 0.002
-    number_bins: int = 24
-    code_bins: int = 160
+    min_leaf_rows: int = 1
+    number_bins: int = 128
+    code_bins: int = 1024
     seed: int = SEED
 
-    def fit(self, rows: DataFrame, features: Sequence[str], target: str) -> TreeModel:
-        return self.fit_depths(rows, features, target, [self.max_depth])[0]
+    def fit(self, rows: DataFrame, features: Sequence[str], target: str, key: str | None = None) -> TreeModel:
+        return self.fit_depths(rows, features, target, [self.max_depth], key)[0]
 
     def fit_depths(
-        self, rows: DataFrame, features: Sequence[str], target: str, depths: Sequence[int]
+        self, rows: DataFrame, features: Sequence[str], target: str, depths: Sequence[int], key: str | None = None
     ) -> list[TreeModel]:
-        """One forest per depth limit. The rows are read, binned and pooled only once."""
-        bins = Bins.fit(rows, features, self.number_bins, self.code_bins)
-        with _pooled(rows, bins, target) as pools:
-            return in_parallel(rows.sparkSession, [partial(self._grow, pools, bins, depth) for depth in depths])
+        """One forest per depth limit. The rows are read and binned only once."""
+        with _training_set(rows, features, target, key, self.number_bins, self.code_bins) as (bins, houses):
+            return in_parallel(rows.sparkSession, [partial(self._grow, houses, bins, depth) for depth in depths])
 
-    def _grow(self, pools: DataFrame, bins: Bins, depth: int) -> TreeModel:
+    def _grow(self, houses: DataFrame, bins: Bins, depth: int) -> TreeModel:
         # Between levels MLlib works in a single thread. Growing the forest in parts lets one use the others' pauses.
         sizes = [min(_TREES_PER_PART, self.trees - done) for done in range(0, self.trees, _TREES_PER_PART)]
         seeds = np.random.SeedSequence(self.seed).generate_state(len(sizes)).tolist()
@@ -159,78 +156,89 @@ class RandomForest:
             RandomForestRegressor(
                 numTrees=size,
                 maxDepth=depth,
-                minWeightFractionPerNode=self.min_leaf_share,
+                minInstancesPerNode=self.min_leaf_rows,
                 seed=seed,
                 **_shared_settings(bins, number),
             )
             for number, (size, seed) in enumerate(zip(sizes, seeds))
         ]
-        return TreeModel(bins, in_parallel(pools.sparkSession, [partial(each.fit, pools) for each in estimators]))
+        return TreeModel(bins, in_parallel(houses.sparkSession, [partial(each.fit, houses) for each in estimators]))
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted squared-error trees. Each level of each tree is a job, so few deep trees take long steps."""
-
-    trees: int = 6
-    max_depth: int = 8
-    step_size: float = 0.4
-    min_leaf_share: float = 0.002
-    number_bins: int = 24
-    code_bins: int = 160
+    """Gradient-boosted squared-error trees, as many as help.
+
+    A first fit sets a fifth of the training rows aside, and adds trees until one lowers the error on those rows by less
+    than the share ``min_gain``. That many trees are then fitted to all training rows.
+    """
+
+    max_trees: int = 200
+    max_depth: int = 7
+    step_size: float = 0.25
+    min_gain: float = 0.005
+    min_leaf_rows: int = 10
+    number_bins: int = 128
+    code_bins: int = 1024
     seed: int = SEED
 
-    def fit(self, rows: DataFrame, features: Sequence[str], target: str) -> TreeModel:
-        bins = Bins.fit(rows, features, self.number_bins, self.code_bins)
-        estimator = GBTRegressor(
-            maxIter=self.trees,
-            maxDepth=self.max_depth,
-            stepSize=self.step_size,
-            minWeightFractionPerNode=self.min_leaf_share,
-            seed=self.seed,
-            **_shared_settings(bins, 0),
+    def fit(self, rows: DataFrame, features: Sequence[str], target: str, key: str | None = None) -> TreeModel:
+        with _training_set(rows, features, target, key, self.number_bins, self.code_bins) as (bins, houses):
+            estimator = GBTRegressor(
+                maxDepth=self.max_depth,
+                stepSize=self.step_size,
+                minInstancesPerNode=self.min_leaf_rows,
+                seed=self.seed,
+                **_shared_settings(bins, 0),
+            )
+            return TreeModel(bins, [estimator.setMaxIter(self._helpful_trees(estimator, houses)).fit(houses)])
+
+    def _helpful_trees(self, estimator: GBTRegressor, houses: DataFrame) -> int:
+        validates = F.pmod(F.xxhash64("ticket", F.lit(self.seed)), F.lit(_VALIDATE_ONE_IN)) == 0
+        marked = houses.withColumn("validates", validates)
+        if marked.select("validates").distinct().count() < 2:
+            return 1
+        trial = estimator.copy().setParams(
+            maxIter=self.max_trees, validationIndicatorCol="validates", validationTol=self.min_gain
         )
-        with _pooled(rows, bins, target) as pools:
-            return TreeModel(bins, [estimator.fit(pools)])
+        return trial.fit(marked).getNumTrees
 
 
 def _shared_settings(bins: Bins, part: int) -> dict[str, object]:
     return {
         "featuresCol": VECTOR,
         "labelCol": "label",
-        "weightCol": "weight",
         "predictionCol": f"_part_{part}",
         "featureSubsetStrategy": "all",
-        "maxBins": bins.most,
+        "maxBins": max(bins.most, _FEWEST_MLLIB_BINS),
+        # Several parts run side by side in each executor, and each task holds this much in split statistics.
+        "maxMemoryInMB": 64,
         "cacheNodeIds": True,
         "checkpointInterval": 16,
     }
 
 
 @contextmanager
-def _pooled(rows: DataFrame, bins: Bins, target: str) -> Iterator[DataFrame]:
-    """``(VECTOR, label, weight)``, cached, in an order and a partitioning that depend on nothing but the data."""
-    price = as_number(target)
-    grouped = (
+def _training_set(
+    rows: DataFrame, features: Sequence[str], target: str, key: str | None, number_bins: int, code_bins: int
+) -> Iterator[tuple[Bins, DataFrame]]:
+    """The bins, and ``(VECTOR, label, ticket)`` for each row, in a layout that depends only on the data."""
+    has_gap = F.exists(F.array(*map(as_number, (*features, target))), lambda value: value.isNull())
+    bins, (n_rows, n_incomplete) = in_parallel(
+        rows.sparkSession,
+        [partial(Bins.fit, rows, features, number_bins, code_bins), rows.agg(F.count("*"), F.count_if(has_gap)).first],
+    )
+    if n_incomplete:
+        raise DataError(f"{n_incomplete} training rows have missing values")
+    values = [*bins.columns, "_label"]
+    laid_out = (
         bins.with_numbers(rows)
-        .groupBy(*bins.columns)
-        .agg(F.count("*").alias("size"), F.count(price).alias("n_priced"), F.avg(price).alias("label"))
+        .withColumn("_label", as_number(target))
+        .select(*values, F.xxhash64(*([column(key)] if key else values)).alias("ticket"))
+        .repartition(math.ceil(n_rows / _ROWS_PER_TASK), "ticket")
+        .sortWithinPartitions(*values, "ticket")
+        .select(feature_vector(bins.columns).alias(VECTOR), F.col("_label").alias("label"), "ticket")
     )
-    with staged(grouped) as pools:
-        has_gap = " OR ".join(["n_priced < size", *(f"{name} IS NULL" for name in bins.columns)])
-        n_pools, n_rows, has_gaps = pools.selectExpr("count(*)", "sum(size)", f"bool_or({has_gap})").first()
-        if has_gaps:
-            raise DataError("training rows have missing values")
-        largest = max(1, math.floor(n_rows * _MAX_POOL_SHARE))
-        order = [*bins.columns, "piece"]
-        pieces = (
-            pools.selectExpr("*", f"ceil(size / {largest}) AS pieces")
-            .selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
-            .repartition(max(2, math.ceil(n_pools / _POOLS_PER_TASK)), *order)
-            .sortWithinPartitions(*order)
-            .select(feature_vector(bins.columns).alias(VECTOR), "label", F.expr("(size + piece) DIV pieces AS weight"))
-        )
-        # MLlib samples its input, and Spark cannot replay a sample of freshly shuffled rows after losing an executor.
-        fixed = checkpointed(pieces)
-    with cached(fixed):
-        yield fixed
+    # MLlib samples its input, and Spark cannot replay a sample of freshly shuffled rows after losing an executor.
+    with checkpointed(laid_out) as fixed, cached(fixed):
+        yield bins, fixed

@@ -12,7 +12,7 @@ A cell is ``(below, size, low, high)``: how many values precede it, how many it
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -75,11 +75,12 @@ def sample_std() -> Column:
     return F.expr("IF(n > 1, sqrt(squares / (n - 1)), NULL)")
 
 
-def cut_points(rows: DataFrame, bins: Mapping[str, int]) -> dict[str, list[float]]:
+def cut_points(rows: DataFrame, bins: Mapping[str, int], whole: Container[str] = ()) -> dict[str, list[float]]:
     """For each column with values, ascending cuts that divide it into about as many bins as it is given.
 
     Bins hold fewer rows towards both ends, where values lie far apart, and a very common value gets a bin of its
     own. A value equal to a cut belongs above it. Unlike a sketch, the cuts never depend on the order of the rows.
+    A column of ``whole`` numbers whose range has no more values than bins gets a bin for each, however rare.
     """
     names = list(bins)
     count = f"array({', '.join(str(int(bins[name])) for name in names)})[column_no]"
@@ -89,8 +90,12 @@ def cut_points(rows: DataFrame, bins: Mapping[str, int]) -> dict[str, list[float
 
     search = _CellSearch(rows, names, f"{level('below')} < {level('below + size')}", f"c.size * {count} > n")
     cuts = {}
-    for column_no, n, cells in sorted(search.run().where("n > 0").select("column_no", "n", "cells").collect()):
+    found = search.run().where("n > 0").select("column_no", "n", "min_value", "max_value", "cells")
+    for column_no, n, smallest, largest, cells in sorted(found.collect()):
         name = names[column_no]
+        if name in whole and 0 < largest - smallest < bins[name]:
+            cuts[name] = sorted({smallest + step + 1 for step in range(int(largest - smallest))})
+            continue
         after = {math.nextafter(cell.high, math.inf) for cell in cells}
         before = {cell.low for cell in cells if cell.size * bins[name] > n}
         cuts[name] = sorted(after | before)

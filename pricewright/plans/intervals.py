@@ -2,37 +2,46 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.errors import DataError
 from pricewright.functions.columns import column
 from pricewright.functions.numeric import clamp_nonnegative, log_error
-from pricewright.models import RandomForest
+from pricewright.models import Model, RandomForest
 from pricewright.operators.quantiles import summarize
 from pricewright.operators.split import ticket
 from pricewright.plans.holdout import Holdout
 from pricewright.session import cached, in_parallel
+from pricewright.spec import FeatureSpec
 
-# One training row in this many is kept from the trial forest, which has this share of the real forest's trees.
+# One training row in this many is kept from the trial forest.
 _CALIBRATE_ONE_IN = 4
-_TRIAL_TREE_SHARE = 0.25
+
+_log = logging.getLogger(__name__)
 
 
 def price_intervals(holdout: Holdout, coverage: float = 0.8, forest: RandomForest = RandomForest()) -> DataFrame:
     """``(key, actual, is_test, prediction, price_low, price_high)`` for every row.
 
-    A forest's errors on its own training rows are too small to go by. So a trial forest is grown beside it on most
-    of the training rows, and the quantiles of its log errors on the others set the range (split conformal
-    prediction). Test rows take no part in either forest.
+    A forest's errors on its own training rows are too small to go by. So a trial forest with the same settings is grown
+    on most of the training rows, and the quantiles of its log errors on the others set the range (split conformal
+    prediction). Test rows take no part in either forest. If the training rows are too few to divide, a warning is
+    logged and the errors on them have to serve.
     """
     spec = holdout.spec
-    model, (below, above) = in_parallel(
-        holdout.rows.sparkSession,
-        [lambda: forest.fit(holdout.train, spec.prepared, spec.target), lambda: _margins(holdout, coverage, forest)],
-    )
+    fit = partial(forest.fit, features=spec.prepared, target=spec.target, key=spec.key)
+    kept_back = F.pmod(ticket(spec.key, forest.seed + 1), F.lit(_CALIBRATE_ONE_IN)) == 0
+    if holdout.train.select(kept_back).distinct().count() == 2:
+        fits = [partial(fit, holdout.train), partial(fit, holdout.train.where(~kept_back))]
+        model, trial = in_parallel(holdout.rows.sparkSession, fits)
+        below, above = _margins(trial, holdout.train.where(kept_back), spec, coverage)
+    else:
+        model = fit(holdout.train)
+        _log.warning("too few training rows to calibrate on; the ranges come from training errors and are too narrow")
+        below, above = _margins(model, holdout.train, spec, coverage)
     price = F.col("prediction")
     prices = model.predict(holdout.rows, "prediction").withColumn("prediction", clamp_nonnegative(price))
     return prices.select(
@@ -45,17 +54,10 @@ def price_intervals(holdout: Holdout, coverage: float = 0.8, forest: RandomFores
     )
 
 
-def _margins(holdout: Holdout, coverage: float, forest: RandomForest) -> tuple[float, float]:
-    """How far below and above a prediction the real price lies, on the log scale. Too few rows give no margin."""
-    spec = holdout.spec
-    kept_back = F.pmod(ticket(spec.key, forest.seed + 1), F.lit(_CALIBRATE_ONE_IN)) == 0
-    trial_forest = replace(forest, trees=max(1, int(forest.trees * _TRIAL_TREE_SHARE)))
-    try:
-        trial = trial_forest.fit(holdout.train.where(~kept_back), spec.prepared, spec.target)
-    except DataError:
-        return 0.0, 0.0
-    calibration = trial.predict(holdout.train.where(kept_back), "prediction")
+def _margins(model: Model, rows: DataFrame, spec: FeatureSpec, coverage: float) -> tuple[float, float]:
+    """How far below and above the model's prediction the price of these rows lies, on the log scale."""
     tail = (1 - coverage) / 2
-    with cached(calibration.select((-log_error("prediction", spec.target)).alias("surprise"))) as surprises:
+    surprise = -log_error("prediction", spec.target)
+    with cached(model.predict(rows, "prediction").select(surprise.alias("surprise"))) as surprises:
         found = summarize(surprises, ["surprise"], quantiles={"lower": tail, "upper": 1 - tail}).first()
-    return (found.lower, found.upper) if found else (0.0, 0.0)
+    return found.lower, found.upper

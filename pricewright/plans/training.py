@@ -85,7 +85,7 @@ def tune_forest_depth(
 ) -> DataFrame:
     """Fit a forest per depth limit and publish the one with the best test score, the shallowest on a tie."""
     in_order = sorted(set(depths))
-    forests = forest.fit_depths(holdout.train, holdout.spec.prepared, holdout.spec.target, in_order)
+    forests = forest.fit_depths(holdout.train, holdout.spec.prepared, holdout.spec.target, in_order, holdout.spec.key)
     names = [f"{FOREST}, depth {depth}" for depth in in_order]
     fitted = PriceModels(holdout.preparation, dict(zip(names, forests)))
     max_depth = F.element_at(F.lit(in_order), F.col("model_order")).alias("max_depth")

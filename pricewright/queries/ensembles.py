@@ -8,6 +8,7 @@ from pricewright.functions.numeric import round_half_even
 from pricewright.models import FOREST, FOREST_ONLY, BoostedTrees, OnLogPrices, PriceModels, explain
 from pricewright.operators.reshape import literal_table
 from pricewright.plans import training
+from pricewright.plans.dependence import price_by_decile
 from pricewright.plans.intervals import price_intervals
 from pricewright.plans.markets import compare_by_market
 from pricewright.queries.warehouse import (
@@ -84,6 +85,12 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.permutation_importance(holdout.fit(FOREST_ONLY).models[FOREST], holdout.test, holdout.spec)
 
 
+def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the forest's average price moves across the deciles of each area, all else staying as it is."""
+    sales = houses(spark, data_dir)
+    return price_by_decile(sales, PriceModels.fit(sales, STANDARD_FEATURES, FOREST_ONLY), FOREST)
+
+
 def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the forest's depth limit by its error on the latest sales, and save the chosen forest."""
     output = results_folder(spark, data_dir, "forest_tuning")

@@ -124,6 +124,18 @@ def test_permutation_importance(results, pairs):
     assert found.increase[WEAK].abs().max() < 0.04
 
 
+def test_partial_dependence(results, medium_dir, sales):
+    found = results["partial_dependence"].result().toPandas().set_index(["feature", "decile"])
+    living, basement = (
+        found.loc[name].mean_prediction / sales.saleprice.mean() for name in STANDARD_FEATURES.continuous
+    )
+    areas = fetch(medium_dir, "SELECT grlivarea FROM houses").grlivarea
+    assert np.allclose(found.loc["grlivarea"].area, areas.quantile(np.arange(1, 10) / 10))
+    assert set(found.n) == {len(sales)}
+    assert (np.diff(living) > 0).all() and 0.5 < living[1] < 0.75 and 1.25 < living[9] < 1.55
+    assert basement.between(0.75, 1.2).all() and basement[9] > basement[1]
+
+
 def test_forest_tuning(results):
     tried = results["forest_tuning"].result().toPandas().set_index("max_depth").sort_index()
     assert tried.is_chosen.to_dict() == {4: False, 7: False, 10: True}
