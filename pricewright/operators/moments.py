@@ -47,13 +47,15 @@ def measure_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
     return moments
 
 
-def measure_moments_by(rows: DataFrame, columns: Sequence[str], by: str | None) -> dict[object, Moments]:
-    """The moments for each of the few values of ``by``.
+def measure_moments_by(
+    rows: DataFrame, columns: Sequence[str], by: str | None, weight: str | None = None
+) -> dict[object, Moments]:
+    """The moments for each of the few values of ``by``. A row stands for ``weight`` equal rows, if that is given.
 
     Plain sums of products cost a fraction of Spark's running covariances, but lose digits on a column that lies far
     from zero for its spread. If there is one, a second scan sums around the means that the first has found.
     """
-    numbers = _as_numbered_doubles(rows, columns, by)
+    numbers = _as_numbered_doubles(rows, columns, by, weight)
     found = _sum_products(numbers, columns, {})
     if not any(_is_swamped(moments).any() for moments in found.values()):
         return found
@@ -74,7 +76,7 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     values are missing, and only those few sums are then dealt out to the column pairs that they serve.
     """
     names = sorted(columns)
-    numbers = _as_numbered_doubles(rows, names, None).drop("group")
+    numbers = _as_numbered_doubles(rows, names, None, None).drop("group", "weight")
     terms = numbers.columns
     gaps = F.xxhash64(*map(F.isnull, terms)).alias("gaps")
     extents = [_each(f"{name}({{}})", terms).alias(f"{name}s") for name in ("min", "max", "avg")]
@@ -107,34 +109,37 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return labels.join(measured, ["a", "b"], "left").fillna({"n": 0}).select("column_a", "column_b", "n", "correlation")
 
 
-def _as_numbered_doubles(rows: DataFrame, columns: Sequence[str], by: str | None) -> DataFrame:
-    """``(group, x0, x1, ...)``, so that no name of the caller's can clash with a working column."""
+def _as_numbered_doubles(rows: DataFrame, columns: Sequence[str], by: str | None, weight: str | None) -> DataFrame:
+    """``(group, weight, x0, x1, ...)``, so that no name of the caller's can clash with a working column."""
     group = F.col(by) if by else F.lit(None).cast("int")
-    return rows.select(group.alias("group"), *(as_number(name).alias(f"x{i}") for i, name in enumerate(columns)))
+    numbers = (as_number(name).alias(f"x{i}") for i, name in enumerate(columns))
+    return rows.select(group.alias("group"), (F.col(weight) if weight else F.lit(1)).alias("weight"), *numbers)
 
 
 def _sum_products(
     numbers: DataFrame, columns: Sequence[str], centers: Mapping[object, np.ndarray]
 ) -> dict[object, Moments]:
     """Each group's moments after subtracting its centre. A gap enters as NaN, and so shows in its column's mean."""
-    terms = numbers.columns[1:]
+    terms = numbers.columns[2:]
     shifted = {term: F.expr(f"coalesce({term}, double('NaN'))") for term in terms}
     for position, term in enumerate(terms if centers else []):
         by_group = {group: float(center[position]) for group, center in centers.items()}
         shifted[term] -= constant_per(None if None in centers else "group", by_group, "double")
     measured = {}
-    for group, n, sums, products in numbers.withColumns(shifted).groupBy("group").agg(*_product_sums(terms)).collect():
+    totals = numbers.withColumns(shifted).groupBy("group").agg(*_product_sums(terms, "weight"))
+    for group, n, sums, products in totals.collect():
         means = np.array(sums) / n
         covariance = np.reshape(products, (len(terms), -1)) / n - np.outer(means, means)
         measured[group] = Moments(tuple(columns), n, means, covariance)
     return measured
 
 
-def _product_sums(terms: Sequence[str]) -> list[Column]:
+def _product_sums(terms: Sequence[str], weight: str = "1") -> list[Column]:
     """``n``, the ``sums`` of the terms, and the sums of their ``products`` as a flattened matrix."""
     # Sorting the factors makes mirrored entries the same aggregate, which Spark then computes once.
-    products = _each("sum({})", [" * ".join(sorted((a, b))) for a in terms for b in terms])
-    return [F.count("*").alias("n"), _each("sum({})", terms).alias("sums"), products.alias("products")]
+    weighted = f"sum({{}} * {weight})"
+    products = _each(weighted, [" * ".join(sorted((a, b))) for a in terms for b in terms])
+    return [F.expr(f"sum({weight}) AS n"), _each(weighted, terms).alias("sums"), products.alias("products")]
 
 
 def _each(template: str, items: Sequence[str]) -> Column:

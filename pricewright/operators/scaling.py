@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, astuple, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.errors import DataError
@@ -63,12 +63,17 @@ class Scaler:
 
         A column without values fails a single fit. In a grouped fit it only leaves that group's output null.
         """
+        statistics = scale_statistics(rows, columns, [by] if by else []).collect() if columns else []
+        return cls.of_statistics(statistics, columns, by)
+
+    @classmethod
+    def of_statistics(cls, statistics: Sequence[Row], columns: Sequence[str], by: str | None = None) -> Scaler:
+        """Fit on rows like those of ``scale_statistics``."""
         scales: dict[str, dict[object, ColumnScale]] = {name: {} for name in columns}
-        if columns:
-            for row in scale_statistics(rows, columns, [by] if by else []).collect():
-                if row.median is not None:
-                    fitted = ColumnScale(row.n_filled, row.median, row.mean, row.scale)
-                    scales[row.feature][row[by] if by else None] = fitted
+        for row in statistics:
+            if row.median is not None:
+                fitted = ColumnScale(row.n_filled, row.median, row.mean, row.scale)
+                scales[row.feature][row[by] if by else None] = fitted
         empty = [name for name in columns if not scales[name]]
         if empty and not by:
             raise DataError(f"no values to fit in {', '.join(empty)}")

@@ -9,10 +9,11 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import column
+from pricewright.operators.lookup import Lookup
 
 # The standard hold-out: a fifth of the rows, drawn with a fixed seed.
 TEST_SHARE = 0.2
@@ -27,6 +28,11 @@ def ticket(key: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), column(key))
 
 
+def size_of_test_set(n_rows: int, share: float = TEST_SHARE) -> int:
+    """``ceil(share * n_rows)``, with the share taken as the decimal that it is written as."""
+    return math.ceil(Fraction(str(share)) * n_rows)
+
+
 def mark_test_rows(
     rows: DataFrame,
     key: str,
@@ -52,7 +58,7 @@ def mark_test_rows(
         if not sizes:
             return rows.withColumn(name, F.lit(False))
         if wanted is None:
-            wanted = math.ceil(Fraction(str(share)) * sum(size for _, size in sizes))
+            wanted = size_of_test_set(sum(size for _, size in sizes), share)
         last_bucket, wanted = _locate(sizes, wanted)
         candidates = candidates.where(bucket == last_bucket)
         if wanted <= max_ranked:
@@ -62,6 +68,30 @@ def mark_test_rows(
     return rows.withColumn(name, is_test)
 
 
+def mark_test_rows_by(
+    rows: DataFrame, key: str, by: str, share: float = TEST_SHARE, seed: int = SEED, max_ranked: int = 50_000
+) -> DataFrame:
+    """Add ``is_test`` as ``mark_test_rows`` would for each value of ``by`` alone. All groups share the scans."""
+    numerator, denominator = Fraction(str(share)).as_integer_ratio()
+    place = F.struct(ticket(key, seed).alias("ticket"), column(key).alias("key"))
+    group, keyed = Window.partitionBy("_group"), rows.withColumn("_group", column(by))
+    candidates = keyed.select("_group", place.alias("place"), F.lit(None).cast("long").alias("wanted"))
+    for shift in range(_TICKET_BITS - _BITS_PER_SCAN, 0, -_BITS_PER_SCAN):
+        candidates = candidates.withColumn("bucket", F.shiftright("place.ticket", shift))
+        sizes = candidates.groupBy("_group", "wanted", "bucket").count()
+        totals = sizes.withColumns(
+            {"n": F.sum("count").over(group), "so_far": F.sum("count").over(group.orderBy("bucket"))}
+        )
+        within = f"coalesce(wanted, (n * {numerator} + {denominator - 1}) DIV {denominator}) - so_far + count AS wanted"
+        ends = Lookup.of(totals.selectExpr("_group", "bucket", "count", within).where("wanted BETWEEN 1 AND count"))
+        candidates = ends.join(candidates.drop("wanted"), ["_group", "bucket"], "inner").drop("count")
+        if ends.rows.where(F.col("count") > max_ranked).isEmpty():
+            break
+    ranked = candidates.withColumn("rank", F.row_number().over(group.orderBy("place")))
+    last = Lookup.of(ranked.where("rank = wanted").select("_group", F.col("place").alias("_last")))
+    return last.join(keyed, ["_group"]).withColumn("is_test", place <= F.col("_last")).drop("_group", "_last")
+
+
 def _locate(sizes: list[tuple[int, int]], rank: int) -> tuple[int, int]:
     """The bucket that holds the row of this rank, and the row's rank within it, both ranks counted from 1."""
     for bucket, size in sizes:

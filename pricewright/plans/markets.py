@@ -1,25 +1,38 @@
-"""Preparing, splitting, training and comparing separately in every market that is large enough."""
+"""Preparing, splitting, training and comparing separately in every market that is large enough.
+
+Preparation, split and least squares are grouped by market, so a thousand markets share the same few scans. Only a model
+that MLlib grows needs a distributed job for each market.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from itertools import islice
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewright.errors import DataError
 from pricewright.functions.columns import column
 from pricewright.functions.numeric import round_half_even
-from pricewright.models import STANDARD_REGRESSORS, Regressor
+from pricewright.models import STANDARD_REGRESSORS, LeastSquares, Regressor
+from pricewright.models.linear import LinearProblem, prediction_per
+from pricewright.operators.evaluation import score
 from pricewright.operators.lookup import Lookup
-from pricewright.operators.preparation import priced
+from pricewright.operators.moments import measure_moments_by
+from pricewright.operators.preparation import Preparation, priced
 from pricewright.operators.reshape import literal_table
-from pricewright.plans.holdout import Holdout
+from pricewright.operators.split import mark_test_rows_by
 from pricewright.session import in_parallel
 from pricewright.spec import DatasetRules, FeatureSpec
-from pricewright.storage.location import scratch
+from pricewright.storage.location import temporary
 from pricewright.storage.versions import VersionedFolder
 
+_NUMBER = "market_no"
+_MARKETS_PER_BATCH = 1_000
+_SCORES = "market string, model string, model_order int, n_test long, rmsle double"
+
 
 def compare_by_market(
     rows: DataFrame,
@@ -33,33 +46,75 @@ def compare_by_market(
     """``(market, model, n_train, n_test, rmsle, is_best)`` for each non-null value of the text column ``market``.
 
     Publishes that ``comparison``, and ``markets``, which gives every market's size and whether it was ``skipped``
-    for having no more than ``rows_above`` priced rows. Each market is a distributed job of its own, since one may
-    hold most of the table. The table is laid out by market once, without a shuffle, and each job reads its share.
+    for having no more than ``rows_above`` priced rows.
     """
     spark = rows.sparkSession
     sales = priced(rows, spec.target).where(column(market).isNotNull())
-    sales = sales.select(*map(column, dict.fromkeys((market, spec.key, *spec.raw, spec.target))))
-    sizes = sales.groupBy(column(market)).agg(F.count("*").alias("n"))
-
-    with output.publish() as version:
-        report = (version / "markets").write_table(sizes.withColumn("skipped", F.col("n") <= rows_above))
-        # A hash names each market's folder, since a name may be empty or unfit for a path.
-        accepted = Lookup.of(report.where("NOT skipped").select(market, "n", F.xxhash64(market).alias("market_hash")))
-        members = accepted.join(sales, [market], "inner").drop("n")
-        laid_out = scratch(spark, "markets").write_table(members, partition_by=["market_hash"])
-
-        def compare(found: Row) -> list[tuple[object, ...]]:
-            own_rows = laid_out.where((F.col("market_hash") == found.market_hash) & (column(market) == found[market]))
-            holdout = Holdout.at_random(own_rows, spec)
-            scores = holdout.compare(holdout.fit(regressors))
-            figures = scores.select("model", "n_train", "n_test", round_half_even("rmsle"), F.col("place") == 1)
-            return [(found[market], *row) for row in figures.collect()]
-
-        largest_first = sorted(accepted.rows.collect(), key=lambda found: -found.n)
-        results = in_parallel(spark, [partial(compare, found) for found in largest_first], markets_at_once)
-        comparison = literal_table(
-            spark,
-            [row for result in results for row in result],
-            "market string, model string, n_train long, n_test long, rmsle double, is_best boolean",
+    sales = sales.select(
+        column(market).alias("market"), *map(column, dict.fromkeys((spec.key, *spec.raw, spec.target)))
+    )
+    sizes = sales.groupBy("market").agg(F.count("*").alias("n")).withColumn("skipped", F.col("n") <= rows_above)
+
+    with output.publish() as version, temporary(spark, "scores") as scores:
+        report = (version / "markets").write_table(sizes.withColumnRenamed("market", market)).toDF(*sizes.columns)
+        largest_first = (row.market for row in report.where("NOT skipped").orderBy(F.desc("n")).toLocalIterator())
+        scores.write_table(literal_table(spark, [], _SCORES))
+        while names := list(islice(largest_first, _MARKETS_PER_BATCH)):
+            found = literal_table(spark, _score_markets(sales, names, spec, regressors, markets_at_once), _SCORES)
+            found.coalesce(1).write.parquet(scores.path, mode="append")
+
+        rounded = scores.read_table(_SCORES).withColumn("rmsle", round_half_even("rmsle"))
+        comparison = rounded.join(report, "market").select(
+            F.col("market").alias(market),
+            "model",
+            (F.col("n") - F.col("n_test")).alias("n_train"),
+            "n_test",
+            "rmsle",
+            (F.row_number().over(Window.partitionBy("market").orderBy("rmsle", "model_order")) == 1).alias("is_best"),
         )
-        return (version / "comparison").write_table(comparison.withColumnRenamed("market", market).coalesce(1))
+        return (version / "comparison").write_table(comparison)
+
+
+def _score_markets(
+    sales: DataFrame, names: Sequence[str], spec: FeatureSpec, regressors: Mapping[str, Regressor], at_once: int
+) -> Iterator[tuple[object, ...]]:
+    """The rows of ``_SCORES`` for a batch of markets."""
+    spark = sales.sparkSession
+    numbers = Lookup.of(literal_table(spark, enumerate(names), f"{_NUMBER} int, market string"))
+    members = numbers.join(sales, ["market"], "inner")
+    preparation, marked = in_parallel(
+        spark, [
+            partial(Preparation.fit, members, spec, _NUMBER), partial(mark_test_rows_by, members, spec.key, _NUMBER)
+        ]
+    )
+    prepared = preparation.transform(marked).select(
+        _NUMBER, "is_test", *map(column, (spec.key, *spec.prepared, spec.target))
+    )
+    with temporary(spark, "markets") as folder:
+        # By range, a large market spans many tasks and yet each task writes to few folders.
+        laid_out = folder.write_table(prepared.repartitionByRange(_NUMBER, column(spec.key)), partition_by=[_NUMBER])
+        for order, (model, regressor) in enumerate(regressors.items(), start=1):
+            if isinstance(regressor, LeastSquares):
+                figures = _score_least_squares(laid_out, spec, len(names))
+            else:
+                alone = [laid_out.where(F.col(_NUMBER) == number) for number in range(len(names))]
+                figures = in_parallel(spark, [partial(_score_alone, each, spec, regressor) for each in alone], at_once)
+            yield from ((name, model, order, *own) for name, own in zip(names, figures, strict=True))
+
+
+def _score_least_squares(prepared: DataFrame, spec: FeatureSpec, n_markets: int) -> list[tuple[int, float]]:
+    moments = measure_moments_by(prepared.where("NOT is_test"), [*spec.prepared, spec.target], _NUMBER)
+    if len(moments) < n_markets or any(found.with_gaps for found in moments.values()):
+        raise DataError("a market has no rows to train on, or a feature without values")
+    models = {
+        number: LinearProblem.of(found, spec.prepared, spec.target).least_squares() for number, found in moments.items()
+    }
+    prices = {"actual": column(spec.target), "prediction": prediction_per(_NUMBER, models)}
+    scores = score(prepared.where("is_test").withColumns(prices), [_NUMBER]).select(_NUMBER, "n", "rmsle")
+    return [row[1:] for row in sorted(scores.collect())]
+
+
+def _score_alone(prepared: DataFrame, spec: FeatureSpec, regressor: Regressor) -> tuple[int, float]:
+    model = regressor.fit(prepared.where("NOT is_test"), spec.prepared, spec.target, spec.key)
+    prices = model.predict(prepared.where("is_test"), "prediction").withColumn("actual", column(spec.target))
+    return tuple(score(prices).select("n", "rmsle").first())

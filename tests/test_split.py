@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewright import VersionedFolder
-from pricewright.operators.split import SEED, mark_test_rows, ticket
+from pricewright.operators.split import SEED, mark_test_rows, mark_test_rows_by, ticket
 from pricewright.plans.features import store_split
 from pricewright.queries.features import train_test_split
 from pricewright.queries.warehouse import STANDARD_FEATURES, houses
@@ -54,3 +54,11 @@ def test_the_stored_sets_are_disjoint_and_complete(spark, small_dir, tmp_path):
     store_split(houses(spark, small_dir), STANDARD_FEATURES, output)
     train, test = (values(output.read(f"sets/is_test={flag}"), "id") for flag in ("false", "true"))
     assert sorted(train + test) == sorted(values(houses(spark, small_dir).where("saleprice IS NOT NULL"), "id"))
+
+
+@pytest.mark.parametrize("max_ranked", [0, 50_000])
+def test_a_grouped_split_is_that_of_each_group_alone(spark, max_ranked):
+    rows = spark.range(30_000).selectExpr("id", "CASE WHEN id = 0 THEN NULL WHEN id < 12 THEN 1 ELSE 2 END AS zone")
+    together = mark_test_rows_by(rows, "id", "zone", max_ranked=max_ranked).where("is_test").collect()
+    alone = [mark_test_rows(rows.where(rows.zone.eqNullSafe(zone)), "id").where("is_test") for zone in (None, 1, 2)]
+    assert set(together) == {row for marked in alone for row in marked.collect()}

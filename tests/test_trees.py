@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from pricewright import DataError, FeatureSpec, Holdout, Location, VersionedFolder
@@ -63,12 +64,46 @@ def test_a_reloaded_forest_predicts_the_same(spark, forest, steps, tmp_path):
     assert load_model(saved).importances() == forest.importances()
 
 
-def test_pooled_rows_weigh_exactly_what_their_members_do(spark):
-    rows = spark.range(200_003).selectExpr("least(id % 1000, 3) AS code", "IF(code = 0, 900, id % 7) AS price")
-    stump = BoostedTrees(trees=1, max_depth=1, min_leaf_share=0).fit(rows, ["code"], "price")
-    leaves = stump.predict(rows, "prediction").groupBy("prediction").agg(F.avg("price")).collect()
-    assert len(leaves) == 2
-    assert [leaf[0] for leaf in leaves] == pytest.approx([leaf[1] for leaf in leaves], rel=1e-12)
+@pytest.mark.parametrize("n_rows", [1_000, 300_000])
+def test_mllib_gets_every_row_with_its_own_price(spark, monkeypatch, n_rows):
+    rows = spark.range(n_rows).selectExpr("id", "0 AS code", "IF(id % 4 = 0, 100, 900) AS price")
+    given, fit = [], RandomForestRegressor.fit
+
+    def watched_fit(estimator, houses):
+        given.extend(
+            [dict(tuples(houses.groupBy("label").count())), houses.groupBy(F.spark_partition_id()).count().collect()]
+        )
+        return fit(estimator, houses)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", watched_fit)
+    RandomForest(trees=1, max_depth=1).fit(rows, ["code"], "price", "id")
+    assert given[0] == {100: n_rows // 4, 900: 3 * n_rows // 4}
+    assert max(size for _, size in given[1]) < 160_000
+
+
+def test_a_dear_category_with_a_thousandth_of_the_rows_gets_its_own_price(spark):
+    rows = spark.range(50_000).selectExpr(
+        "id", "id % 1000 AS code", "IF(code = 481, 1000000, 100000) + id % 997 AS price"
+    )
+    forest = RandomForest(trees=5, max_depth=4).fit(rows, ["code"], "price", "id")
+    assert prices(forest, rows.where("id IN (480, 481)")) == pytest.approx({480: 100_000, 481: 1_000_000}, rel=0.05)
+
+
+def test_boosting_goes_on_only_while_it_helps_on_rows_set_aside(steps):
+    boosting = BoostedTrees(max_trees=8, max_depth=1)
+    noise = steps.withColumn("price", F.hash("id") % 300)
+    assert boosting.fit(steps, FEATURES, "price", "id").tree_counts == [8]
+    assert boosting.fit(noise, FEATURES, "price", "id").tree_counts[0] <= 2
+
+
+def test_partial_dependence_is_the_mean_price_with_one_feature_fixed(forest, steps):
+    grids = {"strong": [3.0, 15.0], "weak": [1.0]}
+    found = {row[:2]: row[2:] for row in explain.partial_dependence(forest, steps, grids).collect()}
+    assert found == {
+        (name, step): (600, pytest.approx(np.mean([*prices(forest, steps.withColumn(name, F.lit(value))).values()])))
+        for name, grid in grids.items()
+        for step, value in enumerate(grid)
+    }
 
 
 def test_constant_prices_give_a_forest_without_splits(steps):
@@ -121,6 +156,22 @@ def test_test_prices_influence_neither_prices_nor_ranges(steps):
     assert sorted(tuples(first)) == sorted(tuples(second))
 
 
+def test_ranges_that_cannot_be_calibrated_come_with_a_warning(steps, caplog):
+    assert price_intervals(Holdout.at_random(steps.where("id < 2"), SPEC), forest=RandomForest(2, 1)).count() == 2
+    assert "too few training rows" in caplog.text
+
+
+def test_more_markets_take_no_more_jobs(spark, steps, tmp_path):
+    def jobs_for(n_markets):
+        group = f"{n_markets} markets"
+        spark.sparkContext.setJobGroup(group, group)
+        zoned = steps.withColumn("zone", F.expr(f"string(id % {n_markets})"))
+        compare_by_market(zoned, SPEC, "zone", VersionedFolder(spark, str(tmp_path)), LINEAR_ONLY, rows_above=5)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_for(41) <= jobs_for(3) + 3
+
+
 def test_each_market_is_modelled_alone_and_small_ones_are_reported(spark, tmp_path):
     rates = {"": (21, 3), "a/b=c": (30, 50), "A/B=C": (20, 1), None: (40, 1)}
     rows = [(name, area, area % 2, area * rate) for name, (n, rate) in rates.items() for area in range(1, n + 1)]
