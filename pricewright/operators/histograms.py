@@ -25,7 +25,7 @@ def fit_bins(rows: DataFrame, columns: Sequence[str], count: int = DEFAULT_BINS)
 
 def histogram(rows: DataFrame, columns: Sequence[str], count: int = DEFAULT_BINS) -> DataFrame:
     """``(column_name, bin_no, lo, hi, n)`` for every bin, empty or not, of each column that has values."""
-    return _count_in_bins(rows, fit_bins(rows, columns, count))
+    return count_in_bins(rows, fit_bins(rows, columns, count))
 
 
 def log_histogram(rows: DataFrame, name: str, count: int = DEFAULT_BINS) -> DataFrame:
@@ -33,7 +33,7 @@ def log_histogram(rows: DataFrame, name: str, count: int = DEFAULT_BINS) -> Data
     logs = rows.select(log_unless_negative(name).alias("log"), (as_number(name) < 0).alias("rejected"))
     smallest, largest, n_rejected = logs.agg(F.min("log"), F.max("log"), F.count_if("rejected")).first()
     bins = {} if smallest is None else {"log": EqualBins.spanning(smallest, largest, count)}
-    return _count_in_bins(logs, bins).drop("column_name").withColumn("n_rejected", F.lit(n_rejected).cast("long"))
+    return count_in_bins(logs, bins).drop("column_name").withColumn("n_rejected", F.lit(n_rejected).cast("long"))
 
 
 def log_unless_negative(name: str) -> Column:
@@ -42,7 +42,8 @@ def log_unless_negative(name: str) -> Column:
     return F.when(value >= 0, F.log1p(value))
 
 
-def _count_in_bins(rows: DataFrame, bins: Mapping[str, EqualBins]) -> DataFrame:
+def count_in_bins(rows: DataFrame, bins: Mapping[str, EqualBins]) -> DataFrame:
+    """Like ``histogram``, for bins that are already known."""
     all_bins = literal_table(
         rows.sparkSession,
         [(name, number, *ends) for name in bins for number, ends in enumerate(pairwise(bins[name].edges))],

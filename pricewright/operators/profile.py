@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.columns import column, constant_array
 from pricewright.functions.numeric import round_half_even
+from pricewright.operators.lookup import Lookup
 from pricewright.operators.quantiles import QUARTILES, sample_std, summarize
 from pricewright.operators.ranking import top_per_group
 from pricewright.operators.reshape import literal_table, melt_categories, nan_to_null
@@ -20,10 +21,7 @@ PREVIEW_ROWS = 5
 REPORTED_CATEGORIES = 5
 CHARTED_CATEGORIES = 8
 
-
-def table_shape(rows: DataFrame) -> DataFrame:
-    """One row: ``n_rows`` and ``n_columns``."""
-    return rows.agg(F.count("*").alias("n_rows"), F.lit(len(rows.columns)).alias("n_columns"))
+_FIGURES = ("mean", "std", "min_value", *QUARTILES, "max_value")
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int = PREVIEW_ROWS) -> DataFrame:
@@ -56,17 +54,24 @@ def describe(rows: DataFrame, columns: Sequence[str], decimals: int | None = 2)
 
     Figures are rounded half to even, unless ``decimals`` is ``None``. A column without values has ``n`` 0 and nulls.
     """
+    _, described = count_and_describe(rows, columns)
+    return described if decimals is None else rounded_description(described, decimals)
+
+
+def count_and_describe(rows: DataFrame, columns: Sequence[str]) -> tuple[int, DataFrame]:
+    """The number of rows, which the same scans yield, and the unrounded result of ``describe``."""
     summary = summarize(rows, columns, quantiles=QUARTILES)
-    if summary.isEmpty():
+    first = summary.first()
+    if first is None:
         # A table without rows is described as one whose only row is all gaps.
         gaps = rows.sparkSession.range(1).select(*(F.lit(None).alias(name) for name in columns))
         summary = summarize(gaps, columns, quantiles=QUARTILES)
-    figures = ("mean", "std", "min_value", *QUARTILES, "max_value")
-    return summary.withColumn("std", sample_std()).select(
-        F.col("feature").alias("column_name"),
-        "n",
-        *(name if decimals is None else round_half_even(name, decimals).alias(name) for name in figures),
-    )
+    described = summary.withColumn("std", sample_std()).select(F.col("feature").alias("column_name"), "n", *_FIGURES)
+    return first.n + first.n_missing if first else 0, described
+
+
+def rounded_description(described: DataFrame, decimals: int = 2) -> DataFrame:
+    return described.withColumns({name: round_half_even(name, decimals) for name in _FIGURES})
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -105,13 +110,21 @@ def modes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def price_summary_by(rows: DataFrame, segment: str, target: str) -> DataFrame:
     """The count, range, mean, exact median and sample deviation of the price in each segment, null included."""
     summary = summarize(rows, [target], by=[segment])
-    price_type = rows.schema[target].dataType
+    extremes = {"min_price": F.col("min_value"), "max_price": F.col("max_value")}
+    if summary.where(F.greatest(*map(F.abs, extremes.values())) >= 2**53).isEmpty():
+        summary = summary.withColumns(
+            {name: value.cast(rows.schema[target].dataType) for name, value in extremes.items()}
+        )
+    else:
+        # The summary works in doubles, which round whole numbers of this size.
+        exact = rows.groupBy(column(segment)).agg(F.min(target).alias("min_price"), F.max(target).alias("max_price"))
+        summary = Lookup.of(exact).join(summary, [segment])
     return summary.select(
         column(segment),
         (F.col("n") + F.col("n_missing")).alias("n_houses"),
         F.col("n").alias("n_priced"),
-        F.col("min_value").cast(price_type).alias("min_price"),
-        F.col("max_value").cast(price_type).alias("max_price"),
+        "min_price",
+        "max_price",
         F.col("mean").alias("mean_price"),
         F.col("median").alias("median_price"),
         sample_std().alias("std_price"),

@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.operators.histograms import histogram, log_unless_negative
-from pricewright.operators.profile import describe, first_rows, top_categories
+from pricewright.functions.binning import EqualBins
+from pricewright.operators.histograms import count_in_bins, log_unless_negative
+from pricewright.operators.profile import count_and_describe, first_rows, rounded_description, top_categories
 from pricewright.operators.reshape import literal_table
 from pricewright.session import in_parallel
 from pricewright.spec import FeatureSpec
@@ -30,13 +31,19 @@ def write_profile(rows: DataFrame, spec: FeatureSpec, folder: Location, file_ord
     numeric = [*spec.continuous, spec.target]
     log_target = f"log(1 + {spec.target})"
     with_log = rows.withColumn(log_target, log_unless_negative(spec.target))
-    n_rows, described, leaders, *_ = in_parallel(
+
+    def describe_and_chart() -> tuple[int, DataFrame]:
+        n_rows, exact = count_and_describe(with_log, [*numeric, log_target])
+        ranges = exact.where("n > 0").select("column_name", "min_value", "max_value").collect()
+        bins = {name: EqualBins.spanning(smallest, largest) for name, smallest, largest in ranges}
+        (folder / "histograms").write_table(count_in_bins(with_log, bins).coalesce(1))
+        return n_rows, rounded_description(exact)
+
+    (n_rows, described), leaders, _ = in_parallel(
         spark,
         [
-            rows.count,
-            lambda: describe(rows, numeric),
+            describe_and_chart,
             lambda: (folder / "top_categories").write_table(top_categories(rows, spec.categorical)),
-            lambda: (folder / "histograms").write_table(histogram(with_log, [*numeric, log_target]).coalesce(1)),
             lambda: (folder / "head").write_table(first_rows(rows, file_order or [spec.key]).drop(*file_order)),
         ],
     )

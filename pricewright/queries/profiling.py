@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.operators import histograms, profile, selection, sketches
 from pricewright.operators.moments import correlations
-from pricewright.operators.preparation import priced
 from pricewright.operators.quantiles import summarize
-from pricewright.operators.reshape import nan_to_null
-from pricewright.operators.split import mark_test_rows
+from pricewright.operators.reshape import literal_table, nan_to_null
+from pricewright.operators.split import size_of_test_set
 from pricewright.plans.profile_report import write_profile
 from pricewright.queries.warehouse import (
     HOUSE_RULES,
@@ -42,15 +39,15 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns of the sales table, of its feature matrix, and of the training and test sets."""
     sales = houses(spark, data_dir)
-    marked = mark_test_rows(priced(sales, TARGET), STANDARD_FEATURES.key)
-    stages = {
-        "input": sales,
-        "features": sales.select(*STANDARD_FEATURES.raw),
-        "train": marked.where("NOT is_test").select(*STANDARD_FEATURES.raw),
-        "test": marked.where("is_test").select(*STANDARD_FEATURES.raw),
-    }
-    shapes = (profile.table_shape(rows).select(F.lit(name).alias("stage"), "*") for name, rows in stages.items())
-    return reduce(DataFrame.union, shapes)
+    n_rows, n_priced = sales.agg(F.count("*"), F.count(TARGET)).first()
+    n_test, n_features = size_of_test_set(n_priced), len(STANDARD_FEATURES.raw)
+    shapes = [
+        ("input", n_rows, len(sales.columns)),
+        ("features", n_rows, n_features),
+        ("train", n_priced - n_test, n_features),
+        ("test", n_test, n_features),
+    ]
+    return literal_table(spark, shapes, "stage string, n_rows long, n_columns int")
 
 
 def head(spark: SparkSession, data_dir: str) -> DataFrame:
