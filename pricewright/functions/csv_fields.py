@@ -19,6 +19,9 @@ MISSING_MARKERS = (
 
 # Possessive quantifiers keep matching linear, and off the stack, on very long fields.
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_ENDS_IN_QUOTES = rf'\A(?:"{_QUOTED_TEXT}",|[^",][^,]*+,|,)*+"{_QUOTED_TEXT}\z'
+_STARTS_IN_QUOTES = rf'\A{_QUOTED_TEXT}"(?:,|\z)'
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _BOOLEAN = r"\A(?i:true|false)\z"
@@ -32,6 +35,17 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"\A[ \t]*+\z")
 
 
+def opens_quotes(line: Column) -> Column:
+    """Whether a record that starts with this line is inside a quoted field at the end of it."""
+    return line.contains('"') & line.rlike(_ENDS_IN_QUOTES)
+
+
+def closes_quotes(line: Column) -> Column:
+    """Whether the line has an unpaired quote that would properly end a field begun on an earlier line."""
+    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return line.contains('"') & (n_quotes % 2 == 1) & line.rlike(_STARTS_IN_QUOTES)
+
+
 def quote(text: Column) -> Column:
     """The text as one quoted field."""
     return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))

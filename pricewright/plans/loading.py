@@ -16,7 +16,7 @@ def load_first_valid(
     paths: Sequence[str],
     output: VersionedFolder,
     rules: DatasetRules = DatasetRules(),
-    multi_line: bool = False,
+    multi_line: bool | None = None,
 ) -> list[Attempt]:
     """Publish the first valid candidate as ``table`` and report on each. If none is valid, nothing is published."""
     typed, attempts = first_valid_csv(spark, paths, rules, multi_line)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.errors import DataError
-from pricewright.models import STANDARD_REGRESSORS, Regressor, TreeModel
+from pricewright.models import STANDARD_REGRESSORS, PriceModels, Regressor, TreeModel
 from pricewright.models.explain import top_importances
 from pricewright.operators.preparation import priced
 from pricewright.operators.selection import select_features
@@ -24,10 +24,33 @@ from pricewright.storage.versions import VersionedFolder
 
 
 class RunResult(NamedTuple):
-    """The file that was used, and ``(model, n_train, n_test, n_unpriced, rmsle, place, top_feature)``."""
+    """What a run hands its caller.
+
+    ``path`` is the file that was used, and ``summary`` has ``(model, n_train, n_test, n_unpriced, rmsle, place,
+    top_feature)``. ``fitted`` holds every model and the fitted feature state. ``headers`` gives the header name of each
+    column of the stored table, leaving out repeated ones, and ``outputs`` is the folder that the run published.
+    """
 
     path: str
     summary: DataFrame
+    fitted: PriceModels
+    headers: Mapping[str, str]
+    outputs: Location
+
+    @property
+    def features(self) -> FeatureSpec:
+        return self.fitted.preparation.spec
+
+    @property
+    def head(self) -> DataFrame:
+        """The first five rows of the file."""
+        return (self.outputs / "profile" / "head").read_table()
+
+    @property
+    def prediction_ranges(self) -> DataFrame:
+        """``(model, rmsle, min_prediction, max_prediction, mean_prediction)`` over the test rows."""
+        comparison = (self.outputs / "comparison").read_table().orderBy("model_order")
+        return comparison.select("model", "rmsle", "min_prediction", "max_prediction", "mean_prediction")
 
 
 def run_price_models(
@@ -36,7 +59,7 @@ def run_price_models(
     results_dir: str,
     rules: DatasetRules = DatasetRules(),
     regressors: Mapping[str, Regressor] = STANDARD_REGRESSORS,
-    multi_line: bool = False,
+    multi_line: bool | None = None,
     keep_winner: bool = False,
 ) -> RunResult:
     """Load the first valid file, profile it, choose and prepare features, split, train, and rank the models.
@@ -53,7 +76,7 @@ def run_price_models(
     with VersionedFolder(spark, results_dir).publish() as results:
         (results / "candidates.json").write_json([attempt._asdict() for attempt in attempts])
         stored = (results / "table").write_table(typed.rows)
-        comparison, n_priced, _ = in_parallel(
+        (fitted, comparison), n_priced, _ = in_parallel(
             spark,
             [
                 lambda: _write_model_results(with_row_numbers(stored), spec, regressors, results, keep_winner),
@@ -70,13 +93,16 @@ def run_price_models(
         "place",
         "top_feature",
     )
-    return RunResult(next(attempt.path for attempt in attempts if attempt.outcome == "loaded"), summary)
+    path = next(attempt.path for attempt in attempts if attempt.outcome == "loaded")
+    repeats = typed.file.repeats
+    headers = {name: header for name, header in zip(typed.file.names, typed.file.header) if name not in repeats}
+    return RunResult(path, summary, fitted, headers, results)
 
 
 def _write_model_results(
     table: DataFrame, spec: FeatureSpec, regressors: Mapping[str, Regressor], results: Location, keep_winner: bool
-) -> DataFrame:
-    """The comparison, with ``top_feature`` on the row of a winning tree model."""
+) -> tuple[PriceModels, DataFrame]:
+    """The models, and their comparison with ``top_feature`` on the row of a winning tree model."""
     holdout = Holdout.at_random(table, spec)
     fitted = holdout.fit(regressors)
     comparison = write_evaluation(holdout, fitted, results)
@@ -90,4 +116,4 @@ def _write_model_results(
         importances = top_importances(table.sparkSession, winner.importances())
         (results / "importances").write_table(importances.coalesce(1))
         top_feature = importances.where("place = 1").first().feature
-    return comparison.withColumn("top_feature", F.when(wins, F.lit(top_feature).cast("string")))
+    return fitted, comparison.withColumn("top_feature", F.when(wins, F.lit(top_feature).cast("string")))

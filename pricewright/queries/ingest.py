@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewright.errors import DataError
 from pricewright.operators.reshape import literal_table
 from pricewright.operators.selection import choose_features
 from pricewright.plans import loading
-from pricewright.plans.price_model_run import run_price_models
+from pricewright.plans.price_model_run import RunResult, run_price_models
+from pricewright.plans.run_report import report_on
 from pricewright.queries.warehouse import results_folder
 from pricewright.session import in_parallel
 from pricewright.sources.csv_files import CsvFile
-from pricewright.sources.csv_lines import CsvFeed, exported_path
+from pricewright.sources.csv_lines import MAX_EXPORTED_SOURCES, CsvFeed, exported_path
 from pricewright.sources.csv_records import SALE_COLUMNS, apply_schema
 from pricewright.sources.tables import read_table
-from pricewright.storage.location import scratch
+from pricewright.storage.location import temporary
 
 
 class _Candidate(NamedTuple):
@@ -30,17 +34,22 @@ class _Candidate(NamedTuple):
 
 def price_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job on the first valid file, and return each model's sizes, score and place."""
-    source_ids = {candidate.path: candidate.source_id for candidate in _lay_out_files(spark, data_dir)}
-    result = run_price_models(spark, list(source_ids), results_folder(spark, data_dir, "price_model_run").root.path)
-    source_id = F.lit(source_ids[result.path]).cast("long").alias("source_id")
-    return result.summary.select("model", source_id, *result.summary.columns[1:])
+    used, run = _run(spark, data_dir, "price_model_run")
+    source_id = F.lit(used.source_id).cast("long").alias("source_id")
+    return run.summary.select("model", source_id, *run.summary.columns[1:])
+
+
+def price_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job, and report its file, first rows, prepared features, scores and ranges of prices."""
+    used, run = _run(spark, data_dir, "price_run_report")
+    return report_on(run, used.label)
 
 
 def load_first_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first file that exists, parses and passes validation, and say what became of every candidate."""
-    candidates = _lay_out_files(spark, data_dir)
     output = results_folder(spark, data_dir, "load_first_valid")
-    attempts = loading.load_first_valid(spark, [each.path for each in candidates], output)
+    with _laid_out_files(spark, data_dir, in_order=False) as candidates:
+        attempts = loading.load_first_valid(spark, [each.path for each in candidates], output, multi_line=False)
     return literal_table(
         spark,
         [
@@ -56,11 +65,15 @@ def read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def read(candidate: _Candidate) -> DataFrame:
         source_id = F.lit(candidate.source_id).cast("long").alias("source_id")
-        return CsvFile.open(spark, candidate.path).records.select(source_id, "header", "fields", "is_surplus")
+        records = CsvFile.open(spark, candidate.path, multi_line=False).records
+        return records.select(source_id, "header", "fields", "is_surplus")
 
-    files = in_parallel(spark, [partial(read, each) for each in _lay_out_files(spark, data_dir) if each.exists])
     nothing = literal_table(spark, [], "source_id long, header array<string>, fields array<string>, is_surplus boolean")
-    return apply_schema(reduce(DataFrame.union, files, nothing), SALE_COLUMNS, keep=["source_id"])
+    output = results_folder(spark, data_dir, "read_csv")
+    with _laid_out_files(spark, data_dir, in_order=False) as candidates, output.publish() as version:
+        files = in_parallel(spark, [partial(read, each) for each in candidates if each.exists])
+        sales = apply_schema(reduce(DataFrame.union, files, nothing), SALE_COLUMNS, keep=["source_id"])
+        return (version / "sales").write_table(sales)
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,10 +111,21 @@ def _feed(spark: SparkSession, data_dir: str) -> tuple[CsvFeed, DataFrame]:
     return CsvFeed.of(read_table(spark, data_dir, "csv_sources")), read_table(spark, data_dir, "csv_lines")
 
 
-def _lay_out_files(spark: SparkSession, data_dir: str) -> list[_Candidate]:
-    """Write the sources as CSV files in the shared folder, and list the places to try in order of preference."""
-    folder = scratch(spark, "csv")
-    feed, lines = _feed(spark, data_dir)
+def _run(spark: SparkSession, data_dir: str, query: str) -> tuple[_Candidate, RunResult]:
+    results_dir = results_folder(spark, data_dir, query).root.path
+    with _laid_out_files(spark, data_dir, in_order=True) as candidates:
+        run = run_price_models(spark, [each.path for each in candidates], results_dir, multi_line=False)
+    return next(each for each in candidates if each.path == run.path), run
+
+
+@contextmanager
+def _laid_out_files(spark: SparkSession, data_dir: str, in_order: bool) -> Iterator[list[_Candidate]]:
+    """The places to try, in order of preference, while the sources lie there as files. No field holds a line break."""
     places = read_table(spark, data_dir, "csv_sources").selectExpr("source_id", "file_path", "header_line IS NOT NULL")
-    listed, _ = in_parallel(spark, [places.collect, lambda: feed.export(lines, folder)])
-    return [_Candidate(*place, exported_path(folder, place.source_id)) for place in sorted(listed)]
+    listed = places.take(MAX_EXPORTED_SOURCES + 1)
+    if len(listed) > MAX_EXPORTED_SOURCES:
+        raise DataError(f"cannot try more than {MAX_EXPORTED_SOURCES} candidate files")
+    feed, lines = _feed(spark, data_dir)
+    with temporary(spark, "csv") as folder:
+        feed.export(lines, folder, in_order)
+        yield [_Candidate(*place, exported_path(folder, place.source_id)) for place in sorted(listed)]

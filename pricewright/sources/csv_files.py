@@ -8,19 +8,29 @@ numeric column into text and change its role.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pricewright.errors import DataError
 from pricewright.functions.columns import column, constant_array
-from pricewright.functions.csv_fields import count_fields, is_blank, parse_field, split_fields
+from pricewright.functions.csv_fields import (
+    closes_quotes,
+    count_fields,
+    is_blank,
+    opens_quotes,
+    parse_field,
+    split_fields,
+)
 from pricewright.operators.ranking import number_runs
 from pricewright.operators.validation import check_rules
 from pricewright.sources.csv_records import infer_types
@@ -35,6 +45,7 @@ _log = logging.getLogger(__name__)
 _MALFORMED = "_malformed_line"
 # Spark fails the whole read at a line with more fields than this, where it would otherwise flag that one line.
 _MAX_FIELDS = 1_000_000
+_READ_FAILURE = re.compile(r"\[FAILED_READ_FILE[^\n]*")
 _OUTCOME_BY_RULE = {"has_target": "no_target", "enough_rows": "too_few_rows", "enough_columns": "too_few_columns"}
 
 
@@ -48,13 +59,24 @@ class CsvFile:
 
     @classmethod
     def open(
-        cls, spark: SparkSession, path: str, rules: DatasetRules = DatasetRules(), multi_line: bool = False
+        cls, spark: SparkSession, path: str, rules: DatasetRules = DatasetRules(), multi_line: bool | None = None
     ) -> CsvFile:
-        """Read the header. ``multi_line`` allows line breaks in quoted fields, but stops a file from being split."""
-        header = _read_header(spark, path)
-        names = _distinct_names(header, rules)
+        """Read the header. ``multi_line`` says whether quoted fields hold line breaks; see ``inspect_text`` if unset.
+
+        A file with such line breaks cannot be split, so each of its parts is read by one task.
+        """
+        header = read_header(spark, path)
+        multi_line = inspect_text(spark, path) if multi_line is None else multi_line
+        return cls.with_header(spark, [path], header, rules, multi_line)
+
+    @classmethod
+    def with_header(
+        cls, spark: SparkSession, paths: Sequence[str], header: Sequence[str], rules: DatasetRules, multi_line: bool
+    ) -> CsvFile:
+        """Open, as one file, several that are known to start with this header."""
+        header, names = tuple(header), _distinct_names(header, rules)
         text = spark.read.options(columnPruning=False).csv(
-            path,
+            list(paths),
             schema=StructType([StructField(name, StringType()) for name in (*names, _MALFORMED)]),
             header=True,
             escape='"',
@@ -68,6 +90,10 @@ class CsvFile:
         fields, malformed = F.array(*map(column, names)), F.col(_MALFORMED)
         is_surplus = malformed.isNotNull() & (count_fields(malformed) > F.size(F.reverse(fields)))
         place = (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+        if multi_line:
+            # Only when it reads line by line does the reader skip lines of spaces and tabs by itself.
+            is_alone = F.size(F.array_compact(fields)) == 1
+            text = text.where(~(malformed.isNotNull() & is_alone & F.coalesce(is_blank(fields[0]), F.lit(False))))
         records = text.select(
             constant_array(header, "string").alias("header"),
             fields.alias("fields"),
@@ -132,24 +158,39 @@ class Attempt(NamedTuple):
 
 
 def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multi_line: bool = False
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multi_line: bool | None = None
 ) -> DataFrame:
     """A CSV file as a table of ``long``, ``double``, ``boolean`` and ``string`` columns, with missing values as null.
 
     Types are inferred from every field, which costs a scan. ``types`` instead names the columns to read and their
-    types. Either way, a line with more fields than the header fails the read.
+    types. Either way, a line with more fields than the header fails the read. Stating ``multi_line`` spares the
+    scan that finds out whether quoted fields hold line breaks.
     """
     file = CsvFile.open(spark, path, multi_line=multi_line)
     return file.infer().rows.drop(*FILE_ORDER) if types is None else file.with_types(types)
 
 
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a new folder of UTF-8 parts, each with the header, that ``read_csv`` reads back with every text intact."""
+    rows.write.csv(
+        path,
+        header=True,
+        escape='"',
+        quoteAll=True,
+        lineSep="\n",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
+
+
 def first_valid_csv(
-    spark: SparkSession, paths: Sequence[str], rules: DatasetRules = DatasetRules(), multi_line: bool = False
+    spark: SparkSession, paths: Sequence[str], rules: DatasetRules = DatasetRules(), multi_line: bool | None = None
 ) -> tuple[TypedCsv | None, list[Attempt]]:
     """The first candidate that exists, parses and passes validation, if any, and the outcome for each candidate.
 
     Outcomes are ``absent``, ``unparsable``, ``no_target``, ``too_few_rows``, ``too_few_columns``, ``loaded`` and
-    ``not_tried``. A candidate costs one scan, which both checks it and infers its types.
+    ``not_tried``. A file that is cut short, corrupt or not UTF-8 is ``unparsable``. A candidate is parsed once, which
+    both checks it and infers its types.
     """
     attempts = []
     for position, path in enumerate(paths):
@@ -170,7 +211,36 @@ def with_row_numbers(stored: DataFrame) -> DataFrame:
     return number_runs(stored, [], split, serial, ROW_NUMBER).drop(*FILE_ORDER)
 
 
-def _read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
+def inspect_text(spark: SparkSession, path: str) -> bool:
+    """Whether some quoted field runs over several lines. Raises ``DataError`` if the text is not UTF-8.
+
+    A quote that no line closes is taken for a stray one, which spoils only its own line, and a warning is logged.
+    """
+    line = F.col("value")
+    tests = (opens_quotes(line), closes_quotes(line), ~F.is_valid_utf8(line))
+    n_opening, n_closing, n_garbled = spark.read.text(path).agg(*map(F.count_if, tests)).first()
+    if n_garbled:
+        raise DataError(f"{n_garbled} lines of {path} are not UTF-8")
+    if n_opening > n_closing:
+        _log.warning("%s: %d quoted fields are never closed", path, n_opening - n_closing)
+    if n_opening and n_closing:
+        _log.warning("%s: quoted fields hold line breaks, so it is read as multi_line, one task to a part", path)
+    return bool(n_opening and n_closing)
+
+
+@contextmanager
+def reporting_damage() -> Iterator[None]:
+    """Turn the failure to read a file into a ``DataError``. Failures of the cluster are raised as they are."""
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as error:
+        if failure := _READ_FAILURE.search(str(error)):
+            raise DataError(failure[0]) from error
+        raise
+
+
+def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The fields of the first line that is not blank."""
     try:
         lines = spark.read.text(path)
     except AnalysisException as error:
@@ -207,16 +277,18 @@ def _sound_rows(n_rows: int, n_surplus: int) -> int:
 
 
 def _try_candidate(
-    spark: SparkSession, path: str, rules: DatasetRules, multi_line: bool
+    spark: SparkSession, path: str, rules: DatasetRules, multi_line: bool | None
 ) -> tuple[TypedCsv | None, Attempt]:
     try:
-        file = CsvFile.open(spark, path, rules, multi_line)
-        # Types are worth inferring only if the header leaves the file a chance.
-        typed = file.infer() if _outcome(file.header, rules.rows_above + 1, rules) == "loaded" else None
-        n_rows = typed.n_rows if typed else file.count_rows()
+        with reporting_damage():
+            file = CsvFile.open(spark, path, rules, multi_line)
+            # Types are worth inferring only if the header leaves the file a chance.
+            typed = file.infer() if _outcome(file.header, rules.rows_above + 1, rules) == "loaded" else None
+            n_rows = typed.n_rows if typed else file.count_rows()
     except FileNotFoundError:
         return None, Attempt(path, "absent")
-    except DataError:
+    except DataError as error:
+        _log.warning("%s: %s", path, error)
         return None, Attempt(path, "unparsable")
     outcome = _outcome(file.header, n_rows, rules)
     return typed if outcome == "loaded" else None, Attempt(path, outcome, n_rows, len(file.header))

@@ -6,11 +6,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.errors import DataError
+from pricewright.functions.columns import constant_per
 from pricewright.functions.csv_fields import (
     count_fields,
     field_named,
@@ -31,8 +36,9 @@ from pricewright.sources.csv_records import infer_types
 from pricewright.spec import DatasetRules
 from pricewright.storage.location import Location
 
-# ``monotonically_increasing_id`` numbers the rows of a partition in its low 33 bits.
-_IDS_PER_PARTITION = 2**33
+# Each exported source becomes a folder, and its header a constant of the plan.
+MAX_EXPORTED_SOURCES = 10_000
+
 # Such a line is data, but Spark's CSV reader takes it for blank unless it is quoted.
 _ONLY_CONTROL_CHARACTERS = r"\A[ \t]*+[\x00-\x20]++\z"
 
@@ -109,31 +115,47 @@ class CsvFeed:
             parse_field(F.get("fields", "position"), "string").alias("field_text"),
         )
 
-    def export(self, lines: DataFrame, folder: Location) -> None:
-        """Write each source as CSV part files under ``exported_path``; in name order they are in line order.
+    def export(self, lines: DataFrame, folder: Location, in_order: bool = True) -> None:
+        """Write each source as CSV part files under ``exported_path``, each starting with the header."""
+        writer = self.exported_text(lines, in_order).write.option("maxRecordsPerFile", 0)
+        writer.partitionBy("source_id").text(folder.path)
+
+    def exported_text(self, lines: DataFrame, in_order: bool) -> DataFrame:
+        """``(source_id, text)``, where the first text of a source in each partition begins with its header.
 
-        The lines are spread over the tasks by range, so a large source becomes many parts. Each starts with the
-        header, as the parts of Spark's own CSV output do.
+        With ``in_order`` the lines are spread over the tasks by range, so that parts in name order are in line order.
+        Otherwise nothing is shuffled. Either way the header joins only the lines that open a part, after the sort.
         """
         header_line = F.array_join(F.transform("header", quote), ",")
-        # A row without a line sorts first in its source. It opens the first part, even if no line follows.
-        in_order = (
-            self.headers.join(
-                lines.unionByName(self.headers.rows.select("source_id"), allowMissingColumns=True),
-                ["source_id"],
-                "inner",
-            )
-            .repartitionByRange("source_id", "line_id")
-            .sortWithinPartitions("source_id", "line_id")
+        headers = dict(self.headers.rows.select("source_id", header_line).take(MAX_EXPORTED_SOURCES + 1))
+        if len(headers) > MAX_EXPORTED_SOURCES:
+            raise DataError(f"cannot lay out more than {MAX_EXPORTED_SOURCES} sources as files")
+        # A row without a line sorts first in its source. It opens a part even if no line follows.
+        rows = lines.where(F.col("source_id").isin(list(headers))).unionByName(
+            self.headers.rows.select("source_id").coalesce(1), allowMissingColumns=True
         )
-        opens_part = (F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0) | F.col("line_id").isNull()
+        rows = rows.repartitionByRange("source_id", "line_id") if in_order else rows
         line = F.col("raw_line")
         kept_line = F.when(line.rlike(_ONLY_CONTROL_CHARACTERS), quote(line)).otherwise(line)
-        text = F.concat_ws("\n", F.when(opens_part, header_line), kept_line)
-        writer = in_order.select("source_id", text).write.option("maxRecordsPerFile", 0)
-        writer.partitionBy("source_id").text(folder.path)
+        header = F.when(_differs_from_previous("source_id"), constant_per("source_id", headers, "string"))
+        return rows.sortWithinPartitions("source_id", "line_id").select(
+            "source_id", F.concat_ws("\n", header, kept_line).alias("text")
+        )
 
 
 def exported_path(folder: Location, source_id: int) -> str:
     """Where ``CsvFeed.export`` puts a source. Nothing is there for a source without a file."""
     return (folder / f"source_id={source_id}").path
+
+
+def _differs_from_previous(name: str) -> Column:
+    """Whether a row is the first of its partition or has another value than the one before. A window would shuffle."""
+
+    def compare(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = None
+        for batch in batches:
+            values = batch.to_numpy()
+            yield pa.array(np.append(values[0] != previous, values[1:] != values[:-1]))
+            previous = values[-1]
+
+    return F.arrow_udf(compare, "boolean").asNondeterministic()(name)

@@ -8,11 +8,12 @@ import pandas as pd
 import pytest
 
 from pricewright import DataError, DatasetRules, Location, VersionedFolder, read_csv
+from pricewright.plans.deliveries import load_deliveries
 from pricewright.plans.loading import load_first_valid
-from pricewright.sources.csv_files import ROW_NUMBER, CsvFile, with_row_numbers
+from pricewright.sources.csv_files import ROW_NUMBER, CsvFile, with_row_numbers, write_csv
 from pricewright.sources.csv_lines import CsvFeed, exported_path
 from pricewright.storage.location import materialize
-from tests.support import settings, table, tuples
+from tests.support import plan_of, settings, table, tuples
 
 SMALL_RULES = DatasetRules(rows_above=2, columns_above=1)
 
@@ -75,6 +76,62 @@ def test_compression_byte_order_marks_and_line_breaks_in_fields(spark, tmp_path)
     assert (frame.columns, tuples(frame)) == (["a", "b"], [(1, "two\nlines"), (2, "x")])
 
 
+def test_quoted_line_breaks_are_noticed_and_change_neither_rows_nor_types(spark, tmp_path, caplog):
+    frame = read_csv(
+        spark, write(tmp_path, "notes.csv", "id,note,n", '1,"a,b', "", 'c",2', " \t", '3,5" pipe,4', "5,,6")
+    )
+    assert tuples(frame) == [(1, "a,b\n\nc", 2), (3, '5" pipe', 4), (5, None, 6)]
+    assert "line breaks" in caplog.text
+
+
+def test_a_quote_that_never_closes_does_not_swallow_later_lines(spark, tmp_path, caplog):
+    assert read_csv(spark, write(tmp_path, "stray.csv", "id,note", '1,"open', '2,"x"', "3,y")).count() == 3
+    assert "never closed" in caplog.text
+
+
+def test_written_texts_are_read_back_whole(spark, tmp_path):
+    texts = ["".join(characters) for size in (1, 2, 3) for characters in product('a ,"\\\r\n', repeat=size)]
+    write_csv(table(spark, "id long, text string", list(enumerate([None, *texts]))), str(tmp_path / "out"))
+    assert sorted(tuples(read_csv(spark, str(tmp_path / "out")))) == list(enumerate([None, *texts]))
+
+
+@pytest.mark.parametrize("multi_line", [None, False])
+def test_a_truncated_candidate_is_passed_over(spark, tmp_path, multi_line):
+    whole = gzip.compress("".join(["a,SalePrice\n", *(f"{n},{n * n}\n" for n in range(50_000))]).encode())
+    (tmp_path / "cut.csv.gz").write_bytes(whole[: len(whole) // 2])
+    paths = [str(tmp_path / "cut.csv.gz"), write(tmp_path, "good.csv", "a,SalePrice", "1,2", "1,2", "3,4")]
+    attempts = load_first_valid(spark, paths, VersionedFolder(spark, str(tmp_path / "sales")), SMALL_RULES, multi_line)
+    assert [attempt.outcome for attempt in attempts] == ["unparsable", "loaded"]
+
+
+@pytest.mark.parametrize("in_memory_bytes", [0, 10**6])
+def test_damaged_deliveries_are_reported_and_add_no_row(spark, tmp_path, in_memory_bytes):
+    many = gzip.compress(b"id,note\n" + b"".join(b"%d,x\n" % number for number in range(50_000)))
+    damaged = {
+        "cut.csv.gz": many[: len(many) // 2],
+        "empty.csv.gz": b"",
+        "garbled.csv.gz": gzip.compress(b"id,note\n7,x\n8,\xff\n"),
+        "plain.csv.gz": b"id,note\n9,x\n",
+        "ragged.csv": b"id,note\n10,x\n11,x,y\n",
+        "other.csv": b"key,note\n12,x\n",
+    }
+    sound = {
+        "a +%.csv.gz": gzip.compress(b'id,note\n1,"two\nlines"\n2,NA\n'),
+        "b.csv": b"note,id\nx,3\n",
+        "c.csv": b"id,note\n",
+    }
+    (tmp_path / "inbox").mkdir()
+    for name, content in (damaged | sound).items():
+        (tmp_path / "inbox" / name).write_bytes(content)
+    output, types = VersionedFolder(spark, str(tmp_path / "sales")), {"id": "int", "note": "string"}
+    report = load_deliveries(Location(spark, str(tmp_path / "inbox")), types, output, in_memory_bytes)
+    assert {row.file_name: (row.outcome, row.n_rows, bool(row.error)) for row in report.collect()} == {
+        **dict.fromkeys(damaged, ("unreadable", None, True)),
+        **{name: ("loaded", n_rows, False) for name, n_rows in zip(sound, (2, 1, 0))},
+    }
+    assert sorted(tuples(output.read("table").drop("file_name"))) == [(1, "two\nlines"), (2, None), (3, "x")]
+
+
 @pytest.mark.parametrize("split_bytes", [700, 1_000_000])
 def test_row_numbers_follow_the_file_however_it_is_split(spark, tmp_path, split_bytes):
     path = write(tmp_path, "long.csv", "place", *range(1000))
@@ -110,16 +167,28 @@ def test_nothing_is_stored_without_a_valid_file_and_a_rerun_replaces_the_table(s
         assert tuples(output.read("table")) == [("x", price)] * 3
 
 
-def test_exported_parts_each_have_the_header_and_keep_line_order(spark, tmp_path):
+def test_no_header_passes_through_the_sort_of_an_export_and_only_order_needs_a_shuffle(spark):
+    feed = CsvFeed.of(table(spark, "source_id long, header_line string", [(1, "SalePrice")]))
+    lines = table(spark, "line_id long, source_id long, raw_line string", [(1, 1, "5")])
+    _, below_the_shuffle = plan_of(feed.exported_text(lines, in_order=True)).split("Exchange")
+    assert "header" not in below_the_shuffle and "SalePrice" not in below_the_shuffle
+    assert "Exchange" not in plan_of(feed.exported_text(lines, in_order=False))
+
+
+@pytest.mark.parametrize("in_order", [True, False])
+def test_exported_parts_each_have_the_header_and_between_them_every_line(spark, tmp_path, in_order):
     feed = CsvFeed.of(table(spark, "source_id long, header_line string", [(1, "a"), (2, "b,c"), (3, "d"), (4, None)]))
     lines = [(number, 1 + number % 2, f"line {number}") for number in range(400)] + [(900, 4, "orphan")]
     folder = Location(spark, str(tmp_path / "files"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        feed.export(table(spark, "line_id long, source_id long, raw_line string", lines).repartition(3), folder)
+        stored = table(spark, "line_id long, source_id long, raw_line string", lines).repartition(3)
+        feed.export(stored, folder, in_order)
 
     for source_id, header in ((1, '"a"'), (2, '"b","c"'), (3, '"d"')):
         parts = [part.read_text().splitlines() for part in sorted(Path(exported_path(folder, source_id)).glob("part*"))]
         assert {part[0] for part in parts} == {header}
-        assert [line for part in parts for line in part[1:]] == [text for _, key, text in lines if key == source_id]
+        found = [line for part in parts for line in part[1:]]
+        given = [text for _, key, text in lines if key == source_id]
+        assert found == given if in_order else sorted(found) == sorted(given)
         assert len(parts) > 1 or source_id == 3
     assert not Path(exported_path(folder, 4)).exists()

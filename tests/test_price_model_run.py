@@ -1,6 +1,7 @@
 """The whole job and the command line. The files that these tests write are made up."""
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from pricewright import DataError, VersionedFolder, run_price_models
 from pricewright.cli import main
 from pricewright.models import FOREST, LINEAR, LeastSquares, RandomForest
+from pricewright.plans.run_report import report_on
 from pricewright.queries import catalog
 from pricewright.queries.ingest import price_model_run
 from pricewright.queries.ingest_sql import LOAD_FIRST_VALID, READ_CSV
@@ -18,7 +20,7 @@ HEADER = 'Id,Cooled,"Lot, sq.ft",GrLivArea,Style,Neighborhood,p,q,r,s,SalePrice'
 
 
 class PowerCut:
-    def fit(self, rows, features, target):
+    def fit(self, rows, features, target, key):
         raise OSError("power cut")
 
 
@@ -44,7 +46,11 @@ def test_the_query_models_the_first_valid_source(spark, request, folder):
     sizes = sql(data_dir, f"SELECT source_id, count(*), count(saleprice) FROM {loaded}")
     ((source_id, n_rows, n_priced),) = sizes.fetchall()
     n_test = math.ceil(n_priced / 5)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*"))
     first, second = price_model_run(spark, data_dir).orderBy("place").collect()
+    left = [path.relative_to(shared) for path in set(shared.rglob("*")) - before if path.is_file()]
+    assert {path.parts[0] for path in left} == {"results"}
     assert first[1:5] == second[1:5] == (source_id, n_priced - n_test, n_test, n_rows - n_priced)
     assert (first.place, second.place, second.top_feature) == (1, 2, None)
     if folder == "medium_dir":
@@ -80,6 +86,29 @@ def test_reruns_replace_every_output_even_after_a_stop(spark, tmp_path):
     assert results.current().names() == ["candidates.json", "comparison", "predictions", "profile", "table"]
 
 
+def test_the_report_tells_what_the_run_did(spark, tmp_path):
+    path = write_sales(tmp_path / "train.csv", lambda area, district: area * 100)
+    run = run_price_models(spark, [path], str(tmp_path / "results"), regressors={LINEAR: LeastSquares()})
+    assert run.features.raw == ("GrLivArea", "Lot, sq.ft", "Neighborhood", "Style")
+    report = {row[:3]: row[3:] for row in report_on(run, "train").collect()}
+    expected = {
+        ("source", "train", "rows"): (None, 1010, None),
+        ("feature", "Lot, sq.ft", "prepared"): ("Lot, sq.ft_scaled", 2, None),
+        ("feature", "Lot, sq.ft", "filled"): (None, 145, None),
+        ("feature", "Lot, sq.ft", "fill_value"): (None, 3, None),
+        ("feature", "Style", "filled"): (None, 0, None),
+        ("feature", "Style", "fill_value"): ("s0", None, None),
+        ("feature", "Neighborhood", "classes"): (None, 3, None),
+        ("head", "1", "Lot, sq.ft"): (None, None, None),
+        ("head", "2", "Cooled"): ("true", None, None),
+        ("head", "5", "SalePrice"): (None, 108_000, None),
+        ("model", LINEAR, "rmsle"): (None, None, 0),
+        ("model", LINEAR, "max_prediction"): (None, None, pytest.approx(198_000)),
+    }
+    assert {key: report[key] for key in expected} == expected
+    assert len(report) == 2 + 14 + 5 * 11 + 4
+
+
 def test_unusable_input_fails_the_job_with_its_reason(spark, tmp_path):
     failures = {
         "no_target": write_sales(tmp_path / "a.csv", dear_middle_district, HEADER.lower()),
@@ -95,7 +124,10 @@ def test_unusable_input_fails_the_job_with_its_reason(spark, tmp_path):
 def test_the_command_line_runs_the_job_and_prices_new_rows_with_its_winner(spark, tmp_path, capsys):
     results, output = str(tmp_path / "results"), str(tmp_path / "prices")
     assert main(["run", write_sales(tmp_path / "train.csv", dear_middle_district), "--results", results]) == 0
-    assert FOREST in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert all(
+        part in shown for part in (FOREST, "|Cooled|", "Categorical features: Neighborhood, Style", "max_prediction")
+    )
 
     (tmp_path / "new.csv").write_text('Neighborhood,Style,GrLivArea,"Lot, sq.ft",Id\nn1,s0,1500,,A\nn2,odd,1500,3,B\n')
     assert main(["score", str(tmp_path / "new.csv"), "--results", results, "--output", output]) == 0
