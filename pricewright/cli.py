@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Sequence
@@ -21,6 +22,7 @@ DEFAULT_CANDIDATES = ("./data/train.csv", "../data/train.csv", "./train.csv", ".
 DEFAULT_RESULTS = "./results"
 
 _SHOWN_ROWS = 50
+_MULTI_LINE_HELP = "whether quoted fields hold line breaks; if this is not stated, one more scan finds out"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -45,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--results", default=DEFAULT_RESULTS, help="the folder that receives the outputs")
     run.add_argument("--target", default=DatasetRules.target, help="the column to predict")
     run.add_argument("--id-column", default=DatasetRules.id_column, help="a column that is never a feature")
-    run.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted fields")
+    run.add_argument("--multi-line", action=argparse.BooleanOptionalAction, help=_MULTI_LINE_HELP)
     run.set_defaults(command=_run)
 
     score = commands.add_parser("score", help="price the rows of a CSV file with the winner of a run")
@@ -53,13 +55,14 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--results", default=DEFAULT_RESULTS, help="the results folder of the run")
     score.add_argument("--output", required=True, help="the folder that receives the predictions")
     score.add_argument("--id-column", default=DatasetRules.id_column, help="the column that labels each prediction")
-    score.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted fields")
+    score.add_argument("--multi-line", action=argparse.BooleanOptionalAction, help=_MULTI_LINE_HELP)
     score.set_defaults(command=_score)
 
     query = commands.add_parser("query", help="run a ready-made query on a sales warehouse")
     query.add_argument("name", choices=catalog(), metavar="name", help="one of those that 'queries' lists")
     query.add_argument("data_dir", help="the folder that holds the tables")
     query.add_argument("--output", help="a new folder for the whole result as Parquet; otherwise its start is shown")
+    query.add_argument("--state", help="for a stream, merge or retraining: the folder in which it resumes")
     query.set_defaults(command=_query)
 
     commands.add_parser("queries", help="list the ready-made queries").set_defaults(command=_list_queries)
@@ -72,11 +75,17 @@ def _run(options: argparse.Namespace) -> None:
     run = run_price_models(
         spark, options.paths, options.results, rules, multi_line=options.multi_line, keep_winner=True
     )
-    results = VersionedFolder(spark, options.results).current()
-    print(f"Profile of {run.path}")
+    results = run.outputs
+    print(f"First rows of {run.path}")
+    run.head.show()
+    print("Profile")
     (results / "profile" / "report").read_table().show(_SHOWN_ROWS, truncate=False)
+    print(f"Continuous features: {', '.join(run.features.continuous)}")
+    print(f"Categorical features: {', '.join(run.features.categorical)}")
+    print(f"Prepared as: {', '.join(run.features.prepared)}\n")
     print("Models")
     run.summary.orderBy("place").show(truncate=False)
+    run.prediction_ranges.show(truncate=False)
     if (results / "importances").exists():
         (results / "importances").read_table().show(truncate=False)
     print(f"All outputs are in {results.path}")
@@ -93,7 +102,10 @@ def _score(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    result = catalog()[options.name](get_session(), options.data_dir)
+    query = catalog()[options.name]
+    if options.state and "state_dir" not in inspect.signature(query).parameters:
+        raise DataError(f"{options.name} keeps no state")
+    result = query(get_session(), options.data_dir, **({"state_dir": options.state} if options.state else {}))
     if options.output:
         result.write.parquet(options.output)
     else:

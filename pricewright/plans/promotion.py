@@ -67,11 +67,13 @@ def promote_best(
     test: DataFrame,
     spec: FeatureSpec,
     regressor: Regressor = LeastSquares(),
+    incumbent_name: str | None = None,
 ) -> DataFrame:
     """Train and register a version on each set of priced rows, and put the one that scores best on ``test`` in service.
 
-    The version already in service competes too, and comes first. A later version must beat the rounded score of all
-    earlier ones to win. Returns ``(model, n_train, n_test, rmsle, is_active)``.
+    The version already in service competes too, under ``incumbent_name`` or else its own, and comes first. A later
+    version must beat the rounded score of all earlier ones to win. Returns ``(model, n_train, n_test, rmsle,
+    is_active)``.
     """
     spark = test.sparkSession
 
@@ -86,7 +88,7 @@ def promote_best(
     trials: dict[str, Trial] = {}
     if incumbent := registry.active_id():
         fitted, earlier = registry.active()
-        trials[incumbent] = trial_of(earlier.model, fitted, earlier.n_train)
+        trials[incumbent] = trial_of(incumbent_name or earlier.model, fitted, earlier.n_train)
     for fitted, trial in in_parallel(spark, [partial(train, name, rows) for name, rows in training_sets.items()]):
         version_id = registry.register(fitted, trial)
         if not trials:

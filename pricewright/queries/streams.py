@@ -1,4 +1,8 @@
-"""Queries that run a streaming job until it has caught up with its feeds, and return what it has stored."""
+"""Queries that run a streaming job until it has caught up with its feeds, and return what it has stored.
+
+Called again with the same ``state_dir``, a query reads only the files that have arrived since. Without one, it starts
+from the beginning in a new folder.
+"""
 
 from __future__ import annotations
 
@@ -17,7 +21,7 @@ from pricewright.queries.warehouse import (
     STANDARD_FEATURES,
     TARGET,
     houses,
-    new_folder,
+    state_folder,
 )
 from pricewright.sources.csv_lines import CsvFeed
 from pricewright.sources.tables import read_table, stream_table
@@ -27,52 +31,56 @@ from pricewright.streaming.refit import RunningLinearFit
 from pricewright.streaming.valuer_scores import WeeklyValuerScores
 
 
-def stream_load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_csv(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Load arriving CSV lines into a typed table and a quarantine, and return the status of each file."""
-    job = CsvIngest(CsvFeed.of(read_table(spark, data_dir, "csv_sources")), new_folder(spark, "csv-ingest"))
+    feed = CsvFeed.of(read_table(spark, data_dir, "csv_sources"))
+    job = CsvIngest(feed, state_folder(spark, state_dir, "csv-ingest"))
     job.start(stream_table(spark, data_dir, "csv_lines")).awaitTermination()
     return job.status()
 
 
-def stream_score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_listings(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Price each arriving listing event with the saved linear model."""
-    saved = new_folder(spark, "models")
-    publish_models(PriceModels.fit(houses(spark, data_dir), STANDARD_FEATURES, LINEAR_ONLY), saved)
-    job = EventPricer(published_models(saved), new_folder(spark, "event-prices"))
+    saved = state_folder(spark, state_dir, "models")
+    if not saved.exists():
+        publish_models(PriceModels.fit(houses(spark, data_dir), STANDARD_FEATURES, LINEAR_ONLY), saved)
+    job = EventPricer(published_models(saved), state_folder(spark, state_dir, "event-prices"))
     job.start(stream_table(spark, data_dir, "listings")).awaitTermination()
     return job.read()
 
 
-def stream_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_listings(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Keep a table of each listing's current features by upserting its revisions."""
-    job = CurrentListings(LISTING_FEATURES.raw, new_folder(spark, "current-listings"))
+    job = CurrentListings(LISTING_FEATURES.raw, state_folder(spark, state_dir, "current-listings"))
     job.start(stream_table(spark, data_dir, "listings")).awaitTermination()
     return job.read()
 
 
-def stream_feature_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feature_monitor(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Watch for weeks in which an area goes missing or moves away from its training mean."""
-    job = FeatureMonitor(Scaler.fit(houses(spark, data_dir), AREAS), new_folder(spark, "feature-monitor"))
+    scaler = Scaler.fit(houses(spark, data_dir), AREAS)
+    job = FeatureMonitor(scaler, state_folder(spark, state_dir, "feature-monitor"))
     job.start(stream_table(spark, data_dir, "listings")).awaitTermination()
     return job.read()
 
 
-def stream_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unseen_categories(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Report the categories of arriving listings that no house has."""
-    job = UnseenCategories(Encoder.fit(houses(spark, data_dir), CATEGORIES), new_folder(spark, "unseen-categories"))
+    encoder = Encoder.fit(houses(spark, data_dir), CATEGORIES)
+    job = UnseenCategories(encoder, state_folder(spark, state_dir, "unseen-categories"))
     job.start(stream_table(spark, data_dir, "listings")).awaitTermination()
     return job.read()
 
 
-def stream_weekly_rmsle(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_rmsle(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Keep each valuer's weekly error current as estimates and closings arrive."""
-    job = WeeklyValuerScores(new_folder(spark, "valuer-scores"))
+    job = WeeklyValuerScores(state_folder(spark, state_dir, "valuer-scores"))
     job.start(stream_table(spark, data_dir, "estimates"), stream_table(spark, data_dir, "closings")).awaitTermination()
     return job.read()
 
 
-def stream_linear_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_linear_refit(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Keep prices per square foot current as sales arrive, and show how they move by year."""
-    job = RunningLinearFit(PRICES_PER_SQFT, TARGET, SOLD_ON, new_folder(spark, "running-fit"))
+    job = RunningLinearFit(PRICES_PER_SQFT, TARGET, SOLD_ON, state_folder(spark, state_dir, "running-fit"))
     job.start(stream_table(spark, data_dir, "houses")).awaitTermination()
     return job.read()

@@ -1,4 +1,7 @@
-"""Queries that keep the sales table, the fitted statistics and the model in service up to date."""
+"""Queries that keep the sales table, the fitted statistics and the model in service up to date.
+
+Those that take a ``state_dir`` carry on from what an earlier call left there. Without one, they start in a new folder.
+"""
 
 from __future__ import annotations
 
@@ -18,19 +21,19 @@ from pricewright.queries.warehouse import (
     TARGET,
     houses,
     listings_on_offer,
-    new_folder,
+    state_folder,
 )
 from pricewright.sources.tables import read_table
-from pricewright.storage.location import materialize, scratch
+from pricewright.storage.location import staged
 
 # The model in service knows the sales before the first day. Closings from the second day on are kept for testing.
 CURRENT_MODEL_CUTOFF = date(2020, 1, 1)
 RETRAINING_CUTOFF = date(2025, 6, 1)
 
 
-def merge_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_amendments(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Store the houses as a table, merge the corrections, late sales and deletions into it, and return it."""
-    table = SalesTable(new_folder(spark, "sales"))
+    table = SalesTable(state_folder(spark, state_dir, "sales"))
     table.create_if_absent(houses(spark, data_dir))
     table.merge(read_table(spark, data_dir, "amendments"))
     return table.read()
@@ -41,16 +44,17 @@ def refresh_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_scale_statistics(houses(spark, data_dir), read_table(spark, data_dir, "amendments"), AREAS)
 
 
-def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_and_promote(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Retrain the linear model with newly closed listings, and put it in service only if it scores better."""
     columns = [*STANDARD_FEATURES.raw, TARGET]
     sales = priced(houses(spark, data_dir), TARGET)
     closings = priced_closings(read_table(spark, data_dir, "closings"))
     is_known = F.col("closed_at").cast("date") < RETRAINING_CUTOFF
-    closed = materialize(listings_on_offer(spark, data_dir).join(closings, "listing_id").select(*columns, "closed_at"))
-    training_sets = {
-        "current": sales.where(F.col(SOLD_ON) < CURRENT_MODEL_CUTOFF),
-        "retrained": sales.select(columns).union(closed.where(is_known).select(columns)),
-    }
-    registry = ModelRegistry(spark, scratch(spark, "registry").path)
-    return promote_best(registry, training_sets, closed.where(~is_known), STANDARD_FEATURES)
+    registry = ModelRegistry(spark, state_folder(spark, state_dir, "registry").root.path)
+    closed_listings = listings_on_offer(spark, data_dir).join(closings, "listing_id")
+    with staged(closed_listings.select(*columns, "closed_at")) as closed:
+        first = {} if registry.active_id() else {"current": sales.where(F.col(SOLD_ON) < CURRENT_MODEL_CUTOFF)}
+        training_sets = first | {"retrained": sales.select(columns).union(closed.where(is_known).select(columns))}
+        return promote_best(
+            registry, training_sets, closed.where(~is_known), STANDARD_FEATURES, incumbent_name="current"
+        )

@@ -11,7 +11,7 @@ from pricewright.operators.feeds import current_listings
 from pricewright.plans.holdout import Holdout
 from pricewright.sources.tables import read_table
 from pricewright.spec import DatasetRules, FeatureSpec
-from pricewright.storage.location import scratch, shared_folder
+from pricewright.storage.location import Location, scratch, shared_folder
 from pricewright.storage.versions import VersionedFolder
 
 TARGET = "saleprice"
@@ -61,6 +61,7 @@ def results_folder(spark: SparkSession, data_dir: str, query: str) -> VersionedF
     return VersionedFolder(spark, (shared_folder(spark) / "results" / warehouse_id / query).path)
 
 
-def new_folder(spark: SparkSession, purpose: str) -> VersionedFolder:
-    """An empty output folder, for a query that would otherwise resume where its last run ended."""
-    return VersionedFolder(spark, scratch(spark, purpose).path)
+def state_folder(spark: SparkSession, state_dir: str | None, purpose: str) -> VersionedFolder:
+    """Where a query that can resume keeps its state: under ``state_dir``, or else in a new folder of its own."""
+    folder = Location(spark, state_dir) / purpose if state_dir else scratch(spark, purpose)
+    return VersionedFolder(spark, folder.path)
