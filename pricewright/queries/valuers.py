@@ -1,13 +1,21 @@
-"""Queries that score outside pricing models by the prices that their listings closed at."""
+"""Queries that score outside pricing models by closing prices, and that value listings without a model of ours."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.functions import numeric
-from pricewright.operators import valuations
+from pricewright.operators import comparables, valuations
+from pricewright.operators.blending import blend_quotes
 from pricewright.operators.feeds import distinct_estimates
+from pricewright.queries.warehouse import STANDARD_FEATURES, houses, listings_on_offer
 from pricewright.sources.tables import read_table
+from pricewright.spec import FeatureSpec
+
+# The blend learns how far to trust each valuer from the listings that closed before this day.
+BLEND_CUTOFF = date(2025, 6, 1)
 
 
 def clamp_nonnegative(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,5 +49,16 @@ def bootstrap_rmsle(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuations.bootstrap_scores(*_tables(spark, data_dir, "estimates", "closings"))
 
 
+def blend_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One price per listing from all valuers' quotes, corrected for their biases and weighted by their accuracy."""
+    return blend_quotes(*_tables(spark, data_dir, "estimates", "closings"), BLEND_CUTOFF)
+
+
+def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's five sales of the most similar size in its neighborhood, and their median price."""
+    spec = FeatureSpec(STANDARD_FEATURES.continuous, ("neighborhood",))
+    return comparables.comparable_sales(houses(spark, data_dir), listings_on_offer(spark, data_dir), spec)
+
+
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
