@@ -28,6 +28,8 @@ SIZE_DEPENDENT = (
     "neighborhood_models",
     "yearly_backtest",
     "model_leaderboard",
+    "blend_valuations",
+    "comparable_sales",
     "merge_amendments",
     "refresh_scaler_stats",
     "stream_score_listings",
