@@ -37,7 +37,9 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def cut(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
     """The texts or byte strings between the given byte bounds, uncopied."""
-    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
+    return pa.Array.from_buffers(
+        kind, len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    )
 
 
 def text_ranges(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:

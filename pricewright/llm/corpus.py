@@ -55,7 +55,7 @@ def fold_of(doc_id: Column, folds: int = 5) -> Column:
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once. Spark would compute it anew for each element of a loop in ``use``."""
+    """``use(value)`` with the value computed once. Spark would compute it anew in each turn of a loop in ``use``."""
     return F.transform(F.array(value), use)[0]
 
 
@@ -77,7 +77,7 @@ def survivors(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str)
 
 
 def shard_count(rows: DataFrame, n_rows: int, most_rows: int, fewest_rows: int) -> int:
-    """Enough shards for about ``most_rows`` each, and one per shuffle partition while each still has ``fewest_rows``."""
+    """Enough shards for about ``most_rows`` each, and one per shuffle partition while each has ``fewest_rows``."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(1, -(-n_rows // most_rows), min(partitions, n_rows // fewest_rows))
 

@@ -17,8 +17,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements that HTML lays out as blocks, that hold no content, and whose content is not markup.
 _BLOCKS = HEADINGS | set(
-    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form
-    header hgroup legend li main menu nav ol p pre search section summary table td th tr ul""".split()
+    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
+    form header hgroup legend li main menu nav ol p pre search section summary table td th tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = "script style title textarea noscript iframe noembed noframes".split()
@@ -27,14 +27,18 @@ _IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"t
 _IMPLIED_ENDS["tr"] = {"td", "th", "tr"}
 
 # Tags, ARIA roles and words of class names or ids that mark page furniture.
-_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer menu nav object search select svg template video".split())
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer menu nav object search select svg template video".split()
+)
 _TELLING_TAGS = _FURNITURE_TAGS | {"form", "header", "main"}
-_FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
+_FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+)
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist comments
-    consent cookie cookies copyright disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist
+    comments consent cookie cookies copyright disqus footer gdpr masthead menu modal nav navbar navigation newsletter
+    notice pager pagination popup promo related replies reply respond share sharing sidebar signup social sponsor
+    sponsored subscribe toolbar topbar widget""".split()
 )
 # A class name that starts like this tells a state or a topic, not what its element is.
 _QUALIFIERS = frozenset("category has is no tag with without".split())
@@ -47,7 +51,7 @@ _MARKUP = re.compile(
 )
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_TELLING_ATTRIBUTE = re.compile(r"class|id\s*=|role|hidden|style|itemprop", re.IGNORECASE)
+_TELLING_ATTRIBUTE = re.compile(r"class|id\s*=|role|hidden|style", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -74,7 +78,7 @@ class Element:
 
 
 class Page:
-    """``chunks`` of text in page order, and ``elements`` in the order of their start tags. The first is the whole page."""
+    """``chunks`` of text in page order, and ``elements`` by their start tags. The first is the whole page."""
 
     def __init__(self, markup: str) -> None:
         self.chunks: list[str] = []
@@ -110,7 +114,8 @@ class Page:
         if tag in ("br", "hr"):
             self.chunks.append(" ")
         is_block = tag in _BLOCKS
-        if tag in _VOID or tag in ("html", "head", "body") or (attributes.endswith("/") and not is_block and tag != "a"):
+        closes_itself = attributes.endswith("/") and not is_block and tag != "a"
+        if closes_itself or tag in _VOID or tag in ("html", "head", "body"):
             return
         if is_block:
             while self._open[-1].tag == "p" or self._open[-1].tag in _IMPLIED_ENDS.get(tag, ()):
@@ -157,9 +162,11 @@ def _marks(tag: str, attributes: str) -> dict[str, object]:
     """What a start tag says about its element, as fields of ``Element``."""
     values = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
     role, classes = values.get("role", "").lower(), values.get("class", "")
-    names = [[part.lower() for part in _NAME_PARTS.findall(name)] for name in f"{classes} {values.get('id', '')}".split()]
+    labels = f"{classes} {values.get('id', '')}".split()
+    names = [[part.lower() for part in _NAME_PARTS.findall(label)] for label in labels]
     words = {word for name in names if name and name[0] not in _QUALIFIERS for word in name}
-    is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
+    style = values.get("style", "")
+    is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(style)
     return {
         "classes": classes,
         "is_main": "main" in (tag, role),

@@ -35,6 +35,7 @@ PSEUDO_COUNT = 0.5
 
 _ENDINGS = 1021
 _SLICE_BYTES = 4 * 1024 * 1024
+_COUNTS = "token string, ending short, count long"
 _PARTS = "doc_id long, n_tokens long, n_listed long, listed_weight double, fit double, rare array<string>"
 
 
@@ -56,7 +57,8 @@ class Vocabulary:
         weights = np.concatenate([own_weights, shared_weights])
         order = np.argsort(-weights, kind="stable")
         of_own, of_ending = np.split(np.argsort(order).astype(np.int32), [len(own_weights)])
-        return cls(listed, counts, np.concatenate([of_own, of_ending[endings[own_symbols:]]]), of_ending, weights[order])
+        of_listed = np.concatenate([of_own, of_ending[endings[own_symbols:]]])
+        return cls(listed, counts, of_listed, of_ending, weights[order])
 
     def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each token's place in ``listed``, or -1, and its symbol."""
@@ -98,14 +100,16 @@ def fit_language_model(
     rows, every token is unknown. The counts are exact, while the network also depends on how the rows are partitioned.
     """
     rows = texts(docs, id_col, text_col)
-    partial_counts = spread_if_small(rows).select("text").mapInArrow(_count_tokens, "token string, ending short, count long")
+    partial_counts = spread_if_small(rows).select("text").mapInArrow(_count_tokens, _COUNTS)
     counts = materialize(partial_counts.groupBy("token", "ending").agg(F.sum("count").alias("count")))
     by_ending = counts.groupBy("ending").agg(F.sum("count").alias("tokens"), F.count("*").alias("distinct")).toArrow()
     ending, n_tokens, n_distinct = (column.to_numpy() for column in by_ending.columns)
     commonest = counts.where(F.octet_length("token") <= 64).orderBy(F.desc("count"), "token")
     listed = commonest.limit(max(listed_tokens, own_symbols)).toArrow()
     ending_weights = np.bincount(ending, n_tokens + PSEUDO_COUNT * n_distinct, _ENDINGS)
-    vocabulary = Vocabulary.of(listed["token"].combine_chunks(), listed["count"].to_numpy(), ending_weights, own_symbols)
+    vocabulary = Vocabulary.of(
+        listed["token"].combine_chunks(), listed["count"].to_numpy(), ending_weights, own_symbols
+    )
 
     network = LogBilinear(vocabulary.weights, context_size, dimensions, seed)
     for number in range(passes):
@@ -132,7 +136,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, *, id_col: str = "doc_id"
     # Every token that was common in training is listed. Should another be common here, Spark splits the skewed join.
     rare = (
         parts.select("row", F.explode("rare").alias("token"))
-        .join(model.counts.hint("shuffle_hash"), "token")
+        .join(model.counts, "token")
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + PSEUDO_COUNT)).alias("rare_weight"))
     )

@@ -70,8 +70,8 @@ language governing permissions and limitations under the License.
 """
 
 _GNU_NOTICE = """
-This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published by the
-Free Software Foundation, either version {version} of the License, or (at your option) any later version.
+This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published by
+the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
 This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
 warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details.
 """

@@ -1,8 +1,8 @@
 """Finding licences by the Dice coefficient of word bigrams, with built-in expressions only and no shuffle.
 
 For sets A and B the coefficient is ``2 |A ∩ B| / (|A| + |B|)``. To reach ``t`` with a template B, a passage must share
-at least ``t / (2 - t) * |B|`` bigrams with it, and can have at most ``(2 - t) / t * |B|``. The first bound is applied to
-the whole document, and leaves most documents without any candidate template. Both are then applied to each passage
+at least ``t / (2 - t) * |B|`` bigrams with it, and can have at most ``(2 - t) / t * |B|``. The first bound is applied
+to the whole document, and leaves most documents without any candidate template. Both are then applied to each passage
 before it is intersected with a template. Neither can lose a match.
 """
 
@@ -19,7 +19,9 @@ from pricewright.llm.license_templates import STANDARD_TEMPLATES, Template
 from pricewright.operators.reshape import literal_table, spread_if_small
 
 _OPENING_BIGRAMS = 3
-_TEMPLATE = "struct<license string, bigrams array<string>, opening array<string>, length int, least double, most double>"
+_TEMPLATE = """
+    struct<license string, bigrams array<string>, opening array<string>, length int, least double, most double>
+"""
 # Keeps a passage that meets a size bound exactly from being lost to rounding.
 _SLACK = 1e-9
 
@@ -63,7 +65,9 @@ def _bigrams(text: Column) -> Column:
 
     def pairs(words: Column) -> Column:
         n_pairs = F.greatest(F.size(words) - 1, F.lit(0))
-        return F.zip_with(F.slice(words, 1, n_pairs), F.slice(words, 2, n_pairs), lambda a, b: F.concat(a, F.lit(" "), b))
+        return F.zip_with(
+            F.slice(words, 1, n_pairs), F.slice(words, 2, n_pairs), lambda a, b: F.concat(a, F.lit(" "), b)
+        )
 
     respelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
     return let(F.regexp_extract_all(respelled, F.lit(r"[\p{L}\p{N}]+"), 0), pairs)

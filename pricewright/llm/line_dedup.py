@@ -39,6 +39,7 @@ def dedup_lines(docs: DataFrame, *, window: int = 3, id_col: str = "doc_id", tex
             repeats = materialize(later.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("line")).alias("starts")))
 
     spans = let(F.coalesce("starts", F.array().cast("array<int>")), lambda starts: _merged_spans(starts, window))
+    n_removed = F.aggregate("removed_spans", F.lit(0), lambda total, span: total + span.end - span.start)
     return (
         Lookup.measured(repeats)
         .join(rows, DOCUMENT_KEY)
@@ -47,7 +48,7 @@ def dedup_lines(docs: DataFrame, *, window: int = 3, id_col: str = "doc_id", tex
             "doc_id",
             _text_outside(F.col("lines"), F.col("removed_spans")).alias("text"),
             F.size("lines").alias("n_lines"),
-            F.aggregate("removed_spans", F.lit(0), lambda total, span: total + span.end - span.start).alias("n_removed"),
+            n_removed.alias("n_removed"),
             "removed_spans",
         )
     )
@@ -72,7 +73,9 @@ def _merged_spans(starts: Column, window: int) -> Column:
     """The spans that windows at these ascending lines cover. Windows that overlap or touch make one span."""
     opening = F.filter(starts, lambda line, at: F.coalesce(line - F.get(starts, at - 1) > window, F.lit(True)))
     closing = F.filter(starts, lambda line, at: F.coalesce(F.get(starts, at + 1) - line > window, F.lit(True)))
-    return F.zip_with(opening, closing, lambda first, last: F.struct(first.alias("start"), (last + window).alias("end")))
+    return F.zip_with(
+        opening, closing, lambda first, last: F.struct(first.alias("start"), (last + window).alias("end"))
+    )
 
 
 def _text_outside(lines: Column, spans: Column) -> Column:

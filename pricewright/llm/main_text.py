@@ -19,9 +19,9 @@ def main_text(page: Page, recurring: Container[int], sitewide: Container[int]) -
     What changes from page to page, such as comments, cannot recur, and is told by its markup and its place instead.
     """
     outline = _Outline(page)
-    declared = outline.around(lambda element: element.is_main or element.tag == "article")
+    declared = outline.around(_is_declared_content)
     # If a whole article is on every page, the site consists of copies of it.
-    copied = outline.inside(lambda element: (element.is_main or element.tag == "article") and element.digest in sitewide)
+    copied = outline.inside(lambda element: _is_declared_content(element) and element.digest in sitewide)
     outline.delete(lambda element: element.digest in sitewide and element not in declared and element not in copied)
     _delete_marked_furniture(outline)
 
@@ -82,6 +82,10 @@ class _Outline:
         self.elements = [element for element in self.elements if self.chars[element]]
 
 
+def _is_declared_content(element: Element) -> bool:
+    return element.is_main or element.tag == "article"
+
+
 def _slot(element: Element) -> tuple[Element | None, str, str]:
     """Equal for siblings that look alike, as the paragraphs of one text do."""
     return element.parent, element.tag, element.classes
@@ -107,15 +111,16 @@ def _delete_marked_furniture(outline: _Outline) -> None:
         and element not in with_titled_article
         and not (element in with_title and 2 * outline.chars[element] > outline.total)
     )
-    in_content = outline.inside(lambda element: element.is_main or element.tag == "article")
+    in_content = outline.inside(_is_declared_content)
     with_content = outline.around(in_content.__contains__)
     outline.delete(lambda element: element.is_header and element not in with_content)
 
 
 def _delete_link_lists(outline: _Outline) -> None:
     """Delete containers that are mostly links. Inner ones go first, so that a menu does not condemn its wrapper."""
-    lists, totals = set(), {element: [element.own_chars, element.own_link_chars, element.own_links] for element in outline.elements}
-    with_title = outline.around(lambda element: element.tag == "h1" or element.tag == "article" or element.is_main)
+    lists = set()
+    totals = {each: [each.own_chars, each.own_link_chars, each.own_links] for each in outline.elements}
+    with_title = outline.around(lambda element: element.tag == "h1" or _is_declared_content(element))
     for element in reversed(outline.elements[1:]):
         chars, link_chars, links = totals[element]
         if links > 1 and link_chars >= _LINK_LIST_SHARE * chars and element.tag != "p" and element not in with_title:

@@ -54,7 +54,7 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
 def near_pairs(
     fingerprints: DataFrame, max_distance: int = 2, *, shard_fingerprints: int = 500_000, spanning: bool = False
 ) -> DataFrame:
-    """``(a, b)``, once for each pair of values of the column ``fingerprint`` that differ in ``max_distance`` bits or less.
+    """``(a, b)``, once for each two values of the column ``fingerprint`` at most ``max_distance`` bits apart.
 
     The values must be distinct and not null, and are read several times. With ``spanning``, the pairs are replaced by
     fewer links that connect the same fingerprints.

@@ -3,9 +3,9 @@
 Let N(g) be the number of open sequences with room for exactly g more tokens. A piece goes into the sequence that
 leaves the sum of N(g)² smallest. That favours exact fits and keeps gaps of many sizes on offer for later pieces.
 
-The rule was made for endless streams, and will open a sequence just to have its gap in stock. Here all pieces are known,
-so they are taken longest first and a sequence is opened only for a piece that fits nowhere. Pieces are dealt at random
-into shards of bounded size, each of which therefore has the length distribution of the whole corpus.
+The rule was made for endless streams, and will open a sequence just to have its gap in stock. Here all pieces are
+known, so they are taken longest first and a sequence is opened only for a piece that fits nowhere. Pieces are dealt at
+random into shards of bounded size, each of which therefore has the length distribution of the whole corpus.
 """
 
 from __future__ import annotations

@@ -5,8 +5,8 @@ ends there, and each relaxes the best score of that position. The ``sentencepiec
 and the normaliser.
 
 For a unigram model the best path is the encoding. A BPE model's scores are merge ranks and do not add up, so there the
-search is restricted instead: a piece may follow another only if merging their joined text would yield those two. Exactly
-one path obeys that, and it is the one that merging the whole text yields. Either way the ids are the library's.
+search is restricted instead: a piece may follow another only if merging their joined text would yield those two.
+Exactly one path obeys that, and it is the one that merging the whole text yields. Either way the ids are the library's.
 """
 
 from __future__ import annotations
@@ -58,7 +58,9 @@ class PieceModel:
         self._surfaces = pa.array([*map(self._surface, ids)], pa.binary())
         stays_in_words = not any(" " in piece.lstrip(" ") for piece in self._scores)
         self._encoder = WordwiseEncoder(
-            _word_starts if stays_in_words else lambda data, bounds: bounds, lambda words: [*map(self._best_path, words)]
+            _word_starts if stays_in_words else lambda data, bounds: bounds, lambda words: [
+                *map(self._best_path, words)
+            ]
         )
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

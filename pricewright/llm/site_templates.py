@@ -42,8 +42,8 @@ def extract_main_text(
     """``(page_id, url, text)`` for every row: the article, with references decoded and single spaces between words.
 
     A subtree is recurring if it is on at least ``recurring_pages`` different pages of its host. It is sitewide if those
-    are also at least ``sitewide_pages``, and ``sitewide_share`` of the host's pages. ``main_text`` tells what becomes of
-    each kind. Identical pages count once, so a page that was fetched often is not taken for a template.
+    are also at least ``sitewide_pages``, and ``sitewide_share`` of the host's pages. ``main_text`` tells what becomes
+    of each kind. Identical pages count once, so a page that was fetched often is not taken for a template.
 
     Null or empty HTML, and a page that is all furniture, give an empty text. A page without a host has no template, and
     loses only what its markup marks as furniture. Ids are only passed on, so they may be null or repeated. Long pages
@@ -77,7 +77,7 @@ def extract_main_text(
                     F.collect_list(F.when(F.col("is_sitewide"), F.col("subtree"))).alias("sitewide"),
                 )
             )
-    marked = Lookup.measured(per_page).join(rows, ["page_key"]).select("page_id", "url", "html", "recurring", "sitewide")
+    marked = Lookup.measured(per_page).join(rows, ["page_key"]).drop("host", "page_key")
     return marked.mapInArrow(_extract, rows.select("page_id", "url", F.col("html").alias("text")).schema)
 
 

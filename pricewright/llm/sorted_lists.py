@@ -34,7 +34,9 @@ class SortedLists:
     def n_dimensions(self) -> int:
         return self._vectors.shape[1]
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own: bool) -> Iterator[tuple[np.ndarray, ...]]:
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own: bool
+    ) -> Iterator[tuple[np.ndarray, ...]]:
         """``(query id, vector id, score)`` of each query's ``k`` best vectors, a block of queries at a time."""
         step = max(1, _BOUNDS_AT_ONCE // len(self._ids))
         for start in range(0, len(queries), step):

@@ -49,7 +49,8 @@ def top_inner_products(
     """``(query_id, rank, vec_id, score)``: for each query, the ``k`` vectors with the greatest inner product.
 
     Both tables hold ids and arrays of whole numbers; see ``quantised``. Ranks count from 1, ties go to the smaller id,
-    and a query gets all vectors if there are fewer than ``k``. With ``skip_own``, it does not get the one with its own id.
+    and a query gets all vectors if there are fewer than ``k``. With ``skip_own``, it does not get the one with its own
+    id.
 
     A row takes no part if its id, its vector or a component is null, or if the vector is longer than 2³¹, where scores
     would overflow. A vector with fewer components than another counts as padded with zeros. Of rows that share an id,
@@ -66,7 +67,8 @@ def top_inner_products(
         own, other = F.pmod(F.xxhash64("id"), F.lit(n_own)), F.col("other")
         block, shard = (own, other) if is_query else (other, own)
         repeated = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-        return repeated.select((block * n_shards + shard).cast("int").alias("cell"), F.lit(is_query).alias("asks"), "id", "vector")
+        cell = (block * n_shards + shard).cast("int")
+        return repeated.select(cell.alias("cell"), F.lit(is_query).alias("asks"), "id", "vector")
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, parts in sorted_groups(batches, "cell"):
@@ -106,7 +108,8 @@ def _search_cell(parts: Iterable[pa.RecordBatch], k: int, skip_own: bool) -> Ite
             lists = SortedLists(shard["id"].to_numpy(), _matrix(shard["vector"], width))
         elif lists is not None:
             for batch in batches:
-                yield from lists.search(batch["id"].to_numpy(), _matrix(batch["vector"], lists.n_dimensions), k, skip_own)
+                asked = _matrix(batch["vector"], lists.n_dimensions)
+                yield from lists.search(batch["id"].to_numpy(), asked, k, skip_own)
 
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:

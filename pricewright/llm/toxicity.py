@@ -81,11 +81,11 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as 1 (toxic) or 0.
 
-    At most ``max_rows`` labelled documents are used, chosen by a hash of their ids, and each is read whole. Spark counts
-    all their features and keeps the ``max_features`` that most clearly point to toxicity. The weights are then fitted
-    on one machine, to a matrix that these two parameters bound. ``counterfactual_weight`` is the cost of a squared unit
-    of logit between a text's sentences and their counterfactual. ``sparsity`` is that of a unit of weight on a barely
-    significant feature; one with more evidence behind it is cheaper in proportion.
+    At most ``max_rows`` labelled documents are used, chosen by a hash of their ids, and each is read whole. Spark
+    counts all their features and keeps the ``max_features`` that most clearly point to toxicity. The weights are then
+    fitted on one machine, to a matrix that these two parameters bound. ``counterfactual_weight`` is the cost of a
+    squared unit of logit between a text's sentences and their counterfactual. ``sparsity`` is that of a unit of weight
+    on a barely significant feature; one with more evidence behind it is cheaper in proportion.
 
     Labels without an id, a value or a document are ignored. Of conflicting labels the toxic one holds, and rows with
     the same id all take its label. Without any toxic example, the model flags nothing and a warning is logged.

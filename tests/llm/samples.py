@@ -5,10 +5,9 @@ import re
 import string
 from collections import Counter
 
-import duckdb
 from pyspark.sql import functions as F
 
-from tests.support import table
+from tests.support import sql, table
 
 LONG_TEXT = "\n".join(" ".join(f"w{line * 7 + word * 13}" for word in range(40)) for line in range(2_500))
 
@@ -63,7 +62,4 @@ def bag(frame, width=None):
 
 
 def corpus_sql(data_dir, statement):
-    connection = duckdb.connect()
-    for name in ("documents", "labels", "pages", "embeddings"):
-        connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-    return connection.sql(statement).fetchall()
+    return sql(data_dir, statement).fetchall()

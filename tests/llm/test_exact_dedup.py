@@ -11,7 +11,9 @@ from pricewright.llm.queries_sql import EXACT_DUPLICATE_GROUPS
 from tests.llm.samples import AWKWARD_ROWS, ascii_lowered, bag, corpus_sql, documents
 from tests.support import settings
 
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": 7, "spark.sql.adaptive.coalescePartitions.enabled": False}
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 7, "spark.sql.adaptive.coalescePartitions.enabled": False
+}
 
 
 def by_dictionary(rows, choose):
@@ -52,4 +54,6 @@ def test_no_rows(no_docs):
 
 
 def test_the_query_agrees_with_sql(spark, medium_dir):
-    assert bag(queries.exact_duplicate_groups(spark, medium_dir)) == Counter(corpus_sql(medium_dir, EXACT_DUPLICATE_GROUPS))
+    assert bag(
+        queries.exact_duplicate_groups(spark, medium_dir)
+    ) == Counter(corpus_sql(medium_dir, EXACT_DUPLICATE_GROUPS))

@@ -54,7 +54,8 @@ def test_the_probabilities_of_all_symbols_sum_to_one(context):
 
 def test_the_gradient_is_that_of_the_contrastive_objective():
     network, generator = random_network(9), np.random.default_rng(1)
-    contexts, symbols, noise = generator.integers(0, 10, (6, 2)), generator.integers(0, 9, 6), generator.integers(0, 9, (2, 3))
+    contexts, symbols = generator.integers(0, 10, (6, 2)), generator.integers(0, 9, 6)
+    noise = generator.integers(0, 9, (2, 3))
 
     def objective(table):
         inputs, outputs, classes, matrices = np.split(table, [10, 19, 22])

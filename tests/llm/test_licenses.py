@@ -26,7 +26,9 @@ def without_pruning(text, threshold):
         passages = [whole, *map(bigrams, text.split("\n")), *(whole[at : at + len(template)] for at in starts)]
         dice = max(2 * len(set(each) & set(template)) / (len(set(each)) + len(set(template))) for each in passages)
         best[name] = max(dice, best.get(name, 0))
-    return sorted(((name, dice) for name, dice in best.items() if dice >= threshold), key=lambda pair: (-pair[1], pair[0]))
+    return sorted(
+        ((name, dice) for name, dice in best.items() if dice >= threshold), key=lambda pair: (-pair[1], pair[0])
+    )
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
@@ -34,7 +36,9 @@ def test_pruning_loses_no_match(spark, threshold):
     generator, texts = random.Random(2), []
     for number, template in enumerate(STANDARD_TEMPLATES * 2):
         damaged = " ".join(word if generator.random() > 0.08 else "other" for word in template.text.split())
-        texts.append(generator.choice([" ", "\n"]).join([prose(number, number % 4), damaged, prose(-number, number % 9)]))
+        texts.append(
+            generator.choice([" ", "\n"]).join([prose(number, number % 4), damaged, prose(-number, number % 9)])
+        )
     found = scan_licenses(documents(spark, list(enumerate(texts))), threshold=threshold).orderBy("doc_id").collect()
     assert [row.matches for row in found] == [without_pruning(text, threshold) for text in texts]
     assert sum(0 < (row.dice or 0) < 1 for row in found) > 10
@@ -55,7 +59,9 @@ def test_licences_are_told_apart_whatever_their_layout(spark):
 
 def test_a_passage_exactly_on_a_size_bound_matches_and_ties_go_by_name(spark):
     templates = [Template("second", "a b c d"), Template("first", "z a b c")]
-    assert scan_licenses(documents(spark, [(1, "a b c")]), templates).first().matches == [("first", 0.8), ("second", 0.8)]
+    assert scan_licenses(
+        documents(spark, [(1, "a b c")]), templates
+    ).first().matches == [("first", 0.8), ("second", 0.8)]
 
 
 def test_awkward_rows_and_no_rows(awkward_docs, no_docs):
@@ -65,6 +71,8 @@ def test_awkward_rows_and_no_rows(awkward_docs, no_docs):
 
 def test_the_query_finds_every_notice_without_python(spark, medium_dir):
     result = queries.document_licenses(spark, medium_dir)
-    stated = corpus_sql(medium_dir, "SELECT doc_id FROM documents WHERE regexp_matches(text, '(?i)licens|rights reserved')")
+    stated = corpus_sql(
+        medium_dir, "SELECT doc_id FROM documents WHERE regexp_matches(text, '(?i)licens|rights reserved')"
+    )
     assert set(tuples(result.where("license IS NOT NULL").select("doc_id"))) == set(stated)
     assert not re.search("Python|Arrow|Pandas|Join", plan_of(result))

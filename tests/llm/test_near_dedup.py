@@ -19,7 +19,9 @@ from tests.support import table, tuples
 def fingerprint_of(text, size=3):
     words = words_of(text)
     starts = range(max(len(words) - size + 1, bool(words)))
-    hashes = np.array([xxhash.xxh64_intdigest(" ".join(words[at : at + size]).encode(), 42) for at in starts], np.uint64)
+    hashes = np.array(
+        [xxhash.xxh64_intdigest(" ".join(words[at : at + size]).encode(), 42) for at in starts], np.uint64
+    )
     return sum(1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes & np.uint64(1 << bit)) > len(hashes))
 
 
@@ -34,7 +36,9 @@ def least_reachable(nodes, links):
 def by_all_pairs(rows, size=3, reach=2):
     prints = [fingerprint_of(text, size) for _, text in rows]
     root = least_reachable(prints, [(a, b) for a, b in combinations(set(prints), 2) if (a ^ b).bit_count() <= reach])
-    numbered = sorted(((doc_id, root[own]) for (doc_id, _), own in zip(rows, prints) if doc_id is not None), reverse=True)
+    numbered = sorted(
+        ((doc_id, root[own]) for (doc_id, _), own in zip(rows, prints) if doc_id is not None), reverse=True
+    )
     least_id = {component: doc_id for doc_id, component in numbered}
     return [(doc_id, own, least_id.get(root[own])) for (doc_id, _), own in zip(rows, prints)]
 
@@ -80,7 +84,9 @@ def test_pairs_across_shard_boundaries_are_found_once(spark):
 @pytest.mark.usefixtures("as_if_huge")
 def test_components_of_a_chain_a_hub_and_a_ring(spark):
     chain = random.Random(3).sample(range(40), 40)
-    links = [*zip(chain, chain[1:]), *((500, spoke) for spoke in range(400, 600)), (-1, -2), (-2, -3), (-3, -1), (-1, -2)]
+    links = [
+        *zip(chain, chain[1:]), *((500, spoke) for spoke in range(400, 600)), (-1, -2), (-2, -3), (-3, -1), (-1, -2)
+    ]
     expected = least_reachable({node for link in links for node in link}, links)
     assert sorted(tuples(connected_components(table(spark, "a long, b long", links)))) == sorted(expected.items())
     thinned = dict(zip(*spanning_links(*np.array(links).T)))

@@ -39,7 +39,9 @@ def model(model_path):
 def unigram_model_file(scores):
     """A hand-written model in the library's protocol buffer format: an unknown piece, then ordinary ones."""
     pieces = [("<unk>", 0.0, 2), *((piece, score, 1) for piece, score in scores.items())]
-    messages = [b"\x0a%c%s\x15%s\x18%c" % (len(p.encode()), p.encode(), struct.pack("<f", s), kind) for p, s, kind in pieces]
+    messages = [
+        b"\x0a%c%s\x15%s\x18%c" % (len(p.encode()), p.encode(), struct.pack("<f", s), kind) for p, s, kind in pieces
+    ]
     return b"".join(b"\x0a%c%s" % (len(message), message) for message in messages)
 
 
@@ -54,18 +56,23 @@ def test_a_bpe_model_gives_the_ids_and_texts_of_the_library(model, library, text
 @pytest.mark.parametrize("crossing", [[], ["a▁b", "c▁"]])
 def test_a_unigram_model_gives_the_ids_and_texts_of_the_library(crossing):
     generator = random.Random(8)
-    longer = sorted({generator.choice("▁abc") + "".join(generator.choices("abc", k=generator.randint(1, 3))) for _ in range(50)})
+    longer = sorted(
+        {generator.choice("▁abc") + "".join(generator.choices("abc", k=generator.randint(1, 3))) for _ in range(50)}
+    )
     scores = {piece: -generator.uniform(1, 9) for piece in [*"▁abc", "zc", *crossing, *longer]}
-    own, reference = PieceModel(unigram_model_file(scores)), SentencePieceProcessor(model_proto=unigram_model_file(scores))
+    model_file = unigram_model_file(scores)
+    own, library = PieceModel(model_file), SentencePieceProcessor(model_proto=model_file)
     texts = ["".join(generator.choices("aabbcc z", k=size % 30)) for size in range(600)]
     ids = own.encode(pa.array(texts))
     # The same pieces in another order have the same score, and the library decides such ties by its rounding errors.
-    assert [sorted(each) for each in ids.to_pylist()] == [sorted(each) for each in reference.encode(texts)]
-    assert own.decode(ids).to_pylist() == [reference.decode(reference.encode(text)) for text in texts]
+    assert [sorted(each) for each in ids.to_pylist()] == [sorted(each) for each in library.encode(texts)]
+    assert own.decode(ids).to_pylist() == [library.decode(library.encode(text)) for text in texts]
 
 
 def test_forgetting_words_changes_no_result():
-    encoder = WordwiseEncoder(lambda data, _: np.flatnonzero(data == 32), lambda words: [[*w.encode()] for w in words], 3)
+    encoder = WordwiseEncoder(
+        lambda data, _: np.flatnonzero(data == 32), lambda words: [[*w.encode()] for w in words], 3
+    )
     for text in ["a b c d e f g", "g f x a", "", "a b c y z"] * 2:
         assert encoder.encode(pa.array([text]))[0].tolist() == list(text.encode())
 

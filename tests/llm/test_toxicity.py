@@ -95,6 +95,7 @@ def test_the_query_is_accurate_on_held_out_labels_and_blind_to_them(spark, large
 
     (tmp_path / "documents.parquet").symlink_to(f"{large_dir}/documents.parquet")
     flipped = F.expr("IF(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic)")
-    queries.read_corpus_table(spark, large_dir, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    tampered = queries.read_corpus_table(spark, large_dir, "labels").withColumn("toxic", flipped)
+    tampered.write.parquet(f"{tmp_path}/labels.parquet")
     again = queries.toxicity_scores(spark, str(tmp_path)).orderBy("doc_id")
     assert values(again, "score") == found.score.tolist()
