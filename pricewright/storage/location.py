@@ -18,6 +18,9 @@ from pricewright.session import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A local property belongs to one thread, and ``in_parallel`` hands it on.
+_SCOPE_PROPERTY = "pricewright.scratchScope"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -91,7 +94,8 @@ def shared_folder(spark: SparkSession) -> Location:
 
 def scratch(spark: SparkSession, purpose: str) -> Location:
     """A new location in the shared folder."""
-    return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    return (Location(spark, scope) if scope else shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -109,6 +113,19 @@ def temporary(spark: SparkSession, purpose: str) -> Iterator[Location]:
         _remove(own_folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put all scratch data of a block in one new folder, which is then removed. Results must be stored elsewhere."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    with temporary(spark, "scope") as folder:
+        context.setLocalProperty(_SCOPE_PROPERTY, folder.path)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for the length of a block."""
