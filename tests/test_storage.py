@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from pricewright import VersionedFolder
 from pricewright.plans.amendments import SalesTable
+from pricewright.session import in_parallel
 from pricewright.storage.keyed_table import KeyedTable
-from pricewright.storage.location import materialize, scratch, staged
+from pricewright.storage.location import materialize, scratch, scratch_scope, staged
 from tests.support import table, tuples
 
 CHANGES = "change_id long, changed_at timestamp_ntz, is_delete boolean, id long, price long"
@@ -22,7 +23,7 @@ def change(change_id, day, house_id, price=None):
 
 
 def session_without_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, getLocalProperty=lambda name: None)
     return SimpleNamespace(conf={}, sparkContext=context)
 
 
@@ -31,6 +32,16 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_a_scope_removes_what_its_block_stored_on_any_thread(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with scratch_scope(spark):
+        (stored,) = in_parallel(spark, [lambda: materialize(spark.range(3))])
+        assert stored.count() == 3
+    assert set(shared.iterdir()) == before
+    assert Path(scratch(spark, "later").path).parent == shared
+
+
 def test_a_staged_table_is_removed_after_its_block_and_nothing_else_is(spark):
     kept = materialize(spark.range(3))
     before = set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
