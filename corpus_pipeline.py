@@ -14,7 +14,7 @@ from pricewright.llm.exact_dedup import drop_exact_duplicates
 from pricewright.llm.near_dedup import drop_near_duplicates
 from pricewright.llm.packing import pack
 from pricewright.llm.toxicity import drop_toxic
-from pricewright.storage.location import scratch
+from pricewright.storage.location import scratch, scratch_scope, temporary
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,9 +47,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read by the next."""
-    results = scratch(spark, "corpus")
+    """Apply the stages to the folder's documents. Each result is written to the shared folder and read by the next.
+
+    Only the last result is left there.
+    """
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = (results / name).write_table(stage(spark, docs, sf_dir))
+    with temporary(spark, "corpus-stages") as stages:
+        outputs = [*(stages / name for name, _ in STAGES[:-1]), scratch(spark, "corpus")]
+        for (_, stage), output in zip(STAGES, outputs):
+            with scratch_scope(spark):
+                docs = output.write_table(stage(spark, docs, sf_dir))
     return docs

@@ -1,6 +1,7 @@
 """The corpus pipeline, on made-up documents whose fates are known."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -52,7 +53,10 @@ def test_every_awkward_row_is_packed(spark, corpus_dir, awkward_docs):
     assert bag(first_pieces, 1) == Counter(row[:1] for row in AWKWARD_ROWS)
 
 
-def test_no_documents(spark, no_docs, tmp_path):
+def test_no_documents_give_no_pieces_and_leave_only_that_result(spark, no_docs, tmp_path):
     no_docs.write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, "doc_id long, toxic int", []).write.parquet(f"{tmp_path}/labels.parquet")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    assert len(set(shared.iterdir()) - before) == 1
