@@ -34,6 +34,7 @@ from pricewright.storage.location import materialize
 PSEUDO_COUNT = 0.5
 
 _ENDINGS = 1021
+_LISTED_BYTES = 64
 _SLICE_BYTES = 4 * 1024 * 1024
 _COUNTS = "token string, ending short, count long"
 _PARTS = "doc_id long, n_tokens long, n_listed long, listed_weight double, fit double, rare array<string>"
@@ -102,10 +103,14 @@ def fit_language_model(
     rows = texts(docs, id_col, text_col)
     partial_counts = spread_if_small(rows).select("text").mapInArrow(_count_tokens, _COUNTS)
     counts = materialize(partial_counts.groupBy("token", "ending").agg(F.sum("count").alias("count")))
-    by_ending = counts.groupBy("ending").agg(F.sum("count").alias("tokens"), F.count("*").alias("distinct")).toArrow()
-    ending, n_tokens, n_distinct = (column.to_numpy() for column in by_ending.columns)
-    commonest = counts.where(F.octet_length("token") <= 64).orderBy(F.desc("count"), "token")
-    listed = commonest.limit(max(listed_tokens, own_symbols)).toArrow()
+    octave = F.floor(F.log2("count")).alias("octave")
+    summary = counts.groupBy("ending", octave).agg(F.min("count"), F.sum("count"), F.count("*")).drop("octave")
+    ending, least_count, n_tokens, n_distinct = (column.to_numpy() for column in summary.toArrow().columns)
+    # Most tokens are too rare to be listed, and a floor on the count keeps them out of the top-k.
+    n_listed, falling = max(listed_tokens, own_symbols), np.argsort(-least_count)
+    floor = least_count[falling][np.cumsum(n_distinct[falling]) >= n_listed].max(initial=0)
+    contenders = counts.where((F.col("count") >= int(floor)) & (F.octet_length("token") <= _LISTED_BYTES))
+    listed = contenders.orderBy(F.desc("count"), "token").limit(n_listed).toArrow()
     ending_weights = np.bincount(ending, n_tokens + PSEUDO_COUNT * n_distinct, _ENDINGS)
     vocabulary = Vocabulary.of(
         listed["token"].combine_chunks(), listed["count"].to_numpy(), ending_weights, own_symbols
