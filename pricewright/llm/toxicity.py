@@ -32,7 +32,8 @@ _LOG = logging.getLogger(__name__)
 _LEAST_ASSOCIATION = 16.0
 _NEVER_TOXIC = -14.0
 _STEPS = 500
-_EXAMPLES = "toxic boolean, features array<smallint>, mentions array<smallint>, swapped array<smallint>"
+_SPARSE_ROW = "array<struct<place smallint, times int>>"
+_EXAMPLES = f"toxic boolean, features {_SPARSE_ROW}, change {_SPARSE_ROW}"
 
 
 @dataclass(frozen=True)
@@ -162,11 +163,19 @@ def _telling_features(examples: DataFrame, max_features: int) -> tuple[np.ndarra
 
 
 def _patterns(examples: DataFrame, keys: np.ndarray, swapper: IdentitySwapper) -> DataFrame:
-    """The distinct ``_EXAMPLES``, each with its ``count``. Features are given by their places in ``keys``."""
+    """The distinct ``_EXAMPLES``, each with its ``count``.
 
-    def listed(words: Words, n_texts: int) -> pa.Array:
-        text, feature = words.features_among(keys)
-        return pa.ListArray.from_arrays(bounds_of(np.bincount(text, minlength=n_texts)), feature.astype(np.int16))
+    Features are given by their places in ``keys``, and ``change`` is what swapping the identity terms does to them.
+    """
+
+    def counted(n_texts: int, *signed: tuple[int, Words]) -> pa.Array:
+        found = [(sign, *words.features_among(keys)) for sign, words in signed]
+        cells, cell = np.unique(np.concatenate([text << 16 | place for _, text, place in found]), return_inverse=True)
+        times = np.bincount(cell, np.concatenate([np.full(len(text), sign) for sign, text, _ in found]))
+        text, place = np.divmod(cells[times != 0], 1 << 16)
+        entries = [place.astype(np.int16), times[times != 0].astype(np.int32)]
+        bounds = bounds_of(np.bincount(text, minlength=n_texts))
+        return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(entries, ["place", "times"]))
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -174,40 +183,38 @@ def _patterns(examples: DataFrame, keys: np.ndarray, swapper: IdentitySwapper) -
             pairs = [("", "")] * batch.num_rows
             for row in words.texts_with(swapper.terms).tolist():
                 pairs[row] = swapper.counterfactual(batch["text"][row].as_py())
-            sides = [listed(Words(pa.array(side, pa.string())), batch.num_rows) for side in zip(*pairs)]
-            columns = [batch["toxic"], listed(words, batch.num_rows), *sides]
-            yield pa.record_batch(columns, names=["toxic", "features", "mentions", "swapped"])
+            mentions, swapped = (Words(pa.array(side, pa.string())) for side in zip(*pairs))
+            features, change = counted(len(pairs), (1, words)), counted(len(pairs), (1, swapped), (-1, mentions))
+            yield pa.record_batch({"toxic": batch["toxic"], "features": features, "change": change})
 
     described = examples.mapInArrow(describe, _EXAMPLES)
     return described.groupBy(*described.columns).count().orderBy(F.xxhash64(*described.columns))
 
 
 class _FeatureCounts:
-    """A sparse matrix of counts, from a column that lists the features of each row."""
+    """A sparse matrix of counts, from a column of ``_SPARSE_ROW``."""
 
     def __init__(self, lists: pa.ChunkedArray, n_features: int) -> None:
         whole = lists.combine_chunks()
-        self._row, self._feature = whole.value_parent_indices().to_numpy(), whole.flatten().to_numpy()
+        self._row = whole.value_parent_indices().to_numpy()
+        self._feature, self._count = (field.to_numpy() for field in whole.flatten().flatten())
         self._shape = len(whole), n_features
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self._row, weights[self._feature], self._shape[0])
+        return np.bincount(self._row, self._count * weights[self._feature], self._shape[0])
 
     def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
-        return np.bincount(self._feature, per_row[self._row], self._shape[1])
+        return np.bincount(self._feature, self._count * per_row[self._row], self._shape[1])
 
 
 def _fit_weights(patterns: pa.Table, costs: np.ndarray, counterfactual_weight: float) -> tuple[np.ndarray, float]:
     """The weights and the base that minimise the log loss and both penalties, by projected Adam. This is convex."""
-    features, mentions, swapped = (
-        _FeatureCounts(patterns[name], len(costs)) for name in ("features", "mentions", "swapped")
-    )
+    features, change = (_FeatureCounts(patterns[name], len(costs)) for name in ("features", "change"))
     is_toxic, count = patterns["toxic"].to_numpy(), patterns["count"].to_numpy()
 
     def gradient(weights: np.ndarray, base: float) -> np.ndarray:
         error = count * (_sigmoid(base + features.times(weights)) - is_toxic)
-        gap = 2 * counterfactual_weight * count * (mentions.times(weights) - swapped.times(weights))
-        unfairness = mentions.transposed_times(gap) - swapped.transposed_times(gap)
+        unfairness = change.transposed_times(2 * counterfactual_weight * count * change.times(weights))
         return np.append(features.transposed_times(error) + unfairness + costs, error.sum())
 
     values, mean, square = np.zeros((3, len(costs) + 1))
