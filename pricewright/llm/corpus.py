@@ -28,7 +28,8 @@ def by_position(rows: DataFrame, *names: str) -> tuple[DataFrame, list[Column]]:
 
 
 def or_empty(text: Column) -> Column:
-    return F.coalesce(text.cast("string"), F.lit(""))
+    """The text as the operators read it: empty if null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
 
 def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -10,6 +10,7 @@ import html
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 import xxhash
 
@@ -40,8 +41,10 @@ _FURNITURE_WORDS = frozenset(
     notice pager pagination popup promo related replies reply respond share sharing sidebar signup social sponsor
     sponsored subscribe toolbar topbar widget""".split()
 )
-# A class name that starts like this tells a state or a topic, not what its element is.
+# What follows one of these in a class name tells a state or a topic, not what the element is.
 _QUALIFIERS = frozenset("category has is no tag with without".split())
+# A header with one of these in its class names is that of the article, not of the site.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
@@ -53,6 +56,8 @@ _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for t
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING_ATTRIBUTE = re.compile(r"class|id\s*=|role|hidden|style", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses to convert a number of thousands of digits, which names no character anyway.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -103,7 +108,7 @@ class Page:
         self._close_down_to(0)
 
     def _text(self, raw: str) -> None:
-        text, holder = html.unescape(raw), self._open[-1]
+        text, holder = html.unescape(_ENDLESS_REFERENCE.sub("&#0;", raw)), self._open[-1]
         self.chunks.append(text)
         if visible := text.strip():
             holder.parts.append(visible)
@@ -164,7 +169,7 @@ def _marks(tag: str, attributes: str) -> dict[str, object]:
     role, classes = values.get("role", "").lower(), values.get("class", "")
     labels = f"{classes} {values.get('id', '')}".split()
     names = [[part.lower() for part in _NAME_PARTS.findall(label)] for label in labels]
-    words = {word for name in names if name and name[0] not in _QUALIFIERS for word in name}
+    words = {word for name in names for word in takewhile(lambda part: part not in _QUALIFIERS, name)}
     style = values.get("style", "")
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(style)
     return {
@@ -172,5 +177,5 @@ def _marks(tag: str, attributes: str) -> dict[str, object]:
         "is_main": "main" in (tag, role),
         "is_furniture": tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or bool(is_hidden),
         "looks_like_furniture": tag == "form" or (tag not in HEADINGS and not words.isdisjoint(_FURNITURE_WORDS)),
-        "is_header": tag == "header" or "header" in words,
+        "is_header": (tag == "header" or "header" in words) and words.isdisjoint(_ARTICLE_WORDS),
     }
