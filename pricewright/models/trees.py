@@ -33,7 +33,8 @@ from pricewright.storage.location import Location, checkpointed
 
 VECTOR = "_bins"
 
-_ROWS_PER_TASK = 250_000
+# Every task ships the statistics of all open nodes, so beyond a few tasks it pays to give each many rows.
+_FEW_TASKS, _FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 32, 80_000, 1_000_000
 # MLlib looks for the occupied bins in a sample of the square of this many rows.
 _FEWEST_MLLIB_BINS = 1024
 _VALIDATE_ONE_IN = 5
@@ -231,11 +232,12 @@ def _training_set(
     if n_incomplete:
         raise DataError(f"{n_incomplete} training rows have missing values")
     values = [*bins.columns, "_label"]
+    n_tasks = max(math.ceil(n_rows / _MOST_TASK_ROWS), min(math.ceil(n_rows / _FEWEST_TASK_ROWS), _FEW_TASKS))
     laid_out = (
         bins.with_numbers(rows)
         .withColumn("_label", as_number(target))
         .select(*values, F.xxhash64(*([column(key)] if key else values)).alias("ticket"))
-        .repartition(math.ceil(n_rows / _ROWS_PER_TASK), "ticket")
+        .repartition(n_tasks, "ticket")
         .sortWithinPartitions(*values, "ticket")
         .select(feature_vector(bins.columns).alias(VECTOR), F.col("_label").alias("label"), "ticket")
     )

@@ -78,7 +78,7 @@ def test_mllib_gets_every_row_with_its_own_price(spark, monkeypatch, n_rows):
     monkeypatch.setattr(RandomForestRegressor, "fit", watched_fit)
     RandomForest(trees=1, max_depth=1).fit(rows, ["code"], "price", "id")
     assert given[0] == {100: n_rows // 4, 900: 3 * n_rows // 4}
-    assert max(size for _, size in given[1]) < 160_000
+    assert max(size for _, size in given[1]) < 80_000
 
 
 def test_a_dear_category_with_a_thousandth_of_the_rows_gets_its_own_price(spark):
