@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType
 
 from pricewright.functions.columns import column
 from pricewright.operators.reshape import literal_table
@@ -122,16 +122,17 @@ def _broadcast_rows(spark: SparkSession) -> int:
 
 def _widths(table: DataFrame) -> dict[str, Column]:
     """The bytes that a row holds in each column of varying width."""
-    measures = {StringType: F.octet_length, BinaryType: F.octet_length, ArrayType: lambda each: F.array_size(each) * 8}
-    return {
-        field.name: F.coalesce(measures[type(field.dataType)](column(field.name)), F.lit(0))
-        for field in table.schema
-        if type(field.dataType) in measures
-    }
+    widths = {}
+    for field in table.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            widths[field.name] = F.octet_length(column(field.name))
+        elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+            widths[field.name] = F.array_size(column(field.name)).cast("long") * 8
+    return widths
 
 
 def _varying_bytes(table: DataFrame) -> Column:
-    return sum(_widths(table).values(), F.lit(0).cast("long"))
+    return sum(map(F.zeroifnull, _widths(table).values()), F.lit(0).cast("long"))
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
