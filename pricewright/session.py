@@ -46,8 +46,6 @@ def with_shuffles_done(rows: DataFrame) -> DataFrame:
     if rows.isLocal():
         return rows
     spark = rows.sparkSession
-    # Unlike an action, this plans with the thread's active session, which a new thread does not have.
-    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
     return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.toDF().rdd(), rows._jdf.schema()), spark)
 
 
