@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from pricewright.llm.batches import WordwiseEncoder, bounds_of, cut, owners, slices
-from pricewright.llm.corpus import texts
+from pricewright.llm.corpus import per_worker, texts
 from pricewright.operators.reshape import spread_if_small
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -42,12 +43,12 @@ def token_pieces(
     if capacity < 1:
         raise ValueError("the capacity must be at least 1")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    may_follow_cut = _bytes_that_open_a_word(json.loads(definition))
+    find_cuts = partial(_cuts, _bytes_that_open_a_word(json.loads(definition)))
+    encoder = per_worker(docs.sparkSession, lambda: WordwiseEncoder(find_cuts, _word_encoder(definition)))
 
     def encode_and_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordwiseEncoder(partial(_cuts, may_follow_cut), _word_encoder(definition))
         for batch in slices(batches, "text", 4 * 1024 * 1024):
-            ids, bounds = encoder.encode(batch["text"])
+            ids, bounds = encoder().encode(batch["text"])
             ended = np.insert(ids, bounds[1:], end_id).astype("<u4")
             yield _pieces(batch["doc_id"], ended, np.diff(bounds) + 1, capacity)
 
@@ -80,6 +81,8 @@ def _cuts(opens_word: np.ndarray, data: np.ndarray, text_bounds: np.ndarray) ->
 
 
 def _word_encoder(definition: str) -> Callable[[list[str]], list[list[int]]]:
+    # Spark already runs a task per core. The library's own threads would each keep a cache that is never freed.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
