@@ -9,6 +9,8 @@ from pricewright.llm.html_tree import HEADINGS, Element, Page
 
 _PROSE = HEADINGS | set("blockquote caption dd dl dt figcaption figure li ol p pre table td th tr ul".split())
 _LINK_LIST_SHARE = 0.7
+# With this share of the text, or this many paragraphs, the title's container is more than a headline and its teaser.
+_BODY_SHARE, _BODY_PARAGRAPHS = 0.25, 3
 
 
 def main_text(page: Page, recurring: Container[int], sitewide: Container[int]) -> str:
@@ -97,18 +99,17 @@ def _ancestors(element: Element) -> Iterator[Element]:
 
 
 def _delete_marked_furniture(outline: _Outline) -> None:
-    in_article = outline.inside(lambda element: element.tag == "article")
-    # By the rules of HTML, an article inside another is a comment on it.
-    outline.delete(lambda element: element.is_furniture or (element.tag == "article" and element.parent in in_article))
-
-    # A class name or a form may also wrap the whole content, which must then stay.
-    with_main = outline.around(lambda element: element.is_main)
+    # A wrapper, or a tag that is never closed, may hold the whole content, which must then stay.
     with_title = outline.around(lambda element: element.tag == "h1")
-    with_titled_article = outline.around(lambda element: element.tag == "article" and element in with_title)
+    wrappers = outline.around(lambda element: element.is_main or (element.tag == "article" and element in with_title))
+    bulk = {element for element in wrappers if 2 * outline.chars[element] > outline.total}
+    outline.delete(lambda element: element.is_furniture and element not in bulk)
+
+    # By the rules of HTML, an article inside another is a comment on it.
+    in_article = outline.inside(lambda element: element.tag == "article")
     outline.delete(
-        lambda element: element.looks_like_furniture
-        and element not in with_main
-        and element not in with_titled_article
+        lambda element: (element.looks_like_furniture or (element.tag == "article" and element.parent in in_article))
+        and element not in wrappers
         and not (element in with_title and 2 * outline.chars[element] > outline.total)
     )
     in_content = outline.inside(_is_declared_content)
@@ -139,15 +140,19 @@ def _article(outline: _Outline) -> list[Element]:
     with_title = outline.around(lambda element: element.tag == "h1")
     articles = [element for element in elements if element.tag == "article"]
     if titled := [article for article in articles if article in with_title]:
-        return titled
+        return [max(titled, key=outline.chars.get)]
     if leading := [article for article in articles if 2 * outline.chars[article] > outline.chars[scope]]:
         return [title, *leading] if title and title.end <= leading[0].start else leading
     if title is None or title is scope:
         return [scope]
 
-    # Nothing is declared, so take the smallest container of the title that holds most of the text beside it.
-    enough = (outline.chars[scope] + outline.chars[title]) / 2
-    holder = next(element for element in _ancestors(title) if outline.chars[element] >= enough)
+    def has_body(container: Element) -> bool:
+        beside_title = outline.chars[container] - outline.chars[title]
+        enough = _BODY_SHARE * (outline.chars[scope] - outline.chars[title])
+        return beside_title >= enough or paragraphs[container] >= _BODY_PARAGRAPHS
+
+    paragraphs = Counter(element.parent for element in elements if element.tag == "p")
+    holder = next(filter(has_body, _ancestors(title)))
     if not holder.classes and holder.tag != "section":
         return [holder]
     return [element for element in elements if _slot(element) == _slot(holder)]
