@@ -1,7 +1,8 @@
 """Ready-made queries over a sales warehouse. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 Those that store something do so under ``spark.checkpoint.dir``; see ``warehouse.results_folder``. To choose the
-folder, call the job in ``pricewright.plans`` or ``pricewright.streaming`` that the query is built on.
+folder, call the job in ``pricewright.plans`` or ``pricewright.streaming`` that the query is built on. Those that can
+resume take the folder as a third argument, ``state_dir``.
 
 Beside each module, ``<module>_sql`` restates its queries in DuckDB's SQL wherever SQL can. Those statements share no
 code with the queries, and the tests hold the two against each other.
