@@ -36,13 +36,17 @@ class LogBilinear:
         self._class_prior = np.bincount(self._class_of, self._prior)
         self._symbols_at = self.n_symbols + 1
         self._classes_at = self._symbols_at + self.n_symbols
+        self._class_row = self._classes_at + self._class_of.astype(int)
         self._matrices_at = self._classes_at + len(self._class_prior)
         self.table = np.zeros((self._matrices_at + context_size * dimensions, dimensions), np.float32)
-        self.table[: self._symbols_at] = np.random.default_rng(seed).normal(0, _INITIAL_SCALE, (self._symbols_at, dimensions))
+        random = np.random.default_rng(seed)
+        self.table[: self._symbols_at] = random.normal(0, _INITIAL_SCALE, (self._symbols_at, dimensions))
         self.table[self._matrices_at :] = np.tile(np.eye(dimensions), (context_size, 1))
         self.squares = np.full(len(self.table), _INITIAL_SQUARES, np.float32)
 
-    def train(self, contexts: np.ndarray, symbols: np.ndarray, learning_rate: float, random: np.random.Generator) -> None:
+    def train(
+        self, contexts: np.ndarray, symbols: np.ndarray, learning_rate: float, random: np.random.Generator
+    ) -> None:
         """Learn once from every token, in random order."""
         # Tokens share their noise in groups. A few are taken twice to fill the last group.
         order = np.resize(random.permutation(len(symbols)), -(-len(symbols) // _GROUP_TOKENS) * _GROUP_TOKENS)
@@ -52,7 +56,8 @@ class LogBilinear:
             drawn = noise[start // _GROUP_TOKENS : (start + _STEP_TOKENS) // _GROUP_TOKENS]
             rows, gradient = self.gradient(contexts[tokens], symbols[tokens], drawn)
             self.squares[rows] += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
-            self.table[rows] += gradient * (learning_rate / np.sqrt(self.squares[rows]))[:, None]
+            step = gradient * (learning_rate / np.sqrt(self.squares[rows]))[:, None]
+            self.table[rows] = self.table.take(rows, axis=0) + step
 
     def gradient(self, contexts: np.ndarray, symbols: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows of ``table`` that these tokens touch, and there the gradient of the contrastive log-likelihood.
@@ -66,7 +71,7 @@ class LogBilinear:
         rows, changes, back = [], [], np.zeros_like(predicted)
         for true, false in (
             (self._symbols_at + symbols, self._symbols_at + noise),
-            (self._classes_at + self._class_of[symbols].astype(int), self._classes_at + self._class_of[noise].astype(int)),
+            (self._class_row[symbols], self._class_row[noise]),
         ):
             true_vectors, false_vectors = table.take(true, axis=0), table.take(false, axis=0)
             pull = 1 - _chance_of_true(np.einsum("ij,ij->i", predicted, true_vectors), n_noise)[:, None]
@@ -107,9 +112,8 @@ class LogBilinear:
         is_touched[rows] = True
         touched = np.flatnonzero(is_touched)
         first_cell[touched] = np.arange(len(touched)) * width
-        sums = np.zeros(len(touched) * width, self.table.dtype)
-        np.add.at(sums, (first_cell[rows][:, None] + np.arange(width)).ravel(), changes)
-        return touched, sums.reshape(-1, width)
+        sums = np.bincount((first_cell[rows][:, None] + np.arange(width)).ravel(), changes)
+        return touched, sums.astype(changes.dtype).reshape(-1, width)
 
 
 def _chance_of_true(products: np.ndarray, n_noise: int) -> np.ndarray:
