@@ -18,6 +18,8 @@ T = TypeVar("T")
 # Ids may be null or repeated, so a document is told apart by its id together with a hash of its text.
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def by_position(rows: DataFrame, *names: str) -> tuple[DataFrame, list[Column]]:
     """The rows with their columns named by position, so that no name can clash, and the columns that had ``names``."""
@@ -32,8 +34,18 @@ def or_empty(text: Column) -> Column:
     return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session hand Python 4 MB at a time, unless its user has chosen a size.
+
+    Spark's default suits short rows. With whole texts it costs every task some hundred megabytes outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * 1024 * 1024)
+
+
 def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, text)`` of every row, with an empty text for a null one."""
+    limit_arrow_batches(docs.sparkSession)
     rows, (doc_id, text) = by_position(docs, id_col, text_col)
     return rows.select(doc_id.cast("long").alias("doc_id"), or_empty(text).alias("text"))
 

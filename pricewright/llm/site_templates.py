@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.batches import slices
-from pricewright.llm.corpus import by_position, or_empty
+from pricewright.llm.corpus import by_position, limit_arrow_batches, or_empty
 from pricewright.llm.html_tree import Page
 from pricewright.llm.main_text import main_text
 from pricewright.operators.lookup import Lookup
@@ -49,6 +49,7 @@ def extract_main_text(
     loses only what its markup marks as furniture. Ids are only passed on, so they may be null or repeated. Long pages
     are read whole, other columns are ignored, and an empty table gives no rows.
     """
+    limit_arrow_batches(pages.sparkSession)
     renamed, (page_id, url, html) = by_position(pages, id_col, url_col, html_col)
     rows = (
         spread_if_small(renamed.select(page_id.alias("page_id"), url.alias("url"), or_empty(html).alias("html")))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.batches import bounds_of, slices, text_ranges
-from pricewright.llm.corpus import by_position, or_empty, texts
+from pricewright.llm.corpus import by_position, limit_arrow_batches, or_empty, texts
 from pricewright.llm.identity_terms import IDENTITY_TERMS, IdentitySwapper
 from pricewright.llm.word_features import Words
 from pricewright.operators.lookup import Lookup
@@ -126,6 +126,7 @@ def score_toxicity(
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, *, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
     """The rows that score below ``threshold``, unchanged and with all their columns."""
+    limit_arrow_batches(docs.sparkSession)
     rows, (text,) = by_position(docs, text_col)
     return rows.where(model.score(text) < threshold).toDF(*docs.columns)
 
