@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.ml import regression
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -28,7 +28,7 @@ from pricewright.operators.preparation import feature_vector
 from pricewright.operators.quantiles import cut_points
 from pricewright.operators.reshape import spread_if_small
 from pricewright.operators.split import SEED
-from pricewright.session import cached, in_parallel
+from pricewright.session import cached, heap_per_task, in_parallel
 from pricewright.storage.location import Location, checkpointed
 
 VECTOR = "_bins"
@@ -159,7 +159,7 @@ class RandomForest:
                 maxDepth=depth,
                 minInstancesPerNode=self.min_leaf_rows,
                 seed=seed,
-                **_shared_settings(bins, number),
+                **_shared_settings(houses.sparkSession, bins, number),
             )
             for number, (size, seed) in enumerate(zip(sizes, seeds))
         ]
@@ -190,7 +190,7 @@ class BoostedTrees:
                 stepSize=self.step_size,
                 minInstancesPerNode=self.min_leaf_rows,
                 seed=self.seed,
-                **_shared_settings(bins, 0),
+                **_shared_settings(houses.sparkSession, bins, 0),
             )
             return TreeModel(bins, [estimator.setMaxIter(self._helpful_trees(estimator, houses)).fit(houses)])
 
@@ -205,15 +205,15 @@ class BoostedTrees:
         return trial.fit(marked).getNumTrees
 
 
-def _shared_settings(bins: Bins, part: int) -> dict[str, object]:
+def _shared_settings(spark: SparkSession, bins: Bins, part: int) -> dict[str, object]:
     return {
         "featuresCol": VECTOR,
         "labelCol": "label",
         "predictionCol": f"_part_{part}",
         "featureSubsetStrategy": "all",
         "maxBins": max(bins.most, _FEWEST_MLLIB_BINS),
-        # Several parts run side by side in each executor, and each task holds this much in split statistics.
-        "maxMemoryInMB": 64,
+        # Every task holds this much in split statistics. Less takes more passes, and gives the same trees.
+        "maxMemoryInMB": min(max(heap_per_task(spark) // 2**20 // 10, 8), 256),
         "cacheNodeIds": True,
         "checkpointInterval": 16,
     }

@@ -34,6 +34,14 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def heap_per_task(spark: SparkSession) -> int:
+    """About how many bytes of JVM heap there are for each task that runs at the same time."""
+    if is_single_machine(spark):
+        return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // spark.sparkContext.defaultParallelism
+    settings = spark.sparkContext._jsc.getConf()
+    return settings.getSizeAsMb("spark.executor.memory", "1g") * 2**20 // settings.getInt("spark.executor.cores", 8)
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """The results of independent actions, in order. Their Spark jobs overlap and stay in the caller's job group."""
     inheriting = [inheritable_thread_target(spark)(action) for action in actions]
