@@ -28,6 +28,8 @@ _VARYING_BYTES = 64 * 1024 * 1024
 _LITERAL_ROWS = 50_000
 # Every key beyond this many busier ones holds under 0.01% of the rows, and is joined without a salt.
 _SALTED_KEYS = 10_000
+# This many sampled keys for each salt's worth of rows tell the size of a busy key to within a tenth.
+_SAMPLE_PER_SALT = 500
 
 
 def literal_copy(table: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
@@ -87,16 +89,20 @@ class Lookup:
 def salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """A left or inner join in which no key of ``facts`` can swamp a task. Null keys match each other.
 
-    One pass over the keys finds the busy ones. Each gets a number of salts in proportion to its rows, and only
-    its rows of ``table`` are repeated. A fact's salt comes from the partition that it arrives in. That is the
-    same when a task is retried, and unlike a hash of the row it also spreads identical rows.
+    A sample of the keys finds the busy ones; it decides only where rows meet, and every row is joined. Each busy key
+    gets a number of salts in proportion to its rows, and only its rows of ``table`` are repeated. A fact's salt comes
+    from the partition that it arrives in. That is the same when a task is retried, and unlike a hash of the row it also
+    spreads identical rows.
     """
     spark = facts.sparkSession
     rows_per_salt = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     key_hash = F.xxhash64(*map(column, on))
+    sample_per_salt = min(_SAMPLE_PER_SALT, rows_per_salt)
     busiest = (
-        facts.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+        facts.select(key_hash.alias("_key_hash"))
+        .sample(fraction=sample_per_salt / rows_per_salt, seed=0)
+        .groupBy("_key_hash")
+        .agg(F.ceil(F.count("*") / sample_per_salt).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .take(_SALTED_KEYS)
