@@ -1,16 +1,17 @@
 """Near-duplicate detection by SimHash fingerprints (Charikar, 2002), searched with vantage-point trees.
 
 Copies collapse to one fingerprint before any search. The top of the tree is built from a sample, and its leaves are the
-shards. Every distinct fingerprint lives in one shard and visits, as a query, each later shard whose boundary its
-neighbourhood overlaps. A task indexes its shard with a deeper tree and streams the queries through it. The sample only
-balances the shards: whatever it holds, every pair is found, and found once.
+shards. Every distinct fingerprint lives in one shard and visits, as a query, the shards whose boundary its
+neighbourhood overlaps; of any two shards only one receives visits from the other. A task indexes its shard with the
+lower levels of the tree and streams the queries through them. The sample only balances the shards: whatever it holds,
+every pair is found, and found once.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import chain, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pricewright.llm.batches import bounds_of, owners, sorted_groups, split_words, text_ranges
 from pricewright.llm.components import connected_components, spanning_links
 from pricewright.llm.corpus import DOCUMENT_KEY, keyed_texts, shard_count, survivors
-from pricewright.llm.vantage_tree import VantageIndex, VantageTree
+from pricewright.llm.vantage_tree import VantageIndex, VantageTree, bit_blocks, depth_for
 from pricewright.operators.lookup import salted_join
 from pricewright.operators.reshape import spread_if_small
 from pricewright.storage.location import materialize, staged
@@ -62,22 +63,22 @@ def near_pairs(
     if not 0 <= max_distance <= 64:
         raise ValueError("the distance must be between 0 and 64")
     points = fingerprints.select("fingerprint")
-    shards = _shard_tree(points, max_distance, shard_fingerprints)
+    shards, lower_blocks = _shard_tree(points, max_distance, shard_fingerprints)
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for point, shard in shards.leaves_near(batch["fingerprint"].to_numpy(), max_distance):
+            for point, shard, slack in shards.leaves_near(batch["fingerprint"].to_numpy(), max_distance, max_distance):
                 home = shards.leaf_of(point)
                 routes = {"shard": shard.astype(np.int32), "visits": shard != home, "fingerprint": point}
-                yield pa.record_batch(routes).filter(shard >= home)
+                yield pa.record_batch({**routes, "slack": slack}).filter(_receives(shard, home))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, parts in sorted_groups(batches, "shard"):
-            for pairs in _search_shard(parts, max_distance):
+            for pairs in _search_shard(parts, max_distance, lower_blocks):
                 yield pa.record_batch(list(spanning_links(*pairs) if spanning else pairs), names=["a", "b"])
 
     return (
-        points.mapInArrow(route, "shard int, visits boolean, fingerprint long")
+        points.mapInArrow(route, "shard int, visits boolean, fingerprint long, slack short")
         .repartitionById(shards.n_leaves, "shard")
         .sortWithinPartitions("shard", "visits", "fingerprint")
         .mapInArrow(search, "a long, b long")
@@ -146,26 +147,34 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     return np.packbits(2 * votes > n_shingles[:, None], axis=1).view(">i8").ravel().astype(np.int64)
 
 
-def _shard_tree(points: DataFrame, reach: int, shard_fingerprints: int) -> VantageTree:
-    """The top of the tree, from a sample of at most ``_SAMPLE_PER_SHARD`` fingerprints for each shard."""
+def _shard_tree(points: DataFrame, reach: int, shard_fingerprints: int) -> tuple[VantageTree, np.ndarray]:
+    """The top of the tree, from at most ``_SAMPLE_PER_SHARD`` fingerprints a shard, and the blocks of bits below it."""
     n_points = points.count()
     depth = math.ceil(math.log2(shard_count(points, n_points, shard_fingerprints, _FEWEST_SHARD_FINGERPRINTS)))
+    upper_blocks, lower_blocks = np.split(bit_blocks(max(depth, depth_for(n_points))), [depth])
     if not depth:
-        return VantageTree([], [])
+        return VantageTree([]), lower_blocks
     wanted = _SAMPLE_PER_SHARD * 2**depth
     is_drawn = F.pmod(F.xxhash64("fingerprint"), F.lit(n_points)) < wanted
     sample = points.where(is_drawn).limit(wanted).toArrow()["fingerprint"].to_numpy()
-    return VantageTree.build(np.sort(sample), depth, reach)
+    return VantageTree.build(np.sort(sample), upper_blocks, reach), lower_blocks
 
 
-def _search_shard(parts: Iterable[pa.RecordBatch], reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _receives(shard: np.ndarray, home: np.ndarray) -> np.ndarray:
+    """Whether the pairs between two shards are sought in the first. Each shard gets about half of those it shares."""
+    return (shard >= home) == ((shard + home) % 2 == 0)
+
+
+def _search_shard(
+    parts: Iterable[pa.RecordBatch], reach: int, blocks: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs in one shard, whose residents arrive before its visitors. Only the residents are held in memory."""
     index = None
     for are_visitors, batches in sorted_groups(parts, "visits"):
-        points = (batch["fingerprint"].to_numpy() for batch in batches)
         if not are_visitors:
-            residents = np.concatenate(list(points))
-            index = VantageIndex(residents, reach)
+            residents = np.concatenate([batch["fingerprint"].to_numpy() for batch in batches])
+            index = VantageIndex(residents, reach, blocks)
             yield from ((a[a < b], b[a < b]) for a, b in index.neighbours(residents))
         elif index is not None:
-            yield from chain.from_iterable(map(index.neighbours, points))
+            for batch in batches:
+                yield from index.neighbours(batch["fingerprint"].to_numpy(), batch["slack"].to_numpy())

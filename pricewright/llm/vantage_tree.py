@@ -1,8 +1,14 @@
 """A vantage-point tree over 64-bit fingerprints under the Hamming distance (Yianilos, 1993).
 
 Each node has a vantage point and a radius. Fingerprints within the radius belong to its inner child, and the others to
-its outer child. By the triangle inequality, the neighbours within ``r`` of a query at distance ``d`` from the vantage
-point lie between ``d - r`` and ``d + r`` from it, so a child outside that band is pruned.
+its outer child. By the triangle inequality, a query that is ``m`` steps from the other side of the radius is at least
+``m`` from every fingerprint there, so that child is pruned if ``m`` is out of the query's reach.
+
+Distances over all 64 bits crowd around 32, and that bound alone lets the visited leaves grow 1.4-fold with each level.
+So each level measures the distance on a block of bits of its own. Distances on disjoint blocks add up, and so do their
+bounds: each boundary that a query crosses uses up some of its reach, and leaves only the *slack* to the levels below.
+With a reach of 2, the visited leaves then grow with the square of the depth. A node whose block does not halve its
+points, as in a crowd of near copies, measures over all bits instead.
 
 The tree is complete, with the children of node ``i`` at ``2i`` and ``2i + 1`` of the next level. That lets NumPy build
 and search it one whole level at a time.
@@ -13,82 +19,124 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
 
 from pricewright.llm.batches import bounds_of, owners
 
+_ALL_BITS = -1
 _DISTANCES = 65
-_VANTAGE_TRIALS = 4
+_VANTAGE_TRIALS = 3
 _LEAF_SIZE = 16
+# The share of a node's points by which the halves of a block may differ, beyond what chance explains.
+_UNEVENNESS = 0.1
 # The most (query, node) or (query, fingerprint) pairs that a search handles at once.
 _FRONTIER = 1 << 18
 
 
-def hamming(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.bitwise_count((a ^ b).view(np.uint64)).astype(np.int16)
+def hamming(a: np.ndarray, b: np.ndarray, bits: np.ndarray | int = _ALL_BITS) -> np.ndarray:
+    return np.bitwise_count(((a ^ b) & bits).view(np.uint64)).astype(np.int16)
+
+
+def depth_for(n_points: int) -> int:
+    """The levels that it takes to divide this many points into leaves."""
+    return math.ceil(math.log2(max(1, n_points / _LEAF_SIZE)))
+
+
+def bit_blocks(depth: int) -> np.ndarray:
+    """Disjoint masks, one for each level. Their widths are odd, since only then does a radius halve random bits."""
+    pairs, n_wider = divmod((64 - depth) // 2, max(depth, 1))
+    ends = accumulate((1 + 2 * (pairs + (level < n_wider)) for level in range(depth)), initial=0)
+    return np.array([2**end - 2**start for start, end in pairwise(ends)], np.uint64).view(np.int64)
 
 
 @dataclass(frozen=True)
-class VantageTree:
-    """The vantage points and radii of each level."""
+class _Level:
+    """For each node, its vantage point, its radius, and the bits on which it measures."""
+
+    vantage: np.ndarray
+    radius: np.ndarray
+    bits: np.ndarray
 
-    vantages: list[np.ndarray]
-    radii: list[np.ndarray]
+    def beyond(self, points: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """How far each point lies beyond the radius of its node."""
+        return hamming(points, self.vantage[node], self.bits[node]) - self.radius[node]
+
+
+@dataclass(frozen=True)
+class VantageTree:
+    levels: list[_Level]
 
     @classmethod
-    def build(cls, points: np.ndarray, depth: int, reach: int) -> VantageTree:
-        """Split at median distances. Of a few vantage points, the one with the fewest points near its boundary wins."""
+    def build(cls, points: np.ndarray, blocks: np.ndarray, reach: int) -> VantageTree:
+        """One level for each block, split at median distances. Each node takes the best of a few vantage points."""
         random = np.random.default_rng(0)
-        tree, node = cls([], []), np.zeros(len(points), np.int64)
-        for level in range(depth):
-            trials = [_try_split(points, node, 2**level, reach, random) for _ in range(_VANTAGE_TRIALS)]
+        levels, node = [], np.zeros(len(points), np.int64)
+        for depth, block in enumerate(blocks):
+            tried_bits = [block, _ALL_BITS] * _VANTAGE_TRIALS
+            trials = [_try_split(points, node, 2**depth, bits, reach, random) for bits in tried_bits]
             vantages, radii, costs = map(np.array, zip(*trials))
-            best = costs.argmin(axis=0), np.arange(2**level)
-            tree.vantages.append(vantages[best])
-            tree.radii.append(radii[best])
-            node = 2 * node + (hamming(points, vantages[best][node]) > radii[best][node])
-        return tree
+            best, nodes = costs.argmin(axis=0), np.arange(2**depth)
+            levels.append(_Level(vantages[best, nodes], radii[best, nodes], np.array(tried_bits)[best]))
+            node = 2 * node + (levels[-1].beyond(points, node) > 0)
+        return cls(levels)
 
     @property
     def n_leaves(self) -> int:
-        return 2 ** len(self.vantages)
+        return 2 ** len(self.levels)
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         node = np.zeros(len(points), np.int64)
-        for vantage, radius in zip(self.vantages, self.radii):
-            node = 2 * node + (hamming(points, vantage[node]) > radius[node])
+        for level in self.levels:
+            node = 2 * node + (level.beyond(points, node) > 0)
         return node
 
-    def leaves_near(self, queries: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """``(query, leaf)`` for every leaf that can hold a point within ``reach`` of a query, in bounded parts."""
-        pending = [(0, queries, np.zeros(len(queries), np.int64))]
+    def leaves_near(
+        self, queries: np.ndarray, reach: int, slack: np.ndarray | int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """``(query, leaf, slack left)`` for every leaf that can hold a neighbour of a query, in bounded parts.
+
+        A neighbour differs in at most ``reach`` bits, of which at most ``slack`` lie in the blocks of this tree.
+        """
+        pending = [(0, queries, np.zeros(len(queries), np.int64), np.full(len(queries), slack, np.int16))]
         while pending:
-            level, query, node = pending.pop()
+            depth, *visits = pending.pop()
+            query, node, left = visits
             if len(query) > _FRONTIER:
-                pending += [(level, *half) for half in zip(np.array_split(query, 2), np.array_split(node, 2))]
-            elif level == len(self.vantages):
-                yield query, node
+                pending += [(depth, *half) for half in zip(*(np.array_split(each, 2) for each in visits))]
+            elif depth == len(self.levels):
+                yield query, node, left
             else:
-                beyond = hamming(query, self.vantages[level][node]) - self.radii[level][node]
-                inner, outer = beyond <= reach, beyond > -reach
-                children = np.concatenate([2 * node[inner], 2 * node[outer] + 1])
-                pending.append((level + 1, np.concatenate([query[inner], query[outer]]), children))
+                level = self.levels[depth]
+                beyond, on_block = level.beyond(query, node), level.bits[node] != _ALL_BITS
+                own_child, to_other = 2 * node + (beyond > 0), np.maximum(beyond, 1 - beyond)
+                left_there = left - to_other * on_block
+                crosses = np.flatnonzero((to_other <= reach) & (left_there >= 0))
+                sides = (query, query[crosses]), (own_child, own_child[crosses] ^ 1), (left, left_there[crosses])
+                pending.append((depth + 1, *map(np.concatenate, sides)))
 
 
 class VantageIndex:
-    """Distinct fingerprints laid out by the leaves of a tree of their own."""
+    """Distinct fingerprints laid out by the leaves of a tree of their own.
+
+    Below a leaf of another tree, the index takes the ``blocks`` that are left, and its queries bring their slack.
+    """
 
-    def __init__(self, points: np.ndarray, reach: int) -> None:
+    def __init__(self, points: np.ndarray, reach: int, blocks: np.ndarray | None = None) -> None:
+        depth = depth_for(len(points))
+        blocks = bit_blocks(depth) if blocks is None else np.append(blocks, np.full(depth, _ALL_BITS))[:depth]
         self._reach = reach
-        self._tree = VantageTree.build(points, math.ceil(math.log2(max(1, len(points) / _LEAF_SIZE))), reach)
+        self._tree = VantageTree.build(points, blocks, reach)
         leaf = self._tree.leaf_of(points)
         self._points = points[np.argsort(leaf, kind="stable")]
         self._bounds = bounds_of(np.bincount(leaf, minlength=self._tree.n_leaves))
 
-    def neighbours(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def neighbours(
+        self, queries: np.ndarray, slack: np.ndarray | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """``(query, point)`` for exactly the points within reach of each query, in bounded parts."""
-        for query, leaf in self._tree.leaves_near(queries, self._reach):
+        for query, leaf, _ in self._tree.leaves_near(queries, self._reach, self._reach if slack is None else slack):
             sizes = self._bounds[leaf + 1] - self._bounds[leaf]
             breaks = np.flatnonzero(np.diff(np.cumsum(sizes) // _FRONTIER)) + 1
             for part in np.split(np.arange(len(leaf)), breaks):
@@ -101,13 +149,17 @@ class VantageIndex:
 
 
 def _try_split(
-    points: np.ndarray, node: np.ndarray, n_nodes: int, reach: int, random: np.random.Generator
+    points: np.ndarray, node: np.ndarray, n_nodes: int, bits: int, reach: int, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each node, a random one of its points, the median radius, and the pairs that a search would still compare."""
+    """For each node, a random one of its points, the median radius on these bits, and the cost of that split.
+
+    Over all bits, the cost is the pairs that a search would still compare. A block costs less than any such split if it
+    halves the points, and more if it does not.
+    """
     vantage = np.zeros(n_nodes, np.int64)
     order = random.permutation(len(points))
     vantage[node[order]] = points[order]
-    counts = np.bincount(node * _DISTANCES + hamming(points, vantage[node]), minlength=n_nodes * _DISTANCES)
+    counts = np.bincount(node * _DISTANCES + hamming(points, vantage[node], bits), minlength=n_nodes * _DISTANCES)
     within = counts.reshape(n_nodes, _DISTANCES).cumsum(axis=1)
     total = within[:, -1]
     radius = np.abs(2 * within - total[:, None]).argmin(axis=1)
@@ -115,5 +167,10 @@ def _try_split(
     def up_to(distance: np.ndarray) -> np.ndarray:
         return within[np.arange(n_nodes), distance.clip(0, _DISTANCES - 1)]
 
-    cost = up_to(radius) * up_to(radius + reach) + (total - up_to(radius)) * (total - up_to(radius - reach))
+    inner, outer = up_to(radius), total - up_to(radius)
+    if bits == _ALL_BITS:
+        cost = inner * up_to(radius + reach) + outer * (total - up_to(radius - reach))
+    else:
+        excess = np.abs(inner - outer) - (_UNEVENNESS * total + 2 * np.sqrt(total))
+        cost = np.where(excess <= 0, excess, np.inf)
     return vantage, radius.astype(np.int16), cost

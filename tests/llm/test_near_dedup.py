@@ -11,7 +11,7 @@ import xxhash
 from pricewright.llm import queries, vantage_tree
 from pricewright.llm.components import connected_components, spanning_links
 from pricewright.llm.near_dedup import drop_near_duplicates, near_duplicates, near_pairs
-from pricewright.llm.vantage_tree import VantageIndex, VantageTree, hamming
+from pricewright.llm.vantage_tree import VantageIndex, VantageTree, bit_blocks, hamming
 from tests.llm.samples import AWKWARD_ROWS, bag, corpus_sql, documents, prose, words_of
 from tests.support import table, tuples
 
@@ -61,6 +61,10 @@ def pairs_within(points, reach):
     return sorted(zip(points[a].tolist(), points[b].tolist()))
 
 
+def visits_per_query(tree, points, slack):
+    return sum(len(leaves) for _, leaves, _ in tree.leaves_near(points, 2, slack)) / len(points)
+
+
 @pytest.mark.parametrize("reach", [0, 1, 2, 5])
 def test_the_index_finds_exactly_the_points_within_reach(monkeypatch, reach):
     monkeypatch.setattr(vantage_tree, "_FRONTIER", 5_000)
@@ -71,14 +75,38 @@ def test_the_index_finds_exactly_the_points_within_reach(monkeypatch, reach):
 
 def test_the_triangle_bounds_prune_most_leaves():
     points = np.random.default_rng(0).integers(-(2**63), 2**63, 20_000)
-    tree = VantageTree.build(points, 10, 2)
-    assert sum(len(leaves) for _, leaves in tree.leaves_near(points, 2)) < 0.04 * tree.n_leaves * len(points)
+    tree = VantageTree.build(points, bit_blocks(10), 2)
+    assert visits_per_query(tree, points, slack=2) < 0.04 * tree.n_leaves
+
+
+def test_the_bounds_of_the_levels_add_up():
+    points = np.random.default_rng(0).integers(-(2**63), 2**63, 2**18)
+    tree = VantageTree.build(points, bit_blocks(14), 2)
+    with_none, with_one, with_two = (visits_per_query(tree, points[:2_000], slack) for slack in range(3))
+    assert with_none < 1.2 and with_one < 1 + 14 and with_two < 14**2 / 3
+
+
+def test_the_blocks_of_a_tree_share_no_bit():
+    for depth in range(65):
+        blocks = bit_blocks(depth).view(np.uint64)
+        widths = np.bitwise_count(blocks)
+        assert len(blocks) == depth and (widths % 2 == 1).all()
+        assert widths.sum() == np.bitwise_count(np.bitwise_or.reduce(blocks))
+
+
+def test_a_crowd_that_agrees_on_most_blocks_is_still_spread_over_the_leaves():
+    generator = np.random.default_rng(0)
+    crowd = generator.permutation(2**16)[:10_000] << 44
+    points = np.append(generator.integers(-(2**63), 2**63, 20_000), crowd)
+    tree = VantageTree.build(points, bit_blocks(20)[:6], 2)
+    assert np.bincount(tree.leaf_of(points)).max() < 3 * len(points) / tree.n_leaves
 
 
-def test_pairs_across_shard_boundaries_are_found_once(spark):
+@pytest.mark.parametrize("reach", [2, 3])
+def test_pairs_across_shard_boundaries_are_found_once(spark, reach):
     points = clustered_points(7, 3_000)
-    found = near_pairs(table(spark, "fingerprint long", points.tolist()), shard_fingerprints=200)
-    assert sorted(tuple(sorted(pair)) for pair in found.collect()) == pairs_within(points, 2)
+    found = near_pairs(table(spark, "fingerprint long", points.tolist()), reach, shard_fingerprints=200)
+    assert sorted(tuple(sorted(pair)) for pair in found.collect()) == pairs_within(points, reach)
 
 
 @pytest.mark.usefixtures("as_if_huge")
