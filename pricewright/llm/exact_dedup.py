@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.corpus import DOCUMENT_KEY, ascii_lower, keyed_texts, survivors
-from pricewright.operators.lookup import Lookup
+from pricewright.operators.lookup import Lookup, salted_join
 from pricewright.storage.location import materialize
 
 _SPLITTER_BYTES = 64
@@ -108,15 +108,12 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 def _joined_runs(runs: DataFrame) -> DataFrame:
     """For each run that continues in another batch, the totals of its whole group. A batch adds about two rows."""
-    return (
-        runs.where(F.col("edge_content").isNotNull())
-        .groupBy("edge_content")
-        .agg(
-            F.collect_list("run").alias("runs"),
-            F.min("run").alias("first_run"),
-            F.min_by("keep_id", "run").alias("joined_keep_id"),
-            F.sum("run_size").alias("joined_size"),
-        )
-        .where(F.size("runs") > 1)
-        .select(F.explode("runs").alias("run"), "first_run", "joined_keep_id", "joined_size")
+    edges = runs.where(F.col("edge_content").isNotNull())
+    groups = edges.groupBy("edge_content").agg(
+        F.count("*").alias("n_runs"),
+        F.min("run").alias("first_run"),
+        F.min_by("keep_id", "run").alias("joined_keep_id"),
+        F.sum("run_size").alias("joined_size"),
     )
+    joined = salted_join(edges.select("edge_content", "run"), groups.where("n_runs > 1"), ["edge_content"], "inner")
+    return joined.drop("edge_content", "n_runs")
