@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pricewright.llm.batches import bounds_of, bytes_of, cut, slices, split_words
 from pricewright.llm.corpus import texts
 from pricewright.llm.log_bilinear import LogBilinear
+from pricewright.operators.lookup import salted_join
 from pricewright.operators.reshape import spread_if_small
 from pricewright.storage.location import materialize
 
@@ -138,10 +139,9 @@ def score_texts(docs: DataFrame, model: LanguageModel, *, id_col: str = "doc_id"
 
     scored = spread_if_small(texts(docs, id_col, text_col)).mapInArrow(score, _PARTS)
     parts = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-    # Every token that was common in training is listed. Should another be common here, Spark splits the skewed join.
+    # A token that is not listed may still be common here, because it is too long to list or was rare in training.
     rare = (
-        parts.select("row", F.explode("rare").alias("token"))
-        .join(model.counts, "token")
+        salted_join(parts.select("row", F.explode("rare").alias("token")), model.counts, ["token"], "inner")
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + PSEUDO_COUNT)).alias("rare_weight"))
     )

@@ -13,7 +13,7 @@ from pricewright.llm import queries
 from pricewright.llm.language_model import fit_language_model, score_texts
 from pricewright.llm.log_bilinear import LogBilinear
 from tests.llm.samples import AWKWARD_ROWS, corpus_sql, documents, words_of
-from tests.support import assert_same_rows, tuples, values
+from tests.support import assert_same_rows, plan_of, tuples, values
 
 
 def tokens_of(text):
@@ -112,6 +112,14 @@ def test_awkward_rows_when_few_counts_travel_with_the_tasks(awkward_docs):
     assert all(-math.inf < row.score < 0 for row in scored)
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_common_tokens_that_are_not_listed_are_salted(spark, counting_model):
+    rows = [(number, f"n{number % 30} rare149 unseen rare149") for number in range(100)]
+    scored = score_texts(documents(spark, rows), counting_model)
+    assert "_salt" in plan_of(scored)
+    assert_same_rows([row[:4] for row in scored.collect()], list(by_counting(map(counting_text, range(400)), rows)))
+
+
 def test_no_rows_to_learn_from_or_to_score(spark, no_docs):
     blank = fit_language_model(no_docs)
     assert score_texts(no_docs, blank).isEmpty()
