@@ -2,6 +2,9 @@
 
 The vectors are dealt into shards and the queries into blocks, both of bounded size. A task sorts one shard into lists,
 streams one block of queries through ``SortedLists``, and passes on ``k`` rows per query. Those are then merged.
+
+Every query travels to every shard, so shards are as large as a task's memory allows. Short lists are faster to search,
+so a task keeps its shard in several sets of them.
 """
 
 from __future__ import annotations
@@ -21,6 +24,9 @@ from pricewright.operators.ranking import top_per_group
 from pricewright.storage.location import materialize
 
 _FEWEST_SHARD_VECTORS = 500
+# A component takes 20 bytes in the lists, so a shard takes about 80 MB however wide its vectors are.
+_SHARD_COMPONENTS = 1 << 22
+_LIST_ENTRIES = 8_192
 # The inner product of two vectors below this squared length fits 64 bits.
 _MOST_SQUARED_LENGTH = 2.0**62
 
@@ -41,7 +47,7 @@ def top_inner_products(
     k: int,
     *,
     skip_own: bool = True,
-    shard_vectors: int = 8_192,
+    shard_vectors: int = 65_536,
     block_queries: int = 200_000,
     id_col: str = "vec_id",
     vector_col: str = "vector",
@@ -59,7 +65,9 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1")
     stored, asked = (materialize(_usable(rows, id_col, vector_col)) for rows in (vectors, queries))
-    n_shards = shard_count(stored, stored.count(), shard_vectors, _FEWEST_SHARD_VECTORS)
+    n_vectors, width = stored.agg(F.count("*"), F.max(F.size("vector"))).first()
+    most_vectors = min(shard_vectors, -(-_SHARD_COMPONENTS // (width or 1)))
+    n_shards = shard_count(stored, n_vectors, most_vectors, _FEWEST_SHARD_VECTORS)
     n_blocks = max(1, -(-asked.count() // block_queries))
 
     def dealt(rows: DataFrame, is_query: bool) -> DataFrame:
@@ -100,16 +108,18 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 def _search_cell(parts: Iterable[pa.RecordBatch], k: int, skip_own: bool) -> Iterator[tuple[np.ndarray, ...]]:
     """The results in one cell, whose vectors arrive before its queries."""
-    lists = None
+    shard_lists = []
     for are_queries, batches in sorted_groups(parts, "asks"):
         if not are_queries:
             shard = pa.concat_batches(list(batches))
             width = pc.max(pc.list_value_length(shard["vector"])).as_py()
-            lists = SortedLists(shard["id"].to_numpy(), _matrix(shard["vector"], width))
-        elif lists is not None:
+            sections = (shard.slice(start, _LIST_ENTRIES) for start in range(0, shard.num_rows, _LIST_ENTRIES))
+            shard_lists = [SortedLists(each["id"].to_numpy(), _matrix(each["vector"], width)) for each in sections]
+        elif shard_lists:
             for batch in batches:
-                asked = _matrix(batch["vector"], lists.n_dimensions)
-                yield from lists.search(batch["id"].to_numpy(), asked, k, skip_own)
+                asked = _matrix(batch["vector"], shard_lists[0].n_dimensions)
+                for lists in shard_lists:
+                    yield from lists.search(batch["id"].to_numpy(), asked, k, skip_own)
 
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:

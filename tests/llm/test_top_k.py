@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricewright.llm import queries
+from pricewright.llm import queries, top_k
 from pricewright.llm.queries_sql import NEAREST_EMBEDDINGS
 from pricewright.llm.sorted_lists import SortedLists
 from pricewright.llm.top_k import quantised, top_inner_products
@@ -50,6 +50,14 @@ def test_many_shards_and_blocks_with_a_third_of_the_vectors_equal(spark, skip_ow
     assert sorted(tuples(found)) == list(by_scoring_all(rows, rows[::7], 5, skip_own))
 
 
+def test_shards_of_wide_vectors_that_are_kept_in_several_sets_of_lists(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "_SHARD_COMPONENTS", 4_000)
+    monkeypatch.setattr(top_k, "_LIST_ENTRIES", 16)
+    rows = list(enumerate(np.random.default_rng(2).integers(-1, 2, (250, 40)).tolist()))
+    found = top_inner_products(table(spark, VECTORS, rows), table(spark, VECTORS, rows[::9]), 5)
+    assert sorted(tuples(found)) == list(by_scoring_all(rows, rows[::9], 5))
+
+
 def test_awkward_vectors(spark):
     usable = [(1, [1.0, -0.001]), (2, [0.5]), (2, [0.5]), (3, []), (4, [0.25, 1.0, 9.0]), (4, [0.0, 7.0])]
     unusable = [(5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf]), (9, [1e30]), (10, [1e9]), (None, [1.0])]
