@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 * 1024 * 1024
+ID_LISTS = pa.list_(pa.int32())
 
 
 def bounds_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
@@ -83,13 +84,13 @@ class WordwiseEncoder:
     def __init__(
         self,
         find_cuts: Callable[[np.ndarray, np.ndarray], np.ndarray],
-        encode_words: Callable[[list[str]], list[list[int]]],
+        encode_words: Callable[[pa.Array], pa.Array],
         capacity: int = 500_000,
         capacity_bytes: int = 32 * 1024 * 1024,
     ) -> None:
         self._find_cuts, self._encode_words = find_cuts, encode_words
         self._capacity, self._capacity_bytes = capacity, capacity_bytes
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's bounds among them."""
@@ -112,7 +113,7 @@ class WordwiseEncoder:
         places[found_at[found_at >= 0]] = np.flatnonzero(found_at >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        encoded = [self._encode_words(new[part].to_pylist()) for part in text_ranges(new, 32 * 1024)]
+        encoded = [self._encode_words(new[part]) for part in text_ranges(new, 32 * 1024)]
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *(pa.array(ids, self._ids.type) for ids in encoded)])
+        self._ids = pa.concat_arrays([self._ids, *encoded])
         return self._ids.take(places)

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from pricewright.llm.batches import WordwiseEncoder, bounds_of, slices
+from pricewright.llm.batches import ID_LISTS, WordwiseEncoder, bounds_of, slices
 from pricewright.llm.corpus import by_position, per_worker, texts
 from pricewright.operators.reshape import spread_if_small
 
@@ -57,11 +57,8 @@ class PieceModel:
         self._adds_space = library.normalize("a").startswith(_SPACE_MARK)
         self._surfaces = pa.array([*map(self._surface, ids)], pa.binary())
         stays_in_words = not any(" " in piece.lstrip(" ") for piece in self._scores)
-        self._encoder = WordwiseEncoder(
-            _word_starts if stays_in_words else lambda data, bounds: bounds, lambda words: [
-                *map(self._best_path, words)
-            ]
-        )
+        find_cuts = _word_starts if stays_in_words else lambda data, bounds: bounds
+        self._encoder = WordwiseEncoder(find_cuts, self._best_paths)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         normalised = [self._library.normalize(text).replace(_SPACE_MARK, " ") for text in texts.to_pylist()]
@@ -83,6 +80,9 @@ class PieceModel:
             return self._library.decode([number]).encode()
         return self._pieces[number].encode()
 
+    def _best_paths(self, words: pa.Array) -> pa.Array:
+        return pa.array([self._best_path(word) for word in words.to_pylist()], ID_LISTS)
+
     def _best_path(self, word: str) -> list[int]:
         """The ids of a word. ``last[i]`` is the final piece of the best path to position ``i``, or -1 for none."""
         best, last = [0.0] + [-math.inf] * len(word), [-1] * (len(word) + 1)

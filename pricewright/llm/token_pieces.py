@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
@@ -12,8 +12,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from pricewright.llm.batches import WordwiseEncoder, bounds_of, cut, owners, slices
+from pricewright.llm.batches import ID_LISTS, WordwiseEncoder, bounds_of, bytes_of, cut, owners, slices
 from pricewright.llm.corpus import per_worker, texts
 from pricewright.operators.reshape import spread_if_small
 
@@ -22,6 +23,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SPACE = ord(" ")
 # The bytes with which white space beyond ASCII begins in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_WORDS_PER_RUN = 64
 
 
 def token_pieces(
@@ -43,11 +45,13 @@ def token_pieces(
     if capacity < 1:
         raise ValueError("the capacity must be at least 1")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    find_cuts = partial(_cuts, _bytes_that_open_a_word(json.loads(definition)))
-    encoder = per_worker(docs.sparkSession, lambda: WordwiseEncoder(find_cuts, _word_encoder(definition)))
+    opens_word = _bytes_that_open_a_word(json.loads(definition))
+    encoder = per_worker(
+        docs.sparkSession, lambda: WordwiseEncoder(partial(_cuts, opens_word), _RunEncoder(definition, opens_word))
+    )
 
     def encode_and_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 4 * 1024 * 1024):
+        for batch in slices(batches, "text"):
             ids, bounds = encoder().encode(batch["text"])
             ended = np.insert(ids, bounds[1:], end_id).astype("<u4")
             yield _pieces(batch["doc_id"], ended, np.diff(bounds) + 1, capacity)
@@ -58,17 +62,20 @@ def token_pieces(
 def _bytes_that_open_a_word(definition: dict) -> np.ndarray:
     """For each byte, whether a space before it is certain to begin a token, whatever comes earlier.
 
-    The byte-level pre-tokenizer always splits before a space that is followed by something visible. For any other kind
-    of tokenizer nothing is assumed, and texts are encoded whole.
+    The byte-level pre-tokenizer always splits before a space that is followed by something visible. That is relied on
+    only if the tokens also spell the text byte for byte. With any other kind of tokenizer, texts are encoded whole.
     """
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     added = definition.get("added_tokens") or []
     opens_word = np.zeros(256, bool)
     if (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not definition.get("normalizer")
-        and not any(token["rstrip"] or " " in token["content"] for token in added)
+        and not (definition.get("normalizer") or splitter.get("add_prefix_space"))
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and "merges" in model
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
     ):
         opens_word[_SPACE + 1 :] = True
         opens_word[[*_WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
@@ -80,13 +87,31 @@ def _cuts(opens_word: np.ndarray, data: np.ndarray, text_bounds: np.ndarray) ->
     return spaces[opens_word[data[spaces + 1]] & ~np.isin(spaces + 1, text_bounds, kind="table")]
 
 
-def _word_encoder(definition: str) -> Callable[[list[str]], list[list[int]]]:
-    # Spark already runs a task per core. The library's own threads would each keep a cache that is never freed.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return lambda words: [each.ids for each in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+class _RunEncoder:
+    """Gives the ids of each word. The library is handed runs of words, which it encodes nearly twice as fast."""
+
+    def __init__(self, definition: str, opens_word: np.ndarray) -> None:
+        # Spark already runs a task per core. The library's own threads would each keep a cache that is never freed.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._opens_word, self._tokenizer = opens_word, Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        for number, added in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(added.content.encode())
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        data, bounds = bytes_of(words)
+        continues_run = np.isin(bounds, _cuts(self._opens_word, data, bounds))
+        continues_run[::_WORDS_PER_RUN] = False
+        runs = cut(data, bounds[~continues_run], pa.string()).to_pylist()
+        encoded = self._tokenizer.encode_batch_fast(runs, add_special_tokens=False)
+        run_ids = pa.array([run.ids for run in encoded], ID_LISTS)
+        if not continues_run.any():
+            return run_ids
+        token_bounds = bounds_of(self._token_bytes[run_ids.values.to_numpy()])
+        return pa.ListArray.from_arrays(np.searchsorted(token_bounds, bounds), run_ids.values)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, n_tokens: np.ndarray, capacity: int) -> pa.RecordBatch:

@@ -9,6 +9,7 @@ from itertools import accumulate
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from pricewright import DataError
 from pricewright.llm import queries
@@ -47,6 +48,16 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(spark, name):
     assert bag(found) == Counter(encoded_whole(rows, 8, name))
 
 
+def test_a_tokenizer_that_adds_to_the_text_encodes_it_whole(spark, tmp_path, monkeypatch):
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file(queries.BYTE_PAIR_TOKENIZER))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=True)
+    tokenizer.save(str(tmp_path / "spaced.json"))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    rows = list(enumerate(["one two three", " one two", None, "Été  deux\n", "two"]))
+    found = token_pieces(documents(spark, rows).coalesce(1), queries.tokenizer_file("spaced.json"), end_id=2)
+    assert bag(found) == Counter(encoded_whole(rows, 1024, "spaced.json"))
+
+
 def test_each_piece_goes_where_the_sum_of_squares_is_least():
     generator, packer, gaps = random.Random(5), SumOfSquaresPacker(20), []
 

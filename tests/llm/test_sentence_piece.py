@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from pricewright.llm import queries
-from pricewright.llm.batches import WordwiseEncoder
+from pricewright.llm.batches import ID_LISTS, WordwiseEncoder
 from pricewright.llm.sentence_piece import PieceModel, decode_pieces, encode_pieces
 from tests.llm.samples import AWKWARD_ROWS, bag, corpus_sql
 from tests.support import table, values
@@ -71,7 +71,9 @@ def test_a_unigram_model_gives_the_ids_and_texts_of_the_library(crossing):
 
 def test_forgetting_words_changes_no_result():
     encoder = WordwiseEncoder(
-        lambda data, _: np.flatnonzero(data == 32), lambda words: [[*w.encode()] for w in words], 3
+        lambda data, _: np.flatnonzero(data == 32),
+        lambda words: pa.array([[*word.encode()] for word in words.to_pylist()], ID_LISTS),
+        capacity=3,
     )
     for text in ["a b c d e f g", "g f x a", "", "a b c y z"] * 2:
         assert encoder.encode(pa.array([text]))[0].tolist() == list(text.encode())
