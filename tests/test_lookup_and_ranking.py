@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pricewright.operators.lookup import BROADCAST_ROWS_SETTING, Lookup, salted_join
+from pricewright.operators.lookup import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING, Lookup, salted_join
 from pricewright.operators.ranking import latest_per_key, top_per_group, with_sorted_position
 from tests.support import assert_same_rows, plan_of, settings, table, tuples
 
@@ -46,6 +46,16 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark):
     assert max(sizes) < 1500
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_sample_finds_the_hot_key_and_every_row_is_still_joined(spark):
+    facts = spark.range(0, 300_000, numPartitions=30).select(F.expr("IF(id % 3 = 0, 0, id) AS key"))
+    with settings(spark, {"spark.sql.adaptive.enabled": False, HOT_KEY_ROWS_SETTING: 5_000}):
+        joined = salted_join(facts, spark.range(300_000).toDF("key"), ["key"], "inner")
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 300_000
+    assert max(sizes) < 75_000
+
+
 @pytest.mark.usefixtures("either_size")
 def test_positions_run_on_across_the_ranges_of_a_sort(spark):
     rows = [("large", number) for number in range(500)] + [("small", 0), (None, 0), (None, 1)]
