@@ -12,6 +12,8 @@ frequency, so the common ones are in small classes.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 _STEP_TOKENS = 1024
@@ -20,6 +22,8 @@ _NOISE_PER_TOKEN = 8
 _SCORED_AT_ONCE = 2048
 _INITIAL_SCALE = 0.1
 _INITIAL_SQUARES = 0.1
+_SQUARINGS = 6
+_LEAST_EXPONENT = -60
 
 
 class LogBilinear:
@@ -117,11 +121,29 @@ class LogBilinear:
 
 
 def _chance_of_true(products: np.ndarray, n_noise: int) -> np.ndarray:
-    return 1 / (1 + n_noise * np.exp(np.minimum(-products, 50)))
+    return 0.5 + 0.5 * np.tanh(0.5 * (products - math.log(n_noise)))
 
 
 def _log_softmax(predicted: np.ndarray, vectors: np.ndarray, prior: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
     products = vectors @ predicted.T
     products -= products.max(axis=0)
     own = products[chosen, np.arange(len(predicted))] + np.log(prior[chosen])
-    return own - np.log(prior.astype(products.dtype) @ np.exp(products, out=products))
+    return own - np.log(prior.astype(products.dtype) @ _exp_in_place(products))
+
+
+def _exp_in_place(x: np.ndarray) -> np.ndarray:
+    """``exp(x)`` for ``x <= 0``, to about five digits where it is not negligible, by squaring a Padé approximant.
+
+    On ARM processors NumPy vectorises plain arithmetic but not ``exp``, which would take most of the scoring time.
+    """
+    np.maximum(x, _LEAST_EXPONENT, out=x)
+    even = x * x
+    even += 12 * 4**_SQUARINGS
+    x *= 6 * 2**_SQUARINGS
+    even -= x
+    x /= even
+    x += x
+    x += 1
+    for _ in range(_SQUARINGS):
+        x *= x
+    return x

@@ -52,6 +52,13 @@ def test_the_probabilities_of_all_symbols_sum_to_one(context):
     assert np.exp(logs).sum() == pytest.approx(1)
 
 
+def test_probabilities_also_sum_to_one_in_single_precision():
+    network = random_network(900)
+    network.table = network.table.astype(np.float32)
+    logs = network.log_probabilities(np.array([[3, 700]] * 900), np.arange(900))
+    assert np.exp(logs).sum() == pytest.approx(1, rel=2e-5)
+
+
 def test_the_gradient_is_that_of_the_contrastive_objective():
     network, generator = random_network(9), np.random.default_rng(1)
     contexts, symbols = generator.integers(0, 10, (6, 2)), generator.integers(0, 9, 6)
