@@ -3,7 +3,8 @@
 For sets A and B the coefficient is ``2 |A ∩ B| / (|A| + |B|)``. To reach ``t`` with a template B, a passage must share
 at least ``t / (2 - t) * |B|`` bigrams with it, and can have at most ``(2 - t) / t * |B|``. The first bound is applied
 to the whole document, and leaves most documents without any candidate template. Both are then applied to each passage
-before it is intersected with a template. Neither can lose a match.
+before it is intersected with a template, and a stretch is cut out of the text only if enough of the template's bigrams
+fall into it. None of this can lose a match.
 """
 
 from __future__ import annotations
@@ -18,10 +19,7 @@ from pricewright.llm.corpus import let, texts
 from pricewright.llm.license_templates import STANDARD_TEMPLATES, Template
 from pricewright.operators.reshape import literal_table, spread_if_small
 
-_OPENING_BIGRAMS = 3
-_TEMPLATE = """
-    struct<license string, bigrams array<string>, opening array<string>, length int, least double, most double>
-"""
+_TEMPLATE = "struct<license string, bigrams array<string>, length int, least double, most double>"
 # Keeps a passage that meets a size bound exactly from being lost to rounding.
 _SLACK = 1e-9
 
@@ -37,8 +35,8 @@ def scan_licenses(
     """``(doc_id, license, dice, matches)`` for every row: its best licence, and all that reach the threshold.
 
     Texts are reduced to lower-case words of letters and digits, so layout, punctuation and comment marks do not matter.
-    A template is compared with the whole text, with each line, and with each stretch of its own length that lines up
-    with one of its first three bigrams. So a notice is found inside a text of any length. ``matches`` has the best
+    A template is compared with the whole text, with each line, and with the stretch of its own length from every word
+    on, cut short where the text ends. So a notice is found inside a text of any length. ``matches`` has the best
     ``(license, dice)`` of each licence, the highest first and ties by name. Without a match, as for a null or empty
     text, it is empty and the other two are null. Rows are scanned on their own, whether or not their ids are null or
     repeated. Other columns are ignored, and an empty table gives no rows.
@@ -49,13 +47,14 @@ def scan_licenses(
     # Bigrams hold only letters, digits and a space, so they need no escaping. Spark turns the list into a hash set.
     vocabulary = ", ".join(sorted({f"'{bigram}'" for template in prepared for bigram in template["bigrams"]}))
     known = F.expr(f"array_distinct(filter(bigrams, bigram -> bigram IN ({vocabulary})))")
+    places = F.expr(f"array_compact(transform(bigrams, (bigram, i) -> IF(bigram IN ({vocabulary}), i + 1, NULL)))")
     candidates = let(known, lambda shared: _candidates(shared, constant_array(prepared, _TEMPLATE)))
     best = F.get("matches", 0)
     return (
         spread_if_small(texts(docs, id_col, text_col))
         .withColumn("bigrams", _bigrams(F.col("text")))
         .withColumn("candidates", candidates)
-        .withColumn("matches", _matches(F.col("text"), F.col("bigrams"), F.col("candidates"), threshold))
+        .withColumn("matches", _matches(F.col("text"), F.col("bigrams"), places, F.col("candidates"), threshold))
         .select("doc_id", best.license.alias("license"), best.dice.alias("dice"), "matches")
     )
 
@@ -84,7 +83,6 @@ def _prepare(spark: SparkSession, templates: Sequence[Template], threshold: floa
         {
             "license": name,
             "bigrams": sorted(set(bigrams)),
-            "opening": bigrams[:_OPENING_BIGRAMS],
             "length": len(bigrams),
             "least": len(set(bigrams)) * ratio - _SLACK,
             "most": len(set(bigrams)) / ratio + _SLACK,
@@ -101,10 +99,11 @@ def _candidates(known: Column, templates: Column) -> Column:
     )
 
 
-def _matches(text: Column, bigrams: Column, candidates: Column, threshold: float) -> Column:
-    def scored(passages: Column) -> Column:
+def _matches(text: Column, bigrams: Column, places: Column, candidates: Column, threshold: float) -> Column:
+    def scored(document: Column) -> Column:
         def best_for(template: Column) -> Column:
-            scores = F.concat(F.transform(passages, lambda each: _dice(each, template)), _stretches(bigrams, template))
+            stretches = _stretches(bigrams, document.places, template)
+            scores = F.concat(F.transform(document.passages, lambda each: _dice(each, template)), stretches)
             return F.struct((-F.array_max(scores)).alias("order"), template.license.alias("license"))
 
         return F.sort_array(F.filter(F.transform(candidates, best_for), lambda match: -match.order >= threshold))
@@ -114,21 +113,37 @@ def _matches(text: Column, bigrams: Column, candidates: Column, threshold: float
         return F.transform(firsts, lambda match: F.struct(match.license.alias("license"), (-match.order).alias("dice")))
 
     lines = F.transform(F.split(text, "\n"), lambda line: F.array_distinct(_bigrams(line)))
-    whole_and_lines = F.when(F.size(candidates) > 0, F.concat(F.array(F.array_distinct(bigrams)), lines))
-    return let(let(whole_and_lines, scored), once_each)
+    whole_and_lines = F.concat(F.array(F.array_distinct(bigrams)), lines)
+    parts = F.when(F.size(candidates) > 0, F.struct(whole_and_lines.alias("passages"), places.alias("places")))
+    return let(let(parts, scored), once_each)
 
 
-def _stretches(bigrams: Column, template: Column) -> Column:
-    """The coefficient of each stretch of the template's length that lines up with one of its opening bigrams."""
+def _stretches(bigrams: Column, places: Column, template: Column) -> Column:
+    """The coefficient of each stretch of the template's length that could reach the threshold.
 
-    def start(bigram: Column, at: Column) -> Column:
-        lined_up = F.greatest(at + 2 - F.array_position(template.opening, bigram), F.lit(1))
-        return F.when(F.array_contains(template.opening, bigram), lined_up.cast("int"))
+    ``places`` are the positions, from 1 and in order, of the bigrams that belong to any template.
+    """
 
     def coefficient(first: Column) -> Column:
         return let(F.array_distinct(F.slice(bigrams, first, template.length)), lambda each: _dice(each, template))
 
-    return F.transform(F.array_distinct(F.array_compact(F.transform(bigrams, start))), coefficient)
+    hits = F.filter(places, lambda place: F.array_contains(template.bigrams, F.element_at(bigrams, place)))
+    return F.transform(let(hits, lambda each: _starts(each, template)), coefficient)
+
+
+def _starts(hits: Column, template: Column) -> Column:
+    """Every start of a stretch that holds at least ``template.least`` of ``hits``, the positions of its bigrams.
+
+    A repeated bigram is a hit each time, so a stretch never shares more bigrams with the template than it has hits.
+    """
+    needed = F.greatest(F.ceil(template.least), F.lit(1)).cast("int")
+
+    def with_first_hit(hit: Column, at: Column) -> Column:
+        earliest = F.get(hits, at + needed - 1) - template.length + 1
+        after_previous = F.coalesce(F.get(hits, at - 1), F.lit(0)) + 1
+        return F.when(earliest <= hit, F.sequence(F.greatest(earliest, after_previous), hit))
+
+    return F.flatten(F.array_compact(F.transform(hits, with_first_hit)))
 
 
 def _dice(passage: Column, template: Column) -> Column:

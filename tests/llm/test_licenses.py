@@ -18,11 +18,11 @@ def bigrams(text):
     return list(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))))
 
 
-def without_pruning(text, threshold):
+def without_pruning(text, threshold, templates=STANDARD_TEMPLATES):
     whole, best = bigrams(text), {}
-    for name, wording in STANDARD_TEMPLATES:
+    for name, wording in templates:
         template = bigrams(wording)
-        starts = [max(at - template.index(bigram), 0) for at, bigram in enumerate(whole) if bigram in template[:3]]
+        starts = range(len(whole))
         passages = [whole, *map(bigrams, text.split("\n")), *(whole[at : at + len(template)] for at in starts)]
         dice = max(2 * len(set(each) & set(template)) / (len(set(each)) + len(set(template))) for each in passages)
         best[name] = max(dice, best.get(name, 0))
@@ -44,6 +44,24 @@ def test_pruning_loses_no_match(spark, threshold):
     assert sum(0 < (row.dice or 0) < 1 for row in found) > 10
 
 
+def test_a_notice_with_a_reworded_opening_is_found_anywhere_in_a_text(spark):
+    notice = dict(STANDARD_TEMPLATES)["MPL-2.0"].replace("This Source Code Form is", "This file is")
+    before, after = prose(1, 250), prose(2, 250)
+    texts = [notice + after, before + notice + after, before + notice, " ".join((before + notice + after).split())]
+    found = scan_licenses(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.license for row in found] == ["MPL-2.0"] * len(texts)
+    assert [row.matches for row in found] == [without_pruning(text, 0.8) for text in texts]
+
+
+@pytest.mark.parametrize("threshold", [0.2, 0.6, 0.8, 1.0])
+def test_the_best_stretch_is_found_among_repeated_bigrams(spark, threshold):
+    templates = [Template(f"of {n_words} words", prose(-n_words, n_words, 4)) for n_words in (2, 3, 5, 9, 20)]
+    texts = [prose(number, number % 60, 3 + number % 4) for number in range(240)]
+    docs = documents(spark, list(enumerate(texts)))
+    found = scan_licenses(docs, templates, threshold=threshold).orderBy("doc_id").collect()
+    assert [row.matches for row in found] == [without_pruning(text, threshold, templates) for text in texts]
+
+
 def test_licences_are_told_apart_whatever_their_layout(spark):
     wordings = dict(reversed(STANDARD_TEMPLATES))
     headers = {name: textwrap.indent(textwrap.fill(text, 50), " * ") for name, text in wordings.items()}
