@@ -13,11 +13,12 @@ _LINK_LIST_SHARE = 0.7
 _BODY_SHARE, _BODY_PARAGRAPHS = 0.25, 3
 
 
-def main_text(page: Page, recurring: Container[int], sitewide: Container[int]) -> str:
+def main_text(page: Page, recurring: Container[int], sitewide: Container[int], rare: Container[int] = ()) -> str:
     """The text that is left after the site's template and other furniture are deleted, with single spaces.
 
     A ``sitewide`` subtree is deleted wherever it stands. One that is only ``recurring``, such as one of several adverts
     that take turns, is spared if it reads as part of the article, since articles also quote and copy each other.
+    A recurring subtree that is ``rare``, on only a small share of the site's pages, is also spared within the content.
     What changes from page to page, such as comments, cannot recur, and is told by its markup and its place instead.
     """
     outline = _Outline(page)
@@ -28,11 +29,15 @@ def main_text(page: Page, recurring: Container[int], sitewide: Container[int]) -
     _delete_marked_furniture(outline)
 
     unique_slots = {_slot(element) for element in outline.elements if element.digest not in recurring}
-    bulk = {element for element in outline.elements if 2 * outline.chars[element] > outline.total}
+    in_content = outline.inside(_is_declared_content)
+    shared = _rare_content(outline, in_content, rare)
+    # On a small site even a few near copies are a large share of the pages, so their sections are told by their size.
+    bulk = _bulk(outline, {element for element in in_content - shared if element.digest in recurring})
     reprinted = outline.inside(lambda element: element.digest in recurring and (element in bulk or element in declared))
+    spared = reprinted | shared
     outline.delete(
         lambda element: element.digest in recurring
-        and not (element in reprinted or element.tag in _PROSE or element.is_header or _slot(element) in unique_slots)
+        and not (element in spared or element.tag in _PROSE or element.is_header or _slot(element) in unique_slots)
     )
     _delete_link_lists(outline)
     return outline.text_of(_article(outline))
@@ -98,6 +103,24 @@ def _ancestors(element: Element) -> Iterator[Element]:
         yield element
 
 
+def _rare_content(outline: _Outline, in_content: set[Element], rare: Container[int]) -> set[Element]:
+    """The rare subtrees in the declared content. If none is declared, all of them if they hold most of the text."""
+    found = {element for element in outline.elements if element.digest in rare}
+    if in_content:
+        return found & in_content
+    chars = sum(element.own_chars for element in outline.inside(found.__contains__))
+    return found if 2 * chars > outline.total else set()
+
+
+def _bulk(outline: _Outline, sections: set[Element]) -> set[Element]:
+    """The elements that hold most of the text. Those of ``sections`` that are look-alike siblings count together."""
+    together: Counter[tuple[Element | None, str, str]] = Counter()
+    for element in sections:
+        together[_slot(element)] += outline.chars[element]
+    alone = {element for element in outline.elements if 2 * outline.chars[element] > outline.total}
+    return alone | {element for element in sections if 2 * together[_slot(element)] > outline.total}
+
+
 def _delete_marked_furniture(outline: _Outline) -> None:
     # A wrapper, or a tag that is never closed, may hold the whole content, which must then stay.
     with_title = outline.around(lambda element: element.tag == "h1")

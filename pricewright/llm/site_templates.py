@@ -33,6 +33,7 @@ def extract_main_text(
     pages: DataFrame,
     *,
     recurring_pages: int = 3,
+    common_share: float = 0.1,
     sitewide_pages: int = 5,
     sitewide_share: float = 0.8,
     id_col: str = "page_id",
@@ -42,8 +43,9 @@ def extract_main_text(
     """``(page_id, url, text)`` for every row: the article, with references decoded and single spaces between words.
 
     A subtree is recurring if it is on at least ``recurring_pages`` different pages of its host. It is sitewide if those
-    are also at least ``sitewide_pages``, and ``sitewide_share`` of the host's pages. ``main_text`` tells what becomes
-    of each kind. Identical pages count once, so a page that was fetched often is not taken for a template.
+    are also at least ``sitewide_pages``, and ``sitewide_share`` of the host's pages. It is rare if they are less than
+    ``common_share`` of the host's pages. ``main_text`` tells what becomes of each kind. Identical pages count once, so
+    a page that was fetched often is not taken for a template.
 
     Null or empty HTML, and a page that is all furniture, give an empty text. A page without a host has no template, and
     loses only what its markup marks as furniture. Ids are only passed on, so they may be null or repeated. Long pages
@@ -68,7 +70,10 @@ def extract_main_text(
         sizes = Lookup.of(outlines.groupBy("site").agg(F.count("*").alias("site_pages")))
         with staged(counts) as recurring:
             is_sitewide = F.col("count") >= F.greatest(F.lit(sitewide_pages), F.col("site_pages") * sitewide_share)
-            template = sizes.join(recurring, ["site"]).select("site", "subtree", is_sitewide.alias("is_sitewide"))
+            is_rare = F.col("count") / F.col("site_pages") < common_share
+            template = sizes.join(recurring, ["site"]).select(
+                "site", "subtree", is_sitewide.alias("is_sitewide"), is_rare.alias("is_rare")
+            )
             per_page = materialize(
                 Lookup.measured(template)
                 .join(occurrences, ["site", "subtree"], "inner")
@@ -76,6 +81,7 @@ def extract_main_text(
                 .agg(
                     F.collect_list("subtree").alias("recurring"),
                     F.collect_list(F.when(F.col("is_sitewide"), F.col("subtree"))).alias("sitewide"),
+                    F.collect_list(F.when(F.col("is_rare"), F.col("subtree"))).alias("rare"),
                 )
             )
     marked = Lookup.measured(per_page).join(rows, ["page_key"]).drop("host", "page_key")
@@ -91,6 +97,6 @@ def _hash_subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
-        columns = (batch[name].to_pylist() for name in ("html", "recurring", "sitewide"))
-        texts = [main_text(Page(html), set(some or ()), set(most or ())) for html, some, most in zip(*columns)]
+        columns = (batch[name].to_pylist() for name in ("html", "recurring", "sitewide", "rare"))
+        texts = [main_text(Page(html), *(set(kind or ()) for kind in kinds)) for html, *kinds in zip(*columns)]
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
