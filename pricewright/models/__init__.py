@@ -5,7 +5,7 @@ from pricewright.models.base import Model, Regressor
 from pricewright.models.bundle import FOREST, FOREST_ONLY, LINEAR, LINEAR_ONLY, STANDARD_REGRESSORS, PriceModels
 from pricewright.models.huber import HuberRegression
 from pricewright.models.linear import LeastSquares, LinearModel
-from pricewright.models.trees import BoostedTrees, RandomForest, TreeModel
+from pricewright.models.trees import BoostedTrees, RandomForest, TreeEnsemble, TreeModel
 
 __all__ = [
     "FOREST",
@@ -23,5 +23,6 @@ __all__ = [
     "PriceModels",
     "RandomForest",
     "Regressor",
+    "TreeEnsemble",
     "TreeModel",
 ]

@@ -8,6 +8,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from pricewright.functions.columns import column, constant_array
 from pricewright.functions.numeric import clamp_nonnegative, round_half_even
 from pricewright.models.base import Model
-from pricewright.models.trees import TreeModel, part_location
+from pricewright.models.tree_nodes import LeafFinder
+from pricewright.models.trees import ArrayForest, TreeEnsemble, TreeModel, bin_lines, part_location
 from pricewright.operators.evaluation import score
 from pricewright.operators.lookup import Lookup
 from pricewright.operators.reshape import literal_table, spread_if_small
@@ -76,13 +78,38 @@ def permutation_importance(model: Model, prepared: DataFrame, spec: FeatureSpec,
     return table.withColumn("increase", F.col("shuffled_rmsle") - F.col("base_rmsle"))
 
 
-def contributions(forest: TreeModel, prepared: DataFrame, keys: list[str]) -> DataFrame:
+def contributions(forest: TreeEnsemble, prepared: DataFrame, keys: list[str]) -> DataFrame:
     """``(*keys, prediction, base_price, <feature>_contribution, ...)``, where the parts add up to the prediction.
 
     A tree's price starts as the mean at its root, and each split on a row's path moves it; the move is credited to
     the split's feature. The sums are worked out once per leaf, and each row averages those of the leaves it reaches.
     """
-    rows = forest.bins.with_vector(spread_if_small(prepared))
+    explain = _summed_contributions if isinstance(forest, ArrayForest) else _joined_contributions
+    return explain(forest, spread_if_small(prepared), keys)
+
+
+def _summed_contributions(forest: ArrayForest, prepared: DataFrame, keys: list[str]) -> DataFrame:
+    """Each task adds up its rows' leaves, so that no row per row and tree comes about."""
+    names = ["prediction", "base_price", *(f"{name}_contribution" for name in forest.features)]
+    by_node = []
+    for tree in forest.trees:
+        figures = [tree.price, np.full_like(tree.price, tree.price[0]), tree.moves(len(forest.features))]
+        by_node.append((LeafFinder(tree), np.column_stack(figures)))
+    shared = prepared.sparkSession.sparkContext.broadcast(by_node)
+
+    @F.arrow_udf("array<double>")
+    def mean_figures(*numbers: pa.Array) -> pa.Array:
+        bins, trees = bin_lines(numbers), shared.value
+        means = sum(figures.take(finder.leaves(bins), axis=0) for finder, figures in trees) / len(trees)
+        return pa.ListArray.from_arrays(np.arange(0, means.size + 1, len(names), np.int32), means.ravel())
+
+    rows = forest.bins.with_numbers(prepared).select(*keys, mean_figures(*forest.bins.columns).alias("_figures"))
+    return rows.groupBy(*keys).agg(*(F.avg(F.col("_figures")[i]).alias(name) for i, name in enumerate(names)))
+
+
+def _joined_contributions(forest: TreeModel, prepared: DataFrame, keys: list[str]) -> DataFrame:
+    """MLlib names the leaves that a row reaches, and a join adds their sums."""
+    rows = forest.bins.with_vector(prepared)
     for number, part in enumerate(forest.parts):
         rows = part.transform(rows, {part.leafCol: f"_leaves_{number}"})
     reached = F.concat(*(vector_to_array(f"_leaves_{number}") for number in range(len(forest.parts))))
@@ -98,7 +125,7 @@ def contributions(forest: TreeModel, prepared: DataFrame, keys: list[str]) -> Da
     )
 
 
-def partial_dependence(forest: TreeModel, prepared: DataFrame, grids: Mapping[str, Sequence[float]]) -> DataFrame:
+def partial_dependence(forest: TreeEnsemble, prepared: DataFrame, grids: Mapping[str, Sequence[float]]) -> DataFrame:
     """``(feature, step, n, mean_prediction)``: the mean price if every row had that step of a feature's grid, from 0.
 
     Trees see only bins, so rows that share their bins in all other features are counted and then priced once.

@@ -1,18 +1,23 @@
-"""Random forests and boosted trees, grown by MLlib on one row per house with that house's own price.
+"""Random forests and boosted trees, grown on every house with that house's own price.
 
 MLlib only ever splits between bins, which it would find from a sample. Here the bins come from exact quantiles instead,
 and the rows are put in an order of their own, so that the same data gives the same trees however it is stored.
+
+MLlib keeps a draw and a node for every row and tree in memory, so ``forest_growth`` grows the forests of large tables.
+It uses the same bins and chooses splits by the same rule, but its bootstrap has random numbers of its own.
 """
 
 from __future__ import annotations
 
 import math
+from abc import abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import regression
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
@@ -24,6 +29,8 @@ from pricewright.errors import DataError
 from pricewright.functions.columns import column
 from pricewright.functions.numeric import as_number
 from pricewright.models.base import Model
+from pricewright.models.forest_growth import ForestGrowth
+from pricewright.models.tree_nodes import LeafFinder, Tree
 from pricewright.operators.preparation import feature_vector
 from pricewright.operators.quantiles import cut_points
 from pricewright.operators.reshape import spread_if_small
@@ -39,6 +46,8 @@ _FEW_TASKS, _FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 32, 80_000, 1_000_000
 _FEWEST_MLLIB_BINS = 1024
 _VALIDATE_ONE_IN = 5
 _TREES_PER_PART = 25
+# MLlib grows a forest whose rows times trees are at most this many.
+_MOST_MLLIB_DRAWS = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -60,9 +69,13 @@ class Bins:
     def columns(self) -> list[str]:
         return [f"_bin_{position}" for position in range(len(self.cuts))]
 
+    @property
+    def sizes(self) -> list[int]:
+        return [len(cuts) + 1 for cuts in self.cuts.values()]
+
     @property
     def most(self) -> int:
-        return max(map(len, self.cuts.values())) + 1
+        return max(self.sizes)
 
     def with_numbers(self, rows: DataFrame) -> DataFrame:
         """Add ``columns``: the bin number of each feature."""
@@ -76,17 +89,75 @@ class Bins:
         return self.with_numbers(rows).withColumn(VECTOR, feature_vector(self.columns)).drop(*self.columns)
 
 
+def bin_lines(numbers: Sequence[pa.Array]) -> np.ndarray:
+    """A batch of ``Bins.columns`` as a ``Tree`` takes it."""
+    if any(line.null_count for line in numbers):
+        raise DataError("trees cannot price rows with missing values")
+    return np.array([line.to_numpy() for line in numbers], np.int64)
+
+
 @dataclass(frozen=True)
-class TreeModel(Model):
-    """The mean of one or more MLlib ensembles, weighted by their numbers of trees."""
+class TreeEnsemble(Model):
+    """Trees that split between the bins of their features."""
 
     bins: Bins
-    parts: Sequence[RandomForestRegressionModel | GBTRegressionModel]
 
     @property
     def features(self) -> list[str]:
         return list(self.bins.cuts)
 
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the squared error that a tree's splits remove, averaged over the trees."""
+        shares = self._summed_shares()
+        return dict(zip(self.features, (shares / (shares.sum() or 1.0)).tolist()))
+
+    @abstractmethod
+    def _summed_shares(self) -> np.ndarray:
+        """The features' shares in each tree, added up."""
+
+
+@dataclass(frozen=True)
+class ArrayForest(TreeEnsemble):
+    """The mean of trees that are held as arrays."""
+
+    trees: Sequence[Tree]
+
+    @property
+    def tree_counts(self) -> list[int]:
+        return [len(self.trees)]
+
+    def predict(self, rows: DataFrame, output: str) -> DataFrame:
+        shared = rows.sparkSession.sparkContext.broadcast([LeafFinder(tree) for tree in self.trees])
+
+        @F.arrow_udf("double")
+        def mean_price(*numbers: pa.Array) -> pa.Array:
+            bins, finders = bin_lines(numbers), shared.value
+            return pa.array(sum(finder.tree.price.take(finder.leaves(bins)) for finder in finders) / len(finders))
+
+        binned = self.bins.with_numbers(spread_if_small(rows))
+        return binned.withColumn(output, mean_price(*self.bins.columns)).drop(*self.bins.columns)
+
+    def _summed_shares(self) -> np.ndarray:
+        return sum(tree.gain_shares(len(self.features)) for tree in self.trees)
+
+    def save(self, location: Location) -> None:
+        (location / "trees.json").write_json({"cuts": self.bins.cuts})
+        nodes = pa.Table.from_pylist([{"tree": number, **tree._asdict()} for number, tree in enumerate(self.trees)])
+        (location / "nodes").write_table(location.spark.createDataFrame(nodes))
+
+    @classmethod
+    def load(cls, location: Location) -> ArrayForest:
+        saved = (location / "nodes").read_table().toArrow().sort_by("tree").to_pylist()
+        trees = [Tree(*(np.array(tree[name]) for name in Tree._fields)) for tree in saved]
+        return cls(Bins((location / "trees.json").read_json()["cuts"]), trees)
+
+
+@dataclass(frozen=True)
+class TreeModel(TreeEnsemble):
+    """The mean of one or more MLlib ensembles, weighted by their numbers of trees."""
+
+    parts: Sequence[RandomForestRegressionModel | GBTRegressionModel]
+
     @property
     def tree_counts(self) -> list[int]:
         return [part.getNumTrees for part in self.parts]
@@ -99,10 +170,8 @@ class TreeModel(Model):
         total = F.expr(" + ".join(f"{count} * {name}" for count, name in zip(counts, outputs)))
         return rows.withColumn(output, total / sum(counts)).drop(VECTOR, *outputs)
 
-    def importances(self) -> dict[str, float]:
-        """Each feature's share of the squared error that a tree's splits remove, averaged over the trees."""
-        shares = np.array(self.tree_counts) @ np.array([part.featureImportances.toArray() for part in self.parts])
-        return dict(zip(self.features, (shares / (shares.sum() or 1.0)).tolist()))
+    def _summed_shares(self) -> np.ndarray:
+        return np.array(self.tree_counts) @ np.array([part.featureImportances.toArray() for part in self.parts])
 
     def save(self, location: Location) -> None:
         kinds = [type(part).__name__ for part in self.parts]
@@ -129,7 +198,7 @@ def part_location(model: Location, number: int) -> Location:
 class RandomForest:
     """Bootstrapped squared-error trees with every feature eligible at each split.
 
-    MLlib's cost grows with the number of nodes times the number of bins.
+    The cost grows with rows times trees, and with the number of nodes times the number of bins.
     """
 
     trees: int = 100
@@ -139,15 +208,21 @@ class RandomForest:
     code_bins: int = 1024
     seed: int = SEED
 
-    def fit(self, rows: DataFrame, features: Sequence[str], target: str, key: str | None = None) -> TreeModel:
+    def fit(self, rows: DataFrame, features: Sequence[str], target: str, key: str | None = None) -> TreeEnsemble:
         return self.fit_depths(rows, features, target, [self.max_depth], key)[0]
 
     def fit_depths(
         self, rows: DataFrame, features: Sequence[str], target: str, depths: Sequence[int], key: str | None = None
-    ) -> list[TreeModel]:
+    ) -> list[TreeEnsemble]:
         """One forest per depth limit. The rows are read and binned only once."""
-        with _training_set(rows, features, target, key, self.number_bins, self.code_bins) as (bins, houses):
-            return in_parallel(rows.sparkSession, [partial(self._grow, houses, bins, depth) for depth in depths])
+        bins, binned, n_rows = _binned(rows, features, target, key, self.number_bins, self.code_bins)
+        if n_rows * self.trees <= _MOST_MLLIB_DRAWS:
+            with _training_set(bins, binned, n_rows) as houses:
+                return in_parallel(rows.sparkSession, [partial(self._grow, houses, bins, depth) for depth in depths])
+        growth = ForestGrowth(bins.sizes, self.min_leaf_rows, self.seed)
+        with checkpointed(growth.blocks(binned, n_rows)) as blocks:
+            deepest = growth.grow(blocks, self.trees, max(depths, default=0))
+        return [ArrayForest(bins, [tree.down_to(depth) for tree in deepest]) for depth in depths]
 
     def _grow(self, houses: DataFrame, bins: Bins, depth: int) -> TreeModel:
         # Between levels MLlib works in a single thread. Growing the forest in parts lets one use the others' pauses.
@@ -184,7 +259,8 @@ class BoostedTrees:
     seed: int = SEED
 
     def fit(self, rows: DataFrame, features: Sequence[str], target: str, key: str | None = None) -> TreeModel:
-        with _training_set(rows, features, target, key, self.number_bins, self.code_bins) as (bins, houses):
+        bins, binned, n_rows = _binned(rows, features, target, key, self.number_bins, self.code_bins)
+        with _training_set(bins, binned, n_rows) as houses:
             estimator = GBTRegressor(
                 maxDepth=self.max_depth,
                 stepSize=self.step_size,
@@ -219,11 +295,10 @@ def _shared_settings(spark: SparkSession, bins: Bins, part: int) -> dict[str, ob
     }
 
 
-@contextmanager
-def _training_set(
+def _binned(
     rows: DataFrame, features: Sequence[str], target: str, key: str | None, number_bins: int, code_bins: int
-) -> Iterator[tuple[Bins, DataFrame]]:
-    """The bins, and ``(VECTOR, label, ticket)`` for each row, in a layout that depends only on the data."""
+) -> tuple[Bins, DataFrame, int]:
+    """The bins, ``(*bin numbers, label, ticket)`` for each row, and the number of rows."""
     has_gap = F.exists(F.array(*map(as_number, (*features, target))), lambda value: value.isNull())
     bins, (n_rows, n_incomplete) = in_parallel(
         rows.sparkSession,
@@ -231,16 +306,20 @@ def _training_set(
     )
     if n_incomplete:
         raise DataError(f"{n_incomplete} training rows have missing values")
-    values = [*bins.columns, "_label"]
+    ticket = F.xxhash64(*([column(key)] if key else [*bins.columns, "_label"]))
+    binned = bins.with_numbers(rows).withColumn("_label", as_number(target))
+    return bins, binned.select(*bins.columns, F.col("_label").alias("label"), ticket.alias("ticket")), n_rows
+
+
+@contextmanager
+def _training_set(bins: Bins, binned: DataFrame, n_rows: int) -> Iterator[DataFrame]:
+    """The rows with ``VECTOR`` in place of their bin numbers, in a layout that depends only on the data."""
     n_tasks = max(math.ceil(n_rows / _MOST_TASK_ROWS), min(math.ceil(n_rows / _FEWEST_TASK_ROWS), _FEW_TASKS))
     laid_out = (
-        bins.with_numbers(rows)
-        .withColumn("_label", as_number(target))
-        .select(*values, F.xxhash64(*([column(key)] if key else values)).alias("ticket"))
-        .repartition(n_tasks, "ticket")
-        .sortWithinPartitions(*values, "ticket")
-        .select(feature_vector(bins.columns).alias(VECTOR), F.col("_label").alias("label"), "ticket")
+        binned.repartition(n_tasks, "ticket")
+        .sortWithinPartitions(*binned.columns)
+        .select(feature_vector(bins.columns).alias(VECTOR), *binned.drop(*bins.columns).columns)
     )
     # MLlib samples its input, and Spark cannot replay a sample of freshly shuffled rows after losing an executor.
     with checkpointed(laid_out) as fixed, cached(fixed):
-        yield bins, fixed
+        yield fixed

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.errors import DataError
-from pricewright.models import STANDARD_REGRESSORS, PriceModels, Regressor, TreeModel
+from pricewright.models import STANDARD_REGRESSORS, PriceModels, Regressor, TreeEnsemble
 from pricewright.models.explain import top_importances
 from pricewright.operators.preparation import priced
 from pricewright.operators.selection import select_features
@@ -112,7 +112,7 @@ def _write_model_results(
         fitted.only(winner_name).save(results / "models")
     winner = fitted.models[winner_name]
     top_feature = None
-    if isinstance(winner, TreeModel):
+    if isinstance(winner, TreeEnsemble):
         importances = top_importances(table.sparkSession, winner.importances())
         (results / "importances").write_table(importances.coalesce(1))
         top_feature = importances.where("place = 1").first().feature
