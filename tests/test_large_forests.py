@@ -133,3 +133,19 @@ def test_constant_prices_give_no_splits(steps):
     flat = SMALL_FOREST.fit(steps.selectExpr(*FEATURES, "0.1D AS price"), FEATURES, "price")
     assert [tree.price.tolist() for tree in flat.trees] == [[pytest.approx(0.1)]] * 4
     assert set(flat.importances().values()) == {0.0}
+
+
+@pytest.fixture(scope="module")
+def holdout(noisy):
+    return Holdout.at_random(noisy, SPEC)
+
+
+@pytest.fixture(scope="module")
+def fitted(holdout):
+    return holdout.fit(BOTH_MODELS)
+
+
+def test_shuffling_the_stronger_feature_hurts_more(holdout, fitted):
+    area, style = explain.permutation_importance(fitted.models[FOREST], holdout.test, SPEC).collect()
+    assert area.n_test == 1_200
+    assert area.increase > 0.3 > 0.05 > style.increase > 0.02 > area.base_rmsle
