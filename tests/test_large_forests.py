@@ -149,3 +149,14 @@ def test_shuffling_the_stronger_feature_hurts_more(holdout, fitted):
     area, style = explain.permutation_importance(fitted.models[FOREST], holdout.test, SPEC).collect()
     assert area.n_test == 1_200
     assert area.increase > 0.3 > 0.05 > style.increase > 0.02 > area.base_rmsle
+
+
+def test_contributions_add_up_without_a_row_per_tree(forest, noisy):
+    found = explain.contributions(forest, noisy, ["id", "area", "style"])
+    assert "Generate" not in plan_of(found) and "Join" not in plan_of(found)
+    explained = found.toPandas()
+    assert dict(zip(explained.id, explained.prediction)) == pytest.approx(prices(forest, noisy))
+    assert np.allclose(explained.base_price + explained.filter(like="_contribution").sum(axis=1), explained.prediction)
+    assert np.allclose(explained.area_contribution, np.where(explained.area >= 10, 450, -450), atol=20)
+    assert np.allclose(explained.style_contribution, np.where(explained["style"] == 1, 200 / 3, -100 / 3), atol=5)
+    assert not explained.constant_contribution.any()
