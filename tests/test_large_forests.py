@@ -160,3 +160,9 @@ def test_contributions_add_up_without_a_row_per_tree(forest, noisy):
     assert np.allclose(explained.area_contribution, np.where(explained.area >= 10, 450, -450), atol=20)
     assert np.allclose(explained.style_contribution, np.where(explained["style"] == 1, 200 / 3, -100 / 3), atol=5)
     assert not explained.constant_contribution.any()
+
+
+def test_partial_dependence_is_the_mean_price_of_all_rows(forest, noisy):
+    found = sorted(tuples(explain.partial_dependence(forest, noisy, {"area": [3.0, 15.0]})))
+    means = [np.mean([*prices(forest, noisy.withColumn("area", F.lit(area))).values()]) for area in (3.0, 15.0)]
+    assert found == [("area", step, 6_000, pytest.approx(mean)) for step, mean in enumerate(means)]
