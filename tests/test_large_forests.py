@@ -166,3 +166,9 @@ def test_partial_dependence_is_the_mean_price_of_all_rows(forest, noisy):
     found = sorted(tuples(explain.partial_dependence(forest, noisy, {"area": [3.0, 15.0]})))
     means = [np.mean([*prices(forest, noisy.withColumn("area", F.lit(area))).values()]) for area in (3.0, 15.0)]
     assert found == [("area", step, 6_000, pytest.approx(mean)) for step, mean in enumerate(means)]
+
+
+def test_listings_beyond_the_training_range_get_the_nearest_prices(spark, steps):
+    listings = spark.sql("FROM VALUES (1, -50D, 0L), (2, 1e9, 1L), (3, 12D, 77L) AS listings(id, area, style)")
+    priced = PriceModels.fit(steps, SPEC, {FOREST: SMALL_FOREST}).price(listings)
+    assert dict(tuples(priced.select("id", "prediction"))) == {1: 1000, 2: 2000, 3: 1900}
