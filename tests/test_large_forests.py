@@ -172,3 +172,10 @@ def test_listings_beyond_the_training_range_get_the_nearest_prices(spark, steps)
     listings = spark.sql("FROM VALUES (1, -50D, 0L), (2, 1e9, 1L), (3, 12D, 77L) AS listings(id, area, style)")
     priced = PriceModels.fit(steps, SPEC, {FOREST: SMALL_FOREST}).price(listings)
     assert dict(tuples(priced.select("id", "prediction"))) == {1: 1000, 2: 2000, 3: 1900}
+
+
+def test_pairs_run_each_house_through_the_forest_once(spark, holdout, fitted, tmp_path):
+    pairs = training.pair_with_actuals(holdout, fitted, VersionedFolder(spark, str(tmp_path)))
+    assert plan_of(pairs).count("mean_price(") == 1
+    found = pairs.where(pairs.model == FOREST).select("id", "prediction")
+    assert dict(tuples(found)) == prices(fitted.models[FOREST], holdout.rows)
