@@ -179,3 +179,22 @@ def test_pairs_run_each_house_through_the_forest_once(spark, holdout, fitted, tm
     assert plan_of(pairs).count("mean_price(") == 1
     found = pairs.where(pairs.model == FOREST).select("id", "prediction")
     assert dict(tuples(found)) == prices(fitted.models[FOREST], holdout.rows)
+
+
+@pytest.fixture(scope="module")
+def run(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("run")
+    # These sales are made up for the test.
+    sales = [(number, 1000 + number % 50, number % 3) for number in range(1500)]
+    lines = [f"{n},{n % 7},{area},s{n % 2},n{place},1,1,1,1,1,{area * (1 + place % 2)}" for n, area, place in sales]
+    header = "Id,LotArea,GrLivArea,Style,Neighborhood,p,q,r,s,t,SalePrice"
+    (folder / "train.csv").write_text("\n".join([header, *lines]))
+    return run_price_models(spark, [str(folder / "train.csv")], str(folder / "results"), regressors=BOTH_MODELS)
+
+
+def test_the_report_gives_the_range_of_the_written_prices(run):
+    report = report_on(run, "train.csv").where(F.col("subject") == FOREST)
+    figures = dict(tuples(report.select("item", "model_figure")))
+    written = (run.outputs / "predictions").read_table().where(F.col("model") == FOREST).toPandas().prediction
+    assert (figures["min_prediction"], figures["max_prediction"]) == (written.min(), written.max())
+    assert 1000 <= written.min() < 1050 and 2000 < written.max() <= 2098
