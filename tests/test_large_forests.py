@@ -198,3 +198,8 @@ def test_the_report_gives_the_range_of_the_written_prices(run):
     written = (run.outputs / "predictions").read_table().where(F.col("model") == FOREST).toPandas().prediction
     assert (figures["min_prediction"], figures["max_prediction"]) == (written.min(), written.max())
     assert 1000 <= written.min() < 1050 and 2000 < written.max() <= 2098
+
+
+def test_price_ranges_hold_four_unseen_prices_in_five(holdout):
+    test = price_intervals(holdout, forest=SMALL_FOREST).where("is_test").toPandas()
+    assert test.actual.between(test.price_low, test.price_high).mean() == pytest.approx(0.8, abs=0.04)
