@@ -203,3 +203,11 @@ def test_the_report_gives_the_range_of_the_written_prices(run):
 def test_price_ranges_hold_four_unseen_prices_in_five(holdout):
     test = price_intervals(holdout, forest=SMALL_FOREST).where("is_test").toPandas()
     assert test.actual.between(test.price_low, test.price_high).mean() == pytest.approx(0.8, abs=0.04)
+
+
+def test_the_leading_features_are_found_among_fourteen(spark):
+    names = [f"x{number}" for number in range(14)]
+    columns = [f"double(pmod(hash(id, '{name}'), 200)) AS {name}" for name in names]
+    rows = spark.range(6_000).selectExpr(*columns, "IF(x13 > 99, 900, 0) + IF(x5 > 99, 400, 0) AS price")
+    leading = explain.top_importances(spark, SMALL_FOREST.fit(rows, names, "price").importances())
+    assert [row.feature for row in leading.take(2)] == ["x13", "x5"]
