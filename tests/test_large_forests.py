@@ -211,3 +211,11 @@ def test_the_leading_features_are_found_among_fourteen(spark):
     rows = spark.range(6_000).selectExpr(*columns, "IF(x13 > 99, 900, 0) + IF(x5 > 99, 400, 0) AS price")
     leading = explain.top_importances(spark, SMALL_FOREST.fit(rows, names, "price").importances())
     assert [row.feature for row in leading.take(2)] == ["x13", "x5"]
+
+
+def test_saved_models_predict_the_same(spark, holdout, fitted, tmp_path):
+    output = VersionedFolder(spark, str(tmp_path))
+    training.publish_models(fitted, output)
+    reloaded = training.published_models(output).models[FOREST]
+    assert prices(reloaded, holdout.rows) == prices(fitted.models[FOREST], holdout.rows)
+    assert reloaded.importances() == fitted.models[FOREST].importances()
