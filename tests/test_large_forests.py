@@ -219,3 +219,9 @@ def test_saved_models_predict_the_same(spark, holdout, fitted, tmp_path):
     reloaded = training.published_models(output).models[FOREST]
     assert prices(reloaded, holdout.rows) == prices(fitted.models[FOREST], holdout.rows)
     assert reloaded.importances() == fitted.models[FOREST].importances()
+
+
+def test_importances_are_the_shares_of_variance(forest):
+    area, style = 900**2 / 4, 100**2 * 2 / 9
+    expected = {"area": area / (area + style), "style": style / (area + style), "constant": 0.0}
+    assert forest.importances() == pytest.approx(expected, rel=0.05)
