@@ -225,3 +225,9 @@ def test_importances_are_the_shares_of_variance(forest):
     area, style = 900**2 / 4, 100**2 * 2 / 9
     expected = {"area": area / (area + style), "style": style / (area + style), "constant": 0.0}
     assert forest.importances() == pytest.approx(expected, rel=0.05)
+
+
+def test_the_winning_forest_is_kept(spark, holdout, fitted, tmp_path):
+    output = VersionedFolder(spark, str(tmp_path))
+    assert training.keep_best(holdout, fitted, output).where("place = 1").first().model == FOREST
+    assert training.published_models(output).models[FOREST].tree_counts == [4]
