@@ -231,3 +231,10 @@ def test_the_winning_forest_is_kept(spark, holdout, fitted, tmp_path):
     output = VersionedFolder(spark, str(tmp_path))
     assert training.keep_best(holdout, fitted, output).where("place = 1").first().model == FOREST
     assert training.published_models(output).models[FOREST].tree_counts == [4]
+
+
+def test_the_score_is_that_of_the_written_prices(spark, holdout, fitted, tmp_path):
+    output, is_forest = VersionedFolder(spark, str(tmp_path)), F.col("model") == FOREST
+    scored = training.evaluate(holdout, fitted, output).where(is_forest).first()
+    written = output.read("predictions").where(is_forest).toPandas()
+    assert (scored.n_test, scored.rmsle) == (1_200, np.round(rmsle_of(written.prediction, written.actual), 2))
