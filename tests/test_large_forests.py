@@ -238,3 +238,9 @@ def test_the_score_is_that_of_the_written_prices(spark, holdout, fitted, tmp_pat
     scored = training.evaluate(holdout, fitted, output).where(is_forest).first()
     written = output.read("predictions").where(is_forest).toPandas()
     assert (scored.n_test, scored.rmsle) == (1_200, np.round(rmsle_of(written.prediction, written.actual), 2))
+
+
+def test_a_run_writes_the_importances_of_its_winning_forest(run):
+    winner = run.summary.where("place = 1").first()
+    assert (winner.model, winner.top_feature) == (FOREST, "Neighborhood_encoded")
+    assert (run.outputs / "importances").read_table().count() == 4
