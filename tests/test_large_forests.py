@@ -244,3 +244,9 @@ def test_a_run_writes_the_importances_of_its_winning_forest(run):
     winner = run.summary.where("place = 1").first()
     assert (winner.model, winner.top_feature) == (FOREST, "Neighborhood_encoded")
     assert (run.outputs / "importances").read_table().count() == 4
+
+
+def test_each_market_gets_a_forest_of_its_own(spark, steps, tmp_path):
+    zoned = steps.selectExpr("id", "area", "style", "string(id DIV 4000) AS zone", "price * (1 + id DIV 4000) AS price")
+    comparison = compare_by_market(zoned, SPEC, "zone", VersionedFolder(spark, str(tmp_path)), {FOREST: SMALL_FOREST})
+    assert sorted(tuples(comparison.drop("model"))) == [("0", 3200, 800, 0.0, True), ("1", 1600, 400, 0.0, True)]
