@@ -247,6 +247,9 @@ class BoostedTrees:
 
     A first fit sets a fifth of the training rows aside, and adds trees until one lowers the error on those rows by less
     than the share ``min_gain``. That many trees are then fitted to all training rows.
+
+    Boosting draws no samples, and no tree can tell apart rows that share all their bins. So MLlib gets each such cell
+    as one row with its mean price, weighted by its size, which leaves every split's gain and every leaf as it is.
     """
 
     max_trees: int = 200
@@ -260,25 +263,60 @@ class BoostedTrees:
 
     def fit(self, rows: DataFrame, features: Sequence[str], target: str, key: str | None = None) -> TreeModel:
         bins, binned, n_rows = _binned(rows, features, target, key, self.number_bins, self.code_bins)
-        with _training_set(bins, binned, n_rows) as houses:
-            estimator = GBTRegressor(
-                maxDepth=self.max_depth,
-                stepSize=self.step_size,
-                minInstancesPerNode=self.min_leaf_rows,
-                seed=self.seed,
-                **_shared_settings(houses.sparkSession, bins, 0),
-            )
-            return TreeModel(bins, [estimator.setMaxIter(self._helpful_trees(estimator, houses)).fit(houses)])
-
-    def _helpful_trees(self, estimator: GBTRegressor, houses: DataFrame) -> int:
         validates = F.pmod(F.xxhash64("ticket", F.lit(self.seed)), F.lit(_VALIDATE_ONE_IN)) == 0
-        marked = houses.withColumn("validates", validates)
-        if marked.select("validates").distinct().count() < 2:
-            return 1
-        trial = estimator.copy().setParams(
+        with cached(_cells(binned.withColumn("validates", validates), [*bins.columns, "validates"], n_rows)) as cells:
+            sizes = dict(cells.groupBy("validates").sum("weight").collect())
+            n_trees = self._helpful_trees(bins, cells, sizes[False]) if len(sizes) == 2 else 1
+            with _weighted_set(bins, _merged(cells, bins.columns).drop("spread")) as training:
+                estimator = self._estimator(rows.sparkSession, bins, n_rows).setMaxIter(n_trees)
+                return TreeModel(bins, [estimator.fit(training)])
+
+    def _estimator(self, spark: SparkSession, bins: Bins, n_rows: float) -> GBTRegressor:
+        can_split = n_rows >= 2 * self.min_leaf_rows
+        return GBTRegressor(
+            maxDepth=self.max_depth if can_split else 0,
+            stepSize=self.step_size,
+            weightCol="weight",
+            minWeightFractionPerNode=(self.min_leaf_rows - 0.5) / n_rows if can_split else 0,
+            seed=self.seed,
+            **_shared_settings(spark, bins, 0),
+        )
+
+    def _helpful_trees(self, bins: Bins, cells: DataFrame, n_training_rows: float) -> int:
+        # Two halves, one standard deviation either side of the mean, have a cell's squared error under any prediction.
+        sides = F.explode(F.expr("IF(validates AND spread > 0, array(-1, 1), array(0))"))
+        halved = cells.withColumn("side", sides).selectExpr(
+            *bins.columns, "validates", "label + side * spread AS label", "weight / (1 + abs(side)) AS weight"
+        )
+        trial = self._estimator(cells.sparkSession, bins, n_training_rows).setParams(
             maxIter=self.max_trees, validationIndicatorCol="validates", validationTol=self.min_gain
         )
-        return trial.fit(marked).getNumTrees
+        with _weighted_set(bins, halved) as marked:
+            return trial.fit(marked).getNumTrees
+
+
+def _cells(binned: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """``(*keys, weight, label, spread)``: the number of rows, and the mean and standard deviation of their labels.
+
+    Rows are added up in an order that depends only on the data, and a large cell by many tasks.
+    """
+    dealt = binned.repartition(math.ceil(n_rows / _MOST_TASK_ROWS), "ticket")
+    rows = dealt.withColumns({"task": F.spark_partition_id(), "weight": F.lit(1.0), "spread": F.lit(0.0)})
+    shares = _merged(rows.sortWithinPartitions(*keys, "label"), [*keys, "task"])
+    return _merged(shares.repartition(*keys).sortWithinPartitions(*keys, "task"), keys)
+
+
+def _merged(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    mean = "sum(weight * label) / sum(weight)"
+    mean_square = "sum(weight * (label * label + spread * spread)) / sum(weight)"
+    figures = {"weight": "sum(weight)", "label": mean, "spread": f"sqrt(greatest({mean_square} - pow({mean}, 2), 0))"}
+    return cells.groupBy(*keys).agg(*(F.expr(figure).alias(name) for name, figure in figures.items()))
+
+
+@contextmanager
+def _weighted_set(bins: Bins, cells: DataFrame) -> Iterator[DataFrame]:
+    with _training_set(bins, cells.withColumn("ticket", F.xxhash64(*bins.columns)), cells.count()) as laid_out:
+        yield laid_out
 
 
 def _shared_settings(spark: SparkSession, bins: Bins, part: int) -> dict[str, object]:
