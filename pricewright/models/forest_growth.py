@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,12 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.models.tree_nodes import LeafFinder, Tree
+from pricewright.models.tree_nodes import LeafFinder, Tree, leaves_by_tree
 from pricewright.storage.location import checkpointed
 
 # A block fits the processor's cache. Every slice ships sums for all open nodes, so it pays to give each many rows.
 _BLOCK_ROWS = 32_768
 _FEWEST_SLICES, _MOST_SLICE_ROWS = 4, 8_000_000
+# The sums of one tree and feature stay in that cache while a run of this many blocks is added to them.
+_BLOCKS_PER_RUN = 8
 # A slot holds the two sums of one node, feature and bin, in 16 bytes.
 _SLOTS_PER_SPAN, _SLOTS_PER_TASK = 1_000_000, 8_000_000
 
@@ -58,6 +60,22 @@ class _Span(NamedTuple):
     nodes: np.ndarray
 
 
+class _Block(NamedTuple):
+    """Some rows of a slice. ``bins`` has a line per feature."""
+
+    slice: int
+    number: int
+    bins: np.ndarray
+    prices: np.ndarray
+
+    def sample(self, seed: Sequence[int], leaves: np.ndarray, first_slot: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The drawn rows in the leaves that have slots: their positions, their leaves' first slots, their amounts."""
+        drawn, times = bootstrap((*seed, self.slice, self.number), (first_slot >= 0).take(leaves, mode="clip"))
+        amounts = times.astype(complex)
+        np.multiply(amounts.real, self.prices.take(drawn, mode="clip"), out=amounts.imag)
+        return drawn, first_slot.take(leaves.take(drawn, mode="clip"), mode="clip"), amounts
+
+
 def bootstrap(seed: Sequence[int], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions of the ``wanted`` rows that a bootstrap draws, and how often it draws each."""
     random = np.random.PCG64(seed).random_raw(math.ceil(len(wanted) / 4)).view(np.uint16)[: len(wanted)]
@@ -126,6 +144,11 @@ class ForestGrowth:
             packed = {"slice": int(slices[0]), "block": block, "bins": bins.tobytes(), "prices": prices.tobytes()}
             yield pa.RecordBatch.from_pylist([packed])
 
+    def _unpack(self, packed: Mapping) -> _Block:
+        prices = np.frombuffer(packed["prices"])
+        by_row = np.frombuffer(packed["bins"], self._bin_type).reshape(len(prices), -1)
+        return _Block(packed["slice"], packed["block"], np.ascontiguousarray(by_row.T), prices)
+
     def _spans(self, number: int, tree: Tree, splits: Mapping[str, np.ndarray]) -> list[_Span]:
         smaller, spans = tree.left[splits["nodes"]] + splits["right_is_smaller"], splits["nodes"] // self._span_nodes
         return [_Span(number, span, tree, smaller[spans == span]) for span in np.unique(spans).tolist()]
@@ -140,26 +163,24 @@ class ForestGrowth:
     def _sum_slice(self, spans: Sequence[_Span], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row of ``_SUMS`` per span. Draws and prices are the parts of one complex number, so one pass adds both."""
         *offsets, width = self._offsets
-        finders = [LeafFinder(span.tree) for span in spans]
+        finders = LeafFinder.sharing_grids([span.tree for span in spans])
         sums = [np.zeros(len(span.nodes) * width, complex) for span in spans]
         first_slots = [np.full(len(span.tree.price), -1) for span in spans]
         for span, first_slot in zip(spans, first_slots):
             first_slot[span.nodes] = np.arange(len(span.nodes)) * width
-        block = None
-        for block in _records(batches):
-            one_draw = 1 + 1j * np.frombuffer(block["prices"])
-            by_row = np.frombuffer(block["bins"], self._bin_type).reshape(len(one_draw), -1)
-            by_feature = np.ascontiguousarray(by_row.T, np.int64)
-            for span, finder, first_slot, own in zip(spans, finders, first_slots, sums):
-                slots = first_slot.take(finder.leaves(by_feature), mode="wrap")
-                drawn, times = bootstrap((self.seed, span.tree_number, block["slice"], block["block"]), slots >= 0)
-                slots, amounts = slots.take(drawn), one_draw.take(drawn) * times
-                for offset, numbers in zip(offsets, by_row.take(drawn, axis=0).T):
-                    np.add.at(own[offset:], slots + numbers, amounts)
-        if block is None:
+        blocks, own_slice = map(self._unpack, _records(batches)), None
+        while run := list(islice(blocks, _BLOCKS_PER_RUN)):
+            own_slice, walks = run[0].slice, [leaves_by_tree(finders, block.bins) for block in run]
+            for span, first_slot, own in zip(spans, first_slots, sums):
+                seed = (self.seed, span.tree_number)
+                samples = [block.sample(seed, next(walk), first_slot) for block, walk in zip(run, walks)]
+                for feature, offset in enumerate(offsets):
+                    for block, (drawn, slots, amounts) in zip(run, samples):
+                        np.add.at(own[offset:], slots + block.bins[feature].take(drawn, mode="clip"), amounts)
+        if own_slice is None:
             return
         for span, own in zip(spans, sums):
-            place = {"tree": span.tree_number, "span": span.number, "slice": block["slice"], "nodes": span.nodes}
+            place = {"tree": span.tree_number, "span": span.number, "slice": own_slice, "nodes": span.nodes}
             yield pa.RecordBatch.from_pylist([place | _sparse(own)])
 
     def _splits(self, sums: DataFrame, keep_sums: bool) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -106,35 +106,87 @@ class Tree(NamedTuple):
         return gains / (gains.sum() or 1.0)
 
 
-class LeafFinder:
-    """Finds the leaves of rows. The cuts of a tree's upper levels form a grid, so one lookup passes them all."""
+class Grid:
+    """The cells into which some cuts of each feature divide the bins."""
+
+    def __init__(self, cuts: Mapping[int, set[int]]) -> None:
+        self.cuts = {feature: np.array(sorted(own)) for feature, own in cuts.items()}
+        self.size, self._cell_parts = 1, {}
+        for feature, own in self.cuts.items():
+            self._cell_parts[feature] = (np.searchsorted(own, np.arange(own[-1] + 2)) * self.size).astype(np.int32)
+            self.size *= len(own) + 1
 
-    def __init__(self, tree: Tree) -> None:
-        self.tree = tree
-        for depth in range(tree.depth, -1, -1):
-            cuts = self._cuts(tree.down_to(depth))
-            shape = [len(own) + 1 for own in cuts.values()]
-            if math.prod(shape) <= _MOST_GRID_CELLS:
-                break
-        cells = np.arange(math.prod(shape))
-        corners = np.zeros((max(cuts, default=0) + 1, len(cells)), np.int64)
-        self._cell_parts = {}
-        for axis, (feature, own) in enumerate(cuts.items()):
-            stride = math.prod(shape[:axis])
-            corners[feature].reshape(-1, shape[axis], stride)[:] = np.append(own, own[-1] + 1)[:, None]
-            self._cell_parts[feature] = np.searchsorted(own, np.arange(own[-1] + 2)) * stride
-        self._grid = tree.descend(corners, np.zeros_like(cells), depth).astype(np.min_scalar_type(len(tree.price)))
-        self._levels_left = tree.depth - depth
-
-    @staticmethod
-    def _cuts(tree: Tree) -> dict[int, np.ndarray]:
-        inner = tree.last_left < _EVERY_BIN
-        features, cuts = tree.feature[inner], tree.last_left[inner]
-        return {feature: np.unique(cuts[features == feature]) for feature in np.unique(features).tolist()}
-
-    def leaves(self, bins: np.ndarray) -> np.ndarray:
-        """The leaf that each row reaches. ``bins`` is laid out as for ``Tree.descend``."""
-        cells = np.zeros(bins.shape[1], np.int64)
+    def corners(self) -> np.ndarray:
+        """The bins of one row in each cell, laid out as for ``Tree.descend``."""
+        corners, stride = np.zeros((max(self.cuts, default=0) + 1, self.size), np.int32), 1
+        for feature, own in self.cuts.items():
+            corners[feature].reshape(-1, len(own) + 1, stride)[:] = np.append(own, own[-1] + 1)[:, None]
+            stride *= len(own) + 1
+        return corners
+
+    def cells(self, bins: np.ndarray) -> np.ndarray:
+        """The cell of each row."""
+        cells = np.zeros(bins.shape[1], np.int32)
         for feature, part in self._cell_parts.items():
             cells += part.take(bins[feature], mode="clip")
-        return self.tree.descend(bins, self._grid.take(cells, mode="wrap").astype(np.int64), self._levels_left)
+        return cells
+
+
+class LeafFinder:
+    """Finds the leaves of rows. The cuts of a tree's upper levels form a grid, so one lookup passes them all."""
+
+    def __init__(self, tree: Tree, grid: Grid | None = None) -> None:
+        depth, cuts = _upper_levels(tree)
+        self.tree, self.grid, self._levels_left = tree, grid or Grid(cuts), tree.depth - depth
+        nodes = tree.descend(self.grid.corners(), np.zeros(self.grid.size, np.int64), depth)
+        self._nodes = nodes.astype(np.min_scalar_type(tree.level_ends[depth]))
+
+    @classmethod
+    def sharing_grids(cls, trees: Sequence[Tree]) -> list[LeafFinder]:
+        """A finder for each tree. Trees share a grid as long as it has room for the cuts of them all."""
+        pooled, numbers = [], []
+        for tree in trees:
+            _, cuts = _upper_levels(tree)
+            unions = enumerate(_united(cuts, others) for others in [*pooled, {}])
+            number, union = next((number, union) for number, union in unions if _fits_a_grid(union))
+            pooled[number : number + 1] = [union]
+            numbers.append(number)
+        grids = list(map(Grid, pooled))
+        return [cls(tree, grids[number]) for tree, number in zip(trees, numbers)]
+
+    def leaves(self, bins: np.ndarray, cells: np.ndarray | None = None) -> np.ndarray:
+        """The leaf that each row reaches. ``bins`` is laid out as for ``Tree.descend``; ``cells`` are in ``grid``."""
+        nodes = self._nodes.take(self.grid.cells(bins) if cells is None else cells, mode="clip")
+        return self.tree.descend(bins, nodes.astype(np.int64), self._levels_left)
+
+
+def leaves_by_tree(finders: Sequence[LeafFinder], bins: np.ndarray) -> Iterator[np.ndarray]:
+    """The leaves of the rows in each tree. Their cells in a grid are found once, and kept until its last tree."""
+    last_user, cells = {finder.grid: finder for finder in finders}, {}
+    for finder in finders:
+        if finder.grid not in cells:
+            cells[finder.grid] = finder.grid.cells(bins)
+        yield finder.leaves(bins, cells[finder.grid])
+        if last_user[finder.grid] is finder:
+            del cells[finder.grid]
+
+
+def _upper_levels(tree: Tree) -> tuple[int, dict[int, set[int]]]:
+    """As many levels as fit a grid: their number, and their cuts of each feature."""
+    cuts = {}
+    for depth in range(tree.depth):
+        nodes, level = tree.parents(depth), {}
+        for feature, cut in zip(tree.feature[nodes].tolist(), tree.last_left[nodes].tolist()):
+            level.setdefault(feature, set()).add(cut)
+        if not _fits_a_grid(deeper := _united(cuts, level)):
+            return depth, cuts
+        cuts = deeper
+    return tree.depth, cuts
+
+
+def _united(cuts: Mapping[int, set[int]], others: Mapping[int, set[int]]) -> dict[int, set[int]]:
+    return {feature: {*cuts.get(feature, ()), *others.get(feature, ())} for feature in {*cuts, *others}}
+
+
+def _fits_a_grid(cuts: Mapping[int, set[int]]) -> bool:
+    return math.prod(len(own) + 1 for own in cuts.values()) <= _MOST_GRID_CELLS

@@ -30,7 +30,7 @@ from pricewright.functions.columns import column
 from pricewright.functions.numeric import as_number
 from pricewright.models.base import Model
 from pricewright.models.forest_growth import ForestGrowth
-from pricewright.models.tree_nodes import LeafFinder, Tree
+from pricewright.models.tree_nodes import LeafFinder, Tree, leaves_by_tree
 from pricewright.operators.preparation import feature_vector
 from pricewright.operators.quantiles import cut_points
 from pricewright.operators.reshape import spread_if_small
@@ -127,12 +127,13 @@ class ArrayForest(TreeEnsemble):
         return [len(self.trees)]
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        shared = rows.sparkSession.sparkContext.broadcast([LeafFinder(tree) for tree in self.trees])
+        shared = rows.sparkSession.sparkContext.broadcast(LeafFinder.sharing_grids(self.trees))
 
         @F.arrow_udf("double")
         def mean_price(*numbers: pa.Array) -> pa.Array:
-            bins, finders = bin_lines(numbers), shared.value
-            return pa.array(sum(finder.tree.price.take(finder.leaves(bins)) for finder in finders) / len(finders))
+            finders = shared.value
+            reached = zip(finders, leaves_by_tree(finders, bin_lines(numbers)))
+            return pa.array(sum(finder.tree.price.take(leaves) for finder, leaves in reached) / len(finders))
 
         binned = self.bins.with_numbers(spread_if_small(rows))
         return binned.withColumn(output, mean_price(*self.bins.columns)).drop(*self.bins.columns)
@@ -337,7 +338,7 @@ def _binned(
     rows: DataFrame, features: Sequence[str], target: str, key: str | None, number_bins: int, code_bins: int
 ) -> tuple[Bins, DataFrame, int]:
     """The bins, ``(*bin numbers, label, ticket)`` for each row, and the number of rows."""
-    has_gap = F.exists(F.array(*map(as_number, (*features, target))), lambda value: value.isNull())
+    has_gap = F.array_contains(F.array(*(as_number(name).isNull() for name in (*features, target))), True)
     bins, (n_rows, n_incomplete) = in_parallel(
         rows.sparkSession,
         [partial(Bins.fit, rows, features, number_bins, code_bins), rows.agg(F.count("*"), F.count_if(has_gap)).first],

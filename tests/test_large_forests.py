@@ -113,6 +113,41 @@ def test_every_tree_is_the_best_one_for_its_bootstrap_of_all_rows(spark, monkeyp
             assert np.allclose(found, searched_prices(lines, labels, depth, 3_000), rtol=1e-10)
 
 
+def random_tree(random, depth):
+    tree = Tree.root(0.0)
+    for level in range(depth):
+        nodes = np.array(tree.level(level))[: 1 + 2 * level]
+        feature, last_left, figures = (random.integers(limit, size=len(nodes)) for limit in (3, 20, 1_000))
+        splits = {"nodes": nodes, "feature": feature, "last_left": last_left}
+        tree = tree.with_splits(splits | dict.fromkeys(("gain", "left_price", "right_price"), figures))
+    return tree
+
+
+@pytest.mark.parametrize(("grid_cells", "most_lookups"), [(100_000, 1), (200, 20), (1, 1)])
+def test_trees_share_the_lookup_of_their_rows_and_reach_the_same_leaves(monkeypatch, grid_cells, most_lookups):
+    random = np.random.default_rng(1)
+    grown, bins = [random_tree(random, number % 7) for number in range(40)], random.integers(25, size=(3, 5_000))
+    lookups, cells = [], Grid.cells
+    monkeypatch.setattr(tree_nodes, "_MOST_GRID_CELLS", grid_cells)
+    monkeypatch.setattr(Grid, "cells", lambda grid, rows: lookups.append(grid.size) or cells(grid, rows))
+    for tree, leaves in zip(grown, leaves_by_tree(LeafFinder.sharing_grids(grown), bins), strict=True):
+        assert leaves.tolist() == tree.descend(bins, np.zeros(5_000, np.int64), tree.depth).tolist()
+    assert len(lookups) <= most_lookups and max(lookups) <= grid_cells
+
+
+def test_every_block_of_a_long_slice_is_summed(spark):
+    binned = spark.range(1_200_000).selectExpr("id % 2 AS a", "double(id) AS label", "xxhash64(id) AS ticket")
+    growth = ForestGrowth([2], min_leaf_rows=1, seed=7)
+    with checkpointed(growth.blocks(binned, 1_200_000)) as stored:
+        blocks, (tree,) = stored.collect(), growth.grow(stored, 1, 0)
+    sample = []
+    for block in blocks:
+        labels = np.frombuffer(block.prices)
+        drawn, times = bootstrap((7, 0, block.slice, block.block), np.ones(len(labels), bool))
+        sample.append(labels[drawn].repeat(times))
+    assert tree.price.tolist() == [np.concatenate(sample).mean()]
+
+
 def test_a_bootstrap_draws_each_row_once_on_average_and_anew_for_each_tree():
     counts = np.zeros((2, 1_000_000))
     for number, own in enumerate(counts):
