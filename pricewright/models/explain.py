@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pricewright.functions.columns import column, constant_array
 from pricewright.functions.numeric import clamp_nonnegative, round_half_even
 from pricewright.models.base import Model
-from pricewright.models.tree_nodes import LeafFinder
+from pricewright.models.tree_nodes import LeafFinder, leaves_by_tree
 from pricewright.models.trees import ArrayForest, TreeEnsemble, TreeModel, bin_lines, part_location
 from pricewright.operators.evaluation import score
 from pricewright.operators.lookup import Lookup
@@ -94,13 +94,14 @@ def _summed_contributions(forest: ArrayForest, prepared: DataFrame, keys: list[s
     by_node = []
     for tree in forest.trees:
         figures = [tree.price, np.full_like(tree.price, tree.price[0]), tree.moves(len(forest.features))]
-        by_node.append((LeafFinder(tree), np.column_stack(figures)))
-    shared = prepared.sparkSession.sparkContext.broadcast(by_node)
+        by_node.append(np.column_stack(figures))
+    shared = prepared.sparkSession.sparkContext.broadcast((LeafFinder.sharing_grids(forest.trees), by_node))
 
     @F.arrow_udf("array<double>")
     def mean_figures(*numbers: pa.Array) -> pa.Array:
-        bins, trees = bin_lines(numbers), shared.value
-        means = sum(figures.take(finder.leaves(bins), axis=0) for finder, figures in trees) / len(trees)
+        finders, by_tree = shared.value
+        reached = zip(by_tree, leaves_by_tree(finders, bin_lines(numbers)))
+        means = sum(figures.take(leaves, axis=0) for figures, leaves in reached) / len(finders)
         return pa.ListArray.from_arrays(np.arange(0, means.size + 1, len(names), np.int32), means.ravel())
 
     rows = forest.bins.with_numbers(prepared).select(*keys, mean_figures(*forest.bins.columns).alias("_figures"))

@@ -197,6 +197,15 @@ def test_contributions_add_up_without_a_row_per_tree(forest, noisy):
     assert not explained.constant_contribution.any()
 
 
+def test_contributions_look_rows_up_once_for_all_trees(spark, forest, noisy, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    explained = dict(tuples(explain.contributions(forest, noisy, ["id"]).select("id", "prediction")))
+    finders, _ = sent[0]
+    assert len(finders) == 4 and len({finder.grid for finder in finders}) == 1
+    assert explained == prices(forest, noisy)
+
+
 def test_partial_dependence_is_the_mean_price_of_all_rows(forest, noisy):
     found = sorted(tuples(explain.partial_dependence(forest, noisy, {"area": [3.0, 15.0]})))
     means = [np.mean([*prices(forest, noisy.withColumn("area", F.lit(area))).values()]) for area in (3.0, 15.0)]
