@@ -156,8 +156,9 @@ class ForestGrowth:
     def _scans(self, blocks: DataFrame, n_slices: int, spans: Sequence[_Span]) -> list[DataFrame]:
         """The sums of each span and slice. The spans are dealt to enough scans to fit a task and to use all cores."""
         n_slots = sum(len(span.nodes) for span in spans) * sum(self.sizes)
-        at_once = math.ceil(blocks.sparkSession.sparkContext.defaultParallelism / n_slices)
-        n_scans = min(at_once * math.ceil(n_slots / _SLOTS_PER_TASK / at_once), len(spans))
+        cores = blocks.sparkSession.sparkContext.defaultParallelism
+        fitting = range(math.ceil(n_slots / _SLOTS_PER_TASK), len(spans))
+        n_scans = next((n for n in fitting if _keeps_cores_busy(n * n_slices, cores)), len(spans))
         return [blocks.mapInArrow(partial(self._sum_slice, spans[scan::n_scans]), _SUMS) for scan in range(n_scans)]
 
     def _sum_slice(self, spans: Sequence[_Span], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,6 +234,11 @@ class ForestGrowth:
         return {"last_left": cuts, **{name: values[nodes, cuts] for name, values in figures.items()}}
 
 
+def _keeps_cores_busy(n_tasks: int, cores: int) -> bool:
+    """Equally long tasks run in waves. Whether these fill at least nine tenths of theirs."""
+    return n_tasks >= 0.9 * cores * math.ceil(n_tasks / cores)
+
+
 def _sparse(sums: np.ndarray) -> dict[str, bytes]:
     """The slots that hold a draw. Deep in a tree these are few."""
     used = sums.real > 0

@@ -2,13 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from pricewright import FeatureSpec, Holdout, VersionedFolder, run_price_models
 from pricewright.models import FOREST, LINEAR, LeastSquares, PriceModels, RandomForest, explain, tree_nodes, trees
-from pricewright.models.forest_growth import ForestGrowth, bootstrap
-from pricewright.models.tree_nodes import LeafFinder
+from pricewright.models.forest_growth import ForestGrowth, _Span, bootstrap
+from pricewright.models.tree_nodes import Grid, LeafFinder, Tree, leaves_by_tree
 from pricewright.plans import training
 from pricewright.plans.intervals import price_intervals
 from pricewright.plans.markets import compare_by_market
@@ -244,6 +245,14 @@ def test_the_report_gives_the_range_of_the_written_prices(run):
     assert 1000 <= written.min() < 1050 and 2000 < written.max() <= 2098
 
 
+@pytest.mark.parametrize(("n_slices", "n_tasks"), [(4, 12), (7, 35), (13, 65)])
+def test_the_last_tasks_of_a_level_leave_few_cores_idle(spark, monkeypatch, n_slices, n_tasks):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 12)
+    roots = [_Span(number, 0, Tree.root(0.0), np.array([0])) for number in range(100)]
+    scans = ForestGrowth([20, 3], min_leaf_rows=1, seed=7)._scans(spark.range(0), n_slices, roots)
+    assert len(scans) * n_slices == n_tasks
+
+
 def test_price_ranges_hold_four_unseen_prices_in_five(holdout):
     test = price_intervals(holdout, forest=SMALL_FOREST).where("is_test").toPandas()
     assert test.actual.between(test.price_low, test.price_high).mean() == pytest.approx(0.8, abs=0.04)
