@@ -10,6 +10,7 @@ smaller is summed; the other's sums are what is left of their parent's.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -30,6 +31,8 @@ _BLOCK_ROWS = 32_768
 _FEWEST_SLICES, _MOST_SLICE_ROWS = 4, 8_000_000
 # The sums of one tree and feature stay in that cache while a run of this many blocks is added to them.
 _BLOCKS_PER_RUN = 8
+# Bin numbers are shuffled side by side in the bits of a few longs. Leaving out the sign bit keeps their order.
+_WORD_BITS = 63
 # A slot holds the two sums of one node, feature and bin, in 16 bytes.
 _SLOTS_PER_SPAN, _SLOTS_PER_TASK = 1_000_000, 8_000_000
 
@@ -94,10 +97,14 @@ class ForestGrowth:
     def blocks(self, binned: DataFrame, n_rows: int) -> DataFrame:
         """Pack rows of ``(*bin numbers, price, ticket)``, in a layout that depends only on the data."""
         *numbers, price, ticket = binned.columns
+        words = defaultdict(int)
+        for name, (word, shift, _) in zip(numbers, self._bit_fields):
+            words[f"_word_{word}"] += F.shiftleft(F.col(name).cast("long"), shift)
         return (
-            binned.repartition(max(math.ceil(n_rows / _MOST_SLICE_ROWS), _FEWEST_SLICES), ticket)
-            .sortWithinPartitions(ticket, *numbers, price)
-            .select(*(F.col(name).cast("int") for name in numbers), price, F.spark_partition_id().alias("slice"))
+            binned.select(*(value.alias(name) for name, value in words.items()), price, ticket)
+            .repartition(max(math.ceil(n_rows / _MOST_SLICE_ROWS), _FEWEST_SLICES), ticket)
+            .sortWithinPartitions(ticket, *words, price)
+            .select(*words, price, F.spark_partition_id().alias("slice"))
             .mapInArrow(self._pack, _BLOCKS)
         )
 
@@ -137,9 +144,22 @@ class ForestGrowth:
         """Where each feature starts among the slots of a node, and where the last one ends."""
         return np.cumsum([0, *self.sizes]).tolist()
 
+    @property
+    def _bit_fields(self) -> list[tuple[int, int, int]]:
+        """The word, shift and mask of each feature's bin number. Words are filled from their high bits down."""
+        fields, word, free = [], 0, _WORD_BITS
+        for size in self.sizes:
+            bits = (size - 1).bit_length()
+            if bits > free:
+                word, free = word + 1, _WORD_BITS
+            free -= bits
+            fields.append((word, free, 2**bits - 1))
+        return fields
+
     def _pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows in enumerate(_in_blocks(batches)):
-            *numbers, prices, slices = (values.to_numpy() for values in rows.columns)
+            *words, prices, slices = (values.to_numpy() for values in rows.columns)
+            numbers = [(words[word] >> shift) & mask for word, shift, mask in self._bit_fields]
             bins = np.column_stack(numbers).astype(self._bin_type)
             packed = {"slice": int(slices[0]), "block": block, "bins": bins.tobytes(), "prices": prices.tobytes()}
             yield pa.RecordBatch.from_pylist([packed])

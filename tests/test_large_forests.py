@@ -266,6 +266,17 @@ def test_the_leading_features_are_found_among_fourteen(spark):
     assert [row.feature for row in leading.take(2)] == ["x13", "x5"]
 
 
+def test_fourteen_features_are_sorted_as_two_numbers_and_keep_their_bins_and_order(spark):
+    sizes = [256, 144, 130, 1, 129, 114, 130, 18, 143, 19, 1024, 52, 2, 7]
+    numbers = [f"double(pmod(hash(id, {number}), {size})) AS x{number}" for number, size in enumerate(sizes)]
+    binned = spark.range(5_000).selectExpr(*numbers, "double(id) AS label", "id DIV 5000 AS ticket")
+    blocks = ForestGrowth(sizes, min_leaf_rows=1, seed=7).blocks(binned, 5_000)
+    assert plan_of(blocks).count(" ASC ") == 4
+    (block,) = blocks.collect()
+    rows = np.column_stack([np.frombuffer(block.bins, np.uint16).reshape(-1, 14), np.frombuffer(block.prices)])
+    assert list(map(tuple, rows.tolist())) == sorted(tuples(binned.drop("ticket")))
+
+
 def test_saved_models_predict_the_same(spark, holdout, fitted, tmp_path):
     output = VersionedFolder(spark, str(tmp_path))
     training.publish_models(fitted, output)
