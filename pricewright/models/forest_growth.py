@@ -62,6 +62,12 @@ class _Span(NamedTuple):
     tree: Tree
     nodes: np.ndarray
 
+    def lines(self) -> np.ndarray:
+        """For each node of the tree, its position in ``nodes``, or -1."""
+        lines = np.full(len(self.tree.price), -1, np.min_scalar_type(-len(self.nodes)))
+        lines[self.nodes] = np.arange(len(self.nodes))
+        return lines
+
 
 class _Block(NamedTuple):
     """Some rows of a slice. ``bins`` has a line per feature."""
@@ -71,19 +77,19 @@ class _Block(NamedTuple):
     bins: np.ndarray
     prices: np.ndarray
 
-    def sample(self, seed: Sequence[int], leaves: np.ndarray, first_slot: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The drawn rows in the leaves that have slots: their positions, their leaves' first slots, their amounts."""
-        drawn, times = bootstrap((*seed, self.slice, self.number), (first_slot >= 0).take(leaves, mode="clip"))
+    def sample(self, seed: Sequence[int], lines: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+        """The drawn rows that have a line of ``width`` slots: their positions, their first slots, their amounts."""
+        drawn, times = bootstrap((*seed, self.slice, self.number), lines >= 0)
         amounts = times.astype(complex)
         np.multiply(amounts.real, self.prices.take(drawn, mode="clip"), out=amounts.imag)
-        return drawn, first_slot.take(leaves.take(drawn, mode="clip"), mode="clip"), amounts
+        return drawn, np.multiply(lines.take(drawn, mode="clip"), width, dtype=np.intp), amounts
 
 
 def bootstrap(seed: Sequence[int], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions of the ``wanted`` rows that a bootstrap draws, and how often it draws each."""
     random = np.random.PCG64(seed).random_raw(math.ceil(len(wanted) / 4)).view(np.uint16)[: len(wanted)]
     drawn = np.flatnonzero((random >= _FIRST_DRAWN) & wanted)
-    return drawn, _TIMES_DRAWN.take(random.take(drawn))
+    return drawn, _TIMES_DRAWN.take(random.take(drawn, mode="clip"), mode="clip")
 
 
 @dataclass(frozen=True)
@@ -184,17 +190,14 @@ class ForestGrowth:
     def _sum_slice(self, spans: Sequence[_Span], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row of ``_SUMS`` per span. Draws and prices are the parts of one complex number, so one pass adds both."""
         *offsets, width = self._offsets
-        finders = LeafFinder.sharing_grids([span.tree for span in spans])
+        finders = LeafFinder.sharing_grids([span.tree for span in spans], [span.lines() for span in spans])
         sums = [np.zeros(len(span.nodes) * width, complex) for span in spans]
-        first_slots = [np.full(len(span.tree.price), -1) for span in spans]
-        for span, first_slot in zip(spans, first_slots):
-            first_slot[span.nodes] = np.arange(len(span.nodes)) * width
         blocks, own_slice = map(self._unpack, _records(batches)), None
         while run := list(islice(blocks, _BLOCKS_PER_RUN)):
             own_slice, walks = run[0].slice, [leaves_by_tree(finders, block.bins) for block in run]
-            for span, first_slot, own in zip(spans, first_slots, sums):
+            for span, own in zip(spans, sums):
                 seed = (self.seed, span.tree_number)
-                samples = [block.sample(seed, next(walk), first_slot) for block, walk in zip(run, walks)]
+                samples = [block.sample(seed, next(walk), width) for block, walk in zip(run, walks)]
                 for feature, offset in enumerate(offsets):
                     for block, (drawn, slots, amounts) in zip(run, samples):
                         np.add.at(own[offset:], slots + block.bins[feature].take(drawn, mode="clip"), amounts)

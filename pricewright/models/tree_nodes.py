@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -129,20 +130,24 @@ class Grid:
         cells = np.zeros(bins.shape[1], np.int32)
         for feature, part in self._cell_parts.items():
             cells += part.take(bins[feature], mode="clip")
-        return cells
+        return cells.astype(np.intp)
 
 
 class LeafFinder:
-    """Finds the leaves of rows. The cuts of a tree's upper levels form a grid, so one lookup passes them all."""
+    """Finds the leaves of rows. The cuts of a tree's upper levels form a grid, so one lookup passes them all.
 
-    def __init__(self, tree: Tree, grid: Grid | None = None) -> None:
+    A leaf is reported by its entry in ``labels``, which has one per node, or else by its number.
+    """
+
+    def __init__(self, tree: Tree, grid: Grid | None = None, labels: np.ndarray | None = None) -> None:
         depth, cuts = _upper_levels(tree)
         self.tree, self.grid, self._levels_left = tree, grid or Grid(cuts), tree.depth - depth
         nodes = tree.descend(self.grid.corners(), np.zeros(self.grid.size, np.int64), depth)
-        self._nodes = nodes.astype(np.min_scalar_type(tree.level_ends[depth]))
+        self._labels = _narrowed(np.arange(len(tree.price))) if labels is None else labels
+        self._by_cell = _narrowed(nodes) if self._levels_left else self._labels[nodes]
 
     @classmethod
-    def sharing_grids(cls, trees: Sequence[Tree]) -> list[LeafFinder]:
+    def sharing_grids(cls, trees: Sequence[Tree], labels: Sequence[np.ndarray] = ()) -> list[LeafFinder]:
         """A finder for each tree. Trees share a grid as long as it has room for the cuts of them all."""
         pooled, numbers = [], []
         for tree in trees:
@@ -152,12 +157,14 @@ class LeafFinder:
             pooled[number : number + 1] = [union]
             numbers.append(number)
         grids = list(map(Grid, pooled))
-        return [cls(tree, grids[number]) for tree, number in zip(trees, numbers)]
+        return [cls(tree, grids[number], own) for tree, number, own in zip_longest(trees, numbers, labels)]
 
     def leaves(self, bins: np.ndarray, cells: np.ndarray | None = None) -> np.ndarray:
         """The leaf that each row reaches. ``bins`` is laid out as for ``Tree.descend``; ``cells`` are in ``grid``."""
-        nodes = self._nodes.take(self.grid.cells(bins) if cells is None else cells, mode="clip")
-        return self.tree.descend(bins, nodes.astype(np.int64), self._levels_left)
+        found = self._by_cell.take(self.grid.cells(bins) if cells is None else cells, mode="clip")
+        if not self._levels_left:
+            return found
+        return self._labels.take(self.tree.descend(bins, found.astype(np.int64), self._levels_left), mode="clip")
 
 
 def leaves_by_tree(finders: Sequence[LeafFinder], bins: np.ndarray) -> Iterator[np.ndarray]:
@@ -171,6 +178,10 @@ def leaves_by_tree(finders: Sequence[LeafFinder], bins: np.ndarray) -> Iterator[
             del cells[finder.grid]
 
 
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max()))
+
+
 def _upper_levels(tree: Tree) -> tuple[int, dict[int, set[int]]]:
     """As many levels as fit a grid: their number, and their cuts of each feature."""
     cuts = {}

@@ -314,3 +314,13 @@ def test_each_market_gets_a_forest_of_its_own(spark, steps, tmp_path):
     zoned = steps.selectExpr("id", "area", "style", "string(id DIV 4000) AS zone", "price * (1 + id DIV 4000) AS price")
     comparison = compare_by_market(zoned, SPEC, "zone", VersionedFolder(spark, str(tmp_path)), {FOREST: SMALL_FOREST})
     assert sorted(tuples(comparison.drop("model"))) == [("0", 3200, 800, 0.0, True), ("1", 1600, 400, 0.0, True)]
+
+
+@pytest.mark.parametrize("grid_cells", [100_000, 1_500, 8])
+def test_a_finder_reports_the_labels_of_the_leaves(monkeypatch, grid_cells):
+    random = np.random.default_rng(2)
+    grown, bins = [random_tree(random, depth) for depth in range(13)], random.integers(25, size=(3, 5_000))
+    monkeypatch.setattr(tree_nodes, "_MOST_GRID_CELLS", grid_cells)
+    finders = LeafFinder.sharing_grids(grown, [tree.price for tree in grown])
+    for tree, found in zip(grown, leaves_by_tree(finders, bins), strict=True):
+        assert found.tolist() == tree.price[tree.descend(bins, np.zeros(5_000, np.int64), tree.depth)].tolist()
