@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import zip_longest
+from operator import iand
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +14,10 @@ import numpy as np
 _BIN_BITS = 32
 _EVERY_BIN = 2**_BIN_BITS - 1
 _MOST_GRID_CELLS = 100_000
+# A sieve starts from at most 16 nodes, and tells apart up to 64 nodes below each by the bits of one number.
+_LEVELS_ABOVE_SIEVE, _SIEVE_LEVELS = 4, 6
+# Descending one level costs about as much as sieving by this many features.
+_FEATURES_PER_LEVEL = 3
 
 
 class Tree(NamedTuple):
@@ -76,6 +82,21 @@ class Tree(NamedTuple):
         nodes = np.array(self.level(depth), np.int64)
         return nodes[self.left[nodes] != nodes]
 
+    def leaves(self) -> np.ndarray:
+        """The nodes without a split."""
+        return np.flatnonzero(self.left == np.arange(len(self.left)))
+
+    def bin_ranges(self, feature: int, n_bins: int) -> np.ndarray:
+        """Two lines: the first bin of a feature that can reach each node, and the one after the last."""
+        ranges = np.repeat([[0], [n_bins]], len(self.price), axis=1)
+        for depth in range(self.depth):
+            nodes = self.parents(depth)
+            ranges[:, self.left[nodes]] = ranges[:, self.left[nodes] + 1] = ranges[:, nodes]
+            nodes = nodes[self.feature[nodes] == feature]
+            ranges[1, self.left[nodes]] = np.minimum(ranges[1, nodes], self.last_left[nodes] + 1)
+            ranges[0, self.left[nodes] + 1] = np.maximum(ranges[0, nodes], self.last_left[nodes] + 1)
+        return ranges
+
     def descend(self, bins: np.ndarray, nodes: np.ndarray, levels: int) -> np.ndarray:
         """Where rows at these nodes are some levels further down. ``bins`` has a line per feature, a column per row."""
         if not levels:
@@ -133,47 +154,113 @@ class Grid:
         return cells.astype(np.intp)
 
 
+class Sieve:
+    """Passes several levels below ``top`` with one lookup per feature.
+
+    Each node at which a row can end has a bit. A bin clears the bits of the nodes that it rules out, and one is left.
+    ``last_bins`` pairs each feature that has cuts with a bin above them all.
+    """
+
+    def __init__(self, tree: Tree, top: int, last_bins: tuple[tuple[int, int], ...]) -> None:
+        tree = tree.down_to(top + _SIEVE_LEVELS)
+        self.depth, self.last_bins, self.starts = tree.depth, last_bins, tree.down_to(top).leaves()
+        # The high bits of a path number its start, and each low bit is a turn to the right.
+        paths, ends = np.zeros(len(tree.price), np.int64), tree.leaves()
+        paths[self.starts] = np.arange(len(self.starts)) << _SIEVE_LEVELS
+        for depth in range(top, tree.depth):
+            nodes = tree.parents(depth)
+            paths[tree.left[nodes]], paths[tree.left[nodes] + 1] = paths[nodes], paths[nodes] + 2 ** (depth - top)
+        self.ends = np.zeros(len(self.starts) << _SIEVE_LEVELS, np.int64)
+        self.ends[paths[ends]] = ends
+        start, turns = np.divmod(paths[ends], 2**_SIEVE_LEVELS)
+        bits = np.left_shift(np.uint64(1), turns.astype(np.uint64))
+        self._allowed = []
+        for feature, last_bin in last_bins:
+            low, stop = tree.bin_ranges(feature, last_bin + 1)[:, ends]
+            changes = np.zeros((last_bin + 2, 2**_LEVELS_ABOVE_SIEVE), np.uint64)
+            np.bitwise_xor.at(changes, (low, start), bits)
+            np.bitwise_xor.at(changes, (np.maximum(low, stop), start), bits)
+            self._allowed.append(np.bitwise_xor.accumulate(changes).astype(np.min_scalar_type(bits.max())).ravel())
+
+    def places(self, bins: np.ndarray) -> list[np.ndarray]:
+        """Where the rows' bins are in the tables of any sieve with the same ``last_bins``."""
+        return [bins[feature].astype(np.intp).clip(max=last) << _LEVELS_ABOVE_SIEVE for feature, last in self.last_bins]
+
+    def paths(self, start: np.ndarray, places: Sequence[np.ndarray]) -> np.ndarray:
+        """The position in ``ends`` of each row, from its position in ``starts``."""
+        start = start.astype(np.intp)
+        bit = reduce(iand, (allowed.take(own + start, mode="clip") for allowed, own in zip(self._allowed, places)))
+        # The exponent of a power of two says which bit is set.
+        start <<= _SIEVE_LEVELS
+        start += (bit.astype(np.float32).view(np.int32) >> 23) - 127
+        return start
+
+
 class LeafFinder:
     """Finds the leaves of rows. The cuts of a tree's upper levels form a grid, so one lookup passes them all.
 
-    A leaf is reported by its entry in ``labels``, which has one per node, or else by its number.
+    Where many levels remain, a sieve passes them. A leaf is reported by its entry in ``labels``, which has one per
+    node, or else by its number.
     """
 
-    def __init__(self, tree: Tree, grid: Grid | None = None, labels: np.ndarray | None = None) -> None:
-        depth, cuts = _upper_levels(tree)
-        self.tree, self.grid, self._levels_left = tree, grid or Grid(cuts), tree.depth - depth
+    def __init__(
+        self,
+        tree: Tree,
+        grid: Grid | None = None,
+        labels: np.ndarray | None = None,
+        last_bins: tuple[tuple[int, int], ...] = (),
+    ) -> None:
+        last_bins = last_bins or _last_bins([tree])
+        depth, cuts, sieved = _grid_levels(tree, last_bins)
+        self.tree, self.grid, self.sieve = tree, grid or Grid(cuts), Sieve(tree, depth, last_bins) if sieved else None
         nodes = tree.descend(self.grid.corners(), np.zeros(self.grid.size, np.int64), depth)
+        if self.sieve:
+            self._starts = _narrowed(np.searchsorted(self.sieve.starts, nodes))
+            depth, nodes = self.sieve.depth, self.sieve.ends
+        self._levels_left = tree.depth - depth
         self._labels = _narrowed(np.arange(len(tree.price))) if labels is None else labels
-        self._by_cell = _narrowed(nodes) if self._levels_left else self._labels[nodes]
+        self._found = _narrowed(nodes) if self._levels_left else self._labels[nodes]
 
     @classmethod
     def sharing_grids(cls, trees: Sequence[Tree], labels: Sequence[np.ndarray] = ()) -> list[LeafFinder]:
         """A finder for each tree. Trees share a grid as long as it has room for the cuts of them all."""
-        pooled, numbers = [], []
+        pooled, numbers, last_bins = [], [], _last_bins(trees)
         for tree in trees:
-            _, cuts = _upper_levels(tree)
+            _, cuts, _ = _grid_levels(tree, last_bins)
             unions = enumerate(_united(cuts, others) for others in [*pooled, {}])
             number, union = next((number, union) for number, union in unions if _fits_a_grid(union))
             pooled[number : number + 1] = [union]
             numbers.append(number)
         grids = list(map(Grid, pooled))
-        return [cls(tree, grids[number], own) for tree, number, own in zip_longest(trees, numbers, labels)]
-
-    def leaves(self, bins: np.ndarray, cells: np.ndarray | None = None) -> np.ndarray:
-        """The leaf that each row reaches. ``bins`` is laid out as for ``Tree.descend``; ``cells`` are in ``grid``."""
-        found = self._by_cell.take(self.grid.cells(bins) if cells is None else cells, mode="clip")
+        return [cls(tree, grids[number], own, last_bins) for tree, number, own in zip_longest(trees, numbers, labels)]
+
+    def leaves(
+        self, bins: np.ndarray, cells: np.ndarray | None = None, places: Sequence[np.ndarray] = ()
+    ) -> np.ndarray:
+        """The leaf that each row reaches. ``bins`` is laid out as for ``Tree.descend``.
+
+        The rows' ``cells`` in ``grid`` and their ``places`` in ``sieve`` are worked out unless they are given.
+        """
+        entries = self.grid.cells(bins) if cells is None else cells
+        if self.sieve:
+            entries = self.sieve.paths(self._starts.take(entries, mode="clip"), places or self.sieve.places(bins))
+        found = self._found.take(entries, mode="clip")
         if not self._levels_left:
             return found
         return self._labels.take(self.tree.descend(bins, found.astype(np.int64), self._levels_left), mode="clip")
 
 
 def leaves_by_tree(finders: Sequence[LeafFinder], bins: np.ndarray) -> Iterator[np.ndarray]:
-    """The leaves of the rows in each tree. Their cells in a grid are found once, and kept until its last tree."""
+    """The leaves of the rows in each tree, by the finders of one call of ``LeafFinder.sharing_grids``.
+
+    The rows' cells in a grid are found once, and kept until its last tree. Their places are the same in all sieves.
+    """
+    places = next((finder.sieve.places(bins) for finder in finders if finder.sieve), ())
     last_user, cells = {finder.grid: finder for finder in finders}, {}
     for finder in finders:
         if finder.grid not in cells:
             cells[finder.grid] = finder.grid.cells(bins)
-        yield finder.leaves(bins, cells[finder.grid])
+        yield finder.leaves(bins, cells[finder.grid], places)
         if last_user[finder.grid] is finder:
             del cells[finder.grid]
 
@@ -182,6 +269,23 @@ def _narrowed(numbers: np.ndarray) -> np.ndarray:
     return numbers.astype(np.min_scalar_type(numbers.max()))
 
 
+def _last_bins(trees: Sequence[Tree]) -> tuple[tuple[int, int], ...]:
+    """Each feature that the trees split by, with the first bin above all its cuts."""
+    features, cuts = np.hstack([np.delete([tree.feature, tree.last_left], tree.leaves(), axis=1) for tree in trees])
+    return tuple((feature, int(cuts[features == feature].max()) + 1) for feature in np.unique(features).tolist())
+
+
+def _grid_levels(tree: Tree, last_bins: Sequence[tuple[int, int]]) -> tuple[int, dict[int, set[int]], bool]:
+    """The number of levels to pass by a grid, their cuts, and whether a sieve is the quicker way on from there."""
+    depth, cuts = _upper_levels(tree)
+    top = min(depth, _LEVELS_ABOVE_SIEVE)
+    spared_levels = min(top + _SIEVE_LEVELS, tree.depth) - depth
+    n_entries = sum(last_bin + 1 for _, last_bin in last_bins) << _LEVELS_ABOVE_SIEVE
+    if len(last_bins) < _FEATURES_PER_LEVEL * spared_levels and n_entries <= _MOST_GRID_CELLS:
+        return *_upper_levels(tree.down_to(top)), True
+    return depth, cuts, False
+
+
 def _upper_levels(tree: Tree) -> tuple[int, dict[int, set[int]]]:
     """As many levels as fit a grid: their number, and their cuts of each feature."""
     cuts = {}

@@ -324,3 +324,26 @@ def test_a_finder_reports_the_labels_of_the_leaves(monkeypatch, grid_cells):
     finders = LeafFinder.sharing_grids(grown, [tree.price for tree in grown])
     for tree, found in zip(grown, leaves_by_tree(finders, bins), strict=True):
         assert found.tolist() == tree.price[tree.descend(bins, np.zeros(5_000, np.int64), tree.depth)].tolist()
+
+
+def bushy_tree(random, depth, share_split):
+    tree = Tree.root(0.0)
+    for level in range(depth):
+        nodes = np.array(tree.level(level))
+        nodes = nodes[(random.random(len(nodes)) < share_split) | (level < 2)]
+        feature, last_left, figures = (random.integers(limit, size=len(nodes)) for limit in (5, 200, 1_000))
+        splits = {"nodes": nodes, "feature": feature, "last_left": last_left}
+        tree = tree.with_splits(splits | dict.fromkeys(("gain", "left_price", "right_price"), figures))
+    return tree
+
+
+@pytest.mark.parametrize(("depth", "levels_walked"), [(9, set()), (10, set()), (12, {2})])
+def test_rows_pass_ten_levels_without_walking_them(monkeypatch, depth, levels_walked):
+    random = np.random.default_rng(3)
+    grown = [bushy_tree(random, depth, share_split) for share_split in (1, 0.9) * 5]
+    bins = random.integers(256, size=(5, 20_000)).astype(np.uint8)
+    expected = [tree.descend(bins, np.zeros(20_000, np.int64), depth).tolist() for tree in grown]
+    finders, walked, descend = LeafFinder.sharing_grids(grown), set(), Tree.descend
+    monkeypatch.setattr(Tree, "descend", lambda *given: walked.add(given[-1]) or descend(*given))
+    assert [leaves.tolist() for leaves in leaves_by_tree(finders, bins)] == expected
+    assert walked == levels_walked
