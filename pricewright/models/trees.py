@@ -127,13 +127,13 @@ class ArrayForest(TreeEnsemble):
         return [len(self.trees)]
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        shared = rows.sparkSession.sparkContext.broadcast(LeafFinder.sharing_grids(self.trees))
+        prices = [tree.price for tree in self.trees]
+        shared = rows.sparkSession.sparkContext.broadcast(LeafFinder.sharing_grids(self.trees, prices))
 
         @F.arrow_udf("double")
         def mean_price(*numbers: pa.Array) -> pa.Array:
             finders = shared.value
-            reached = zip(finders, leaves_by_tree(finders, bin_lines(numbers)))
-            return pa.array(sum(finder.tree.price.take(leaves) for finder, leaves in reached) / len(finders))
+            return pa.array(sum(leaves_by_tree(finders, bin_lines(numbers))) / len(finders))
 
         binned = self.bins.with_numbers(spread_if_small(rows))
         return binned.withColumn(output, mean_price(*self.bins.columns)).drop(*self.bins.columns)

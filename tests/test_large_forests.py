@@ -347,3 +347,13 @@ def test_rows_pass_ten_levels_without_walking_them(monkeypatch, depth, levels_wa
     monkeypatch.setattr(Tree, "descend", lambda *given: walked.add(given[-1]) or descend(*given))
     assert [leaves.tolist() for leaves in leaves_by_tree(finders, bins)] == expected
     assert walked == levels_walked
+
+
+def test_tasks_look_prices_up_without_going_by_leaf_numbers(spark, forest, noisy, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    priced = forest.bins.with_numbers(forest.predict(noisy, "prediction")).toPandas()
+    bins, roots = priced[forest.bins.columns].to_numpy(np.int64).T, np.zeros(len(priced), np.int64)
+    by_tree = [tree.price[tree.descend(bins, roots, tree.depth)] for tree in forest.trees]
+    assert np.array_equal(list(leaves_by_tree(sent[0], bins)), by_tree)
+    assert priced.prediction.tolist() == (sum(by_tree) / 4).tolist()
