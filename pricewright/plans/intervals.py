@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import column
@@ -34,7 +34,7 @@ def price_intervals(holdout: Holdout, coverage: float = 0.8, forest: RandomFores
     spec = holdout.spec
     fit = partial(forest.fit, features=spec.prepared, target=spec.target, key=spec.key)
     kept_back = F.pmod(ticket(spec.key, forest.seed + 1), F.lit(_CALIBRATE_ONE_IN)) == 0
-    if holdout.train.select(kept_back).distinct().count() == 2:
+    if _divides(holdout.train, kept_back):
         fits = [partial(fit, holdout.train), partial(fit, holdout.train.where(~kept_back))]
         model, trial = in_parallel(holdout.rows.sparkSession, fits)
         below, above = _margins(trial, holdout.train.where(kept_back), spec, coverage)
@@ -54,6 +54,11 @@ def price_intervals(holdout: Holdout, coverage: float = 0.8, forest: RandomFores
     )
 
 
+def _divides(rows: DataFrame, condition: Column) -> bool:
+    """Whether some rows meet a condition and others do not. Each search stops at the first row that it finds."""
+    return not (rows.where(condition).isEmpty() or rows.where(~condition).isEmpty())
+
+
 def _margins(model: Model, rows: DataFrame, spec: FeatureSpec, coverage: float) -> tuple[float, float]:
     """How far below and above the model's prediction the price of these rows lies, on the log scale."""
     tail = (1 - coverage) / 2

@@ -357,3 +357,13 @@ def test_tasks_look_prices_up_without_going_by_leaf_numbers(spark, forest, noisy
     by_tree = [tree.price[tree.descend(bins, roots, tree.depth)] for tree in forest.trees]
     assert np.array_equal(list(leaves_by_tree(sent[0], bins)), by_tree)
     assert priced.prediction.tolist() == (sum(by_tree) / 4).tolist()
+
+
+def test_the_forests_of_price_ranges_start_without_a_scan_of_all_rows(spark, holdout, monkeypatch):
+    def stop(*_, **__):
+        raise InterruptedError
+
+    monkeypatch.setattr(RandomForest, "fit", stop)
+    rows = spark.range(0, 1_000, 1, 10).selectExpr("IF(id < 999, id, raise_error('the last row was read')) AS id")
+    with pytest.raises(InterruptedError):
+        price_intervals(Holdout(holdout.preparation, rows.withColumn("is_test", F.lit(False))))
