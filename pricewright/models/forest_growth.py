@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import islice, pairwise
+from itertools import accumulate, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +35,8 @@ _BLOCKS_PER_RUN = 8
 _WORD_BITS = 63
 # A slot holds the two sums of one node, feature and bin, in 16 bytes.
 _SLOTS_PER_SPAN, _SLOTS_PER_TASK = 1_000_000, 8_000_000
+# Two features are summed as one while that takes at most this many slots in a tree.
+_SLOTS_PER_PAIR = 150_000
 
 # A bootstrap draws a row a Poisson(1) number of times. This is that number for each 16-bit random value.
 _POISSON_SHARES = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
@@ -92,6 +94,33 @@ def bootstrap(seed: Sequence[int], wanted: np.ndarray) -> tuple[np.ndarray, np.n
     return drawn, _TIMES_DRAWN.take(random.take(drawn, mode="clip"), mode="clip")
 
 
+class _Bundles:
+    """The features, in pairs as far as ``n_nodes`` leave room. A pair has a slot for every combination of its bins."""
+
+    def __init__(self, sizes: Sequence[int], n_nodes: int) -> None:
+        self.shapes = []
+        for size in sizes:
+            last = self.shapes[-1] if self.shapes else []
+            if len(last) == 1 and n_nodes * last[0] * size <= _SLOTS_PER_PAIR:
+                last.append(size)
+            else:
+                self.shapes.append([size])
+        *self.offsets, self.width = accumulate(map(math.prod, self.shapes), initial=0)
+
+    def slots(self, bins: np.ndarray) -> np.ndarray:
+        """Where each row belongs among the slots of a node, in a line per bundle."""
+        lines = iter(bins)
+        within = [np.ravel_multi_index(tuple(islice(lines, len(shape))), shape) for shape in self.shapes]
+        return np.array([offset + own for offset, own in zip(self.offsets, within)], np.min_scalar_type(self.width))
+
+    def by_feature(self, sums: np.ndarray) -> np.ndarray:
+        """The sums by node, feature and bin."""
+        lines, parts = sums.reshape(-1, self.width), []
+        for shape, own in zip(self.shapes, np.split(lines, self.offsets[1:], axis=1)):
+            parts += [own.reshape(-1, *shape).sum(axis) for axis in (2, 1)] if len(shape) == 2 else [own]
+        return np.hstack(parts).ravel()
+
+
 @dataclass(frozen=True)
 class ForestGrowth:
     """Bootstrapped squared-error trees, for features that have ``sizes`` bins. Every split tries every bin of each."""
@@ -179,9 +208,13 @@ class ForestGrowth:
         smaller, spans = tree.left[splits["nodes"]] + splits["right_is_smaller"], splits["nodes"] // self._span_nodes
         return [_Span(number, span, tree, smaller[spans == span]) for span in np.unique(spans).tolist()]
 
+    def _bundles(self, spans: Sequence[_Span]) -> _Bundles:
+        """The bundles of a level. They follow from its depth alone, so sums round alike however spans are dealt."""
+        return _Bundles(self.sizes, 2 ** max(spans[0].tree.depth - 1, 0))
+
     def _scans(self, blocks: DataFrame, n_slices: int, spans: Sequence[_Span]) -> list[DataFrame]:
         """The sums of each span and slice. The spans are dealt to enough scans to fit a task and to use all cores."""
-        n_slots = sum(len(span.nodes) for span in spans) * sum(self.sizes)
+        n_slots = sum(len(span.nodes) for span in spans) * self._bundles(spans).width
         cores = blocks.sparkSession.sparkContext.defaultParallelism
         fitting = range(math.ceil(n_slots / _SLOTS_PER_TASK), len(spans))
         n_scans = next((n for n in fitting if _keeps_cores_busy(n * n_slices, cores)), len(spans))
@@ -189,23 +222,24 @@ class ForestGrowth:
 
     def _sum_slice(self, spans: Sequence[_Span], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row of ``_SUMS`` per span. Draws and prices are the parts of one complex number, so one pass adds both."""
-        *offsets, width = self._offsets
+        bundles = self._bundles(spans)
         finders = LeafFinder.sharing_grids([span.tree for span in spans], [span.lines() for span in spans])
-        sums = [np.zeros(len(span.nodes) * width, complex) for span in spans]
+        sums = [np.zeros(len(span.nodes) * bundles.width, complex) for span in spans]
         blocks, own_slice = map(self._unpack, _records(batches)), None
         while run := list(islice(blocks, _BLOCKS_PER_RUN)):
             own_slice, walks = run[0].slice, [leaves_by_tree(finders, block.bins) for block in run]
+            slots = [bundles.slots(block.bins) for block in run]
             for span, own in zip(spans, sums):
                 seed = (self.seed, span.tree_number)
-                samples = [block.sample(seed, next(walk), width) for block, walk in zip(run, walks)]
-                for feature, offset in enumerate(offsets):
-                    for block, (drawn, slots, amounts) in zip(run, samples):
-                        np.add.at(own[offset:], slots + block.bins[feature].take(drawn, mode="clip"), amounts)
+                samples = [block.sample(seed, next(walk), bundles.width) for block, walk in zip(run, walks)]
+                for bundle in zip(*slots):
+                    for within, (drawn, first_slots, amounts) in zip(bundle, samples):
+                        np.add.at(own, first_slots + within.take(drawn, mode="clip"), amounts)
         if own_slice is None:
             return
         for span, own in zip(spans, sums):
             place = {"tree": span.tree_number, "span": span.number, "slice": own_slice, "nodes": span.nodes}
-            yield pa.RecordBatch.from_pylist([place | _sparse(own)])
+            yield pa.RecordBatch.from_pylist([place | _sparse(bundles.by_feature(own))])
 
     def _splits(self, sums: DataFrame, keep_sums: bool) -> DataFrame:
         """The ``nodes`` that a split helps, with their best splits. Their sums are kept if their children need them."""

@@ -1,6 +1,7 @@
 """Forests of large tables, which keep nothing per row and tree, against trees found by trying every split."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 from pyspark.ml.regression import RandomForestRegressor
@@ -367,3 +368,25 @@ def test_the_forests_of_price_ranges_start_without_a_scan_of_all_rows(spark, hol
     rows = spark.range(0, 1_000, 1, 10).selectExpr("IF(id < 999, id, raise_error('the last row was read')) AS id")
     with pytest.raises(InterruptedError):
         price_intervals(Holdout(holdout.preparation, rows.withColumn("is_test", F.lit(False))))
+
+
+def packed_block(number, bins, labels):
+    record = {"slice": 0, "block": number, "bins": bins.tobytes(), "prices": labels.tobytes()}
+    return pa.RecordBatch.from_pylist([record])
+
+
+@pytest.mark.parametrize(("sizes", "n_passes"), [((30, 7, 300, 5), 2), ((30, 7, 300), 2), ((900, 800, 3, 1), 3)])
+def test_features_summed_in_pairs_get_the_sums_of_each_alone(sizes, n_passes):
+    random = np.random.default_rng(4)
+    bins, labels = random.integers(sizes, size=(9_000, len(sizes))).astype(np.uint16), random.random(9_000)
+    growth, root = ForestGrowth(sizes, min_leaf_rows=1, seed=7), _Span(0, 0, Tree.root(0.0), np.array([0]))
+    assert len(growth._bundles([root]).slots(bins.T)) == n_passes
+    (found,) = next(growth._sum_slice([root], iter([packed_block(0, bins, labels)]))).to_pylist()
+    drawn, times = bootstrap((7, 0, 0, 0), np.ones(9_000, bool))
+    draws, totals = (
+        np.concatenate([np.bincount(line, weights, size) for line, size in zip(bins[drawn].T, sizes)])
+        for weights in (times, times * labels[drawn])
+    )
+    assert found["used"] == np.packbits(draws > 0).tobytes()
+    assert np.frombuffer(found["draws"], np.int64).tolist() == draws[draws > 0].tolist()
+    assert np.allclose(np.frombuffer(found["totals"]), totals[draws > 0], rtol=1e-12)
