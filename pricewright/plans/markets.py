@@ -6,15 +6,16 @@ that MLlib grows needs a distributed job for each market.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import islice
+from itertools import accumulate, islice
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.errors import DataError
-from pricewright.functions.columns import column
+from pricewright.functions.columns import column, constant_array
 from pricewright.functions.numeric import round_half_even
 from pricewright.models import STANDARD_REGRESSORS, LeastSquares, Regressor
 from pricewright.models.linear import LinearProblem, prediction_per
@@ -31,6 +32,7 @@ from pricewright.storage.versions import VersionedFolder
 
 _NUMBER = "market_no"
 _MARKETS_PER_BATCH = 1_000
+_ROWS_PER_TASK = 500_000
 _SCORES = "market string, model string, model_order int, n_test long, rmsle double"
 
 
@@ -57,10 +59,10 @@ def compare_by_market(
 
     with output.publish() as version, temporary(spark, "scores") as scores:
         report = (version / "markets").write_table(sizes.withColumnRenamed("market", market)).toDF(*sizes.columns)
-        largest_first = (row.market for row in report.where("NOT skipped").orderBy(F.desc("n")).toLocalIterator())
+        largest_first = report.where("NOT skipped").orderBy(F.desc("n")).select("market", "n").toLocalIterator()
         scores.write_table(literal_table(spark, [], _SCORES))
-        while names := list(islice(largest_first, _MARKETS_PER_BATCH)):
-            found = literal_table(spark, _score_markets(sales, names, spec, regressors, markets_at_once), _SCORES)
+        while batch := dict(islice(largest_first, _MARKETS_PER_BATCH)):
+            found = literal_table(spark, _score_markets(sales, batch, spec, regressors, markets_at_once), _SCORES)
             found.coalesce(1).write.parquet(scores.path, mode="append")
 
         rounded = scores.read_table(_SCORES).withColumn("rmsle", round_half_even("rmsle"))
@@ -76,10 +78,10 @@ def compare_by_market(
 
 
 def _score_markets(
-    sales: DataFrame, names: Sequence[str], spec: FeatureSpec, regressors: Mapping[str, Regressor], at_once: int
+    sales: DataFrame, sizes: Mapping[str, int], spec: FeatureSpec, regressors: Mapping[str, Regressor], at_once: int
 ) -> Iterator[tuple[object, ...]]:
-    """The rows of ``_SCORES`` for a batch of markets."""
-    spark = sales.sparkSession
+    """The rows of ``_SCORES`` for a batch of markets, given with their numbers of sales."""
+    spark, names = sales.sparkSession, list(sizes)
     numbers = Lookup.of(literal_table(spark, enumerate(names), f"{_NUMBER} int, market string"))
     members = numbers.join(sales, ["market"], "inner")
     preparation, marked = in_parallel(
@@ -91,8 +93,7 @@ def _score_markets(
         _NUMBER, "is_test", *map(column, (spec.key, *spec.prepared, spec.target))
     )
     with temporary(spark, "markets") as folder:
-        # By range, a large market spans many tasks and yet each task writes to few folders.
-        laid_out = folder.write_table(prepared.repartitionByRange(_NUMBER, column(spec.key)), partition_by=[_NUMBER])
+        laid_out = folder.write_table(_in_stretches(prepared, spec.key, list(sizes.values())), partition_by=[_NUMBER])
         for order, (model, regressor) in enumerate(regressors.items(), start=1):
             if isinstance(regressor, LeastSquares):
                 figures = _score_least_squares(laid_out, spec, len(names))
@@ -102,6 +103,18 @@ def _score_markets(
             yield from ((name, model, order, *own) for name, own in zip(names, figures, strict=True))
 
 
+def _in_stretches(rows: DataFrame, key: str, sizes: Sequence[int]) -> DataFrame:
+    """Deal the markets end to end to equal tasks, so that a large one spans many and each task meets few markets.
+
+    The sizes are known, which spares the scan by which ``repartitionByRange`` would find its bounds.
+    """
+    *starts, total = accumulate(sizes, initial=0)
+    n_tasks = math.ceil(total / _ROWS_PER_TASK)
+    start, size = (constant_array(figures, "long")[F.col(_NUMBER)] for figures in (starts, sizes))
+    place = start + F.pmod(F.xxhash64(column(key)), size)
+    return rows.repartitionById(n_tasks, (place / total * n_tasks).cast("int"))
+
+
 def _score_least_squares(prepared: DataFrame, spec: FeatureSpec, n_markets: int) -> list[tuple[int, float]]:
     moments = measure_moments_by(prepared.where("NOT is_test"), [*spec.prepared, spec.target], _NUMBER)
     if len(moments) < n_markets or any(found.with_gaps for found in moments.values()):

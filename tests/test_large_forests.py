@@ -11,7 +11,7 @@ from pricewright import FeatureSpec, Holdout, VersionedFolder, run_price_models
 from pricewright.models import FOREST, LINEAR, LeastSquares, PriceModels, RandomForest, explain, tree_nodes, trees
 from pricewright.models.forest_growth import ForestGrowth, _Span, bootstrap
 from pricewright.models.tree_nodes import Grid, LeafFinder, Tree, leaves_by_tree
-from pricewright.plans import training
+from pricewright.plans import markets, training
 from pricewright.plans.intervals import price_intervals
 from pricewright.plans.markets import compare_by_market
 from pricewright.plans.run_report import report_on
@@ -390,3 +390,14 @@ def test_features_summed_in_pairs_get_the_sums_of_each_alone(sizes, n_passes):
     assert found["used"] == np.packbits(draws > 0).tobytes()
     assert np.frombuffer(found["draws"], np.int64).tolist() == draws[draws > 0].tolist()
     assert np.allclose(np.frombuffer(found["totals"]), totals[draws > 0], rtol=1e-12)
+
+
+def test_uneven_markets_fill_equal_tasks_without_a_scan_for_bounds(spark, monkeypatch):
+    monkeypatch.setattr(markets, "_ROWS_PER_TASK", 2_000)
+    rows = spark.range(10_000).selectExpr("id", "IF(id < 9000, 0, 1) AS market_no")
+    dealt = markets._in_stretches(rows, "id", [9_000, 1_000])
+    assert "rangepartitioning" not in plan_of(dealt)
+    found = dealt.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(found.id) == list(range(10_000))
+    assert found.task.value_counts().tolist() == pytest.approx([2_000] * 5, rel=0.1)
+    assert set(found.task[found.market_no == 1]) == {4}
