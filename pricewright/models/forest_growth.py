@@ -31,6 +31,8 @@ _BLOCK_ROWS = 32_768
 _FEWEST_SLICES, _MOST_SLICE_ROWS = 4, 8_000_000
 # The sums of one tree and feature stay in that cache while a run of this many blocks is added to them.
 _BLOCKS_PER_RUN = 8
+# While a tree has at most this many slots, it pays more to keep one block there for all trees.
+_FEW_SLOTS = 32_768
 # Bin numbers are shuffled side by side in the bits of a few longs. Leaving out the sign bit keeps their order.
 _WORD_BITS = 63
 # A slot holds the two sums of one node, feature and bin, in 16 bytes.
@@ -226,7 +228,8 @@ class ForestGrowth:
         finders = LeafFinder.sharing_grids([span.tree for span in spans], [span.lines() for span in spans])
         sums = [np.zeros(len(span.nodes) * bundles.width, complex) for span in spans]
         blocks, own_slice = map(self._unpack, _records(batches)), None
-        while run := list(islice(blocks, _BLOCKS_PER_RUN)):
+        has_few_slots = max(len(span.nodes) for span in spans) * sum(self.sizes) <= _FEW_SLOTS
+        while run := list(islice(blocks, 1 if has_few_slots else _BLOCKS_PER_RUN)):
             own_slice, walks = run[0].slice, [leaves_by_tree(finders, block.bins) for block in run]
             slots = [bundles.slots(block.bins) for block in run]
             for span, own in zip(spans, sums):

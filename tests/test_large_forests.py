@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricewright import FeatureSpec, Holdout, VersionedFolder, run_price_models
 from pricewright.models import FOREST, LINEAR, LeastSquares, PriceModels, RandomForest, explain, tree_nodes, trees
-from pricewright.models.forest_growth import ForestGrowth, _Span, bootstrap
+from pricewright.models.forest_growth import ForestGrowth, _Block, _Span, bootstrap
 from pricewright.models.tree_nodes import Grid, LeafFinder, Tree, leaves_by_tree
 from pricewright.plans import markets, training
 from pricewright.plans.intervals import price_intervals
@@ -401,3 +401,12 @@ def test_uneven_markets_fill_equal_tasks_without_a_scan_for_bounds(spark, monkey
     assert sorted(found.id) == list(range(10_000))
     assert found.task.value_counts().tolist() == pytest.approx([2_000] * 5, rel=0.1)
     assert set(found.task[found.market_no == 1]) == {4}
+
+
+def test_small_trees_all_take_a_block_before_the_next_is_read(monkeypatch):
+    visits, sample = [], _Block.sample
+    monkeypatch.setattr(_Block, "sample", lambda block, *given: visits.append(block.number) or sample(block, *given))
+    roots = [_Span(number, 0, Tree.root(0.0), np.array([0])) for number in range(2)]
+    blocks = (packed_block(number, np.zeros((50, 1), np.uint8), np.ones(50)) for number in range(3))
+    assert len(list(ForestGrowth([2], min_leaf_rows=1, seed=7)._sum_slice(roots, blocks))) == 2
+    assert visits == [0, 0, 1, 1, 2, 2]
