@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.models.tree_nodes import LeafFinder, Tree, leaves_by_tree
+from pricewright.models.tree_nodes import Chain, LeafFinder, Tree, leaves_by_tree
 from pricewright.storage.location import checkpointed
 
 # A block fits the processor's cache. Every slice ships sums for all open nodes, so it pays to give each many rows.
@@ -37,8 +37,8 @@ _FEW_SLOTS = 32_768
 _WORD_BITS = 63
 # A slot holds the two sums of one node, feature and bin, in 16 bytes.
 _SLOTS_PER_SPAN, _SLOTS_PER_TASK = 1_000_000, 8_000_000
-# Two features are summed as one while that takes at most this many slots in a tree.
-_SLOTS_PER_PAIR = 150_000
+# Two features are summed as one while a tree's slots for the pair fit that cache beside a block.
+_SLOTS_PER_PAIR = 20_000
 
 # A bootstrap draws a row a Poisson(1) number of times. This is that number for each 16-bit random value.
 _POISSON_SHARES = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
@@ -81,18 +81,23 @@ class _Block(NamedTuple):
     bins: np.ndarray
     prices: np.ndarray
 
-    def sample(self, seed: Sequence[int], lines: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    def generator(self, seed: int, tree_number: int) -> np.random.PCG64:
+        """The random numbers by which a tree draws these rows."""
+        return np.random.PCG64((seed, tree_number, self.slice, self.number))
+
+    def sample(self, generator: np.random.PCG64, lines: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
         """The drawn rows that have a line of ``width`` slots: their positions, their first slots, their amounts."""
-        drawn, times = bootstrap((*seed, self.slice, self.number), lines >= 0)
+        drawn, times = bootstrap(generator, lines >= 0)
         amounts = times.astype(complex)
         np.multiply(amounts.real, self.prices.take(drawn, mode="clip"), out=amounts.imag)
         return drawn, np.multiply(lines.take(drawn, mode="clip"), width, dtype=np.intp), amounts
 
 
-def bootstrap(seed: Sequence[int], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def bootstrap(seed: Sequence[int] | np.random.PCG64, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions of the ``wanted`` rows that a bootstrap draws, and how often it draws each."""
-    random = np.random.PCG64(seed).random_raw(math.ceil(len(wanted) / 4)).view(np.uint16)[: len(wanted)]
-    drawn = np.flatnonzero((random >= _FIRST_DRAWN) & wanted)
+    generator = seed if isinstance(seed, np.random.PCG64) else np.random.PCG64(seed)
+    random = generator.random_raw(math.ceil(len(wanted) / 4)).view(np.uint16)[: len(wanted)]
+    (drawn,) = ((random >= _FIRST_DRAWN) & wanted).nonzero()
     return drawn, _TIMES_DRAWN.take(random.take(drawn, mode="clip"), mode="clip")
 
 
@@ -225,16 +230,18 @@ class ForestGrowth:
     def _sum_slice(self, spans: Sequence[_Span], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row of ``_SUMS`` per span. Draws and prices are the parts of one complex number, so one pass adds both."""
         bundles = self._bundles(spans)
-        finders = LeafFinder.sharing_grids([span.tree for span in spans], [span.lines() for span in spans])
+        trees, lines = [span.tree for span in spans], [span.lines() for span in spans]
+        finders = Chain.for_all(trees, lines) or LeafFinder.sharing_grids(trees, lines)
         sums = [np.zeros(len(span.nodes) * bundles.width, complex) for span in spans]
         blocks, own_slice = map(self._unpack, _records(batches)), None
         has_few_slots = max(len(span.nodes) for span in spans) * sum(self.sizes) <= _FEW_SLOTS
         while run := list(islice(blocks, 1 if has_few_slots else _BLOCKS_PER_RUN)):
             own_slice, walks = run[0].slice, [leaves_by_tree(finders, block.bins) for block in run]
             slots = [bundles.slots(block.bins) for block in run]
-            for span, own in zip(spans, sums):
-                seed = (self.seed, span.tree_number)
-                samples = [block.sample(seed, next(walk), bundles.width) for block, walk in zip(run, walks)]
+            # Seeding between the passes over a block is several times slower, as those push its code out of the cache.
+            generators = iter([block.generator(self.seed, span.tree_number) for span in spans for block in run])
+            for own in sums:
+                samples = [block.sample(next(generators), next(walk), bundles.width) for block, walk in zip(run, walks)]
                 for bundle in zip(*slots):
                     for within, (drawn, first_slots, amounts) in zip(bundle, samples):
                         np.add.at(own, first_slots + within.take(drawn, mode="clip"), amounts)

@@ -5,8 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
-from itertools import zip_longest
-from operator import iand
+from itertools import pairwise, zip_longest
+from operator import iand, itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,10 @@ _MOST_GRID_CELLS = 100_000
 _LEVELS_ABOVE_SIEVE, _SIEVE_LEVELS = 4, 6
 # Descending one level costs about as much as sieving by this many features.
 _FEATURES_PER_LEVEL = 3
+# The states of a chain multiply with each feature, and each state has a bit for every leaf.
+_MOST_CHAIN_STEPS, _MOST_CHAIN_LEAVES, _MOST_CHAIN_ENTRIES = 2, 2_048, 1_000_000
+# A task holds the chains of all its trees at once.
+_MOST_CHAIN_BYTES = 64 * 1024 * 1024
 
 
 class Tree(NamedTuple):
@@ -196,6 +200,58 @@ class Sieve:
         return start
 
 
+class Chain:
+    """Finds the leaves of rows at any depth by a cell of ``grid``, then one lookup for each feature outside the grid.
+
+    A state stands for the leaves that the bins seen so far leave possible. It is held as the start of its line in the
+    next table, and a row's bin picks the next state from that line. The last table holds the labels of the leaves.
+    The tables are larger than those of a sieve, so they pay off where one tree takes many rows in a run.
+    """
+
+    def __init__(self, grid: Grid, steps: Sequence[tuple[int, np.ndarray]]) -> None:
+        self.grid, self._steps = grid, steps[len(grid.cuts) :]
+        self._starts, corners = 0, grid.corners()
+        for feature, table in steps[: len(grid.cuts)]:
+            self._starts = table.take(self._starts + corners[feature])
+
+    @classmethod
+    def for_all(cls, trees: Sequence[Tree], labels: Sequence[np.ndarray]) -> list[Chain]:
+        """A chain for each tree, all on one grid.
+
+        There are none if grids alone would do, if the features are too many, or if a table would be too large.
+        """
+        if all(_upper_levels(tree)[0] == tree.depth for tree in trees):
+            return []
+        inside, outside = {}, {}
+        for feature, last_bin in sorted(_last_bins(trees), key=itemgetter(1), reverse=True):
+            fits = math.prod(inside.values()) * (last_bin + 1) <= _MOST_GRID_CELLS
+            (inside if fits else outside)[feature] = last_bin + 1
+        if not inside or len(outside) > _MOST_CHAIN_STEPS:
+            return []
+        grid = Grid({feature: set(range(n_bins - 1)) for feature, n_bins in inside.items()})
+        sizes, chains, n_bytes = inside | dict(reversed(outside.items())), [], 0
+        for tree, own in zip(trees, labels, strict=True):
+            tables = _chain_tables(tree, sizes, own)
+            n_bytes += sum(table.nbytes for table in tables)
+            if not tables or n_bytes > _MOST_CHAIN_BYTES:
+                return []
+            chains.append(cls(grid, list(zip(sizes, tables))))
+        return chains
+
+    def places(self, bins: np.ndarray) -> list[np.ndarray]:
+        """Where the rows' bins are in the lines of any chain on the same grid."""
+        lines = ((feature, _narrowed(np.arange(table.shape[1]))) for feature, table in self._steps)
+        return [line.take(bins[feature], mode="clip") for feature, line in lines]
+
+    def leaves(self, bins: np.ndarray, cells: np.ndarray, places: Sequence[np.ndarray] = ()) -> np.ndarray:
+        """The label of the leaf that each row reaches, from the rows' ``cells`` in ``grid``."""
+        found = self._starts.take(cells, mode="clip")
+        for (_, table), own in zip(self._steps, places or self.places(bins)):
+            found += own
+            found = table.take(found, mode="clip")
+        return found
+
+
 class LeafFinder:
     """Finds the leaves of rows. The cuts of a tree's upper levels form a grid, so one lookup passes them all.
 
@@ -234,6 +290,9 @@ class LeafFinder:
         grids = list(map(Grid, pooled))
         return [cls(tree, grids[number], own, last_bins) for tree, number, own in zip_longest(trees, numbers, labels)]
 
+    def places(self, bins: np.ndarray) -> list[np.ndarray]:
+        return self.sieve.places(bins) if self.sieve else []
+
     def leaves(
         self, bins: np.ndarray, cells: np.ndarray | None = None, places: Sequence[np.ndarray] = ()
     ) -> np.ndarray:
@@ -250,12 +309,12 @@ class LeafFinder:
         return self._labels.take(self.tree.descend(bins, found.astype(np.int64), self._levels_left), mode="clip")
 
 
-def leaves_by_tree(finders: Sequence[LeafFinder], bins: np.ndarray) -> Iterator[np.ndarray]:
-    """The leaves of the rows in each tree, by the finders of one call of ``LeafFinder.sharing_grids``.
+def leaves_by_tree(finders: Sequence[LeafFinder | Chain], bins: np.ndarray) -> Iterator[np.ndarray]:
+    """The leaves of the rows in each tree, by the finders of one ``LeafFinder.sharing_grids`` or ``Chain.for_all``.
 
-    The rows' cells in a grid are found once, and kept until its last tree. Their places are the same in all sieves.
+    The rows' cells in a grid are found once, and kept until its last tree. Their places are the same for all trees.
     """
-    places = next((finder.sieve.places(bins) for finder in finders if finder.sieve), ())
+    places = next(filter(None, (finder.places(bins) for finder in finders)), ())
     last_user, cells = {finder.grid: finder for finder in finders}, {}
     for finder in finders:
         if finder.grid not in cells:
@@ -265,6 +324,35 @@ def leaves_by_tree(finders: Sequence[LeafFinder], bins: np.ndarray) -> Iterator[
             del cells[finder.grid]
 
 
+def _chain_tables(tree: Tree, sizes: Mapping[int, int], labels: np.ndarray) -> list[np.ndarray]:
+    """A table for each feature of ``sizes`` in turn, or none if one would be too large."""
+    leaves, tables = tree.leaves(), []
+    states = np.packbits(np.ones((1, len(leaves)), bool), axis=1)
+    for feature, n_bins in sizes.items():
+        if max(len(states) * n_bins, states.size) > _MOST_CHAIN_ENTRIES or len(leaves) > _MOST_CHAIN_LEAVES:
+            return []
+        table, states = _next_states(states, *tree.bin_ranges(feature, n_bins)[:, leaves], n_bins)
+        tables.append(table)
+    found = labels[leaves[np.unpackbits(states, axis=1).argmax(axis=1)]]
+    linked = [(table * after.shape[1]).astype(np.min_scalar_type(after.size)) for table, after in pairwise(tables)]
+    return [*linked, found[tables[-1]]]
+
+
+def _next_states(states: np.ndarray, low: np.ndarray, stop: np.ndarray, n_bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the next state by state and bin, and those states. A state has a bit for each leaf."""
+    bins = np.arange(n_bins)[:, None]
+    allowed = np.packbits((low <= bins) & (bins < stop), axis=1)
+    # Along a line the state changes only where one of its leaves begins.
+    state, leaf = np.divmod(np.flatnonzero(np.unpackbits(states).view(bool)), 8 * states.shape[1])
+    begins = np.zeros(len(states) * n_bins, bool)
+    begins[state * n_bins + low[leaf]] = True
+    changes = np.flatnonzero(begins)
+    left_over = states[changes // n_bins] & allowed[changes % n_bins]
+    _, first, numbers = np.unique(left_over.view(f"V{states.shape[1]}").ravel(), return_index=True, return_inverse=True)
+    table = numbers.astype(np.int32).repeat(np.diff(changes, append=len(begins)))
+    return table.reshape(-1, n_bins), left_over[first]
+
+
 def _narrowed(numbers: np.ndarray) -> np.ndarray:
     return numbers.astype(np.min_scalar_type(numbers.max()))
 

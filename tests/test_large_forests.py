@@ -410,3 +410,46 @@ def test_small_trees_all_take_a_block_before_the_next_is_read(monkeypatch):
     blocks = (packed_block(number, np.zeros((50, 1), np.uint8), np.ones(50)) for number in range(3))
     assert len(list(ForestGrowth([2], min_leaf_rows=1, seed=7)._sum_slice(roots, blocks))) == 2
     assert visits == [0, 0, 1, 1, 2, 2]
+
+
+def reachable_tree(random, sizes, depth):
+    """A random tree in which every split divides the bins that reach its node."""
+    tree = Tree.root(0.0)
+    for level in range(depth):
+        nodes = np.array(tree.level(level))
+        feature = random.integers(len(sizes), size=len(nodes))
+        low, stop = np.array([tree.bin_ranges(*each) for each in enumerate(sizes)])[feature, :, nodes].T
+        splits = {"nodes": nodes, "feature": feature, "last_left": random.integers(low, np.maximum(stop - 1, low + 1))}
+        splits |= {name: random.random(len(nodes)) for name in ("gain", "left_price", "right_price")}
+        tree = tree.with_splits({name: values[stop - low > 1] for name, values in splits.items()})
+    return tree
+
+
+def assert_deep_levels_are_summed(sizes):
+    random = np.random.default_rng(5)
+    grown = [reachable_tree(random, sizes, depth) for depth in (9, 9, 5, 1, 0)]
+    spans = [_Span(number, 0, tree, np.array(tree.level(tree.depth))[::2]) for number, tree in enumerate(grown)]
+    bins, labels = random.integers(sizes, size=(30_000, len(sizes))).astype(np.uint16), np.arange(30_000.0)
+    batches = ForestGrowth(sizes, min_leaf_rows=1, seed=7)._sum_slice(spans, iter([packed_block(0, bins, labels)]))
+    for span, batch in zip(spans, batches, strict=True):
+        lines = span.lines()[span.tree.descend(bins.T, np.zeros(30_000, np.int64), span.tree.depth)].astype(np.int64)
+        drawn, times = bootstrap((7, span.tree_number, 0, 0), lines >= 0)
+        slots = (lines[drawn, None] * sum(sizes) + np.cumsum([0, *sizes[:-1]]) + bins[drawn]).ravel()
+        draws, totals = (np.bincount(slots, weights.repeat(len(sizes))) for weights in (times, times * labels[drawn]))
+        (found,) = batch.to_pylist()
+        assert np.array_equal(np.unpackbits(np.frombuffer(found["used"], np.uint8)).nonzero(), draws.nonzero())
+        assert np.frombuffer(found["draws"], np.int64).tolist() == draws[draws > 0].tolist()
+        assert np.frombuffer(found["totals"]).tolist() == totals[draws > 0].tolist()
+
+
+@pytest.mark.parametrize("sizes", [(130, 100, 337, 52), (130, 100, 1024, 9), (700, 600)])
+def test_deep_levels_of_few_features_are_summed_without_a_sieve(monkeypatch, sizes):
+    monkeypatch.setattr(tree_nodes.Sieve, "paths", lambda *_: pytest.fail("rows were sieved"))
+    assert_deep_levels_are_summed(sizes)
+
+
+@pytest.mark.parametrize("limit", ["STEPS", "LEAVES", "ENTRIES", "BYTES"])
+def test_trees_too_large_for_chains_get_the_same_sums(monkeypatch, limit):
+    monkeypatch.setattr(tree_nodes, f"_MOST_CHAIN_{limit}", 1)
+    monkeypatch.setattr(tree_nodes.Chain, "leaves", lambda *_: pytest.fail("a chain exceeds its limits"))
+    assert_deep_levels_are_summed((130, 100, 337, 52))
