@@ -32,7 +32,7 @@ from pricewright.models.base import Model
 from pricewright.models.forest_growth import ForestGrowth
 from pricewright.models.tree_nodes import LeafFinder, Tree, leaves_by_tree
 from pricewright.operators.preparation import feature_vector
-from pricewright.operators.quantiles import cut_points
+from pricewright.operators.quantiles import counted_cuts
 from pricewright.operators.reshape import spread_if_small
 from pricewright.operators.split import SEED
 from pricewright.session import cached, heap_per_task, in_parallel
@@ -57,13 +57,24 @@ class Bins:
     cuts: Mapping[str, Sequence[float]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], for_numbers: int, for_codes: int) -> Bins:
-        """Whole-number features are taken for category codes, whose neighbours are unrelated and need finer bins."""
+    def fit(
+        cls, rows: DataFrame, features: Sequence[str], target: str, for_numbers: int, for_codes: int
+    ) -> tuple[Bins, int]:
+        """The bins and the number of rows. Raises ``DataError`` unless there are rows and all are complete.
+
+        Whole-number features are taken for category codes, whose neighbours are unrelated and need finer bins.
+        """
         codes = {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
-        cuts = cut_points(rows, {name: for_codes if name in codes else for_numbers for name in features}, codes)
-        if len(cuts) < len(features):
+        # The first feature is given the gaps of all columns, so the scan for its cuts also counts the incomplete rows.
+        has_gap = F.array_contains(F.array(*(as_number(name).isNull() for name in (*features, target))), True)
+        marked = rows.withColumn(features[0], F.when(~has_gap, column(features[0])))
+        found = counted_cuts(marked, {name: for_codes if name in codes else for_numbers for name in features}, codes)
+        if len(found) < len(features):
             raise DataError("there are no complete rows to train on")
-        return cls(cuts)
+        _, n_rows, n_incomplete = found[features[0]]
+        if n_incomplete:
+            raise DataError(f"{n_incomplete} training rows have missing values")
+        return cls({name: own.cuts for name, own in found.items()}), n_rows
 
     @property
     def columns(self) -> list[str]:
@@ -338,13 +349,7 @@ def _binned(
     rows: DataFrame, features: Sequence[str], target: str, key: str | None, number_bins: int, code_bins: int
 ) -> tuple[Bins, DataFrame, int]:
     """The bins, ``(*bin numbers, label, ticket)`` for each row, and the number of rows."""
-    has_gap = F.array_contains(F.array(*(as_number(name).isNull() for name in (*features, target))), True)
-    bins, (n_rows, n_incomplete) = in_parallel(
-        rows.sparkSession,
-        [partial(Bins.fit, rows, features, number_bins, code_bins), rows.agg(F.count("*"), F.count_if(has_gap)).first],
-    )
-    if n_incomplete:
-        raise DataError(f"{n_incomplete} training rows have missing values")
+    bins, n_rows = Bins.fit(rows, features, target, number_bins, code_bins)
     ticket = F.xxhash64(*([column(key)] if key else [*bins.columns, "_label"]))
     binned = bins.with_numbers(rows).withColumn("_label", as_number(target))
     return bins, binned.select(*bins.columns, F.col("_label").alias("label"), ticket.alias("ticket")), n_rows

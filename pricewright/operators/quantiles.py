@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,6 +76,14 @@ def sample_std() -> Column:
     return F.expr("IF(n > 1, sqrt(squares / (n - 1)), NULL)")
 
 
+class CountedCuts(NamedTuple):
+    """The cuts of a column, with the numbers of its values and of its gaps."""
+
+    cuts: list[float]
+    n: int
+    n_missing: int
+
+
 def cut_points(rows: DataFrame, bins: Mapping[str, int], whole: Container[str] = ()) -> dict[str, list[float]]:
     """For each column with values, ascending cuts that divide it into about as many bins as it is given.
 
@@ -82,6 +91,11 @@ def cut_points(rows: DataFrame, bins: Mapping[str, int], whole: Container[str] =
     own. A value equal to a cut belongs above it. Unlike a sketch, the cuts never depend on the order of the rows.
     A column of ``whole`` numbers whose range has no more values than bins gets a bin for each, however rare.
     """
+    return {name: found.cuts for name, found in counted_cuts(rows, bins, whole).items()}
+
+
+def counted_cuts(rows: DataFrame, bins: Mapping[str, int], whole: Container[str] = ()) -> dict[str, CountedCuts]:
+    """Like ``cut_points``, with the counts that the same scans yield."""
     names = list(bins)
     count = f"array({', '.join(str(int(bins[name])) for name in names)})[column_no]"
 
@@ -90,15 +104,16 @@ def cut_points(rows: DataFrame, bins: Mapping[str, int], whole: Container[str] =
 
     search = _CellSearch(rows, names, f"{level('below')} < {level('below + size')}", f"c.size * {count} > n")
     cuts = {}
-    found = search.run().where("n > 0").select("column_no", "n", "min_value", "max_value", "cells")
-    for column_no, n, smallest, largest, cells in sorted(found.collect()):
+    found = search.run().where("n > 0").select("column_no", "n", "n_missing", "min_value", "max_value", "cells")
+    for column_no, n, n_missing, smallest, largest, cells in sorted(found.collect()):
         name = names[column_no]
         if name in whole and 0 < largest - smallest < bins[name]:
-            cuts[name] = sorted({smallest + step + 1 for step in range(int(largest - smallest))})
+            steps = {smallest + step + 1 for step in range(int(largest - smallest))}
+            cuts[name] = CountedCuts(sorted(steps), n, n_missing)
             continue
         after = {math.nextafter(cell.high, math.inf) for cell in cells}
         before = {cell.low for cell in cells if cell.size * bins[name] > n}
-        cuts[name] = sorted(after | before)
+        cuts[name] = CountedCuts(sorted(after | before), n, n_missing)
     return cuts
 
 

@@ -6,7 +6,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from pricewright import DataError, FeatureSpec, Holdout, Location, VersionedFolder
-from pricewright.models import LINEAR_ONLY, BoostedTrees, RandomForest, explain
+from pricewright.models import LINEAR_ONLY, BoostedTrees, RandomForest, explain, trees
 from pricewright.models.base import load_model, save_model
 from pricewright.plans.intervals import price_intervals
 from pricewright.plans.markets import compare_by_market
@@ -181,3 +181,22 @@ def test_each_market_is_modelled_alone_and_small_ones_are_reported(spark, tmp_pa
     comparison = compare_by_market(sales, SPEC, "zone", output, LINEAR_ONLY, rows_above=20)
     assert sorted(tuples(comparison.drop("model"))) == [("", 16, 5, 0.0, True), ("a/b=c", 24, 6, 0.0, True)]
     assert sorted(tuples(output.read("markets"))) == [("", 21, False), ("A/B=C", 20, True), ("a/b=c", 30, False)]
+
+
+def test_one_scan_finds_the_bins_and_counts_the_rows(spark, steps):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    bins, _, n_rows = trees._binned(steps.mapInArrow(counted, steps.schema), FEATURES, "price", "id", 128, 1024)
+    assert (n_rows, n_read.value, bins.cuts["weak"]) == (600, 600, [1, 2])
+
+
+@pytest.mark.parametrize(("name", "gap"), [("strong", "double('NaN')"), ("weak", "NULL"), ("price", "NULL")])
+def test_rows_with_a_gap_in_any_column_are_counted_and_refused(steps, name, gap):
+    gappy = steps.withColumn(name, F.expr(f"IF(id < 7, {gap}, {name})"))
+    with pytest.raises(DataError, match="^7 training rows have missing values"):
+        SMALL_FOREST.fit(gappy, FEATURES, "price")
