@@ -45,6 +45,8 @@ _log = logging.getLogger(__name__)
 _MALFORMED = "_malformed_line"
 # Spark fails the whole read at a line with more fields than this, where it would otherwise flag that one line.
 _MAX_FIELDS = 1_000_000
+# This many rows are enough to show most columns of text for what they are.
+_OPENING_ROWS = 1_000
 _READ_FAILURE = re.compile(r"\[FAILED_READ_FILE[^\n]*")
 _OUTCOME_BY_RULE = {"has_target": "no_target", "enough_rows": "too_few_rows", "enough_columns": "too_few_columns"}
 
@@ -112,12 +114,24 @@ class CsvFile:
         return _sound_rows(*self.records.agg(F.count("*"), F.count_if("is_surplus")).first())
 
     def infer(self) -> TypedCsv:
-        """Type every column from all its fields, in a scan that also does the work of ``count_rows``."""
-        columns = sorted(infer_types(self.records).collect())
+        """Give every column the type that fits all its fields, in a scan that also does the work of ``count_rows``.
+
+        No field can turn a column of text into anything else, so where some opening rows show one, the scan leaves its
+        fields untested.
+        """
+        columns = sorted(infer_types(self.records.limit(_OPENING_ROWS)).collect())
         if not columns:
             return TypedCsv(self, ("string",) * len(self.names), 0)
+        types = {position: found.data_type for position, found in enumerate(columns)}
+        if columns[0].n_rows == _OPENING_ROWS:
+            # It takes at least one column to count the rows.
+            unsettled = [position for position, data_type in types.items() if data_type != "string"] or [0]
+            header = constant_array([self.header[position] for position in unsettled], "string")
+            fields = F.expr(f"array({', '.join(f'fields[{position}]' for position in unsettled)})")
+            columns = sorted(infer_types(self.records.withColumns({"header": header, "fields": fields})).collect())
+            types |= {position: found.data_type for position, found in zip(unsettled, columns, strict=True)}
         n_rows = _sound_rows(columns[0].n_rows, columns[0].n_surplus)
-        return TypedCsv(self, tuple(found.data_type for found in columns), n_rows)
+        return TypedCsv(self, tuple(types.values()), n_rows)
 
     def with_types(self, types: Mapping[str, str]) -> DataFrame:
         """The named columns with the given types. A line with surplus fields fails the job that meets it."""

@@ -10,6 +10,7 @@ import pytest
 from pricewright import DataError, DatasetRules, Location, VersionedFolder, read_csv
 from pricewright.plans.deliveries import load_deliveries
 from pricewright.plans.loading import load_first_valid
+from pricewright.sources import csv_files
 from pricewright.sources.csv_files import ROW_NUMBER, CsvFile, with_row_numbers, write_csv
 from pricewright.sources.csv_lines import CsvFeed, exported_path
 from pricewright.storage.location import materialize
@@ -192,3 +193,22 @@ def test_exported_parts_each_have_the_header_and_between_them_every_line(spark,
         assert found == given if in_order else sorted(found) == sorted(given)
         assert len(parts) > 1 or source_id == 3
     assert not Path(exported_path(folder, 4)).exists()
+
+
+def test_known_text_is_not_tested_again_but_the_last_row_still_decides_other_types(spark, tmp_path, monkeypatch):
+    scanned, infer_types = [], csv_files.infer_types
+    monkeypatch.setattr(csv_files, "infer_types", lambda records: scanned.append(records) or infer_types(records))
+    lines = [*["x,1,1,1,2024-01-02,true,true,"] * 2_999, "5,2,2.5,1d,6,false,NA,late"]
+    typed = CsvFile.open(spark, write(tmp_path, "long.csv", "a,b,c,d,e,f,g,h", *lines)).infer()
+    assert typed.types == ("string", "long", "double", "string", "string", "boolean", "string", "string")
+    assert typed.n_rows == 3_000
+    assert tuples(scanned[-1].selectExpr("count(*)", "max(size(fields))")) == [(3_000, 6)]
+
+
+@pytest.mark.parametrize("n_rows", [999, 1_000, 3_000])
+def test_a_file_of_text_alone_is_counted_and_checked_to_its_end(spark, tmp_path, n_rows):
+    lines = ["a,b", *["x,y"] * n_rows]
+    typed = CsvFile.open(spark, write(tmp_path, "text.csv", *lines)).infer()
+    assert (typed.types, typed.n_rows) == (("string", "string"), n_rows)
+    with pytest.raises(DataError, match=f"1 of {n_rows + 1} lines have more fields"):
+        CsvFile.open(spark, write(tmp_path, "ragged.csv", *lines, "x,y,z")).infer()
