@@ -11,30 +11,38 @@ import logging
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pricewright.errors import DataError
 from pricewright.functions.columns import column, constant_array
 from pricewright.functions.csv_fields import (
+    BOOLEAN,
+    FRACTION,
+    INTEGER,
+    TEXT,
     closes_quotes,
+    column_type,
     count_fields,
+    field_kind,
     is_blank,
     opens_quotes,
     parse_field,
     split_fields,
 )
 from pricewright.operators.ranking import number_runs
+from pricewright.operators.reshape import literal_table
 from pricewright.operators.validation import check_rules
 from pricewright.sources.csv_records import infer_types
 from pricewright.spec import DatasetRules
+from pricewright.storage.location import Location, draft_beside
 
 # Bookkeeping columns that say where in the file a row stood: its part, its split, and its place in the split.
 FILE_ORDER = ("_part", "_split", "_serial")
@@ -47,6 +55,9 @@ _MALFORMED = "_malformed_line"
 _MAX_FIELDS = 1_000_000
 # This many rows are enough to show most columns of text for what they are.
 _OPENING_ROWS = 1_000
+# Guessing every type takes more of them, since one gap changes the type of a column of integers or booleans.
+_GUESSING_ROWS = 10_000
+_KIND_BY_TYPE = {"long": INTEGER, "double": FRACTION, "boolean": BOOLEAN}
 _READ_FAILURE = re.compile(r"\[FAILED_READ_FILE[^\n]*")
 _OUTCOME_BY_RULE = {"has_target": "no_target", "enough_rows": "too_few_rows", "enough_columns": "too_few_columns"}
 
@@ -133,6 +144,23 @@ class CsvFile:
         n_rows = _sound_rows(columns[0].n_rows, columns[0].n_surplus)
         return TypedCsv(self, tuple(types.values()), n_rows)
 
+    def store(self, target: Location) -> DataFrame:
+        """Store the rows with the types that ``infer`` would give them, and return the stored copy.
+
+        One scan writes the rows with the types of the opening ones, and infers the true types from every field as it
+        goes. The file is parsed and written again only if those differ.
+        """
+        opening = self.records.coalesce(1).limit(_GUESSING_ROWS).where(~F.col("is_surplus"))
+        guess = replace(self, records=opening).infer().types
+        with draft_beside(target) as draft:
+            typed = self._infer_while_writing(guess, draft)
+            rows = typed.rows.drop(*FILE_ORDER)
+            if typed.types != guess:
+                _log.info("%s: later rows changed the type of a column, so the table is written again", target.path)
+                return target.write_table(rows)
+            draft.move_to(target)
+        return target.read_table(rows.schema)
+
     def with_types(self, types: Mapping[str, str]) -> DataFrame:
         """The named columns with the given types. A line with surplus fields fails the job that meets it."""
         absent = [name for name in types if name not in self.header]
@@ -143,6 +171,29 @@ class CsvFile:
             [parse_field(F.col("fields")[self.header.index(name)], types[name]).alias(name) for name in types]
         )
 
+    def _infer_while_writing(self, guess: Sequence[str], draft: Location) -> TypedCsv:
+        """Write the rows with the types that some of them have shown, and return the types that fit them all."""
+        values, known_kinds = {}, []
+        # Every task sends the observed expressions back with its result, so they are kept short.
+        totals = ["count(*) AS n_rows", "count_if(is_surplus) AS n_surplus"]
+        for position, data_type in enumerate(guess):
+            name = f"value_{position}"
+            values[name] = parse_field(F.col("fields")[position], data_type)
+            if data_type == "string":
+                known_kinds.append(F.lit(TEXT))
+            else:
+                # Only a field that gave no value can change the type of its column.
+                known_kinds.append(F.when(F.isnotnull(name), _KIND_BY_TYPE[data_type]))
+                totals.append(f"bit_or(kinds[{position}]) AS {name}")
+        kinds = F.zip_with("fields", F.array(known_kinds), lambda field, known: F.coalesce(known, field_kind(field)))
+        parsed = self.records.withColumns(values).select(*values, kinds.alias("kinds"), "is_surplus")
+        observation = Observation()
+        draft.write_table(parsed.observe(observation, *map(F.expr, totals)).select(*values).toDF(*self.names))
+        found = observation.get
+        seen = literal_table(draft.spark, [(found.get(name, TEXT),) for name in values], "kinds int")
+        types = tuple(row[0] for row in seen.select(column_type(F.col("kinds"))).collect())
+        return TypedCsv(self, types, _sound_rows(found["n_rows"], found["n_surplus"]))
+
 
 @dataclass(frozen=True)
 class TypedCsv:
@@ -172,15 +223,24 @@ class Attempt(NamedTuple):
 
 
 def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multi_line: bool | None = None
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str] | None = None,
+    multi_line: bool | None = None,
+    store_at: Location | None = None,
 ) -> DataFrame:
     """A CSV file as a table of ``long``, ``double``, ``boolean`` and ``string`` columns, with missing values as null.
 
     Types are inferred from every field, which costs a scan. ``types`` instead names the columns to read and their
     types. Either way, a line with more fields than the header fails the read. Stating ``multi_line`` spares the
     scan that finds out whether quoted fields hold line breaks.
+
+    With ``store_at`` the table is stored there and the stored copy is returned. The scan that writes it then also
+    infers the types; see ``CsvFile.store``.
     """
     file = CsvFile.open(spark, path, multi_line=multi_line)
+    if store_at is not None:
+        return file.store(store_at) if types is None else store_at.write_table(file.with_types(types))
     return file.infer().rows.drop(*FILE_ORDER) if types is None else file.with_types(types)
 
 

@@ -57,6 +57,14 @@ class Location:
         finally:
             stream.close()
 
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder another path on the same file system."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        file_system, path = self.hadoop_handles()
+        if not file_system.rename(path, target.hadoop_handles()[1]):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
     def exists(self) -> bool:
         file_system, path = self.hadoop_handles()
         return file_system.exists(path)
@@ -113,6 +121,16 @@ def temporary(spark: SparkSession, purpose: str) -> Iterator[Location]:
         _remove(own_folder)
 
 
+@contextmanager
+def draft_beside(target: Location) -> Iterator[Location]:
+    """Like ``temporary``, but next to ``target``, so that the block can keep the new folder by moving it there."""
+    own_folder = Location(target.spark, f"{target.path.rstrip('/')}-draft-{uuid.uuid4().hex}")
+    try:
+        yield own_folder
+    finally:
+        _remove(own_folder)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Put all scratch data of a block in one new folder, which is then removed. Results must be stored elsewhere."""

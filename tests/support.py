@@ -114,6 +114,12 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def bytes_read(spark):
+    """How many bytes Spark has read from local files so far."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+    return statistics.getLong("bytesRead")
+
+
 def _same(got, wanted):
     if isinstance(got, (list, tuple)):
         return len(got) == len(wanted) and all(map(_same, got, wanted))

@@ -14,7 +14,7 @@ from pricewright.sources import csv_files
 from pricewright.sources.csv_files import ROW_NUMBER, CsvFile, with_row_numbers, write_csv
 from pricewright.sources.csv_lines import CsvFeed, exported_path
 from pricewright.storage.location import materialize
-from tests.support import plan_of, settings, table, tuples
+from tests.support import bytes_read, plan_of, settings, table, tuples
 
 SMALL_RULES = DatasetRules(rows_above=2, columns_above=1)
 
@@ -212,3 +212,43 @@ def test_a_file_of_text_alone_is_counted_and_checked_to_its_end(spark, tmp_path,
     assert (typed.types, typed.n_rows) == (("string", "string"), n_rows)
     with pytest.raises(DataError, match=f"1 of {n_rows + 1} lines have more fields"):
         CsvFile.open(spark, write(tmp_path, "ragged.csv", *lines, "x,y,z")).infer()
+
+
+def test_a_file_that_is_stored_is_parsed_once(spark, tmp_path):
+    path = write(tmp_path, "long.csv", "id,area,note", *(f'{n},{n % 7 or "NA"},"a\n{"b" * 200}"' for n in range(10**5)))
+    before = bytes_read(spark)
+    stored = read_csv(spark, path, multi_line=True, store_at=Location(spark, str(tmp_path / "table")))
+    assert 1 <= (bytes_read(spark) - before) / Path(path).stat().st_size < 1.5
+    assert (stored.count(), stored.dtypes) == (10**5, [("id", "bigint"), ("area", "double"), ("note", "string")])
+
+
+@pytest.mark.parametrize(
+    "last_line",
+    ['+7,-0,FALSE,1e3,"two\nlines"', "NA,NA,NA,NA,NA", "9223372036854775808,1d,1,true,5", "2.5,1e999,true,late", "3"],
+)
+def test_the_last_row_decides_the_stored_types_as_it_does_the_inferred_ones(spark, tmp_path, last_line):
+    lines = ["-0,1.50,TRUE,,x", " 007 ,NA,false,NULL,"] * 6_000
+    path = write(tmp_path, "long.csv", "whole,a.b,fields,column_0,n_rows", *lines, last_line)
+    stored, inferred = read_csv(spark, path, store_at=Location(spark, str(tmp_path / "table"))), read_csv(spark, path)
+    assert spark.read.parquet(str(tmp_path / "table")).dtypes == stored.dtypes == inferred.dtypes
+    assert sorted(map(repr, tuples(stored))) == sorted(map(repr, tuples(inferred)))
+    assert sorted(each.name for each in tmp_path.iterdir()) == ["long.csv", "table"]
+
+
+def test_a_file_without_rows_and_one_with_stated_types_are_stored_too(spark, tmp_path):
+    folder = Location(spark, str(tmp_path))
+    empty = read_csv(spark, write(tmp_path, "empty.csv", "a,b"), store_at=folder / "empty")
+    assert (empty.dtypes, tuples(empty)) == ([("a", "string"), ("b", "string")], [])
+    read_csv(spark, write(tmp_path, "stated.csv", "a,b", "007,1"), {"a": "string"}, store_at=folder / "stated")
+    assert tuples((folder / "stated").read_table()) == [("007",)]
+
+
+def test_storing_leaves_nothing_of_a_ragged_file_and_never_replaces_a_table(spark, tmp_path):
+    target = Location(spark, str(tmp_path / "out" / "table"))
+    with pytest.raises(DataError, match="2 of 12002 lines have more fields"):
+        read_csv(spark, write(tmp_path, "ragged.csv", "a,b", "x,y,z", *["x,y"] * 12_000, "x,y,z"), store_at=target)
+    assert not list((tmp_path / "out").iterdir())
+    read_csv(spark, write(tmp_path, "first.csv", "a", 1), store_at=target)
+    with pytest.raises(FileExistsError):
+        read_csv(spark, write(tmp_path, "second.csv", "a", 2), store_at=target)
+    assert tuples(target.read_table()) == [(1,)]
