stream_load_csv: parse each batch once for all three outputs

Symptom: A load read twice as many rows as its feed holds.
Evidence: Rows, quarantine and blank counts each joined the cached raw lines to the headers, and the tallies read the stored rows back: 295,918 rows read for 148,000 lines.
Fix: Cache the typed lines instead of the raw ones, keeping text only for rejected lines, and take rows, quarantine and tallies from them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 430 -> 415 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.91 -> 3.37 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1452 -> 1564 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 35.81 -> 20.58 GB, longest task 32 -> 40 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 453 -> 398 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.78 -> 3.37 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -66,9 +66,9 @@ class CsvFeed:
             .withColumn("is_surplus", F.col("n_fields") > F.size("header"))
         )
 
-    def records(self, lines: DataFrame) -> DataFrame:
-        """The parsed lines that are not blank."""
-        return self.parse(lines).where(~F.col("is_blank"))
+    def records(self, lines: DataFrame, is_parsed: bool = False) -> DataFrame:
+        """The parsed lines that are not blank. ``is_parsed`` says that they have been through ``parse`` already."""
+        return (lines if is_parsed else self.parse(lines)).where(~F.col("is_blank"))
 
     def infer_schema(self, lines: DataFrame) -> DataFrame:
         """``(source_id, column_no, column_name, data_type, n_missing, column_role)`` for every header field."""

@@ -29,10 +29,15 @@ SALE_COLUMNS = {
 }
 
 
-def apply_schema(records: DataFrame, columns: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
-    """Pick fields by header name and type them, as lower-case columns. Records with surplus fields are left out."""
+def apply_schema(
+    records: DataFrame, columns: Mapping[str, str], keep: Sequence[str] = (), with_surplus: bool = False
+) -> DataFrame:
+    """Pick fields by header name and type them, as lower-case columns.
+
+    Records with surplus fields are left out, unless ``with_surplus`` is set.
+    """
     fields, header = F.col("fields"), F.col("header")
-    picked = records.where(~F.col("is_surplus")).select(
+    picked = (records if with_surplus else records.where(~F.col("is_surplus"))).select(
         *keep, *(field_named(fields, header, name).alias(name.lower()) for name in columns)
     )
     return picked.withColumns(

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from pricewright.storage.versions import VersionedFolder
 from pricewright.streaming.sinks import append_batches
 
 _COUNTS = ("n_loaded", "n_rejected", "n_blank", "n_priced")
+_REJECTED = "_rejected"
 
 
 @dataclass(frozen=True)
@@ -59,32 +59,37 @@ class CsvIngest:
         if lines.rdd.getNumPartitions() < cores:
             # A small batch comes in few splits, and parsing a line costs far more than moving it.
             lines = lines.repartition(cores, "line_id")
-        with cached(lines):
-            records = self.feed.records(lines)
-            rejected = records.where("is_surplus").select("line_id", "source_id", "n_fields", "raw_line")
-            rows, quarantine = in_parallel(
+        with cached(self._typed_lines(lines)) as typed:
+            records = self.feed.records(typed, is_parsed=True)
+            # This write fills the cache. Beside the others, it would race them to parse the same lines.
+            (version / "rows").write_table(records.where(F.isnull(_REJECTED)).drop("is_blank", _REJECTED))
+            rejected = records.where(F.isnotnull(_REJECTED)).select(f"{_REJECTED}.*")
+            in_parallel(
                 lines.sparkSession,
                 [
-                    lambda: (version / "rows").write_table(apply_schema(records, self.columns, keep=["source_id"])),
                     lambda: (version / "quarantine").write_table(rejected),
+                    lambda: (version / "tallies").write_table(self._tallies(typed)),
                 ],
             )
-            (version / "tallies").write_table(self._tallies(rows, quarantine, self.feed.parse(lines).where("is_blank")))
-
-    def _tallies(self, rows: DataFrame, quarantine: DataFrame, blanks: DataFrame) -> DataFrame:
-        """The previous tallies plus this batch's, counted from what was stored so that no line is split again."""
-        price = F.col(self.feed.rules.target.lower())
-        parts = [
-            rows.select(
-                "source_id",
-                F.lit(1).alias("n_loaded"),
-                price.isNotNull().cast("int").alias("n_priced"),
-                price.alias("price_total"),
-            ),
-            quarantine.selectExpr("source_id", "1 AS n_rejected"),
-            blanks.selectExpr("source_id", "1 AS n_blank"),
-        ]
+
+    def _typed_lines(self, lines: DataFrame) -> DataFrame:
+        """What the three outputs need of each line, from one parse. Only a rejected line keeps its text."""
+        rejected = F.when(F.col("is_surplus"), F.struct("line_id", "source_id", "n_fields", "raw_line"))
+        parsed = self.feed.parse(lines).withColumn(_REJECTED, rejected)
+        return apply_schema(parsed, self.columns, keep=["source_id", "is_blank", _REJECTED], with_surplus=True)
+
+    def _tallies(self, typed: DataFrame) -> DataFrame:
+        """The previous tallies plus this batch's. A null line is neither blank nor data, and counts nowhere."""
+        is_loaded = ~F.col("is_blank") & F.isnull(_REJECTED)
+        price = F.when(is_loaded, F.col(self.feed.rules.target.lower()))
+        entries = typed.select(
+            "source_id",
+            is_loaded.cast("int").alias("n_loaded"),
+            F.isnotnull(_REJECTED).cast("int").alias("n_rejected"),
+            F.col("is_blank").cast("int").alias("n_blank"),
+            price.isNotNull().cast("int").alias("n_priced"),
+            price.alias("price_total"),
+        )
         if self.output.exists():
-            parts.append(self.output.read("tallies"))
-        entries = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+            entries = entries.unionByName(self.output.read("tallies"))
         return entries.groupBy("source_id").agg(*(F.sum(name).alias(name) for name in (*_COUNTS, "price_total")))
