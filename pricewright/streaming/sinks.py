@@ -19,11 +19,11 @@ from pricewright.storage.location import Location
 from pricewright.storage.versions import VersionedFolder
 
 _SNAPSHOTS_KEPT = 10
+_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # State that has no watermark only grows, so it belongs on disk and its checkpoints should hold only the changes.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _PROVIDER_SETTING: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _STARTING = threading.Lock()
@@ -99,6 +99,10 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     if is_single_machine(spark):
         # Partitions of state are never merged, and each of Spark's usual 200 would open a database of its own.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    if spark.conf.get(_PROVIDER_SETTING, _ROCKSDB) == _ROCKSDB:
+        # A join then opens one database per partition instead of four. Only RocksDB supports this layout, and a
+        # checkpoint keeps the layout that it began with.
+        defaults["spark.sql.streaming.join.stateFormatVersion"] = "3"
     with _STARTING:
         supplied = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in supplied:

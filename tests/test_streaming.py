@@ -19,6 +19,8 @@ from tests.support import assert_matches_sql, settings
 
 ROWS = odd_warehouse.tables()
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+JOIN_LAYOUT = "spark.sql.streaming.join.stateFormatVersion"
+HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
 @pytest.fixture
@@ -98,6 +100,21 @@ def test_weekly_valuer_scores(odd_dir, output, run_with_stops):
     assert_matches_sql(job.read(), odd_dir, streams_sql.STREAM_WEEKLY_RMSLE)
 
 
+@pytest.mark.parametrize(("chosen", "n_stores"), [({}, 1), ({JOIN_LAYOUT: 2}, 4), ({STATE_STORE: HEAP_STORE}, 4)])
+def test_a_join_opens_one_store_a_partition_unless_begun_otherwise(spark, odd_dir, tmp_path, output, chosen, n_stores):
+    feeds = ("estimates", "closings")
+    for part, options in enumerate((chosen, {})):
+        for feed in feeds:
+            odd_warehouse.write_part(tmp_path, feed, ROWS[feed][part::2], part)
+        job = WeeklyValuerScores(output())
+        with settings(spark, {"spark.sql.shuffle.partitions": 1, **options}):
+            query = job.start(*(stream_table(spark, str(tmp_path), feed) for feed in feeds))
+            query.awaitTermination()
+        stores = {each.operatorName: each.numStateStoreInstances for each in query.lastProgress.stateOperators}
+        assert stores["symmetricHashJoin"] == n_stores
+    assert_matches_sql(job.read(), odd_dir, streams_sql.STREAM_WEEKLY_RMSLE)
+
+
 def test_running_linear_fit(odd_dir, output, run_with_stops):
     job = run_with_stops(lambda: RunningLinearFit(PRICES_PER_SQFT, "saleprice", "saledate", output()), "houses")
     assert_matches_sql(job.read(), odd_dir, streams_sql.STREAM_LINEAR_REFIT)
